@@ -43,6 +43,15 @@ def split_entropy(criterion: str, count: str, label_terms: str) -> str:
     raise ValueError(f"Unknown criterion {criterion!r}; choose one of {CRITERIA}")
 
 
+def table_entropy(criterion: str, table: str, total: str = "n_rows") -> str:
+    """`split_entropy` within one row, from an array of branches that are arrays of label counts."""
+    n_v = "aggregate(branch, 0L, (rows, count) -> rows + count)"
+    among = {JOINT: total, CONDITIONAL: n_v}[criterion]
+    terms = f"aggregate(branch, 0D, (bits, count) -> IF(count = 0, bits, bits + count * log2({among} / count)))"
+    weight = f"{n_v} / {total}" if criterion == JOINT else "1"
+    return f"IF({total} = 0, 0D, aggregate({table}, 0D, (sum, branch) -> sum + {weight} * {terms}) / {total})"
+
+
 def binary_entropy(positives: str, count: str) -> str:
     """The entropy of a two-valued label that has its first value in `positives` of `count` rows."""
     shares = (f"try_divide({positives}, {count})", f"try_divide(({count}) - ({positives}), {count})")

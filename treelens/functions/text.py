@@ -1,13 +1,14 @@
 """Text lengths and strict conversions. Spark's own casts forgive padding and partial dates."""
 
 
+def _encoded_units(text: str) -> str:
+    return f"shiftright(octet_length(encode({text}, 'UTF-16BE')), 1)"
+
+
 def utf16_length(text: str) -> str:
     """Length in UTF-16 code units, so a character above U+FFFF counts twice. Null gives 0."""
-    return (
-        f"CASE WHEN {text} IS NULL THEN 0"
-        f" WHEN length({text}) = octet_length({text}) THEN octet_length({text})"
-        f" ELSE shiftright(octet_length(encode({text}, 'UTF-16BE')), 1) END"
-    )
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"coalesce(IF({is_ascii}, octet_length({text}), {_encoded_units(text)}), 0)"
 
 
 def shorter_than(text: str, units: int) -> str:
@@ -16,7 +17,7 @@ def shorter_than(text: str, units: int) -> str:
     A unit takes one to three bytes of UTF-8, so the byte count settles most texts without decoding.
     """
     size = f"coalesce(octet_length({text}), 0)"
-    return f"({size} < {units} OR ({size} < {3 * units} AND {utf16_length(text)} < {units}))"
+    return f"({size} < {units} OR ({size} < {3 * units} AND length({text}) < {units} AND {_encoded_units(text)} < {units}))"
 
 
 def strict_integer(text: str, sql_type: str = "INT") -> str:

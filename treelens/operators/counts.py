@@ -42,6 +42,23 @@ def value_counts(
     return aggregate(values, [*by, "attribute", "value"], "sum(n) AS n")
 
 
+def declared_value_counts(
+    rows: DataFrame, domains: Mapping[str, Sequence[str]], by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """`value_counts` for the declared values only, zeros included.
+
+    A group is shuffled as a single row of sums, which is much cheaper when groups are many and small.
+    """
+    require_columns(rows, domains)
+    entries = ", ".join(
+        f"struct({literal(name)} AS attribute, {literal(value)} AS value, "
+        f"coalesce(sum(IF({as_text(name)} = {literal(value)}, {weight}, 0)), 0) AS n)"
+        for name, values in domains.items()
+        for value in values
+    )
+    return aggregate(rows, by, f"array({entries}) AS entries").selectExpr(*map(quoted, by), "inline(entries)")
+
+
 def with_attribute_totals(counts: DataFrame, *amounts: str) -> DataFrame:
     """Add `<amount>_total`, its sum over the attribute. The totals are one row per attribute name."""
     totals = aggregate(counts, ["attribute"], *(f"sum({amount}) AS {amount}_total" for amount in amounts))

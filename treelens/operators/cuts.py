@@ -36,13 +36,13 @@ def _histogram(rows: DataFrame, value: str, positive: str) -> tuple[DataFrame, l
 
 def _in_bins(histogram: DataFrame, bins: list[tuple[_Edge, _Edge]]) -> DataFrame:
     """The histogram rows that lie in one of the bins, each with a `bin` struct that describes it."""
-    arms = " ".join(
-        f"WHEN n_before >= {low.rows} AND n_before < {high.rows} THEN struct("
-        f"{number} AS number, {low.rows}L AS n_before, {low.positives}L AS positives_before, "
+    described = ", ".join(
+        f"struct({number} AS number, {low.rows}L AS n_before, {low.positives}L AS positives_before, "
         f"{high.rows - low.rows}L AS n, {high.positives - low.positives}L AS positives)"
         for number, (low, high) in enumerate(bins, start=1)
     )
-    return histogram.withColumn("bin", F.expr(f"CASE {arms} END")).where("bin IS NOT NULL")
+    around = "one -> n_before >= one.n_before AND n_before < one.n_before + one.n"
+    return histogram.selectExpr("*", f"explode(filter(array({described}), {around})) AS bin")
 
 
 def _candidate_cuts(histogram: DataFrame, bins: list[tuple[_Edge, _Edge]]) -> DataFrame:

@@ -14,7 +14,7 @@ from treelens.functions.reviews import (
     label_helpful,
     or_missing,
 )
-from treelens.functions.sql import as_text, literal
+from treelens.functions.sql import as_text, literal, literals
 from treelens.operators.frames import require_columns
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ RULES = {
     "marketplace": or_missing("marketplace"),
     "product_category": or_missing("product_category"),
     "review_year": or_missing("lpad(CAST(year(review_date) AS STRING), 4, '0')"),
-    "review_month": or_missing("lpad(CAST(month(review_date) AS STRING), 2, '0')"),
+    "review_month": or_missing(f"element_at({literals(f'{month:02d}' for month in range(1, 13))}, month(review_date))"),
 }
 
 # The two-valued features and their values, in branch order.

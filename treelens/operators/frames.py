@@ -50,6 +50,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, whole_row)
 
 
+def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like `spread`, but keep each group together, so that aggregations within it need no further shuffle.
+
+    Only for tables in which a group has a bounded number of rows.
+    """
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *map(quoted, by))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows as a DataFrame that lives in the plan and starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -118,17 +118,21 @@ def gain_matrix(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
+def _combinable_counts(rows: DataFrame, attributes: Sequence[str], label: str) -> DataFrame:
+    """Counts with escaped values, which frees `/` to part them in `_combined` and `=` to stand for null."""
+    escaped = (f"coalesce({escape(as_text(name))}, '=') AS {quoted(name)}" for name in attributes)
+    return spread(combination_counts(rows, [*attributes, label]).selectExpr(*escaped, quoted(label), "n"))
+
+
 def _combined(names: Sequence[str]) -> str:
-    """The values of several columns as one text. Escaping frees `/` to part them and `=` to stand for null."""
-    values = ", ".join(f"coalesce({escape(as_text(name))}, '=')" for name in names)
-    return f"concat_ws('/', {values})"
+    return f"concat_ws('/', {', '.join(map(quoted, names))})"
 
 
 def pair_gains(rows: DataFrame, attributes: Sequence[str], label: str, labels: Sequence[str] | None = None) -> DataFrame:
     """The conditional gain of each pair of attributes, and by how much it exceeds their single gains."""
     pairs = list(combinations(attributes, 2))
     keys = {names: str(index) for index, names in enumerate([*combinations(attributes, 1), *pairs])}
-    counts = spread(combination_counts(rows, [*attributes, label]))
+    counts = _combinable_counts(rows, attributes, label)
     groupings = {key: _combined(names) for names, key in keys.items()}
     gains = information_gain(counts, groupings, label, weight="n", labels=labels)
     lookup = aggregate(gains, [], "map_from_entries(collect_list(struct(attribute, struct(*)))) AS gains")
@@ -152,7 +156,7 @@ def forward_selection(
     The rows are read once. Each step aggregates their counts and collects one score per candidate;
     ties go to the earliest attribute.
     """
-    counts = materialize(spread(combination_counts(rows, [*attributes, label])))
+    counts = materialize(_combinable_counts(rows, attributes, label))
     remaining = f"{snap_to_zero(split_entropy(CONDITIONAL, 'n', 'label_terms'))} AS remaining"
     chosen, steps = [], []
     while candidates := [name for name in attributes if name not in chosen]:
@@ -184,10 +188,8 @@ def drift(stored: DataFrame, incoming: DataFrame, attributes: Sequence[str]) ->
     Gives both entropies and the Jensen-Shannon divergence in bits, all null if a table is empty, and
     the number of values that only the incoming rows have.
     """
-    require_columns(stored, attributes)
-    require_columns(incoming, attributes)
-    values = unpivot(stored, attributes, keep=["1 AS stored", "0 AS feed"]).unionByName(
-        unpivot(incoming, attributes, keep=["0 AS stored", "1 AS feed"])
+    values = unpivot(combination_counts(stored, attributes), attributes, keep=["n AS stored", "0 AS feed"]).unionByName(
+        unpivot(combination_counts(incoming, attributes), attributes, keep=["0 AS stored", "n AS feed"])
     )
     counts = aggregate(values, ["attribute", "value"], "sum(stored) AS stored", "sum(feed) AS feed")
     listed = small_table(stored.sparkSession, [(name,) for name in attributes], "attribute STRING")

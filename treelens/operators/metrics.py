@@ -108,16 +108,16 @@ def coverage(predictions: DataFrame, labels: DataFrame, key: str, by: Sequence[s
     )
 
 
-def roc_curve(rows: DataFrame, score: str, positive: str, weight: str = "1") -> DataFrame:
-    """The exact ROC curve: (position, score, n_positive, n_negative, tpr, fpr, auc) per distinct score.
+def roc_curve(scores: DataFrame) -> DataFrame:
+    """The exact ROC curve of (score, n_positive, n_negative) counts, one row per distinct score.
 
-    Positions count from 1 by falling score. Figures that need an absent label are null.
+    Adds `position`, from 1 by falling score, and tpr, fpr and auc, which are null if they need an absent label.
     """
     points = aggregate(
-        rows.selectExpr("*", f"{score} AS score"),
+        scores,
         ["score"],
-        f"sum(IF({positive}, {weight}, 0)) AS n_positive",
-        f"sum(IF({positive}, 0, {weight})) AS n_negative",
+        "sum(n_positive) AS n_positive",
+        "sum(n_negative) AS n_negative",
         "1 AS points",
         "-score AS falling",
     )

@@ -6,7 +6,7 @@ from treelens.functions.reviews import HELPFUL
 from treelens.functions.text import utf16_length
 from treelens.operators import cuts, features, gain
 from treelens.operators.features import ATTRIBUTES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, MULTIWAY_FEATURES
-from treelens.plans.features import multiway_features, stored_features
+from treelens.plans.inputs import stored_features, stored_multiway_features
 from treelens.sources.tables import read_table
 
 HIGH_CARDINALITY_COLUMNS = (
@@ -21,7 +21,7 @@ HIGH_CARDINALITY_COLUMNS = (
 
 def gain_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute scored as a predictor of every other, to find useful and redundant ones."""
-    return gain.gain_matrix(multiway_features(spark, data_dir), MULTIWAY_FEATURES)
+    return gain.gain_matrix(stored_multiway_features(spark, data_dir), MULTIWAY_FEATURES)
 
 
 def high_cardinality_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def high_cardinality_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_pair_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of attributes, with what they say about helpfulness together beyond what they say apart."""
-    return gain.pair_gains(multiway_features(spark, data_dir), MULTIWAY_ATTRIBUTES, LABEL, LABELS)
+    return gain.pair_gains(stored_multiway_features(spark, data_dir), MULTIWAY_ATTRIBUTES, LABEL, LABELS)
 
 
 def forward_attribute_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes in the order of what each adds to those before it."""
-    return gain.forward_selection(multiway_features(spark, data_dir), MULTIWAY_ATTRIBUTES, LABEL, LABELS)
+    return gain.forward_selection(stored_multiway_features(spark, data_dir), MULTIWAY_ATTRIBUTES, LABEL, LABELS)
 
 
 def rolling_monthly_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def rolling_monthly_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How differently each attribute is spread in the feed than in the stored reviews."""
     incoming = features.multiway_features(read_table(spark, data_dir, "review_feed"))
-    return gain.drift(multiway_features(spark, data_dir), incoming, MULTIWAY_FEATURES)
+    return gain.drift(stored_multiway_features(spark, data_dir), incoming, MULTIWAY_FEATURES)
 
 
 def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,7 @@ from treelens.jobs.helpfulness import HELD_OUT
 from treelens.operators import metrics, sketches
 from treelens.operators.features import ATTRIBUTES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, RULES, USABLE
 from treelens.operators.gain import information_gain
-from treelens.plans.evaluation import multiway_counts
-from treelens.plans.features import multiway_features, stored_features
-from treelens.plans.training import helpfulness_tree
+from treelens.plans.inputs import helpfulness_tree, multiway_counts, stored_features, stored_multiway_features
 from treelens.sources.tables import read_table
 from treelens.trees import experiments
 from treelens.trees.numeric import held_out_chances
@@ -48,7 +46,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attribute's conditional gain, estimated from a tenth of the reviews."""
-    sample = multiway_features(spark, data_dir).sample(SAMPLE_SHARE, SEED)
+    sample = stored_multiway_features(spark, data_dir).sample(SAMPLE_SHARE, SEED)
     gains = information_gain(sample, MULTIWAY_ATTRIBUTES, LABEL, labels=LABELS)
     return gains.selectExpr("attribute", "n_rows AS n_sample", "IF(n_rows > 0, conditional_gain, NULL) AS gain")
 
@@ -62,7 +60,7 @@ def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 def bagged_id3_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of 15 large trees, each trained on its own resample, on every held-out review."""
     forest = materialize(experiments.fit_bagged(multiway_counts(spark, data_dir), MULTIWAY_TREE, BAGGED_TREES))
-    held_out = multiway_features(spark, data_dir).where(HELD_OUT).select("review_id", *MULTIWAY_TREE.columns)
+    held_out = stored_multiway_features(spark, data_dir).where(HELD_OUT).select("review_id", *MULTIWAY_TREE.columns)
     voted = experiments.vote(materialize(held_out.distinct()), forest, BAGGED_TREES, MULTIWAY_ATTRIBUTES, LABELS)
     return voted.selectExpr(
         "review_id", f"{LABEL} AS label", "votes[0] AS votes_helpful", "votes[1] AS votes_not_helpful", "prediction"

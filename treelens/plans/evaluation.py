@@ -10,13 +10,12 @@ from treelens.operators import metrics
 from treelens.operators.counts import combination_counts, roll_up
 from treelens.operators.features import ATTRIBUTES, DOMAINS, FEATURES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, derived
 from treelens.operators.ordering import top_per_group
-from treelens.plans.features import multiway_features, stored_features
-from treelens.plans.training import TRAINING, helpfulness_tree, multiway_tree
+from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_counts, multiway_tree, stored_features, stored_multiway_features
 from treelens.trees import analysis, experiments
 from treelens.trees.estimator import ID3Classifier
 from treelens.trees.scoring import PREDICTION, route, score
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
-from treelens.trees.training import fit_counts
+from treelens.trees.training import fit_counts, level_grower
 from treelens.workspace import materialize, new_folder
 
 PRODUCT_TREE = replace(HELPFULNESS_TREE, threshold=20)
@@ -26,11 +25,6 @@ REVIEWS_PER_PRODUCT = 3
 _TRIAL_COLUMNS = ("n_train", "n_nodes", "root_attribute", "n_test", "n_correct", "accuracy")
 
 
-def multiway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and held-out counts per combination of the eight attributes and the label."""
-    return combination_counts(multiway_features(spark, data_dir), MULTIWAY_TREE.columns, HELD_OUT)
-
-
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every stored review, from the helpfulness tree as a `pyspark.ml` model."""
     rows = stored_features(spark, data_dir)
@@ -89,23 +83,21 @@ def rank_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_leaf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews scored by the large tree, from an ancestor where a leaf is empty or a branch is missing."""
-    tree = materialize(analysis.with_fallback(multiway_tree(spark, data_dir)).drop("n_rows", "label_counts"))
-    return route(multiway_features(spark, data_dir).where(HELD_OUT), tree, MULTIWAY_ATTRIBUTES).selectExpr(
+    answers = analysis.with_fallback(multiway_tree(spark, data_dir))
+    tree = materialize(answers.select("path", "split_attribute", "prediction", "used_path", "fallback"))
+    return route(stored_multiway_features(spark, data_dir).where(HELD_OUT), tree, MULTIWAY_ATTRIBUTES).selectExpr(
         "review_id",
         f"{LABEL} AS label",
         f"{PREDICTION} AS plain_prediction",
         "node.used_path",
-        "node.majority AS prediction",
+        "node.fallback AS prediction",
     )
 
 
 def leaf_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the large tree's helpful shares rank held-out reviews: the ROC curve and the area under it."""
-    counts = materialize(multiway_counts(spark, data_dir))
-    chance = f"coalesce({analysis.label_share(HELPFUL)}, 0) AS chance"
-    tree = analysis.with_fallback(fit_counts(counts, MULTIWAY_TREE)).selectExpr("path", "split_attribute", chance)
-    routed = route(counts.where("n_test > 0"), materialize(tree), MULTIWAY_ATTRIBUTES)
-    curve = metrics.roc_curve(routed, "node.chance", f"{LABEL} = '{HELPFUL}'", weight="n_test")
+    tree = level_grower(multiway_counts(spark, data_dir), MULTIWAY_TREE).reached_nodes()
+    curve = metrics.roc_curve(analysis.held_out_scores(tree, HELPFUL))
     return curve.withColumnsRenamed({"n_positive": "n_helpful", "n_negative": "n_not_helpful"})
 
 

@@ -6,16 +6,12 @@ from treelens.functions.text import utf16_length
 from treelens.operators import features, splits
 from treelens.operators.features import FEATURES, LABEL
 from treelens.operators.frames import unpivot
+from treelens.plans.inputs import stored_features, stored_multiway_features
 from treelens.sources.tables import read_table
 
 UNVERIFIED_AND_LONG = {"verified_purchase": "false", "review_length": "long"}
 
 
-def stored_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The stored reviews' ids and five features, and the expressions in `keep`."""
-    return features.review_features(read_table(spark, data_dir, "reviews"), ["review_id", *keep])
-
-
 def review_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Four two-valued attributes and the label per review. Unusable reviews are reported, or fatal if `strict`."""
     features.report_unusable(read_table(spark, data_dir, "reviews"), strict)
@@ -24,7 +20,7 @@ def review_features(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def multiway_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten text attributes per review, many-valued ones included."""
-    return features.multiway_features(read_table(spark, data_dir, "reviews"))
+    return stored_multiway_features(spark, data_dir)
 
 
 def _beside_source(spark: SparkSession, data_dir: str, feature: str, source: str, name: str) -> DataFrame:

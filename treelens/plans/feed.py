@@ -83,10 +83,9 @@ def stream_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions matched with the votes that their reviews get in the following week."""
     output, log = new_folder(spark, "pairs"), read_table(spark, data_dir, "prediction_log")
-    history = log.select("review_id").union(read_table(spark, data_dir, "review_feed").select("review_id"))
-    busy = pairing.busy_reviews(history)
+    busy = [pairing.busy_reviews(history) for history in (log, read_table(spark, data_dir, "review_feed"))]
     replays = [Replay(log, "scored_at", new_folder(spark, "predictions"), BATCHES), _feed(spark, data_dir)]
-    play(replays, lambda predictions, feed: pairing.pair_predictions(predictions, feed, output, busy))
+    play(replays, lambda predictions, feed: pairing.pair_predictions(predictions, feed, output, *busy))
     return load_table(spark, output, pairing.PAIRS)
 
 

@@ -9,7 +9,7 @@ from treelens.operators.counts import combination_counts
 from treelens.operators.features import ATTRIBUTES, FEATURES, LABEL, MULTIWAY_FEATURES
 from treelens.operators.frames import aggregate
 from treelens.operators.versions import latest
-from treelens.plans.features import multiway_features, stored_features
+from treelens.plans.inputs import stored_features, stored_multiway_features
 from treelens.sources.tables import read_models, read_table
 from treelens.trees import catalogue
 from treelens.trees.ready_made import READY_MADE_LEAVES
@@ -30,7 +30,7 @@ def fixed_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return combination_counts(multiway_features(spark, data_dir), MULTIWAY_FEATURES), read_models(spark, data_dir)
+    return combination_counts(stored_multiway_features(spark, data_dir), MULTIWAY_FEATURES), read_models(spark, data_dir)
 
 
 def saved_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

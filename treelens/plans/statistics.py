@@ -6,6 +6,7 @@ from treelens.functions.entropy import CRITERIA
 from treelens.operators import counts, gain
 from treelens.operators.features import (
     ATTRIBUTES,
+    DOMAINS,
     FEATURES,
     LABEL,
     LABELS,
@@ -15,7 +16,7 @@ from treelens.operators.features import (
     derived,
 )
 from treelens.operators.frames import aggregate
-from treelens.plans.features import multiway_features, stored_features
+from treelens.plans.inputs import stored_features, stored_multiway_features
 from treelens.sources.tables import REVIEW_FIELDS, read_domains, read_table
 
 MANY_VALUED_COLUMNS = ("customer_id", "product_id", "product_parent", "product_category", "review_headline")
@@ -53,7 +54,7 @@ def marginal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared values beside observed ones, which shows unused branches and values without a branch."""
-    combinations = counts.combination_counts(multiway_features(spark, data_dir), MULTIWAY_FEATURES)
+    combinations = counts.combination_counts(stored_multiway_features(spark, data_dir), MULTIWAY_FEATURES)
     observed = counts.value_counts(combinations, MULTIWAY_FEATURES, weight="n")
     return counts.compare_domains(observed, read_domains(spark, data_dir))
 
@@ -61,9 +62,8 @@ def attribute_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_common_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's commonest value of every feature; `unknown` if none of its reviews is usable."""
     rows = read_table(spark, data_dir, "reviews").selectExpr("product_id", f"{USABLE} AS usable", *derived(FEATURES))
-    # Once counted, a product is a few dozen rows at most, so one partitioning serves all later steps.
-    combinations = aggregate(rows, ["product_id", *FEATURES], "count_if(usable) AS n").repartition("product_id")
-    return counts.most_common_values(counts.value_counts(combinations, FEATURES, ["product_id"], "n"), ["product_id"])
+    frequencies = counts.declared_value_counts(rows, DOMAINS, ["product_id"], weight="IF(usable, 1, 0)")
+    return counts.most_common_values(frequencies, ["product_id"])
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.functions.entropy import CONDITIONAL
-from treelens.jobs.helpfulness import HELD_OUT
 from treelens.operators.counts import combination_counts
 from treelens.operators.features import FEATURES, LABEL, MULTIWAY_FEATURES, derived
-from treelens.plans.features import multiway_features, stored_features
+from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_tree, stored_features, stored_multiway_features
 from treelens.sources.results import TREE, save_table
 from treelens.sources.tables import read_domains, read_table
-from treelens.trees import analysis, nodes, training
-from treelens.trees.cube import possible_nodes
+from treelens.trees import analysis, training
+from treelens.trees.cube import Cube
 from treelens.trees.levels import expand_nodes
 from treelens.trees.nodes import TREE_COLUMNS
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
@@ -21,32 +20,18 @@ from treelens.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
-TRAINING = f"NOT {HELD_OUT}"
 DEEP_TREE = replace(MULTIWAY_TREE, threshold=100)
 
 
-def helpfulness_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full node table of the tree on the four two-valued attributes, with its held-out counts."""
-    return training.fit(stored_features(spark, data_dir), HELPFULNESS_TREE, held_out=HELD_OUT)
-
-
-def multiway_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full node table of the tree on eight attributes, with its held-out counts."""
-    return training.fit(multiway_features(spark, data_dir), MULTIWAY_TREE, held_out=HELD_OUT)
-
-
 def best_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute of highest joint gain within each product's reviews."""
-    by = ["product_id"]
-    counts = combination_counts(stored_features(spark, data_dir, *by), [*by, *FEATURES]).repartition(*by)
-    tallies = nodes.tally(nodes.root_cells(counts, HELPFULNESS_TREE, by), by)
-    return nodes.best_splits(nodes.summarize(tallies, HELPFULNESS_TREE.rule.criterion, by), by).drop("path")
+    rows = stored_features(spark, data_dir, "product_id", "1L AS n")
+    return Cube(HELPFULNESS_TREE).best_root_splits(rows, ["product_id"])
 
 
 def leaf_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 81 possible nodes, whether growth would stop there, why, and with which label."""
-    counts = combination_counts(stored_features(spark, data_dir), FEATURES)
-    return possible_nodes(nodes.root_cells(counts, HELPFULNESS_TREE), HELPFULNESS_TREE)
+    return Cube(HELPFULNESS_TREE).possible_nodes(combination_counts(stored_features(spark, data_dir), FEATURES))
 
 
 def expand_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +58,7 @@ def id3_fit_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id3_fit_multiway(spark: SparkSession, data_dir: str) -> DataFrame:
     """A large tree on eight attributes, with a branch for every value found in the training rows."""
-    return training.fit(multiway_features(spark, data_dir).where(TRAINING), MULTIWAY_TREE).select(*TREE_COLUMNS)
+    return training.fit(stored_multiway_features(spark, data_dir).where(TRAINING), MULTIWAY_TREE).select(*TREE_COLUMNS)
 
 
 def id3_fit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +74,7 @@ def id3_fit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = training.check_requests(requests, MULTIWAY_FEATURES).where("problem IS NOT NULL")
     for setting_id, problem in invalid.select("setting_id", "problem").toLocalIterator():
         logger.warning("Setting %d is skipped: %s", setting_id, problem)
-    counts = combination_counts(multiway_features(spark, data_dir).where(TRAINING), MULTIWAY_FEATURES)
+    counts = combination_counts(stored_multiway_features(spark, data_dir).where(TRAINING), MULTIWAY_FEATURES)
     forest = training.fit_requests(counts, MULTIWAY_FEATURES, requests, read_domains(spark, data_dir))
     return forest.select("setting_id", *TREE_COLUMNS)
 
@@ -97,7 +82,7 @@ def id3_fit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_tree_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deep tree trained in two sittings: the first saves two levels, and the second goes on from them."""
     output = new_folder(spark, "deep-model")
-    rows = multiway_features(spark, data_dir).where(TRAINING)
+    rows = stored_multiway_features(spark, data_dir).where(TRAINING)
     counts = save_table(combination_counts(rows, DEEP_TREE.columns), output, "counts")
     training.fit_resumably(counts, DEEP_TREE, f"{output}/progress", most_levels=2)
     finished = training.fit_resumably(counts, DEEP_TREE, f"{output}/progress")

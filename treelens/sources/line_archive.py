@@ -10,7 +10,7 @@ from treelens.operators.frames import aggregate
 from treelens.operators.lines import HEADER
 from treelens.sources.folders import Folder
 
-LINES_PER_VOLUME = 1_000_000
+LINES_PER_VOLUME = 250_000
 
 
 class RestoredFiles:

@@ -3,8 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from treelens.operators.frames import small_table
 from treelens.sources.folders import Folder
 
 _MARKER = "_FINISHED"
@@ -16,7 +16,7 @@ class TableSeries:
     A table counts only once its marker is written, so a step that was cut short is simply done again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._location = folder
         self._folder = Folder(spark, folder)
@@ -37,6 +37,8 @@ class TableSeries:
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given steps together."""
         paths = [f"{self._location}/{number:06d}" for number in numbers]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def latest(self) -> DataFrame:

@@ -73,8 +73,8 @@ class OnlineTree:
         placed = root_cells(routed, self._spec, ["node"]).selectExpr(
             f"concat_ws('', node.path, {new_branch}) AS path", "steps", "label", "n", "n_test"
         )
-        unused = "filter(steps, step -> NOT contains(concat(path, '/'), concat(step, '/')))"
-        return placed.selectExpr("path", f"{unused} AS steps", "label", "n", "n_test")
+        unused = "position = 0 OR NOT contains(path || '/', get(steps, position - 1) || '/')"
+        return placed.selectExpr("*", f"filter(sequence(0, size(steps)), position -> {unused}) AS positions")
 
     def _ready_leaves(self, tallies: DataFrame) -> DataFrame:
         own = tallies.where(f"split_attribute IS NULL AND position <> {_INHERITED}")
@@ -96,7 +96,7 @@ class OnlineTree:
 def _hand_down(tallies: DataFrame, splits: DataFrame) -> DataFrame:
     """Turn a splitting leaf's tallies for the chosen attribute into its children, and drop the others."""
     kept = tallies.join(splits, "path", "left").where("new_split IS NULL OR position <= 0 OR position = split_position")
-    child = f"struct(concat(path, step) AS path, {_INHERITED} AS position, '' AS step, NULL AS split_attribute)"
+    child = f"struct(concat(path, step) AS path, {_INHERITED} AS position, NULL AS step, NULL AS split_attribute)"
     same_node = "struct(path, position, step, coalesce(split_attribute, new_split) AS split_attribute)"
     moved = kept.selectExpr(f"IF(position = split_position, {child}, {same_node}) AS place", "label", "n")
     return moved.select("place.*", "label", "n")

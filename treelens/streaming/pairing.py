@@ -14,7 +14,7 @@ from treelens.streaming.sinks import append_to_table
 
 PAIRS = "pairs"
 HORIZON_HOURS = 168
-GRID_SIDE = 16
+SALTS = 64
 
 
 def busy_reviews(history: DataFrame, share: float = 0.01, fewest_rows: int = 1000) -> list[str]:
@@ -23,11 +23,16 @@ def busy_reviews(history: DataFrame, share: float = 0.01, fewest_rows: int = 100
     return sorted(row["value"] for row in frequent.collect())
 
 
+def _salt_count(busy: Sequence[str]) -> str:
+    return f"IF(review_id IN ({', '.join(map(literal, busy))}), {SALTS}, 1)" if busy else "1"
+
+
 def pair_predictions(
     predictions: DataFrame,
     feed: DataFrame,
     output: str,
-    busy: Sequence[str] = (),
+    often_predicted: Sequence[str] = (),
+    often_delivered: Sequence[str] = (),
     horizon_hours: int = HORIZON_HOURS,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -35,16 +40,16 @@ def pair_predictions(
 
     No pair may be lost however late a side arrives, so the join has no watermark and keeps both sides,
     cut down to a few fields. Its key includes the period of time, so a row meets only rows near it.
-    The `busy` reviews are dealt over a grid of keys, predictions by row and deliveries by column, so
-    that each pair still meets exactly once. Both shape the state, so the first start fixes them.
-    """
-    layout = Folder(feed.sparkSession, output).first_written("pairing.json", json.dumps([list(busy), horizon_hours]))
-    busy, first_horizon = json.loads(layout)
-    if horizon_hours != first_horizon:
-        raise ValueError(f"The job in {output} was started with a horizon of {first_horizon} hours")
 
-    side = f"IF(review_id IN ({', '.join(map(literal, busy))}), {GRID_SIDE}, 1)" if busy else "1"
-    every_lane = f"explode(sequence(0, {side} - 1))"
+    The rows of a review that is busy on one side (see `busy_reviews`) are salted there and met by copies
+    from the other side, so each pair still meets exactly once. The salts and the horizon shape the
+    state, so those of the first start stay in force.
+    """
+    wanted = {"predictions": list(often_predicted), "deliveries": list(often_delivered), "horizon": horizon_hours}
+    layout = json.loads(Folder(feed.sparkSession, output).first_written("pairing.json", json.dumps(wanted)))
+    if layout["horizon"] != horizon_hours:
+        raise ValueError(f"The job in {output} was started with a horizon of {layout['horizon']} hours")
+    prediction_salts, delivery_salts = _salt_count(layout["predictions"]), _salt_count(layout["deliveries"])
 
     def period(time: str) -> str:
         return f"floor((unix_date(to_date({time})) * 24L + hour({time})) / {horizon_hours})"
@@ -55,18 +60,19 @@ def pair_predictions(
         "prediction",
         "scored_at",
         f"explode(array({period('scored_at')}, {period('scored_at')} + 1)) AS period",
-    ).selectExpr("*", f"pmod(hash(prediction_id), {side}) AS grid_row", f"{every_lane} AS grid_column")
+        f"pmod(hash(prediction_id), {prediction_salts}) AS prediction_salt",
+    ).selectExpr("*", f"explode(sequence(0, {delivery_salts} - 1)) AS delivery_salt")
     voted = feed.where("helpful_votes IS NOT NULL").selectExpr(
         "delivery_id",
         "review_id",
         "changed_at",
         f"{label_helpful('helpful_votes')} AS label",
         f"{period('changed_at')} AS period",
-        f"{every_lane} AS grid_row",
-        f"pmod(hash(delivery_id), {side}) AS grid_column",
+        f"explode(sequence(0, {prediction_salts} - 1)) AS prediction_salt",
+        f"pmod(hash(delivery_id), {delivery_salts}) AS delivery_salt",
     )
     pairs = (
-        asked.join(voted, ["review_id", "period", "grid_row", "grid_column"])
+        asked.join(voted, ["review_id", "period", "prediction_salt", "delivery_salt"])
         .where(f"changed_at > scored_at AND changed_at <= scored_at + INTERVAL {horizon_hours} HOURS")
         .selectExpr("prediction_id", "delivery_id", "review_id", "prediction", "label", "prediction <=> label AS is_correct")
     )

@@ -67,29 +67,32 @@ def confusion(nodes: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_parent(nodes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add a `parent` struct with the named columns of the node above; null at the root."""
-    parents = nodes.where(f"NOT {IS_LEAF}").selectExpr(
-        *map(quoted, by), "path AS parent_path", f"struct({', '.join(columns)}) AS parent"
-    )
-    children = nodes.selectExpr("*", f"{paths.parent('path')} AS parent_path")
-    return children.join(parents, [*by, "parent_path"], "left").drop("parent_path")
+def with_fallback(nodes: DataFrame) -> DataFrame:
+    """Add `used_path` and `fallback`: the node itself and its commonest label, or its parent's for an empty leaf."""
+    used_path = f"IF(n_rows = 0 AND depth > 0, {paths.parent('path')}, path)"
+    fallback = f"coalesce(max(IF(n_rows > 0, majority, NULL)) OVER (PARTITION BY {used_path}), '{UNKNOWN}')"
+    return nodes.selectExpr("*", f"{used_path} AS used_path", f"{fallback} AS fallback")
 
 
-def with_fallback(nodes: DataFrame) -> DataFrame:
-    """Let empty leaves answer from their parent.
+def held_out_scores(nodes: DataFrame, positive: str) -> DataFrame:
+    """(score, n_positive, n_negative): the held-out rows by the last node on their way that has training rows.
 
-    Their n_rows, majority and label_counts become the parent's, and `used_path` says whose they are.
+    The score is that node's share of the `positive` label. The rows that stop at a node are those that
+    reach it less those that reach its children, so no row has to be sent down the tree again.
     """
-    borrowed = ["n_rows", "majority", "label_counts"]
-    falls_back = "n_rows = 0 AND parent IS NOT NULL"
-    return _with_parent(materialize(nodes), ["path", *borrowed]).selectExpr(
-        "path",
-        "split_attribute",
-        "prediction",
-        f"IF({falls_back}, parent.path, path) AS used_path",
-        *(f"IF({falls_back}, parent.{name}, {name}) AS {name}" for name in borrowed),
+    trained = nodes.where("n_rows > 0 OR depth = 0").selectExpr(
+        f"coalesce(test_counts[{literal(positive)}], 0) AS positives",
+        "n_test",
+        f"stack(2, path, 1, {label_share(positive)}, {paths.parent('path')}, -1, NULL) AS (stop, sign, share)",
+    )
+    stops = aggregate(
+        trained.where("stop IS NOT NULL"),
+        ["stop"],
+        "coalesce(max(share), 0D) AS score",
+        "sum(sign * positives) AS n_positive",
+        "sum(sign * (n_test - positives)) AS n_negative",
     )
+    return stops.where("n_positive + n_negative > 0").drop("stop")
 
 
 def _as_leaf_if(nodes: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:
@@ -104,8 +107,10 @@ def cut_back(nodes: DataFrame, thresholds: Sequence[int], by: Sequence[str] = ()
 
     A threshold only decides where growth stops, so these are the tops of the given tree.
     """
-    family = for_each(_with_parent(materialize(nodes), ["n_rows"], by), "threshold", thresholds, "INT")
-    kept = family.where("parent IS NULL OR parent.n_rows >= threshold")
+    nodes = materialize(nodes)
+    parents = nodes.where(f"NOT {IS_LEAF}").selectExpr(*map(quoted, by), "path AS parent", "n_rows AS n_parent")
+    sized = nodes.selectExpr("*", f"{paths.parent('path')} AS parent").join(parents, [*by, "parent"], "left")
+    kept = for_each(sized, "threshold", thresholds, "INT").where("depth = 0 OR n_parent >= threshold")
     return _as_leaf_if(kept, "n_rows < threshold", ["threshold", *nodes.columns])
 
 

@@ -1,102 +1,160 @@
-"""Trees over a few attributes with few values, grown in a single plan.
+"""Trees over a few attributes with few declared values, grown in a single plan.
 
 Such a tree has so few possible nodes, 81 for four two-valued attributes, that all of them are decided
-at once and those that hang together from the root are kept. Millions of trees take one shuffle.
+at once and those that hang together from the root are kept. With values and labels known in advance,
+a node's whole contingency table is one row of sums. Millions of trees take one shuffle.
+
+A possible node is numbered with one digit per attribute: 0 if the attribute is untested, and otherwise
+the place of the tested value among the declared ones, from 1.
 """
 
 import math
 from collections.abc import Sequence
-from itertools import product
+from itertools import accumulate, product
+from operator import mul
 
 from pyspark.sql import DataFrame
 
 from treelens.functions import paths
-from treelens.functions.sql import array_of, literal, quoted
-from treelens.operators.frames import aggregate, small_table
-from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, stop_reason, summarize, tally
+from treelens.functions.entropy import CONDITIONAL, table_entropy
+from treelens.functions.reviews import UNKNOWN
+from treelens.functions.sql import array_of, as_text, literal, literals, quoted
+from treelens.operators.frames import aggregate, require_columns, small_table, spread_groups
+from treelens.trees.nodes import EMPTY_LEAF, best_splits, decide, or_empty_leaf, side_counts, stop_reason
 from treelens.trees.spec import TreeSpec
 
-MOST_ATTRIBUTES = 5
 MOST_POSSIBLE_NODES = 256
+MOST_SUMS_PER_NODE = 48
 
-_BRANCH = "STRUCT<position: INT, step: STRING>"
+_PLACE = "STRUCT<number: INT, path: STRING, depth: INT>"
 
 
 def fits_cube(spec: TreeSpec) -> bool:
-    """Whether the declared values prove that a tree's possible nodes are few enough to share a row."""
-    if spec.domains is None or not 0 < len(spec.attributes) <= MOST_ATTRIBUTES:
+    """Whether the declared values and labels prove that a tree's possible nodes are few enough to share a row."""
+    if not spec.attributes or spec.domains is None or not all(spec.domains.get(name) for name in spec.columns):
         return False
-    return math.prod(len(spec.domains[name]) + 1 for name in spec.attributes) <= MOST_POSSIBLE_NODES
-
-
-def _declared_steps(spec: TreeSpec) -> list[list[str]]:
-    return [[paths.constant_step(name, value) for value in dict.fromkeys(spec.domains[name])] for name in spec.attributes]
-
-
-def _at_every_node(cells: DataFrame, spec: TreeSpec, by: Sequence[str], may_split: str = "true") -> DataFrame:
-    """Copy each root cell to every node that it could reach. Paths list their tests in attribute order."""
-    positions = range(len(spec.attributes))
-    declared = array_of(
-        f"IF({may_split} AND steps[{index}] IN ({', '.join([*map(literal, steps), 'NULL'])}), steps[{index}], NULL)"
-        for index, steps in enumerate(_declared_steps(spec))
-    )
-    nodes = []
-    for tested in product((False, True), repeat=len(positions)):
-        path = " || ".join(f"declared[{index}]" for index in positions if tested[index]) or "''"
-        unused = array_of(f"root_steps[{index}]" for index in positions if not tested[index])
-        nodes.append(f"struct({path} AS path, {unused} AS steps)")
-    kept = [*map(quoted, by), "label", "n", "n_test"]
-    return (
-        cells.selectExpr(*kept, "steps AS root_steps", f"{declared} AS declared")
-        .selectExpr(*kept, f"inline(array({', '.join(nodes)}))")
-        .where("path IS NOT NULL")
-    )
-
-
-def possible_nodes(cells: DataFrame, spec: TreeSpec) -> DataFrame:
-    """(path, n_rows, majority, stop_reason, is_leaf) for every node that a tree could have, even an empty one."""
-    if not fits_cube(spec):
-        raise ValueError("Listing all possible nodes takes a few attributes with few declared values")
-    blanks = [("", list(steps), None, 0, 0) for steps in product(*_declared_steps(spec))]
-    schema = "path STRING, steps ARRAY<STRING>, label STRING, n BIGINT, n_test BIGINT"
-    everywhere = _at_every_node(cells.unionByName(small_table(cells.sparkSession, blanks, schema)), spec, ())
-    reason = stop_reason(spec.rule.threshold)
-    return summarize(tally(everywhere.repartition("path")), spec.rule.criterion).selectExpr(
-        "path", "n_rows", "majority", f"{reason} AS stop_reason", f"{reason} IS NOT NULL AS is_leaf"
-    )
-
-
-def grow_from_cube(cells: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> DataFrame:
-    """The node table of one tree per `by` group of root cells."""
-    if by:
-        # Most trees of a large family are a single leaf, and need no other nodes tried.
-        may_split = f"sum(n) OVER (PARTITION BY {', '.join(map(quoted, by))}) >= {spec.threshold} AS may_split"
-        everywhere = _at_every_node(cells.repartition(*map(quoted, by)).selectExpr("*", may_split), spec, by, "may_split")
-    else:
-        everywhere = _at_every_node(cells, spec, by).repartition("path")
-    decided = decide(tally(everywhere, by), spec.rule, by)
-    trees = aggregate(
-        decided, by, f"map_from_entries(collect_list(struct(path, struct({', '.join(EMPTY_LEAF)})))) AS possible"
-    )
-    place = "array_join(route.step, '') AS path, size(route) AS depth"
-    nodes = trees.selectExpr(
-        *map(quoted, by), f"inline(transform({_routes_from_root(spec)}, route -> struct({place}, {_NODE_AT} AS node)))"
-    )
-    return nodes.selectExpr(*map(quoted, by), "path", "depth", *or_empty_leaf("node"))
-
-
-# A route is the array of branches taken from the root. In attribute order it names a possible node.
-_NODE_AT = "possible[array_join(sort_array(route).step, '')]"
-
-
-def _routes_from_root(spec: TreeSpec) -> str:
-    """An expression for the routes to all real nodes, extended by one level per attribute."""
-    arms = " ".join(
-        f"WHEN {literal(name)} THEN {array_of((f'struct({position}, {literal(step)})' for step in steps), _BRANCH)}"
-        for position, (name, steps) in enumerate(zip(spec.attributes, _declared_steps(spec), strict=True))
-    )
-    branches = f"CASE {_NODE_AT}.split_attribute {arms} ELSE array() END"
-    children = f"transform({branches}, branch -> concat(route, array(branch)))"
-    next_level = f"flatten(transform(filter(routes, route -> size(route) = level), route -> {children}))"
-    root = array_of(["array()"], f"ARRAY<{_BRANCH}>")
-    return f"aggregate(sequence(0, {len(spec.attributes) - 1}), {root}, (routes, level) -> concat(routes, {next_level}))"
+    sizes = [len(spec.domains[name]) for name in spec.attributes]
+    sums = sum(sizes) * len(spec.domains[spec.target])
+    return math.prod(size + 1 for size in sizes) <= MOST_POSSIBLE_NODES and sums <= MOST_SUMS_PER_NODE
+
+
+class Cube:
+    """The possible nodes of the trees with one spec. Each method takes `combination_counts`."""
+
+    def __init__(self, spec: TreeSpec):
+        if not fits_cube(spec):
+            raise ValueError("A cube takes a few attributes and a target, all with few declared values")
+        self._spec = spec
+        self._labels = sorted(spec.domains[spec.target])
+        self._values = [spec.domains[name] for name in spec.attributes]
+        *self._units, self._n_nodes = accumulate((len(values) + 1 for values in self._values), mul, initial=1)
+        self._every_subset = 2 ** len(spec.attributes) - 1
+
+    def best_root_splits(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """(by, n_rows, attribute, gain): each group's attribute of highest gain, however small the group."""
+        return best_splits(self._summaries(self._coded(counts, by), by, last_subset="0"), by)
+
+    def possible_nodes(self, counts: DataFrame) -> DataFrame:
+        """(path, n_rows, majority, stop_reason, is_leaf) for every possible node, with tests in attribute order."""
+        coded = self._coded(counts, ())
+        blanks = [(list(digits), 0, 0, 0) for digits in product(*(range(1, len(v) + 1) for v in self._values))]
+        padded = coded.union(small_table(counts.sparkSession, blanks, "digits ARRAY<INT>, label INT, n INT, n_test INT"))
+        steps = [
+            f"{literals(['', *self._steps(index)])}[number DIV {unit} % {len(self._values[index]) + 1}]"
+            for index, unit in enumerate(self._units)
+        ]
+        reason = stop_reason(self._spec.rule.threshold)
+        return self._summaries(padded, (), str(self._every_subset)).selectExpr(
+            f"concat({', '.join(steps)}) AS path",
+            "n_rows",
+            "majority",
+            f"{reason} AS stop_reason",
+            f"{reason} IS NOT NULL AS is_leaf",
+        )
+
+    def grow(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The node table of one tree per `by` group."""
+        keys = list(map(quoted, by))
+        coded, last_subset = self._coded(counts, by), str(self._every_subset)
+        if by:
+            # Most trees of a large family are too small to split, and need no node but the root tried.
+            size = f"sum(n) OVER (PARTITION BY {', '.join(keys)}) AS tree_rows"
+            coded = spread_groups(coded, by).selectExpr("*", size)
+            last_subset = f"IF(tree_rows < {self._spec.threshold}, 0, {last_subset})"
+        decided = decide(self._summaries(coded, by, last_subset), self._spec.rule.threshold, [*keys, "number"])
+        by_number = f"map_from_entries(collect_list(struct(number, struct({', '.join(EMPTY_LEAF)})))) AS possible"
+        real = f"transform({self._real_places()}, at -> struct(at.path, at.depth, possible[at.number]))"
+        nodes = aggregate(decided, by, by_number).selectExpr(*keys, f"inline({real}) AS (path, depth, node)")
+        return nodes.selectExpr(*keys, "path", "depth", *or_empty_leaf("node"))
+
+    def _steps(self, index: int) -> list[str]:
+        return [paths.constant_step(self._spec.attributes[index], value) for value in self._values[index]]
+
+    def _coded(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+        """(by, digits, label, n, n_test), with values and labels replaced by their places."""
+        require_columns(counts, [*by, *self._spec.columns])
+
+        def place(name: str, values: Sequence[str]) -> str:
+            arms = " ".join(f"WHEN {literal(value)} THEN {number}" for number, value in enumerate(values, start=1))
+            return f"CASE {as_text(name)} {arms} END"
+
+        return counts.selectExpr(
+            *map(quoted, by),
+            f"array({', '.join(map(place, self._spec.attributes, self._values))}) AS digits",
+            f"{place(self._spec.target, self._labels)} AS label",
+            *side_counts(counts, self._spec),
+        )
+
+    def _summaries(self, coded: DataFrame, by: Sequence[str], last_subset: str) -> DataFrame:
+        """What `nodes.summarize` gives, for the nodes that test the attribute subsets up to the given bit mask."""
+        number = " + ".join(f"IF(bit_get(subset, {i}) = 1, digits[{i}] * {unit}, 0)" for i, unit in enumerate(self._units))
+        at_nodes = coded.selectExpr("*", f"explode(sequence(0, {last_subset})) AS subset")
+
+        def per_label(count: str, condition: str = "true") -> str:
+            sums = (f"sum(IF({condition} AND label = {place + 1}, {count}, 0L))" for place in range(len(self._labels)))
+            return f"array({', '.join(sums)})"
+
+        tables = [
+            f"array({', '.join(per_label('n', f'digits[{index}] = {place + 1}') for place in range(len(values)))})"
+            for index, values in enumerate(self._values)
+        ]
+        nodes = aggregate(
+            at_nodes.selectExpr("*", f"{number} AS number").where("number IS NOT NULL"),
+            [*by, "number", "subset"],
+            "sum(n) AS n_rows",
+            "sum(n_test) AS n_test",
+            f"{per_label('n')} AS trained",
+            f"{per_label('n_test')} AS tested",
+            f"array({', '.join(tables)}) AS tables",
+        )
+        labels = literals(self._labels)
+        candidate = (
+            f"struct(i + 1 AS position, {literals(self._spec.attributes)}[i] AS name, "
+            f"{table_entropy(self._spec.criterion, 'tables[i]')} AS entropy)"
+        )
+        untested = f"filter(sequence(0, {len(tables) - 1}), i -> bit_get(subset, i) = 0)"
+        return nodes.selectExpr(
+            *map(quoted, by),
+            "number",
+            "n_rows",
+            "n_test",
+            f"IF(n_rows = 0, '{UNKNOWN}', {labels}[array_position(trained, array_max(trained)) - 1]) AS majority",
+            f"{table_entropy(CONDITIONAL, 'array(trained)')} AS label_entropy",
+            f"map_filter(map_from_arrays({labels}, trained), (label, n) -> n > 0) AS label_counts",
+            f"map_filter(map_from_arrays({labels}, tested), (label, n) -> n > 0) AS test_counts",
+            f"transform({untested}, i -> {candidate}) AS candidates",
+        )
+
+    def _real_places(self) -> str:
+        """An expression for the places of the nodes that hang together, found level by level from the root."""
+        arms = []
+        for index, (name, unit) in enumerate(zip(self._spec.attributes, self._units, strict=True)):
+            children = (
+                f"struct(at.number + {place * unit}, at.path || {literal(step)}, level)"
+                for place, step in enumerate(self._steps(index), start=1)
+            )
+            arms.append(f"WHEN {literal(name)} THEN {array_of(children, _PLACE)}")
+        children = f"CASE possible[at.number].split_attribute {' '.join(arms)} ELSE array() END"
+        next_level = f"flatten(transform(filter(places, at -> at.depth = level - 1), at -> {children}))"
+        root = array_of(["struct(0, '', 0)"], _PLACE)
+        return f"aggregate(sequence(1, {len(arms)}), {root}, (places, level) -> concat(places, {next_level}))"

@@ -12,7 +12,7 @@ from treelens.functions.sql import array_of, literal, literals, quoted
 from treelens.operators.counts import combination_counts
 from treelens.operators.frames import aggregate, spread
 from treelens.trees.analysis import IS_LEAF, cut_back, summary
-from treelens.trees.levels import grow_by_level
+from treelens.trees.levels import LevelGrower
 from treelens.trees.nodes import root_cells, with_blank_row
 from treelens.trees.scoring import for_each, score
 from treelens.trees.spec import SplitRule, TreeSpec
@@ -43,14 +43,14 @@ def _test_each(family: DataFrame, spec: TreeSpec, tree: str, held_out: str) -> D
 
 
 def _cells(counts: DataFrame, spec: TreeSpec) -> DataFrame:
-    return spread(root_cells(with_blank_row(counts), spec))
+    return root_cells(spread(with_blank_row(counts)), spec)
 
 
 def sweep(counts: DataFrame, spec: TreeSpec, thresholds: Sequence[int], criteria: Sequence[str] = CRITERIA) -> DataFrame:
     """The `summary` per criterion and threshold. Only the lowest threshold is grown; the others are cut from it."""
     cells = for_each(_cells(counts, spec), "criterion", criteria, "STRING")
     rule = SplitRule(literal(min(thresholds)), "criterion")
-    nodes = grow_by_level(cells, rule, ["criterion"], domain_table(counts.sparkSession, spec))
+    nodes = LevelGrower(cells, rule, ["criterion"], domain_table(counts.sparkSession, spec)).node_table()
     return summary(cut_back(nodes, thresholds, ["criterion"]), ["criterion", "threshold"])
 
 
@@ -58,9 +58,8 @@ def importance(counts: DataFrame, spec: TreeSpec) -> DataFrame:
     """Per attribute: its splits and their row-weighted gain, and the hold-out result of a tree without it."""
     # Tree i lacks the attribute at position i, and tree 0 is the complete one.
     family = for_each(_cells(counts, spec), "without", range(len(spec.attributes) + 1), "INT")
-    others = "concat(slice(steps, 1, greatest(without - 1, 0)), slice(steps, without + 1, size(steps)))"
-    cells = family.withColumn("steps", F.expr(others))
-    nodes = grow_by_level(cells, spec.rule, ["without"], domain_table(counts.sparkSession, spec), empty_leaves=False)
+    cells = family.withColumn("positions", F.expr("IF(without = 0, positions, array_remove(positions, without))"))
+    nodes = LevelGrower(cells, spec.rule, ["without"], domain_table(counts.sparkSession, spec)).reached_nodes()
 
     splits = nodes.where(f"without = 0 AND NOT {IS_LEAF}").withColumnRenamed("split_attribute", "attribute")
     usage = aggregate(splits, ["attribute"], "count(*) AS n_splits", "sum(gain * n_rows) AS total_gain")
@@ -81,12 +80,10 @@ def fit_bagged(counts: DataFrame, spec: TreeSpec, trees: int, seed: int = draws.
     The rows of a cell are alike, so a resample draws one Poisson count per cell instead of one per row.
     Empty leaves are left out, as they would abstain from a vote just as a missing branch does.
     """
-    family = for_each(_cells(counts.where("n > 0"), spec), "tree_no", range(trees), "INT")
-    keyed = family.selectExpr("*", f"xxhash64({seed}, tree_no, label, steps) AS draw_key")
-    resampled = keyed.selectExpr(
-        "tree_no", "path", "steps", "label", f"{draws.poisson('n', 'draw_key')} AS n", "0L AS n_test"
-    )
-    return grow_by_level(resampled, spec.rule, ["tree_no"], domain_table(counts.sparkSession, spec), empty_leaves=False)
+    keyed = root_cells(spread(counts.where("n > 0")), spec).selectExpr("*", f"xxhash64({seed}, label, steps) AS key")
+    drawn = {"n": F.expr(draws.poisson("n", "xxhash64(key, tree_no)")), "n_test": F.expr("0L")}
+    cells = for_each(keyed, "tree_no", range(trees), "INT").withColumns(drawn).drop("key")
+    return LevelGrower(cells, spec.rule, ["tree_no"], domain_table(counts.sparkSession, spec)).reached_nodes()
 
 
 def vote(rows: DataFrame, forest: DataFrame, trees: int, attributes: Sequence[str], labels: Sequence[str]) -> DataFrame:

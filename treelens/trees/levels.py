@@ -5,9 +5,8 @@ cells on to the children. The cells of a node are never gathered in one task, so
 different from any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -15,101 +14,82 @@ from treelens.functions import paths
 from treelens.functions.sql import quoted
 from treelens.operators.counts import commonest, contingency_counts
 from treelens.operators.frames import aggregate
-from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, tally
+from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, summarize, tally
 from treelens.trees.spec import SplitRule
 from treelens.workspace import broadcast_if_small, join_side, materialize, materialize_with_totals, total_bytes
 
+_ROUTING = ("split_position", "positions_below")
+_SPLITS = "split_position IS NOT NULL"
 
-class Level(NamedTuple):
-    """The decided nodes of one depth, and the measured size of the splits among them."""
 
-    nodes: DataFrame
-    split_bytes: int
+class LevelGrower:
+    """Grows one tree per `by` group of root cells.
 
-
-def hold_level(decided: DataFrame, by: Sequence[str] = ()) -> Level:
-    """Materialize the output of `decide`."""
-    size = total_bytes([*by, "path", "split_position"], where="split_position IS NOT NULL")
-    nodes, totals = materialize_with_totals(decided, size=size)
-    return Level(nodes, totals["size"])
-
-
-def descend(cells: DataFrame, level: Level, by: Sequence[str] = (), branches: DataFrame | None = None) -> DataFrame:
-    """Move the cells of split nodes to their children. Those in leaves, or without a branch, drop out."""
-    node = [*by, "path"]
-    splits = level.nodes.where("split_position IS NOT NULL").selectExpr(*map(quoted, node), "split_position")
-    moving = cells.join(join_side(splits, level.split_bytes), node).selectExpr("*", "steps[split_position - 1] AS step")
-    moving = moving.where("step IS NOT NULL") if branches is None else moving.join(branches, "step", "left_semi")
-    return moving.selectExpr(
-        *map(quoted, by), "concat(path, step) AS path", "array_remove(steps, step) AS steps", "label", "n", "n_test"
-    )
-
-
-def grow_levels(
-    cells: DataFrame, rule: SplitRule, by: Sequence[str] = (), branches: DataFrame | None = None
-) -> Iterator[Level]:
-    """From materialized cells, decide level after level until no node splits.
-
-    Without `branches`, every value gets a child.
-    """
-    while True:
-        level = hold_level(decide(tally(cells, by), rule, by), by)
-        yield level
-        if not level.split_bytes:
-            return
-        cells = materialize(descend(cells, level, by, branches))
-
-
-def stack_levels(levels: Sequence[DataFrame]) -> DataFrame:
-    """The levels as one node table."""
-    return reduce(DataFrame.unionByName, levels).drop("split_position")
-
-
-def grow_by_level(
-    cells: DataFrame,
-    rule: SplitRule,
-    by: Sequence[str] = (),
-    domains: DataFrame | None = None,
-    empty_leaves: bool = True,
-) -> DataFrame:
-    """The node table of one tree per `by` group of root cells.
-
-    `domains` lists the (attribute, value) pairs that get a child. By default these are the values
-    found in each tree's training rows. Without `empty_leaves`, only nodes that some row reaches are
-    listed, which is enough to count right predictions.
+    `domains` lists the (attribute, value) pairs that get a child; rows with other values count in their
+    node and go no further. By default every value found in a tree's training rows gets a child.
     """
-    cells = materialize(cells)
-    declared = declared_branches(domains)
-    reached = stack_levels([level.nodes for level in grow_levels(cells, rule, by, declared)])
-    if not empty_leaves:
-        return reached
-    return add_empty_leaves(reached, observed_branches(cells, by) if declared is None else declared, by)
-
-
-def declared_branches(domains: DataFrame | None) -> DataFrame | None:
-    """(split_attribute, step) for each declared (attribute, value), if any are declared."""
-    if domains is None:
-        return None
-    step = paths.step("attribute", "value")
-    return broadcast_if_small(domains.selectExpr("attribute AS split_attribute", f"{step} AS step"))
-
-
-def observed_branches(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by, split_attribute, step) for each value found in the training rows of root cells."""
-    steps = cells.where("n > 0").selectExpr(*map(quoted, by), "explode(steps) AS step").distinct()
-    return steps.selectExpr("*", f"{paths.step_attribute('step')} AS split_attribute")
-
-
-def add_empty_leaves(reached: DataFrame, branches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give every split exactly one child per branch of its attribute, whether or not rows reach it."""
-    keys = list(map(quoted, by))
-    shared = [name for name in by if name in branches.columns]
-    children = reached.join(branches, [*shared, "split_attribute"]).selectExpr(
-        *keys, "concat(path, step) AS path", "depth + 1 AS depth"
-    )
-    places = children.unionByName(reached.where("depth = 0").selectExpr(*keys, "path", "depth"))
-    known = reached.selectExpr(*keys, "path", f"struct({', '.join(EMPTY_LEAF)}) AS node")
-    return places.join(known, [*by, "path"], "left").selectExpr(*keys, "path", "depth", *or_empty_leaf("node"))
+
+    def __init__(self, cells: DataFrame, rule: SplitRule, by: Sequence[str] = (), domains: DataFrame | None = None):
+        self.roots = self._cells = materialize(cells)
+        self.levels: list[DataFrame] = []
+        self.is_finished = False
+        self._rule, self._by, self._keys = rule, list(by), list(map(quoted, by))
+        self._declared = None
+        if domains is not None:
+            step = paths.step("attribute", "value")
+            self._declared = broadcast_if_small(domains.selectExpr("attribute AS split_attribute", f"{step} AS step"))
+
+    def next_level(self) -> DataFrame:
+        """The plan that decides the nodes of the next depth."""
+        if self.levels:
+            self._cells = materialize(self._cells)
+        summaries = summarize(tally(self._cells, self._by), self._rule.criterion, self._by)
+        # If no child is large enough to split, the children need no candidates counted.
+        left = f"IF(best.largest < {self._rule.threshold}, array(), array_remove(candidates.position, best.position))"
+        routing = ["best.position AS split_position", f"concat(array(0), {left}) AS positions_below"]
+        return decide(summaries, self._rule.threshold, [*self._keys, "path", f"{paths.depth('path')} AS depth", *routing])
+
+    def add_level(self, decided: DataFrame) -> None:
+        """Take on the next depth's nodes, fresh or saved earlier, and move the cells of its splits down."""
+        node = [*self._by, "path"]
+        level, splits = materialize_with_totals(decided, size=total_bytes([*node, *_ROUTING], where=_SPLITS))
+        self.levels.append(level)
+        self.is_finished = not splits["size"]
+
+        signposts = level.where(_SPLITS).selectExpr(*self._keys, "path", *_ROUTING)
+        moving = self._cells.where("n + n_test > 0").join(join_side(signposts, splits["size"]), node)
+        moving = moving.selectExpr("*", "get(steps, split_position - 1) AS step")
+        moving = moving.where("step IS NOT NULL") if self._declared is None else moving.join(self._declared, "step", "semi")
+        self._cells = moving.selectExpr(
+            *self._keys,
+            "concat(path, step) AS path",
+            "IF(size(positions_below) > 1, steps, NULL) AS steps",
+            "positions_below AS positions",
+            "label",
+            "n",
+            "n_test",
+        )
+
+    def reached_nodes(self) -> DataFrame:
+        """Grow to the end, and list the nodes that some row reaches. They suffice to count right predictions."""
+        while not self.is_finished:
+            self.add_level(self.next_level())
+        return reduce(DataFrame.unionByName, self.levels).drop(*_ROUTING)
+
+    def node_table(self) -> DataFrame:
+        """Grow to the end, and give every split exactly one child per branch, whether or not rows reach it."""
+        reached = self.reached_nodes()
+        if self._declared is None:
+            steps = self.roots.where("n > 0").selectExpr(*self._keys, "explode(steps) AS step").distinct()
+            branches = steps.selectExpr("*", f"{paths.step_attribute('step')} AS split_attribute")
+            forks = reached.join(branches, [*self._by, "split_attribute"])
+        else:
+            forks = reached.join(self._declared, "split_attribute")
+        children = forks.selectExpr(*self._keys, "concat(path, step) AS path", "depth + 1 AS depth")
+        places = children.unionByName(self.levels[0].selectExpr(*self._keys, "path", "depth"))
+        known = reached.selectExpr(*self._keys, "path", f"struct({', '.join(EMPTY_LEAF)}) AS node")
+        nodes = places.join(known, [*self._by, "path"], "left")
+        return nodes.selectExpr(*self._keys, "path", "depth", *or_empty_leaf("node"))
 
 
 def expand_nodes(rows: DataFrame, by: Sequence[str], attribute: str, label: str, domains: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The decision at a node, made for any number of nodes at once.
 
-The input is a table of cells: (by, path, steps, label, n, n_test). A cell stands for the rows at the
-node `path` that agree in their label and in all unused attributes. `steps` holds, in candidate order,
-the step that those rows would take if the node tested each of these attributes.
+The input is a table of cells: (by, path, steps, positions, label, n, n_test). A cell stands for the
+rows at the node `path` that agree in their label and in all attributes. `steps` holds, in attribute
+order, the step that those rows take at a test of each attribute. `positions` lists the attributes
+that the node may still test, counting from 1, after a 0 that stands for the node itself.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from treelens.functions import paths
 from treelens.functions.entropy import CONDITIONAL, JOINT, TIE_TOLERANCE, entropy, n_log_n, snap_to_zero, split_entropy
 from treelens.functions.reviews import UNKNOWN
-from treelens.functions.sql import array_of, as_text, quoted
+from treelens.functions.sql import array_of, as_text, literals, quoted
 from treelens.operators.counts import commonest
 from treelens.operators.frames import aggregate, require_columns, small_table
-from treelens.trees.spec import SplitRule, TreeSpec
+from treelens.trees.spec import TreeSpec
 
 TREE_COLUMNS = ("path", "depth", "split_attribute", "prediction", "n_rows")
 
@@ -31,6 +32,9 @@ EMPTY_LEAF = {
     "test_counts": "map()",
 }
 
+BEST_CANDIDATE = f"get(filter(candidates, one -> one.entropy <= array_min(candidates.entropy) + {TIE_TOLERANCE}), 0)"
+_GAIN = snap_to_zero("label_entropy - best.entropy")
+
 
 def or_empty_leaf(node: str) -> list[str]:
     """Select expressions that unpack the struct `node`, taking null for a leaf without rows."""
@@ -43,17 +47,32 @@ def with_blank_row(counts: DataFrame) -> DataFrame:
     return counts.unionByName(blank, allowMissingColumns=True)
 
 
+def side_counts(counts: DataFrame, spec: TreeSpec) -> list[str]:
+    """Select expressions for `n` and `n_test` that fail the job on a null or undeclared value in a training row."""
+    declared = spec.domains or {}
+    valid = " AND ".join(
+        f"array_contains({literals(declared[name])}, {as_text(name)})" if name in declared else f"{quoted(name)} IS NOT NULL"
+        for name in spec.columns
+    )
+    return [
+        f"IF(n = 0 OR {valid}, n, raise_error('A training row has a null or undeclared value')) AS n",
+        "coalesce(n_test, 0L) AS n_test" if "n_test" in counts.columns else "0L AS n_test",
+    ]
+
+
+def at_root(steps: str) -> list[str]:
+    """Select expressions for the path, steps and positions of a cell at the root."""
+    return ["'' AS path", f"{steps} AS steps", f"sequence(0, size({steps})) AS positions"]
+
+
 def root_cells(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> DataFrame:
-    """Turn `combination_counts` into cells at the root. A null in a training row fails the job."""
+    """Turn `combination_counts` into cells at the root."""
     require_columns(counts, [*by, *spec.columns])
-    has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in spec.columns)
     return counts.selectExpr(
         *map(quoted, by),
-        "'' AS path",
-        f"{array_of(map(paths.column_step, spec.attributes))} AS steps",
+        *at_root(array_of(map(paths.column_step, spec.attributes))),
         f"{as_text(spec.target)} AS label",
-        f"IF(n > 0 AND ({has_null}), raise_error('A training row has a null attribute or label'), n) AS n",
-        "coalesce(n_test, 0) AS n_test" if "n_test" in counts.columns else "0L AS n_test",
+        *side_counts(counts, spec),
     )
 
 
@@ -62,9 +81,9 @@ def tally(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Candidates have positions from 1. Position 0 holds the node's own label counts.
     """
-    entries = cells.selectExpr("*", "posexplode(concat(array(''), steps)) AS (position, step)")
+    entries = cells.selectExpr("*", "explode_outer(IF(n > 0, positions, array(0))) AS position")
     return aggregate(
-        entries.where("position = 0 OR n > 0"),
+        entries.selectExpr("*", "get(steps, position - 1) AS step"),
         [*by, "path", "position", "step", "label"],
         "sum(n) AS n",
         "sum(n_test) AS n_test",
@@ -72,14 +91,18 @@ def tally(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize(tallies: DataFrame, criterion: str, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce tallies to one row per node: its label counts and `candidates`, with each one's split entropy."""
+    """Reduce tallies to one row per node: label counts, and `candidates` with split entropy and largest branch."""
     node = [*by, "path"]
     named = tallies.selectExpr("*", f"IF(position = 0, label, {paths.step_attribute('step')}) AS name")
     sums = ("sum(n) AS n", "sum(n_test) AS n_test")
     branches = aggregate(named, [*node, "position", "name", "step"], *sums, f"sum({n_log_n('n')}) AS label_terms")
     joint, conditional = (split_entropy(name, "n", "label_terms") for name in (JOINT, CONDITIONAL))
     entries = aggregate(
-        branches, [*node, "position", "name"], *sums, f"IF({criterion} = '{JOINT}', {joint}, {conditional}) AS entropy"
+        branches,
+        [*node, "position", "name"],
+        *sums,
+        f"IF({criterion} = '{JOINT}', {joint}, {conditional}) AS entropy",
+        "max(n) AS largest",
     )
     own = "IF(position = 0, n, 0)"
     return aggregate(
@@ -91,7 +114,7 @@ def summarize(tallies: DataFrame, criterion: str, by: Sequence[str] = ()) -> Dat
         f"{entropy(own)} AS label_entropy",
         f"{_per_label('n')} AS label_counts",
         f"{_per_label('n_test')} AS test_counts",
-        "sort_array(collect_list(IF(position > 0, struct(position, name, entropy), NULL))) AS candidates",
+        "sort_array(collect_list(IF(position > 0, struct(position, name, entropy, largest), NULL))) AS candidates",
     )
 
 
@@ -99,9 +122,6 @@ def _per_label(count: str) -> str:
     return f"map_from_entries(sort_array(collect_list(IF(position = 0 AND {count} > 0, struct(name, {count}), NULL))))"
 
 
-BEST_CANDIDATE = f"get(filter(candidates, one -> one.entropy <= array_min(candidates.entropy) + {TIE_TOLERANCE}), 0)"
-
-
 def stop_reason(threshold: str) -> str:
     """Why a summarized node is a leaf; null if it splits."""
     return f"""
@@ -110,24 +130,20 @@ def stop_reason(threshold: str) -> str:
              WHEN size(label_counts) <= 1 THEN 'pure' END"""
 
 
-def best_splits(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def best_splits(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each summarized node's attribute of highest gain, whether or not the node would split."""
-    return summaries.selectExpr("*", f"{BEST_CANDIDATE} AS best").selectExpr(
-        *map(quoted, by), "path", "n_rows", "best.name AS attribute", f"{_GAIN} AS gain"
-    )
+    chosen = summaries.selectExpr("*", f"{BEST_CANDIDATE} AS best")
+    return chosen.selectExpr(*map(quoted, by), "n_rows", "best.name AS attribute", f"{_GAIN} AS gain")
 
 
-_GAIN = snap_to_zero("label_entropy - best.entropy")
-
+def decide(summaries: DataFrame, threshold: str, keep: Sequence[str]) -> DataFrame:
+    """Make each summarized node a leaf or a split.
 
-def decide(tallies: DataFrame, rule: SplitRule, by: Sequence[str] = ()) -> DataFrame:
-    """Make each tallied node a leaf or a split: node table rows, plus the `split_position` in `steps`."""
-    summaries = summarize(tallies, rule.criterion, by)
-    chosen = summaries.selectExpr("*", f"IF({stop_reason(rule.threshold)} IS NULL, {BEST_CANDIDATE}, NULL) AS best")
+    Returns the expressions in `keep`, which may use the chosen candidate `best`, and the node's figures.
+    """
+    chosen = summaries.selectExpr("*", f"IF({stop_reason(threshold)} IS NULL, {BEST_CANDIDATE}, NULL) AS best")
     return chosen.selectExpr(
-        *map(quoted, by),
-        "path",
-        f"{paths.depth('path')} AS depth",
+        *keep,
         "best.name AS split_attribute",
         "IF(best IS NULL, majority, NULL) AS prediction",
         "n_rows",
@@ -136,5 +152,4 @@ def decide(tallies: DataFrame, rule: SplitRule, by: Sequence[str] = ()) -> DataF
         "label_counts",
         "n_test",
         "test_counts",
-        "best.position AS split_position",
     )

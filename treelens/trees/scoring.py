@@ -8,12 +8,12 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from treelens.functions import paths
-from treelens.functions.sql import as_text, literal, literals, quoted
+from treelens.functions.sql import array_of, as_text, literal, literals, quoted
 from treelens.operators.frames import aggregate, require_columns, small_table
 from treelens.workspace import join_side, total_bytes
 
@@ -24,6 +24,13 @@ AT_LEAF = "(node IS NOT NULL AND node.split_attribute IS NULL)"
 PREDICTION = f"IF({AT_LEAF}, node.prediction, NULL)"
 STATUS = f"IF({AT_LEAF}, 'scored', 'no_branch')"
 
+# What identifies a branch, and where a row that stands at `node` finds it.
+_BRANCH_KEYS = {
+    "from_path": "node.path",
+    "by_index": "node.split_index",
+    "with_value": "get(row_values, node.split_index)",
+}
+
 
 def route(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add `node`: the last node that each row reaches, as a struct of the node table's columns.
@@ -33,48 +40,67 @@ def route(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequ
     A tree of more than `INLINE_NODES` nodes is read once per level, so store or materialize it first.
     """
     require_columns(rows, [*by, *attributes])
-    fields = ", ".join(quoted(name) for name in nodes.columns if name not in by)
-    packed = nodes.selectExpr(*map(quoted, by), f"{paths.depth('path')} AS level", f"struct({fields}) AS next_node")
-
+    branches = _as_branches(nodes, attributes, by)
     top, joined_from = [], 0
     if not by:
-        top = packed.orderBy("level").limit(INLINE_NODES + 1).selectExpr("level", "to_json(next_node)").collect()
-        joined_from = max(level for level, _ in top) if len(top) > INLINE_NODES else None
-    inlined = [node for level, node in top if level != joined_from]
-    routed = rows.withColumn("node", _inline(inlined, packed.schema["next_node"].dataType, attributes))
+        first_nodes = branches.orderBy("level").limit(INLINE_NODES + 1)
+        top = first_nodes.selectExpr("level", "branch.*", "child.path", "to_json(child) AS encoded").collect()
+        joined_from = max(node["level"] for node in top) if len(top) > INLINE_NODES else None
+    inlined = [node for node in top if node["level"] != joined_from]
+    routed = rows.withColumn("node", _inline(inlined, branches.schema["child"].dataType, attributes))
     if joined_from is None:
         return routed
 
-    steps = " ".join(f"WHEN {literal(name)} THEN {paths.column_step(name)}" for name in attributes)
-    next_path = F.expr(f"IF(node IS NULL, '', concat(node.path, CASE node.split_attribute {steps} END))")
-    moved_on = [*(quoted(name) for name in rows.columns if name != "node"), "coalesce(next_node, node) AS node"]
-    sizes = aggregate(packed.where(f"level >= {joined_from}"), ["level"], total_bytes([*by, "next_node"]))
+    routed = routed.withColumn("row_values", F.expr(array_of(map(as_text, attributes))))
+    moved_on = [*(quoted(name) for name in routed.columns if name != "node"), "coalesce(next_node, node) AS node"]
+    sizes = aggregate(branches.where(f"level >= {joined_from}"), ["level"], total_bytes([*by, "branch", "child"]))
     for level, size in sorted(sizes.collect()):
-        side = packed.where(f"level = {level}").selectExpr(*map(quoted, by), "next_node.path AS next_path", "next_node")
-        asking = routed.withColumn("next_path", next_path)
-        routed = asking.join(join_side(side, size), [*by, "next_path"], "left").selectExpr(*moved_on)
-    return routed
+        keys = _BRANCH_KEYS if level else {}
+        offered = branches.where(f"level = {level}").selectExpr(
+            *map(quoted, by), *(f"branch.{name}" for name in keys), "child AS next_node"
+        )
+        asking = routed.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
+        routed = asking.join(join_side(offered, size), [*by, *keys], "left").selectExpr(*moved_on)
+    return routed.drop("row_values")
+
+
+def _as_branches(nodes: DataFrame, attributes: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """(by, level, branch, child): each node under the parent, attribute and value that lead to it.
+
+    Taking the paths apart here means that no row has to spell one. A node whose path no row could
+    spell is left out.
+    """
 
+    def index_of(attribute: str) -> str:
+        return f"CAST(array_position({literals(attributes)}, {attribute}) AS INT) - 1"
 
-def _inline(encoded_nodes: list[str], node_type: DataType, attributes: Sequence[str]) -> Column:
-    """A column that picks, among JSON-encoded nodes, the last one that a row reaches."""
-    nodes = [json.loads(node) for node in encoded_nodes]
+    attribute = paths.step_attribute("'/' || substring_index(path, '/', -1)")
+    value = paths.unescape("substring_index(path, '=', -1)")
+    fields = ", ".join(quoted(name) for name in nodes.columns if name not in by)
+    branch = zip((paths.parent("path"), index_of(attribute), value), _BRANCH_KEYS, strict=True)
+    return nodes.where(f"path = '' OR path = concat({paths.parent('path')}, {paths.step(attribute, value)})").selectExpr(
+        *map(quoted, by),
+        f"{paths.depth('path')} AS level",
+        f"struct({', '.join(f'{part} AS {name}' for part, name in branch)}) AS branch",
+        f"struct({fields}, {index_of('split_attribute')} AS split_index) AS child",
+    )
+
+
+def _inline(top: list[Row], node_type: DataType, attributes: Sequence[str]) -> Column:
+    """A column that picks, among the collected top nodes, the last one that a row reaches."""
+    top = sorted(top, key=lambda node: node["path"])
     children = defaultdict(list)
-    for index, node in enumerate(nodes):
-        prefix, mark, spelling = node["path"].rpartition("=")
-        value = paths.unescape_constant(spelling)
-        if paths.escape_constant(value) == spelling:
-            children[prefix + mark].append((value, index))
-
-    def last_reached(index: int) -> str:
-        attribute = nodes[index].get("split_attribute")
-        branches = children[nodes[index]["path"] + paths.constant_step(attribute)] if attribute in attributes else []
-        arms = " ".join(f"WHEN {literal(value)} THEN {last_reached(child)}" for value, child in sorted(branches))
-        return f"CASE {as_text(attribute)} {arms} ELSE {index} END" if arms else str(index)
-
-    root = next((index for index, node in enumerate(nodes) if node["path"] == ""), None)
-    table = F.from_json(F.lit(f"[{', '.join(encoded_nodes)}]"), ArrayType(node_type))
-    return F.get(table, F.expr("-1" if root is None else last_reached(root)))
+    for number, node in enumerate(top):
+        children[node["from_path"], node["by_index"]].append((node["with_value"], number))
+
+    def last_reached(number: int) -> str:
+        index = json.loads(top[number]["encoded"]).get("split_index", -1)
+        below = children[top[number]["path"], index] if index >= 0 else []
+        arms = " ".join(f"WHEN {literal(value)} THEN {last_reached(child)}" for value, child in below)
+        return f"CASE {as_text(attributes[index])} {arms} ELSE {number} END" if arms else str(number)
+
+    table = F.from_json(F.lit(f"[{', '.join(node['encoded'] for node in top)}]"), ArrayType(node_type))
+    return F.get(table, F.expr(last_reached(0) if top and top[0]["path"] == "" else "-1"))
 
 
 def score(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

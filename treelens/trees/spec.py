@@ -24,8 +24,10 @@ class TreeSpec:
 
     A node is a leaf if it has fewer rows than `threshold`, at most one label, or no unused attribute.
     Otherwise it splits on the attribute of highest gain, even a negative one; ties go to the earliest.
-    Each value in `domains` gets a child, even an empty one, and rows with other values reach no child.
-    Without `domains`, an attribute's values are those that it has in the tree's training rows.
+    Each of the attribute's values gets a child, even an empty one.
+
+    `domains` declares all values of each attribute, and of the target if wished; a training row with
+    another value fails the job. Without it, the values are those found in the tree's training rows.
     """
 
     target: str
@@ -42,6 +44,8 @@ class TreeSpec:
             undeclared = [name for name in self.attributes if name not in self.domains]
             if undeclared:
                 raise ValueError(f"Unknown attributes {undeclared}; values are declared for {list(self.domains)}")
+            distinct = {name: tuple(dict.fromkeys(values)) for name, values in self.domains.items()}
+            object.__setattr__(self, "domains", distinct)
 
     @property
     def columns(self) -> list[str]:

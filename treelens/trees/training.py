@@ -3,7 +3,6 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from treelens.operators.counts import combination_counts
 from treelens.operators.frames import aggregate, small_table, spread, unpivot
 from treelens.sources.folders import Folder
 from treelens.sources.series import TableSeries
-from treelens.trees import levels
-from treelens.trees.cube import fits_cube, grow_from_cube
-from treelens.trees.nodes import decide, root_cells, tally, with_blank_row
+from treelens.trees.cube import Cube, fits_cube
+from treelens.trees.levels import LevelGrower
+from treelens.trees.nodes import at_root, root_cells, with_blank_row
 from treelens.trees.spec import SplitRule, TreeSpec
-from treelens.workspace import broadcast_if_small, materialize, materialize_with_totals
+from treelens.workspace import broadcast_if_small
 
 
 def fit(rows: DataFrame, spec: TreeSpec, by: Sequence[str] = (), held_out: str | None = None) -> DataFrame:
@@ -32,17 +31,20 @@ def fit(rows: DataFrame, spec: TreeSpec, by: Sequence[str] = (), held_out: str |
 
 def fit_counts(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> DataFrame:
     """`fit`, starting from `combination_counts`."""
-    if fits_cube(spec):
-        return grow_from_cube(root_cells(counts, spec, by), spec, by)
-    cells = root_cells(counts if by else with_blank_row(counts), spec, by)
-    return levels.grow_by_level(spread(cells), spec.rule, by, domain_table(counts.sparkSession, spec))
+    return Cube(spec).grow(counts, by) if fits_cube(spec) else level_grower(counts, spec, by).node_table()
+
+
+def level_grower(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> LevelGrower:
+    """A grower at the roots of the trees that `fit_counts` would give."""
+    cells = root_cells(spread(counts if by else with_blank_row(counts)), spec, by)
+    return LevelGrower(cells, spec.rule, by, domain_table(counts.sparkSession, spec))
 
 
 def domain_table(spark: SparkSession, spec: TreeSpec) -> DataFrame | None:
     """The declared values as (attribute, value) rows; None if the spec declares none."""
     if spec.domains is None:
         return None
-    pairs = dict.fromkeys((name, value) for name in spec.attributes for value in spec.domains[name])
+    pairs = [(name, value) for name in spec.attributes for value in spec.domains[name]]
     return small_table(spark, pairs, "attribute STRING, value STRING")
 
 
@@ -67,10 +69,11 @@ def fit_requests(
     by_target = unpivot(spread(with_blank_row(counts)).selectExpr("*", all_steps), attributes, keep=["all_steps", "n"])
     by = ["setting_id", "threshold"]
     cells = by_target.join(broadcast_if_small(wanted), "attribute").selectExpr(
-        *by, "'' AS path", "transform(positions, position -> all_steps[position - 1]) AS steps", "value AS label", "n"
+        *by, "transform(positions, position -> all_steps[position - 1]) AS own_steps", "value AS label", "n"
     )
-    merged = aggregate(cells, [*by, "path", "steps", "label"], "sum(n) AS n", "0L AS n_test")
-    return levels.grow_by_level(merged, SplitRule("threshold", literal(criterion)), by, domains).drop("threshold")
+    merged = aggregate(cells, [*by, "own_steps", "label"], "sum(n) AS n", "0L AS n_test", *at_root("own_steps"))
+    grower = LevelGrower(merged.drop("own_steps"), SplitRule("threshold", literal(criterion)), by, domains)
+    return grower.node_table().drop("threshold")
 
 
 def fit_resumably(counts: DataFrame, spec: TreeSpec, folder: str, most_levels: int | None = None) -> DataFrame | None:
@@ -80,25 +83,20 @@ def fit_resumably(counts: DataFrame, spec: TreeSpec, folder: str, most_levels: i
     that was begun with other counts or settings is refused.
     """
     spark = counts.sparkSession
-    roots, fingerprint = materialize_with_totals(
-        spread(root_cells(with_blank_row(counts), spec)), n_rows="sum(n)", digest="bit_xor(xxhash64(*))"
-    )
-    run = json.dumps({**asdict(spec), **fingerprint}, sort_keys=True)
+    grower = level_grower(counts, spec)
+    (digest,) = aggregate(grower.roots, [], "bit_xor(xxhash64(steps, label, n, n_test))").first()
+    run = json.dumps({**asdict(spec), "input": digest}, sort_keys=True)
     if Folder(spark, folder).first_written("run.json", run) != run:
         raise ValueError(f"The levels in {folder} come from other rows or settings; use a new folder")
-    declared = levels.declared_branches(domain_table(spark, spec))
-
-    saved = TableSeries(spark, f"{folder}/levels", decide(tally(roots), spec.rule).schema)
-    cells, depths, growing = roots, saved.numbers(), True
-    for depth in depths:
-        level = levels.hold_level(saved.read([depth]))
-        cells, growing = levels.descend(cells, level, branches=declared), level.split_bytes > 0
-    if growing:
-        for level in islice(levels.grow_levels(materialize(cells), spec.rule, branches=declared), most_levels):
-            saved.add(len(depths), level.nodes)
-            depths.append(len(depths))
-            growing = level.split_bytes > 0
-    if growing:
-        return None
-    branches = levels.observed_branches(roots) if declared is None else declared
-    return levels.add_empty_leaves(levels.stack_levels([saved.read(depths)]), branches)
+
+    saved = TableSeries(spark, f"{folder}/levels", grower.next_level().schema.toDDL())
+    new_levels = 0
+    while not grower.is_finished:
+        depth = len(grower.levels)
+        if depth not in saved:
+            if new_levels == most_levels:
+                return None
+            saved.add(depth, grower.next_level())
+            new_levels += 1
+        grower.add_level(saved.read([depth]))
+    return grower.node_table()
