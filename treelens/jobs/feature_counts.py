@@ -34,7 +34,8 @@ class FeatureCounts:
         """Bring the counts up to date with a batch, numbered upwards from 1. A finished batch has no effect."""
         if batch in self._counts:
             return
-        changes = self._reviews.upsert(batch, _with_features(deliveries))
+        self._reviews.upsert(batch, _with_features(deliveries))
+        changes = self._reviews.changes_after(self._counts.last_number())
         moves = changes.selectExpr("stack(2, features, 1L, replaced.features, -1L) AS (features, n)")
         self._counts.add(batch, _summed(moves.select("features.*", "n").unionByName(self.current())))
 

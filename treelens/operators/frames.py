@@ -24,6 +24,15 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *aggregates: str) -> DataFra
     return rows.groupBy(*(F.expr(quoted(key)) for key in keys)).agg(*map(F.expr, aggregates))
 
 
+def join_within(left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on the columns `on`, within each `by` group. As in grouping, null is a group."""
+    if not by:
+        return left.join(right, list(on), how)
+    names = {name: f"right {name}" for name in [*by, *on]}
+    tests = (f"{quoted(name)} {'<=>' if name in by else '='} {quoted(other)}" for name, other in names.items())
+    return left.join(right.withColumnsRenamed(names), F.expr(" AND ".join(tests)), how).drop(*names.values())
+
+
 def text_values(rows: DataFrame, attributes: Sequence[str] | Mapping[str, str]) -> Mapping[str, str]:
     """An expression per attribute: the named column as text, unless the caller brings expressions."""
     if isinstance(attributes, Mapping):

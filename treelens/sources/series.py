@@ -26,6 +26,10 @@ class TableSeries:
         """The finished steps, in rising order."""
         return sorted(int(name.split("/")[0]) for name in self._folder.matching(f"*/{_MARKER}"))
 
+    def last_number(self) -> int:
+        """The last finished step; 0 if there is none."""
+        return max(self.numbers(), default=0)
+
     def __contains__(self, number: int) -> bool:
         return self._folder.exists(f"{number:06d}/{_MARKER}")
 

@@ -48,13 +48,17 @@ class VersionedTable:
         Returns the rows that took effect, each with the struct `replaced`, which is null for an insert.
         Applying a finished batch again returns the same rows and changes nothing.
         """
-        finished = self._changes.numbers()
-        if batch not in finished:
-            if batch <= max(finished, default=0):
-                raise ValueError(f"Batch {batch} is out of order; the last one was {max(finished, default=0)}")
+        if batch not in self._changes:
+            last_batch = self._changes.last_number()
+            if batch <= last_batch:
+                raise ValueError(f"Batch {batch} is out of order; the last one was {last_batch}")
             self._changes.add(batch, self._newer_than_stored(deliveries))
         return self._changes.read([batch])
 
+    def changes_after(self, batch: int) -> DataFrame:
+        """What `upsert` returned for all later batches."""
+        return self._changes.read(number for number in self._changes.numbers() if number > batch)
+
     def _newer_than_stored(self, deliveries: DataFrame) -> DataFrame:
         newest = latest(deliveries.select(*self._fields), [KEY], list(STAMP))
         newest, keys = materialize_with_totals(newest, size=total_bytes([KEY]))
@@ -67,9 +71,7 @@ class VersionedTable:
         )
 
     def _layers(self) -> tuple[DataFrame, DataFrame]:
-        last_snapshot = self._snapshots.numbers()[-1:]
-        since = [batch for batch in self._changes.numbers() if batch > max(last_snapshot, default=0)]
-        return self._snapshots.read(last_snapshot), self._changes.read(since).drop("replaced")
+        return self._snapshots.latest(), self.changes_after(self._snapshots.last_number()).drop("replaced")
 
     def current(self) -> DataFrame:
         """The current version of every review."""
@@ -79,6 +81,6 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. Older snapshots stay on disk, but are not read again."""
-        last_batch = max(self._changes.numbers(), default=0)
+        last_batch = self._changes.last_number()
         if last_batch and last_batch not in self._snapshots:
             self._snapshots.add(last_batch, self.current())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from treelens.functions import paths
 from treelens.functions.reviews import UNKNOWN
 from treelens.functions.sql import literal, quoted
-from treelens.operators.frames import aggregate, small_table
+from treelens.operators.frames import aggregate, join_within, small_table
 from treelens.trees.scoring import for_each
 from treelens.workspace import materialize, materialize_with_totals
 
@@ -109,7 +109,7 @@ def cut_back(nodes: DataFrame, thresholds: Sequence[int], by: Sequence[str] = ()
     """
     nodes = materialize(nodes)
     parents = nodes.where(f"NOT {IS_LEAF}").selectExpr(*map(quoted, by), "path AS parent", "n_rows AS n_parent")
-    sized = nodes.selectExpr("*", f"{paths.parent('path')} AS parent").join(parents, [*by, "parent"], "left")
+    sized = join_within(nodes.selectExpr("*", f"{paths.parent('path')} AS parent"), parents, by, ["parent"], "left")
     kept = for_each(sized, "threshold", thresholds, "INT").where("depth = 0 OR n_parent >= threshold")
     return _as_leaf_if(kept, "n_rows < threshold", ["threshold", *nodes.columns])
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from treelens.functions import paths
 from treelens.functions.sql import quoted
 from treelens.operators.counts import commonest, contingency_counts
-from treelens.operators.frames import aggregate
+from treelens.operators.frames import aggregate, join_within
 from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, summarize, tally
 from treelens.trees.spec import SplitRule
 from treelens.workspace import broadcast_if_small, join_side, materialize, materialize_with_totals, total_bytes
@@ -51,15 +51,16 @@ class LevelGrower:
 
     def add_level(self, decided: DataFrame) -> None:
         """Take on the next depth's nodes, fresh or saved earlier, and move the cells of its splits down."""
-        node = [*self._by, "path"]
-        level, splits = materialize_with_totals(decided, size=total_bytes([*node, *_ROUTING], where=_SPLITS))
+        size = total_bytes([*self._by, "path", *_ROUTING], where=_SPLITS)
+        level, splits = materialize_with_totals(decided, size=size)
         self.levels.append(level)
         self.is_finished = not splits["size"]
 
-        signposts = level.where(_SPLITS).selectExpr(*self._keys, "path", *_ROUTING)
-        moving = self._cells.where("n + n_test > 0").join(join_side(signposts, splits["size"]), node)
-        moving = moving.selectExpr("*", "get(steps, split_position - 1) AS step")
-        moving = moving.where("step IS NOT NULL") if self._declared is None else moving.join(self._declared, "step", "semi")
+        signposts = join_side(level.where(_SPLITS).selectExpr(*self._keys, "path", *_ROUTING), splits["size"])
+        moving = join_within(self._cells.where("n + n_test > 0"), signposts, self._by, ["path"])
+        moving = moving.selectExpr("*", "get(steps, split_position - 1) AS step").where("step IS NOT NULL")
+        if self._declared is not None:
+            moving = moving.join(self._declared, "step", "left_semi")
         self._cells = moving.selectExpr(
             *self._keys,
             "concat(path, step) AS path",
@@ -82,13 +83,13 @@ class LevelGrower:
         if self._declared is None:
             steps = self.roots.where("n > 0").selectExpr(*self._keys, "explode(steps) AS step").distinct()
             branches = steps.selectExpr("*", f"{paths.step_attribute('step')} AS split_attribute")
-            forks = reached.join(branches, [*self._by, "split_attribute"])
+            forks = join_within(reached, branches, self._by, ["split_attribute"])
         else:
             forks = reached.join(self._declared, "split_attribute")
         children = forks.selectExpr(*self._keys, "concat(path, step) AS path", "depth + 1 AS depth")
         places = children.unionByName(self.levels[0].selectExpr(*self._keys, "path", "depth"))
         known = reached.selectExpr(*self._keys, "path", f"struct({', '.join(EMPTY_LEAF)}) AS node")
-        nodes = places.join(known, [*self._by, "path"], "left")
+        nodes = join_within(places, known, self._by, ["path"], "left")
         return nodes.selectExpr(*self._keys, "path", "depth", *or_empty_leaf("node"))
 
 
@@ -101,7 +102,7 @@ def expand_nodes(rows: DataFrame, by: Sequence[str], attribute: str, label: str,
     counts = materialize(contingency_counts(rows, [attribute], label, by))
     parents = aggregate(counts, [*by, "attribute"], "sum(n) AS n_parent")
     reached = aggregate(counts, [*by, "value"], "sum(n) AS n_rows", f"{commonest('label', 'n')} AS majority")
-    children = parents.join(broadcast_if_small(domains), "attribute").join(reached, [*by, "value"], "left")
+    children = join_within(parents.join(broadcast_if_small(domains), "attribute"), reached, by, ["value"], "left")
     return children.selectExpr(
         *map(quoted, by),
         "value",

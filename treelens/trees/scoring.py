@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from treelens.functions import paths
 from treelens.functions.sql import array_of, as_text, literal, literals, quoted
-from treelens.operators.frames import aggregate, require_columns, small_table
+from treelens.operators.frames import aggregate, join_within, require_columns, small_table
 from treelens.workspace import join_side, total_bytes
 
 INLINE_NODES = 64
@@ -60,7 +60,7 @@ def route(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequ
             *map(quoted, by), *(f"branch.{name}" for name in keys), "child AS next_node"
         )
         asking = routed.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
-        routed = asking.join(join_side(offered, size), [*by, *keys], "left").selectExpr(*moved_on)
+        routed = join_within(asking, join_side(offered, size), by, list(keys), "left").selectExpr(*moved_on)
     return routed.drop("row_values")
 
 
