@@ -42,7 +42,8 @@ def grow(rows: list[dict], spec: TreeSpec) -> list[tuple]:
         if len(labels) > 1 and scores and len(here) >= spec.threshold:
             best = next(name for name, score in scores.items() if score <= min(scores.values()) + 1e-12)
             nodes.append((path, len(tests), best, None, len(here)))
-            waiting += [((*tests, (best, value)), [row for row in here if row[best] == value]) for value in domains[best]]
+            for value in domains[best]:
+                waiting.append(((*tests, (best, value)), [row for row in here if row[best] == value]))
         else:
             nodes.append((path, len(tests), None, max(sorted(labels), key=labels.get, default="unknown"), len(here)))
     return nodes

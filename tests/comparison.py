@@ -23,7 +23,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:
         table = Path(data_dir, f"{name}.parquet")
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table / '*.parquet' if table.is_dir() else table}')")
+        files = table / "*.parquet" if table.is_dir() else table
+        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return database
 
 

@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from treelens.session import build_session
+from treelens.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,19 +35,4 @@ def large_sample_tables() -> str:
 @pytest.fixture
 def with_settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(settings: dict[str, str]):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)

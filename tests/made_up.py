@@ -39,9 +39,13 @@ def delivery(delivery_id: int, changed: float, late: float = 0, **changes) -> di
     return {"delivery_id": delivery_id, **times, **review(**changes)}
 
 
+def _values(row: dict | tuple) -> tuple:
+    return tuple(row.values()) if isinstance(row, dict) else row
+
+
 def frame(spark, table: str, rows):
     """Rows, as dicts or tuples, in the schema of one of the tables."""
-    return small_table(spark, [tuple(row.values()) if isinstance(row, dict) else row for row in rows], SCHEMAS[table])
+    return small_table(spark, map(_values, rows), SCHEMAS[table])
 
 
 def write_file(folder: Path, name: str, *lines: str, end: str = "\n") -> str:
@@ -55,7 +59,7 @@ def write_tables(folder: Path, **tables: list) -> str:
     """Write all tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         struct = StructType.fromDDL(schema)
-        rows = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in tables.get(name, [])]
+        rows = [dict(zip(struct.names, _values(row), strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(struct)), folder / f"{name}.parquet")
     return str(folder)
 
@@ -80,7 +84,9 @@ def _odd_review(draw: random.Random, review_id: str) -> dict:
         verified_purchase="N" if vine == "Y" else draw.choice(MARKS),
         review_headline=draw.choice([None, "", " ", '"open', EMOJI, "￮", "z"]),
         review_body=body,
-        review_date=draw.choice([None, date(999, 1, 31), *(date(y, draw.randint(1, 12), 28) for y in (2019, 2020, 2023))]),
+        review_date=draw.choice(
+            [None, date(999, 1, 31), *(date(year, draw.randint(1, 12), 28) for year in (2019, 2020, 2023))]
+        ),
     )
 
 
@@ -153,7 +159,8 @@ def odd_tables() -> dict[str, list]:
     for number in range(1400):
         version = _odd_review(draw, draw.choice(["R5", f"R{draw.randrange(2600, 3400)}", f"N{number}"]))
         feed.append(delivery(number, 12 * draw.randrange(40), draw.choice([0, 1, 48, 48.001, 400]), **version))
-    feed += [{**row, "delivery_id": -row["delivery_id"], "arrived_at": START + timedelta(days=50)} for row in feed[1:90]]
+    resent_at = START + timedelta(days=50)
+    feed += [{**row, "delivery_id": -row["delivery_id"], "arrived_at": resent_at} for row in feed[1:90]]
 
     log = [
         (

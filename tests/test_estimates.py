@@ -52,7 +52,8 @@ def test_length_deciles_are_close(spark, tables):
     for category, body in fetch(tables, "SELECT coalesce(product_category, 'missing'), review_body FROM reviews"):
         lengths.setdefault(category, []).append(len((body or "").encode("utf-16-be")) // 2)
     rows = sorted(estimates.approx_length_quantiles(spark, tables).collect())
-    assert [row[:3] for row in rows] == [(name, d, len(lengths[name])) for name in sorted(lengths) for d in range(1, 10)]
+    expected = [(name, decile, len(lengths[name])) for name in sorted(lengths) for decile in range(1, 10)]
+    assert [row[:3] for row in rows] == expected
     assert rows == sorted(rows, key=lambda row: (row.product_category, row.cut))
     for category, decile, n_rows, cut in rows:
         ordered = sorted(lengths[category])
@@ -85,7 +86,8 @@ def test_sketches_hold_when_values_far_outnumber_their_entries(spark):
 
 def test_sampled_gains_are_close(spark, tables):
     names = [*MULTIWAY_ATTRIBUTES, "helpful_vote"]
-    rows = [dict(zip(names, row, strict=True)) for row in from_features(tables, f"SELECT {', '.join(names)} FROM features")]
+    values = from_features(tables, f"SELECT {', '.join(names)} FROM features")
+    rows = [dict(zip(names, row, strict=True)) for row in values]
     label_entropy = brute_force.entropy(row["helpful_vote"] for row in rows)
     sampled = estimates.sampled_information_gain(spark, tables).collect()
     assert sorted(row.attribute for row in sampled) == sorted(MULTIWAY_ATTRIBUTES)
@@ -114,7 +116,7 @@ def share_right(pairs) -> float:
 
 
 def test_bagged_trees_vote_about_as_well_as_one_tree(spark, tables):
-    single = fetch(tables, f"SELECT DISTINCT review_id, label, plain_prediction FROM ({evaluation_sql.UNKNOWN_LEAF_FALLBACK})")
+    single = {row[:3] for row in fetch(tables, evaluation_sql.UNKNOWN_LEAF_FALLBACK)}
     rows = estimates.bagged_id3_vote(spark, tables).collect()
     assert_same_rows([row[:2] for row in rows], [row[:2] for row in single])
     for _, _, ayes, noes, prediction in rows:

@@ -40,7 +40,8 @@ def test_escaping_hides_separators_and_can_be_undone(spark, texts):
     escaped = evaluate(spark, paths.escape("t"), texts)
     assert escaped == [paths.escape_constant(value) for value in texts]
     assert not set("".join(escaped)) & set("/=")
-    assert evaluate(spark, paths.unescape("t"), escaped) == [paths.unescape_constant(value) for value in escaped] == texts
+    assert evaluate(spark, paths.unescape("t"), escaped) == texts
+    assert [paths.unescape_constant(value) for value in escaped] == texts
 
 
 def test_path_structure(spark):

@@ -51,7 +51,8 @@ RULES_AT_THRESHOLD_10 = {
 
 @pytest.fixture
 def counts(spark):
-    return small_table(spark, EXAMPLE, "a STRING, b STRING, c BOOLEAN, d BOOLEAN, e STRING, n BIGINT").toDF(*FEATURES, "n")
+    table = small_table(spark, EXAMPLE, "a STRING, b STRING, c BOOLEAN, d BOOLEAN, e STRING, n BIGINT")
+    return table.toDF(*FEATURES, "n")
 
 
 @pytest.mark.parametrize("weight", ["n", "n * 100000000000"])

@@ -17,6 +17,7 @@ from treelens.operators.metrics import roc_curve
 from treelens.operators.ordering import running_totals
 from treelens.operators.splits import keyed_split
 from treelens.plans.features import review_features
+from treelens.reporting import BadInputError
 
 
 def test_unknown_names_are_refused_before_any_job(spark):
@@ -30,11 +31,16 @@ def test_unknown_names_are_refused_before_any_job(spark):
             call()
 
 
+def test_columns_that_an_operator_would_replace_are_refused(spark):
+    with pytest.raises(ValueError, match="rename"):
+        combination_counts(spark.range(1).toDF("N"), ["N"])
+
+
 def test_unusable_reviews_are_reported_or_fatal(spark, tmp_path, caplog):
     tables = write_tables(tmp_path, reviews=[review(), review(star_rating=None), review(helpful_votes=None)])
     assert review_features(spark, tables).count() == 1
     assert "2 reviews have no stars or no vote count" in caplog.text
-    with pytest.raises(features.BadInputError, match="2 reviews"):
+    with pytest.raises(BadInputError, match="2 reviews"):
         review_features(spark, tables, strict=True)
 
 
@@ -73,22 +79,27 @@ def test_forward_selection_breaks_ties_by_order(exclusive_or):
 
 def test_tied_cuts_go_to_the_smallest_and_pure_bins_stay_whole(spark):
     rows = small_table(spark, [(1, True), (2, False), (3, False), (4, True)], "x INT, y BOOLEAN")
-    assert_same_rows(cuts.search_cuts(rows, "x", "y").drop("gain"), [(2, 1, 3, True), (3, 2, 2, False), (4, 3, 1, False)])
-    assert_same_rows(cuts.entropy_bins(rows, "x", "y", threshold=2), [(1, 1, 1, 1, 1), (2, 2, 3, 2, 0), (3, 4, 4, 1, 1)])
-    assert_same_rows(cuts.entropy_bins(rows, "x", "y", threshold=4), [(1, 1, 1, 1, 1), (2, 2, 4, 3, 1)])
+    scored = cuts.search_cuts(rows, "x", "y").drop("gain")
+    assert_same_rows(scored, [(2, 1, 3, True), (3, 2, 2, False), (4, 3, 1, False)])
+    fine, coarse = (cuts.entropy_bins(rows, "x", "y", threshold=threshold) for threshold in (2, 4))
+    assert_same_rows(fine, [(1, 1, 1, 1, 1), (2, 2, 3, 2, 0), (3, 4, 4, 1, 1)])
+    assert_same_rows(coarse, [(1, 1, 1, 1, 1), (2, 2, 4, 3, 1)])
 
 
 def test_roc_counts_ties_half_and_needs_both_labels(spark):
     schema = "score DOUBLE, n_positive BIGINT, n_negative BIGINT"
     curve = roc_curve(small_table(spark, [(0.9, 1, 0), (0.5, 1, 0), (0.5, 0, 1), (0.0, 0, 1)], schema))
-    assert_same_rows(curve.select("position", "tpr", "fpr", "auc"), [(1, 0.5, 0, 0.875), (2, 1, 0.5, 0.875), (3, 1, 1, 0.875)])
+    expected = [(1, 0.5, 0.0, 0.875), (2, 1.0, 0.5, 0.875), (3, 1.0, 1.0, 0.875)]
+    assert_same_rows(curve.select("position", "tpr", "fpr", "auc"), expected)
     assert_same_rows(roc_curve(small_table(spark, [(0.5, 2, 0)], schema)), [(1, 0.5, 2, 0, 1.0, None, None)])
 
 
 def cluster_session(settings: dict):
     """A stand-in for a session on a cluster whose checkpoint folder has not been opened yet."""
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

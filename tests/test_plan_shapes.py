@@ -67,7 +67,9 @@ def test_per_group_figures_take_one_shuffle(plan_of, name):
     assert count_nodes(plan_of(name), "Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["train_test_split", "entropy_by_customer", "high_cardinality_gain", "pair_label_prediction"])
+@pytest.mark.parametrize(
+    "name", ["train_test_split", "entropy_by_customer", "high_cardinality_gain", "pair_label_prediction"]
+)
 def test_bodies_are_not_read_unless_needed_and_filters_reach_the_scan(plan_of, name):
     plan = plan_of(name)
     assert "review_body" not in plan
@@ -79,7 +81,9 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["expand_node", "saved_tree_agreement", "logged_run_accuracy", "value_counts", "feed_drift"])
+@pytest.mark.parametrize(
+    "name", ["expand_node", "saved_tree_agreement", "logged_run_accuracy", "value_counts", "feed_drift"]
+)
 def test_all_joins_are_on_keys(plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(name))
 

@@ -11,8 +11,8 @@ from tests.comparison import assert_same_rows
 from tests.made_up import EMOJI, frame, line, review, write_file
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_features, ingest_reviews
-from treelens.operators.features import BadInputError
 from treelens.operators.lines import HEADER, number_lines
+from treelens.reporting import BadInputError
 from treelens.sources.line_archive import RestoredFiles
 from treelens.sources.results import load_table
 from treelens.sources.review_files import read_lines
@@ -56,7 +56,7 @@ def test_a_file_read_in_many_blocks_loses_one_line_only(spark, tmp_path, with_se
 
 
 def test_fields_are_typed_and_text_is_left_alone(spark, tmp_path):
-    text = {"product_title": '"open', "review_headline": "NULL", "review_body": " back\\tslash ", "product_category": ""}
+    text = {"product_title": '"open', "review_headline": "NULL", "review_body": " a\\tb ", "product_category": ""}
     loose = {"customer_id": "9" * 20, "total_votes": "1.0", "review_date": "2019-02-30"}
     folder = write_file(
         tmp_path / "in",
@@ -92,7 +92,8 @@ def test_feature_boundaries(spark, tmp_path):
         ({"vine": "y"}, "vine", False),
         ({"verified_purchase": ""}, "verified_purchase", False),
     ]
-    folder = write_file(tmp_path / "in", "a.tsv", HEADER, *(line(review_id=i, **case[0]) for i, case in enumerate(cases)))
+    lines = [line(review_id=number, **fields) for number, (fields, *_) in enumerate(cases)]
+    folder = write_file(tmp_path / "in", "a.tsv", HEADER, *lines)
     rows = {int(row.review_id): row for row in ingest_features(spark, folder, str(tmp_path / "out")).accepted.collect()}
     assert [rows[i][feature] for i, (_, feature, _) in enumerate(cases)] == [value for *_, value in cases]
 
@@ -165,7 +166,8 @@ def test_restored_files_hold_the_archived_lines_in_order(spark, tmp_path):
 
 
 def test_a_long_file_is_restored_in_volumes_without_loss(spark, tmp_path):
-    archive = frame(spark, "review_lines", [("long.tsv", n, f"line {n}") for n in range(25, 60)] + [("b.tsv", 0, "top")])
+    long_file = [("long.tsv", n, f"line {n}") for n in range(25, 60)]
+    archive = frame(spark, "review_lines", [*long_file, ("b.tsv", 0, "top")])
     files = RestoredFiles(archive, str(tmp_path), lines_per_volume=10)
     assert len(files) == 5
     lines = read_lines(spark, files.deliver()).select("file_name", "line_text")

@@ -1,6 +1,7 @@
 """Sending rows down trees, and the `pyspark.ml` estimator."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,8 +13,8 @@ from tests.comparison import assert_same_rows
 from tests.made_up import frame, review
 from treelens import ID3Classifier, ID3Model, TreeSpec, score
 from treelens.jobs.scoring import PREDICTIONS, score_reviews
-from treelens.operators.features import BadInputError
 from treelens.operators.frames import small_table
+from treelens.reporting import BadInputError
 from treelens.sources.results import load_table
 from treelens.trees import scoring
 from treelens.trees.ready_made import READY_MADE_LEAVES
@@ -88,7 +89,8 @@ def test_the_scoring_job_reports_or_refuses_rows_without_a_branch(spark, tmp_pat
 
 @pytest.fixture
 def weather(spark):
-    rows = [(sky, windy, heat, sky == "sun" and not windy) for sky in ("sun", "rain") for windy in (True, False) for heat in (5.0, 25.0)]
+    days = product(("sun", "rain"), (True, False), (5.0, 25.0))
+    rows = [(sky, windy, heat, sky == "sun" and not windy) for sky, windy, heat in days]
     return small_table(spark, rows, "sky STRING, windy BOOLEAN, heat DOUBLE, label BOOLEAN")
 
 

@@ -99,25 +99,42 @@ def test_a_late_delivery_still_updates_its_day_in_any_time_zone(spark, feed, out
 def test_resent_versions_count_once_and_different_ones_each(spark, feed, output):
     first = [delivery(1, 0), delivery(2, 0, review_headline=None)]
     resent = [delivery(number, 0, late=9000) for number in range(10, 300)]
-    different = [delivery(3, 0, review_headline=""), {**delivery(4, 0), "changed_at": START + timedelta(microseconds=1)}]
+    a_moment_later = START + timedelta(microseconds=1)
+    different = [delivery(3, 0, review_headline=""), {**delivery(4, 0), "changed_at": a_moment_later}]
     for batch, n_rows in ((first, 2), (resent + different, 4)):
         feed.add(*batch)
         gain.track_gains(feed.stream(), output).awaitTermination()
         assert {row.n_rows for row in load_table(spark, output, gain.GAINS).collect()} == {n_rows}
 
 
+def test_growing_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, feed, output):
+    feed.add(delivery(1, 0))
+    settings = spark.conf.getAll
+    job = gain.track_gains(feed.stream(), output, state_partitions=2)
+    job.awaitTermination()
+    for state in job.lastProgress["stateOperators"]:
+        assert state["numShufflePartitions"] == 2
+        assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("busy", [(["R1"], []), (["R1"], ["R1", "R2"])])
 def test_salted_pairs_meet_exactly_once_whichever_side_is_first(spark, tmp_path, feed, output, busy):
     hours = [0, 1, 84, 167, 168, 169, 336]
     events = list(enumerate((review_id, hour) for review_id in ("R1", "R2", "R3") for hour in hours))
-    predictions = [(number, 1, review_id, "Helpful", START + timedelta(hours=hour)) for number, (review_id, hour) in events]
+    predictions = [(number, 1, key, "Helpful", START + timedelta(hours=hour)) for number, (key, hour) in events]
     deliveries = [delivery(number, hour, review_id=review_id) for number, (review_id, hour) in events]
     log = Landing(spark, tmp_path, "prediction_log")
     for half, salted in ((0, busy), (1, ([], []))):
         log.add(*predictions[half::2])
         feed.add(*deliveries[1 - half :: 2])
         pairing.pair_predictions(log.stream(), feed.stream(), output, *salted).awaitTermination()
-    expected = [(p, d) for p, (asked, at) in events for d, (voted, later) in events if asked == voted and 0 < later - at <= 168]
+    expected = [
+        (prediction_id, delivery_id)
+        for prediction_id, (asked, scored) in events
+        for delivery_id, (voted, changed) in events
+        if asked == voted and 0 < changed - scored <= 168
+    ]
     assert_same_rows(load_table(spark, output, pairing.PAIRS).select("prediction_id", "delivery_id"), expected)
     with pytest.raises(ValueError, match="horizon of 168 hours"):
         pairing.pair_predictions(log.stream(), feed.stream(), output, horizon_hours=24)

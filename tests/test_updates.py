@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import chain
 
 import pytest
 
@@ -33,17 +34,19 @@ def random_batches(seed: int) -> list[list[dict]]:
 
 
 def current_versions(batches: list[list[dict]]) -> list[dict]:
-    in_order = sorted((row for batch in batches for row in batch), key=lambda row: (row["changed_at"], row["delivery_id"]))
+    in_order = sorted(chain(*batches), key=lambda row: (row["changed_at"], row["delivery_id"]))
     return list({row["review_id"]: row for row in [*STORED, *in_order]}.values())
 
 
 def expected_table(batches: list[list[dict]]) -> list[tuple]:
-    return [tuple(row.get(name) for name in [*REVIEW_FIELDS, "changed_at", "delivery_id"]) for row in current_versions(batches)]
+    columns = [*REVIEW_FIELDS, "changed_at", "delivery_id"]
+    return [tuple(map(row.get, columns)) for row in current_versions(batches)]
 
 
 def expected_counts(batches: list[list[dict]]) -> list[tuple]:
+    ratings, labels = {1: "low", 5: "high"}, {0: "Not Helpful", 1: "Helpful"}
     counts = Counter(
-        ("low" if row["star_rating"] < 3 else "high", "short", False, True, ["Not Helpful", "Helpful"][row["helpful_votes"]])
+        (ratings[row["star_rating"]], "short", False, True, labels[row["helpful_votes"]])
         for row in current_versions(batches)
         if row["star_rating"] is not None
     )

@@ -11,8 +11,9 @@ from treelens.functions.entropy import CRITERIA
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_reviews
 from treelens.jobs.scoring import score_reviews
-from treelens.operators.features import FEATURES, BadInputError
+from treelens.operators.features import FEATURES
 from treelens.plans.index import all_queries
+from treelens.reporting import BadInputError
 from treelens.session import build_session
 from treelens.sources.results import save_table
 from treelens.streaming.files import watch_review_files
@@ -87,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--attributes", choices=FEATURES, nargs="*", default=HELPFULNESS_TREE.attributes)
     train.add_argument("--threshold", type=int, default=HELPFULNESS_TREE.threshold, help="fewest rows that may split")
     train.add_argument("--criterion", choices=CRITERIA, default=HELPFULNESS_TREE.criterion)
-    command("profile", _profile, "report counts, entropies and gain of review files", "files", "output", strict=bad_lines)
+    command("profile", _profile, "report entropies and gain of review files", "files", "output", strict=bad_lines)
     command("ingest", _ingest, "turn review files into a typed table", "files", "output", strict=bad_lines)
     command("score", _score, "apply a saved tree", "reviews", "tree", "output", strict="rows without a branch")
     watch = command("watch", _watch, "load the features of review files as they land", "files", "output")

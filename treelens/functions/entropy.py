@@ -52,6 +52,11 @@ def table_entropy(criterion: str, table: str, total: str = "n_rows") -> str:
     return f"IF({total} = 0, 0D, aggregate({table}, 0D, (sum, branch) -> sum + {weight} * {terms}) / {total})"
 
 
+def array_entropy(counts: str, total: str = "n_rows") -> str:
+    """`entropy` within one row, from an array of counts."""
+    return table_entropy(CONDITIONAL, f"array({counts})", total)
+
+
 def binary_entropy(positives: str, count: str) -> str:
     """The entropy of a two-valued label that has its first value in `positives` of `count` rows."""
     shares = (f"try_divide({positives}, {count})", f"try_divide(({count}) - ({positives}), {count})")

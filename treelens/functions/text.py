@@ -17,7 +17,8 @@ def shorter_than(text: str, units: int) -> str:
     A unit takes one to three bytes of UTF-8, so the byte count settles most texts without decoding.
     """
     size = f"coalesce(octet_length({text}), 0)"
-    return f"({size} < {units} OR ({size} < {3 * units} AND length({text}) < {units} AND {_encoded_units(text)} < {units}))"
+    counted = f"length({text}) < {units} AND {_encoded_units(text)} < {units}"
+    return f"({size} < {units} OR ({size} < {3 * units} AND {counted}))"
 
 
 def strict_integer(text: str, sql_type: str = "INT") -> str:

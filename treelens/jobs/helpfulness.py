@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.functions.draws import is_held_out
+from treelens.functions.entropy import JOINT, array_entropy, snap_to_zero, table_entropy
+from treelens.functions.sql import array_of, literal
 from treelens.jobs.ingest import ingest_features
-from treelens.operators.counts import combination_counts, commonest
-from treelens.operators.features import FEATURES, LABEL
+from treelens.operators.counts import combination_counts, commonest_in_array
+from treelens.operators.features import DOMAINS, FEATURES, LABEL
 from treelens.operators.frames import aggregate
-from treelens.operators.gain import information_gain
 from treelens.sources.results import METRICS, TREE, save_table
 from treelens.trees.analysis import summary
 from treelens.trees.spec import HELPFULNESS_TREE, TreeSpec
@@ -30,14 +31,32 @@ class SavedRun(NamedTuple):
     metrics: DataFrame
 
 
-def profile(counts: DataFrame, weight: str = "n") -> DataFrame:
-    """The headline figures of counted features, in one row. `length_gain` is the joint gain."""
-    ratings = aggregate(counts, ["star_rating"], f"sum({weight}) AS n")
-    top_rating = aggregate(ratings, [], commonest("star_rating", "n"))
-    figures = information_gain(counts, ["review_length"], LABEL, weight=weight).selectExpr(
-        "n_rows", "attribute_entropy AS length_entropy", "label_entropy", "joint_gain AS length_gain"
+def profile(features: DataFrame, weight: str = "1") -> DataFrame:
+    """The headline figures of feature rows, from a single aggregation. `length_gain` is the joint gain."""
+
+    def rows_per_value(feature: str, among: str = "true") -> str:
+        tests = (f"{among} AND {feature} = {literal(value)}" for value in sorted(DOMAINS[feature]))
+        return array_of((f"coalesce(sum(IF({test}, {weight}, 0)), 0)" for test in tests), "BIGINT")
+
+    by_length = (rows_per_value(LABEL, f"review_length = {literal(length)}") for length in DOMAINS["review_length"])
+    sums = aggregate(
+        features,
+        [],
+        f"coalesce(sum({weight}), 0) AS n_rows",
+        f"{rows_per_value('review_length')} AS lengths",
+        f"{rows_per_value('star_rating')} AS ratings",
+        f"{rows_per_value(LABEL)} AS labels",
+        f"array({', '.join(by_length)}) AS labels_by_length",
+    )
+    label_entropy = array_entropy("labels")
+    gain = snap_to_zero(f"{label_entropy} - {table_entropy(JOINT, 'labels_by_length')}")
+    return sums.selectExpr(
+        "n_rows",
+        f"{array_entropy('lengths')} AS length_entropy",
+        f"{label_entropy} AS label_entropy",
+        f"{gain} AS length_gain",
+        f"{commonest_in_array(sorted(DOMAINS['star_rating']), 'ratings')} AS top_star_rating",
     )
-    return figures.withColumn("top_star_rating", top_rating.scalar())
 
 
 def _save_profile(figures: DataFrame, output: str) -> DataFrame:
@@ -56,7 +75,7 @@ def save_run(nodes: DataFrame, output: str) -> SavedRun:
 def profile_files(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
     """Load the review files in `folder` and save their `profile` beside their features."""
     features = ingest_features(spark, folder, output, strict).accepted
-    return _save_profile(profile(materialize(combination_counts(features, FEATURES))), output)
+    return _save_profile(profile(features), output)
 
 
 def train_from_files(

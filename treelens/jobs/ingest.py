@@ -7,12 +7,12 @@ never come from different runs.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from treelens.operators.features import FEATURES, RULES, report_problem
+from treelens.operators.features import FEATURES, RULES
 from treelens.operators.lines import parse_lines
-from treelens.sources.results import save_table
+from treelens.reporting import report_problem
+from treelens.sources.results import save_and_count
 from treelens.sources.review_files import read_lines
 from treelens.sources.tables import REVIEW_FIELDS
 
@@ -52,10 +52,8 @@ def _load(spark: SparkSession, folder: str, output: str, name: str, columns: Map
     rows = with_outcome(read_lines(spark, folder), columns)
     if strict:
         report_problem(by_outcome(rows).quarantined.count(), _MALFORMED, strict)
-    observation = Observation()
-    observed = rows.observe(observation, F.expr("count(reason) AS malformed"))
-    table = save_table(observed, output, name, partition_by=("outcome",))
-    report_problem(observation.get["malformed"], f"{_MALFORMED} and were quarantined")
+    table, n_malformed = save_and_count(rows, output, name, where="reason IS NOT NULL", partition_by=("outcome",))
+    report_problem(n_malformed, f"{_MALFORMED} and were quarantined")
     return by_outcome(table)
 
 

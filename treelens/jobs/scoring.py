@@ -1,10 +1,10 @@
 """Scoring stored reviews with a saved tree."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from treelens.operators.features import MULTIWAY_FEATURES, multiway_features, report_problem
-from treelens.sources.results import save_table
+from treelens.operators.features import MULTIWAY_FEATURES, multiway_features
+from treelens.reporting import report_problem
+from treelens.sources.results import save_and_count
 from treelens.trees.scoring import score
 
 PREDICTIONS = "predictions"
@@ -20,8 +20,6 @@ def score_reviews(reviews: DataFrame, nodes: DataFrame, output: str, strict: boo
     scored = score(multiway_features(reviews), nodes, MULTIWAY_FEATURES).drop(*MULTIWAY_FEATURES)
     if strict:
         report_problem(scored.where("status = 'no_branch'").count(), _NO_BRANCH, strict)
-    observation = Observation()
-    observed = scored.observe(observation, F.expr("count_if(status = 'no_branch') AS no_branch"))
-    saved = save_table(observed, output, PREDICTIONS)
-    report_problem(observation.get["no_branch"], _NO_BRANCH)
+    saved, n_no_branch = save_and_count(scored, output, PREDICTIONS, where="status = 'no_branch'")
+    report_problem(n_no_branch, _NO_BRANCH)
     return saved

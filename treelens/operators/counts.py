@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from treelens.functions.entropy import entropy
 from treelens.functions.reviews import UNKNOWN
-from treelens.functions.sql import as_text, literal, quoted
-from treelens.operators.frames import aggregate, require_columns, small_table, unpivot
+from treelens.functions.sql import as_text, literal, literals, quoted
+from treelens.operators.frames import aggregate, require_columns, reserve_names, small_table, unpivot
 from treelens.operators.ordering import top_per_group
 
 _DIGEST_BYTES = 32
@@ -21,8 +21,7 @@ def combination_counts(rows: DataFrame, columns: Sequence[str], held_out: str |
     condition, the rows that meet it are counted in `n_test` instead.
     """
     require_columns(rows, columns)
-    if {"n", "n_test"} & set(columns):
-        raise ValueError("The names n and n_test are taken by the counts; rename those columns")
+    reserve_names(columns, ["n", "n_test"])
     if held_out is None:
         return aggregate(rows, columns, "count(*) AS n")
     sides = rows.selectExpr(*map(quoted, columns), f"IF({held_out}, 1, 0) AS n_test")
@@ -88,6 +87,12 @@ def commonest(value: str, count: str) -> str:
     return f"coalesce(min_by({value}, IF({count} > 0, struct(-({count}), {value}), NULL)), '{UNKNOWN}')"
 
 
+def commonest_in_array(values: Sequence[str], counts: str) -> str:
+    """`commonest` within one row, from an array with the count of each value. The first wins a tie."""
+    most = f"array_max({counts})"
+    return f"IF({most} > 0, {literals(values)}[array_position({counts}, {most}) - 1], '{UNKNOWN}')"
+
+
 def most_common_values(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From `value_counts`, each attribute's commonest value and its count."""
     return aggregate(counts, [*by, "attribute"], f"{commonest('value', 'n')} AS value", "max(n) AS n")

@@ -1,6 +1,5 @@
 """Reviews reduced to discrete attributes, and selections from such tables."""
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,7 @@ from treelens.functions.reviews import (
 )
 from treelens.functions.sql import as_text, literal, literals
 from treelens.operators.frames import require_columns
-
-logger = logging.getLogger(__name__)
+from treelens.reporting import report_problem
 
 LABEL = "helpful_vote"
 LABELS = (HELPFUL, NOT_HELPFUL)
@@ -56,17 +54,6 @@ SOURCE_COLUMNS = ("star_rating", "helpful_votes", "vine", "verified_purchase", "
 USABLE = "(star_rating IS NOT NULL AND helpful_votes IS NOT NULL)"
 
 
-class BadInputError(ValueError):
-    """A strict job met input that it would otherwise have set aside."""
-
-
-def report_problem(count: int, description: str, strict: bool = False) -> None:
-    """Log how many records have a problem, or fail on them when `strict`."""
-    if count and strict:
-        raise BadInputError(f"{count} {description}")
-    logger.log(logging.WARNING if count else logging.INFO, "%d %s", count, description)
-
-
 def report_unusable(reviews: DataFrame, strict: bool = False) -> int:
     """Count and report the reviews that get no features. Only two integer columns are read."""
     count = reviews.where(f"NOT {USABLE}").count()

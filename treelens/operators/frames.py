@@ -19,12 +19,21 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Unknown attributes {unknown}; the table has {known}")
 
 
+def reserve_names(columns: Iterable[str], reserved: Iterable[str]) -> None:
+    """Refuse columns that an operator's own ones would hide or replace."""
+    taken = {name.lower() for name in columns}.intersection(reserved)
+    if taken:
+        raise ValueError(f"The column names {sorted(taken)} are needed here; rename those columns")
+
+
 def aggregate(rows: DataFrame, keys: Iterable[str], *aggregates: str) -> DataFrame:
     """Group by the named columns and compute aggregate expressions such as `sum(n) AS n`."""
     return rows.groupBy(*(F.expr(quoted(key)) for key in keys)).agg(*map(F.expr, aggregates))
 
 
-def join_within(left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_within(
+    left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join on the columns `on`, within each `by` group. As in grouping, null is a group."""
     if not by:
         return left.join(right, list(on), how)

@@ -42,9 +42,9 @@ def branch_totals(
         pairs = contingency_counts(rows, attributes, label, by, weight)
         return aggregate(pairs, branch, "sum(n) AS n", f"sum({n_log_n('n')}) AS label_terms")
     require_columns(rows, [label])
-    per_label = {f"n_{index}": f"IF({as_text(label)} = {literal(name)}, {weight}, 0)" for index, name in enumerate(labels)}
-    keep = [*map(quoted, by), *(f"{count} AS {name}" for name, count in per_label.items())]
-    sums = [f"sum({name})" for name in per_label]
+    tests = {f"n_{index}": f"{as_text(label)} = {literal(name)}" for index, name in enumerate(labels)}
+    keep = [*map(quoted, by), *(f"IF({test}, {weight}, 0) AS {name}" for name, test in tests.items())]
+    sums = [f"sum({name})" for name in tests]
     terms = " + ".join(map(n_log_n, sums))
     return aggregate(unpivot(rows, attributes, keep), branch, f"{' + '.join(sums)} AS n", f"{terms} AS label_terms")
 
@@ -128,7 +128,9 @@ def _combined(names: Sequence[str]) -> str:
     return f"concat_ws('/', {', '.join(map(quoted, names))})"
 
 
-def pair_gains(rows: DataFrame, attributes: Sequence[str], label: str, labels: Sequence[str] | None = None) -> DataFrame:
+def pair_gains(
+    rows: DataFrame, attributes: Sequence[str], label: str, labels: Sequence[str] | None = None
+) -> DataFrame:
     """The conditional gain of each pair of attributes, and by how much it exceeds their single gains."""
     pairs = list(combinations(attributes, 2))
     keys = {names: str(index) for index, names in enumerate([*combinations(attributes, 1), *pairs])}

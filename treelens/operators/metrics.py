@@ -122,7 +122,8 @@ def roc_curve(scores: DataFrame) -> DataFrame:
         "-score AS falling",
     )
     curve, totals = running_totals(materialize(points), ["falling"], ["n_positive", "n_negative", "points"])
-    curve, area = materialize_with_totals(curve, wins="coalesce(sum(n_negative * (n_positive_before + n_positive / 2)), 0)")
+    wins = "coalesce(sum(n_negative * (n_positive_before + n_positive / 2)), 0)"
+    curve, area = materialize_with_totals(curve, wins=wins)
     positives, negatives = totals["n_positive"], totals["n_negative"]
     return curve.selectExpr(
         "CAST(points_before + 1 AS INT) AS position",

@@ -20,6 +20,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: str, count: int) ->
     return rows.withColumn("position", F.expr(position)).where(f"position <= {count}")
 
 
+def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first `count` rows by the rising expressions in `order`, numbered by `position` from 1."""
+    keyed = rows.selectExpr(f"struct({', '.join(order)}) AS sort_key", "struct(*) AS entry")
+    first = aggregate(keyed.orderBy("sort_key").limit(count), [], "sort_array(collect_list(struct(*))) AS entries")
+    listed = first.selectExpr("posexplode(entries.entry) AS (index, entry)")
+    return listed.selectExpr("entry.*", "index + 1 AS position")
+
+
 def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
     """Add `<amount>_before`, the sum over all earlier rows, and also return each amount's grand total.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from treelens.functions.sql import literal, quoted
+from treelens.functions.sql import quoted
 from treelens.operators.frames import aggregate, require_columns, unpivot
 
 # Sketches are merged in two tiers, so that no task receives one from every task of a large scan.
@@ -60,9 +60,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         unpivot(rows.selectExpr(*map(quoted, columns), _TIER), columns, keep=["tier"]),
         ["attribute", "tier"],
         "count(*) AS n_rows",
-        f"approx_top_k_accumulate(value, {literal(tracked)}) AS sketch",
+        f"approx_top_k_accumulate(value, {tracked}) AS sketch",
     )
-    merged = aggregate(tiers, ["attribute"], "sum(n_rows) AS n_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    combined = f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    merged = aggregate(tiers, ["attribute"], "sum(n_rows) AS n_rows", combined)
     items = merged.selectExpr("attribute", "n_rows", f"inline(approx_top_k_estimate(sketch, {most_listed}))")
     frequent = items.where(f"item IS NOT NULL AND count >= {share - error / 2}D * n_rows")
     return frequent.selectExpr("attribute", "item AS value", "count AS n_estimate")

@@ -80,7 +80,7 @@ def _selection_step(step: int) -> str:
 FORWARD_ATTRIBUTE_SELECTION = query(
     features(),
     "keyed_0 AS (SELECT *, []::VARCHAR[] AS known FROM features)",
-    "chosen_0 AS (SELECT 0 AS step, '' AS attribute, 0::BIGINT AS n_groups, 0::DOUBLE AS remaining_entropy WHERE false)",
+    "chosen_0 AS (SELECT 0 AS step, '' AS attribute, 0 AS n_groups, 0 AS remaining_entropy WHERE false)",
     *map(_selection_step, range(1, len(EIGHT) + 1)),
     f"SELECT * FROM chosen_{len(EIGHT)}",
 )

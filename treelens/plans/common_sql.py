@@ -117,8 +117,8 @@ def zero_filled(*columns: str) -> str:
 def _level(depth: int) -> str:
     return f"""scores_{depth} AS (
         SELECT tree, path, position, attribute,
-            fsum(n_value / n_all * IF(criterion = 'joint', n / n_all * log2(n_all / n), n / n_value * log2(n_value / n)))
-                AS entropy
+            fsum(IF(criterion = 'joint', n / n_all * log2(n_all / n), n / n_value * log2(n_value / n))
+                 * n_value / n_all) AS entropy
         FROM (
             SELECT *,
                 sum(n) OVER (PARTITION BY tree, path, attribute) AS n_all,
@@ -171,6 +171,12 @@ TWO_VALUED_DOMAINS = """
 OBSERVED_DOMAINS = "SELECT DISTINCT * FROM (SELECT tree, unnest(tests, recursive := true) FROM rows_0)"
 
 
+def all_levels(name: str, height: int) -> str:
+    """The table `name`, made of the tables `<name>_<depth>`."""
+    levels = " UNION ALL ".join(f"FROM {name}_{depth}" for depth in range(height + 1))
+    return f"{name} AS MATERIALIZED (FROM ({levels}))"
+
+
 def grown(trees: str, examples: str, domains: str, height: int) -> str:
     """The table `nodes`, learnt level by level from three queries.
 
@@ -184,7 +190,7 @@ def grown(trees: str, examples: str, domains: str, height: int) -> str:
             f"domains AS MATERIALIZED ({domains})",
             "places_0 AS (SELECT tree, NULL::VARCHAR AS parent, '' AS path FROM trees)",
             *map(_level, range(height + 1)),
-            f"nodes AS MATERIALIZED (FROM ({' UNION ALL '.join(f'FROM nodes_{depth}' for depth in range(height + 1))}))",
+            all_levels("nodes", height),
         ]
     )
 
@@ -203,8 +209,8 @@ def small_trees(
 
 def large_trees(trees: str = "SELECT '' AS tree, 500 AS threshold, 'conditional' AS criterion") -> str:
     """`nodes` for trees on the eight attributes. A tree that is named after an attribute goes without it."""
-    examples = f"""SELECT tree, helpful_vote AS label, list_filter({tests(EIGHT)}, lambda t: t.attribute <> tree) AS tests
-                   FROM features JOIN trees ON NOT is_test"""
+    own_tests = f"list_filter({tests(EIGHT)}, lambda t: t.attribute <> tree)"
+    examples = f"SELECT tree, helpful_vote AS label, {own_tests} AS tests FROM features JOIN trees ON NOT is_test"
     return grown(trees, examples, OBSERVED_DOMAINS, len(EIGHT))
 
 
@@ -240,7 +246,8 @@ TRIALS = """trials AS (
         t.n_correct / t.n_test AS accuracy
     FROM trees
     JOIN (SELECT tree, max(n_rows) AS n_train, count(*) AS n_nodes, count(prediction) AS n_leaves,
-                 count(*) FILTER (n_rows = 0) AS n_empty_leaves, max(split_attribute) FILTER (path = '') AS root_attribute
+                 count(*) FILTER (n_rows = 0) AS n_empty_leaves,
+                 max(split_attribute) FILTER (path = '') AS root_attribute
           FROM nodes GROUP BY tree) USING (tree)
     LEFT JOIN (SELECT tree, count(*) AS n_test, count(*) FILTER (is_right) AS n_correct,
                       count(*) FILTER (prediction = 'unknown') AS n_unknown

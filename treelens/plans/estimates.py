@@ -35,7 +35,8 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length cuts that divide each category's reviews into ten bins of about equal size."""
-    cuts = sketches.quantile_cuts(_reviews_by_category(spark, data_dir), utf16_length("review_body"), ["product_category"])
+    reviews = _reviews_by_category(spark, data_dir)
+    cuts = sketches.quantile_cuts(reviews, utf16_length("review_body"), ["product_category"])
     return cuts.withColumnRenamed("position", "decile")
 
 
@@ -54,7 +55,8 @@ def sampled_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the hold-out accuracy that allows for customers who write many reviews."""
     held_out = stored_features(spark, data_dir, "customer_id").where(HELD_OUT)
-    return metrics.bootstrap_interval(score(held_out, helpfulness_tree(spark, data_dir), ATTRIBUTES), LABEL, "customer_id")
+    scored = score(held_out, helpfulness_tree(spark, data_dir), ATTRIBUTES)
+    return metrics.bootstrap_interval(scored, LABEL, "customer_id")
 
 
 def bagged_id3_vote(spark: SparkSession, data_dir: str) -> DataFrame:

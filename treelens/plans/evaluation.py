@@ -10,7 +10,14 @@ from treelens.operators import metrics
 from treelens.operators.counts import combination_counts, roll_up
 from treelens.operators.features import ATTRIBUTES, DOMAINS, FEATURES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, derived
 from treelens.operators.ordering import top_per_group
-from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_counts, multiway_tree, stored_features, stored_multiway_features
+from treelens.plans.inputs import (
+    TRAINING,
+    helpfulness_tree,
+    multiway_counts,
+    multiway_tree,
+    stored_features,
+    stored_multiway_features,
+)
 from treelens.trees import analysis, experiments
 from treelens.trees.estimator import ID3Classifier
 from treelens.trees.scoring import PREDICTION, route, score

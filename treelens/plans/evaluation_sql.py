@@ -23,13 +23,15 @@ _FALLBACK = """answered AS (
     SELECT s.*, coalesce(u.used_path, '') AS used_path, coalesce(majority, 'unknown') AS fallback,
         coalesce(n_helpful / n_rows, 0) AS score
     FROM scored AS s
-    LEFT JOIN (SELECT row_no, max(path) AS used_path FROM visits JOIN nodes USING (path) WHERE n_rows > 0 GROUP BY row_no)
-        AS u USING (row_no)
+    LEFT JOIN (SELECT row_no, max(path) AS used_path
+               FROM visits JOIN nodes USING (path) WHERE n_rows > 0 GROUP BY row_no) AS u USING (row_no)
     LEFT JOIN nodes AS n ON n.path = u.used_path)"""
 
 TREE_PREDICT = query(*_ALL_SCORED, "SELECT review_id, prediction FROM scored")
 
-HOLDOUT_PREDICTIONS = query(*_TESTED, "SELECT review_id, helpful_vote AS label, path AS leaf_path, prediction FROM scored")
+HOLDOUT_PREDICTIONS = query(
+    *_TESTED, "SELECT review_id, helpful_vote AS label, path AS leaf_path, prediction FROM scored"
+)
 
 WRITE_RESULTS = query(*_TESTED, TRIALS, "SELECT * EXCLUDE (tree, threshold, criterion) FROM trials")
 
@@ -81,7 +83,8 @@ UNKNOWN_LEAF_FALLBACK = query(
     large_trees(),
     walked(),
     _FALLBACK,
-    """SELECT review_id, helpful_vote AS label, answered.prediction AS plain_prediction, used_path, fallback AS prediction
+    """SELECT review_id, helpful_vote AS label, answered.prediction AS plain_prediction,
+           used_path, fallback AS prediction
        FROM answered""",
 )
 

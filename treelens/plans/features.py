@@ -64,7 +64,8 @@ def filter_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that features come from, without the reviews in which all of them are null."""
-    return features.drop_null_records(read_table(spark, data_dir, "reviews").select("review_id", *features.SOURCE_COLUMNS))
+    records = read_table(spark, data_dir, "reviews").select("review_id", *features.SOURCE_COLUMNS)
+    return features.drop_null_records(records)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ FILTER_BRANCH = query(
 DROP_NULL_RECORDS = """
     SELECT review_id, star_rating, helpful_votes, vine, verified_purchase, review_body
     FROM reviews
-    WHERE coalesce(star_rating, helpful_votes) IS NOT NULL OR coalesce(vine, verified_purchase, review_body) IS NOT NULL"""
+    WHERE coalesce(star_rating, helpful_votes) IS NOT NULL
+       OR coalesce(vine, verified_purchase, review_body) IS NOT NULL"""
 
 TRAIN_TEST_SPLIT = query(features(), "SELECT review_id, IF(is_test, 'test', 'train') AS split FROM features")

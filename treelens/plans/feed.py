@@ -15,7 +15,7 @@ from treelens.sources.results import TREE, load_table
 from treelens.sources.tables import REVIEW_FIELDS, read_models, read_table
 from treelens.sources.versioned import VersionedTable
 from treelens.streaming import files, gain, online, pairing, retraining, scoring
-from treelens.streaming.replay import Replay, play, time_slices
+from treelens.streaming.replay import Replay, play, state_partitions_for, time_slices
 from treelens.trees.catalogue import newest_model
 from treelens.trees.nodes import TREE_COLUMNS
 from treelens.workspace import new_folder
@@ -69,23 +69,27 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved tree's accuracy on the feed day by day, with late deliveries set apart."""
     output, tree = new_folder(spark, "daily-accuracy"), newest_model(read_models(spark, data_dir))
-    play([_feed(spark, data_dir)], lambda feed: scoring.track_daily_accuracy(feed, tree, output))
+    replay = _feed(spark, data_dir)
+    partitions = state_partitions_for(replay.rows)
+    play([replay], lambda feed: scoring.track_daily_accuracy(feed, tree, output, state_partitions=partitions))
     return load_table(spark, output, scoring.DAILY_ACCURACY)
 
 
 def stream_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attribute's gains over the distinct versions in the feed."""
-    output = new_folder(spark, "feed-gains")
-    play([_feed(spark, data_dir)], lambda feed: gain.track_gains(feed, output))
+    output, replay = new_folder(spark, "feed-gains"), _feed(spark, data_dir)
+    partitions = state_partitions_for(replay.rows)
+    play([replay], lambda feed: gain.track_gains(feed, output, state_partitions=partitions))
     return load_table(spark, output, gain.GAINS)
 
 
 def stream_pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions matched with the votes that their reviews get in the following week."""
     output, log = new_folder(spark, "pairs"), read_table(spark, data_dir, "prediction_log")
-    busy = [pairing.busy_reviews(history) for history in (log, read_table(spark, data_dir, "review_feed"))]
     replays = [Replay(log, "scored_at", new_folder(spark, "predictions"), BATCHES), _feed(spark, data_dir)]
-    play(replays, lambda predictions, feed: pairing.pair_predictions(predictions, feed, output, *busy))
+    busy = [pairing.busy_reviews(replay.rows) for replay in replays]
+    partitions = state_partitions_for(*(replay.rows for replay in replays))
+    play(replays, lambda *streams: pairing.pair_predictions(*streams, output, *busy, state_partitions=partitions))
     return load_table(spark, output, pairing.PAIRS)
 
 

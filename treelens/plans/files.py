@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_reviews
 from treelens.operators import lines
-from treelens.operators.features import FEATURES, derived
+from treelens.operators.features import FEATURES, SOURCE_COLUMNS, derived
+from treelens.operators.ordering import top_rows
 from treelens.sources.line_archive import RestoredFiles
 from treelens.sources.review_files import read_lines
 from treelens.sources.tables import read_table
@@ -55,7 +56,7 @@ def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five typed fields that features are made from, for every accepted line, with the line's place."""
     accepted = _parsed_lines(spark, data_dir).where("reason IS NULL")
-    return accepted.select("file_name", "line_no", "star_rating", "helpful_votes", "vine", "verified_purchase", "review_body")
+    return accepted.select("file_name", "line_no", *SOURCE_COLUMNS)
 
 
 def rejected_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +73,6 @@ def review_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the first 50 accepted lines in file order."""
     accepted = _parsed_lines(spark, data_dir).where("reason IS NULL")
-    first = accepted.selectExpr("file_name", "line_no", *derived(FEATURES)).orderBy("file_name", "line_no")
-    return first.limit(PREVIEW_ROWS).selectExpr("row_number() OVER (ORDER BY file_name, line_no) AS position", "*")
+    place = ["file_name", "line_no"]
+    first = top_rows(accepted.selectExpr(*place, *derived(FEATURES)), place, PREVIEW_ROWS)
+    return first.select("position", *place, *FEATURES)

@@ -59,10 +59,9 @@ REVIEW_PROFILE_JOB = query(
 
 INGEST_REVIEW_FILES = query(PARSED_LINES, "SELECT * EXCLUDE (file_name, line_no) FROM accepted")
 
-SCAN_TSV = query(
-    PARSED_LINES,
-    f"SELECT file_name, {', '.join(f'f[{i}] AS {name}' for i, name in enumerate(REVIEW_COLUMNS, start=1))} FROM checked",
-)
+_RAW_FIELDS = ", ".join(f"f[{number}] AS {name}" for number, name in enumerate(REVIEW_COLUMNS, start=1))
+
+SCAN_TSV = query(PARSED_LINES, f"SELECT file_name, {_RAW_FIELDS} FROM checked")
 
 SKIP_HEADER = query(
     PARSED_LINES,

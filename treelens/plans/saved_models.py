@@ -30,7 +30,8 @@ def fixed_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return combination_counts(stored_multiway_features(spark, data_dir), MULTIWAY_FEATURES), read_models(spark, data_dir)
+    counts = combination_counts(stored_multiway_features(spark, data_dir), MULTIWAY_FEATURES)
+    return counts, read_models(spark, data_dir)
 
 
 def saved_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def most_common_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each many-valued column."""
-    return counts.top_values(counts.value_counts(read_table(spark, data_dir, "reviews"), MANY_VALUED_COLUMNS), TOP_VALUES)
+    frequencies = counts.value_counts(read_table(spark, data_dir, "reviews"), MANY_VALUED_COLUMNS)
+    return counts.top_values(frequencies, TOP_VALUES)
 
 
 def entropy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ _GAINS = gains(f"SELECT 0 AS part, attribute, value, helpful_vote AS label FROM
 
 
 def _profile(source: str, names: tuple[str, ...]) -> str:
-    return f"""SELECT attribute, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_null, count(value) AS n_distinct,
-            coalesce(max(n) FILTER (value IS NOT NULL), 0) AS n_top,
+    return f"""SELECT attribute, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_null,
+            count(value) AS n_distinct, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS n_top,
             coalesce(fsum(n / n_all * log2(n_all / n)) FILTER (value IS NOT NULL), 0) AS entropy
         FROM {listed(names)} LEFT JOIN (
             SELECT attribute, value, count(*) AS n, sum(count(*)) OVER (PARTITION BY attribute, value IS NULL) AS n_all
@@ -35,7 +35,9 @@ VALUE_COUNTS = query(
               FROM {long_form("features", FIVE)} GROUP BY attribute, value)""",
 )
 
-CONTINGENCY_COUNTS = query(features(), _GAINS, "SELECT attribute, value, label, n, n_value::BIGINT AS n_value FROM cells")
+CONTINGENCY_COUNTS = query(
+    features(), _GAINS, "SELECT attribute, value, label, n, n_value::BIGINT AS n_value FROM cells"
+)
 
 MARGINAL_COUNTS = query(
     features(), f"SELECT attribute, value, count(*) AS n FROM {long_form('features', FOUR)} GROUP BY ALL"

@@ -1,13 +1,13 @@
 """Trees trained on the stored reviews, and the single steps that training is made of."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.functions.entropy import CONDITIONAL
+from treelens.jobs.requests import train_requested
 from treelens.operators.counts import combination_counts
-from treelens.operators.features import FEATURES, LABEL, MULTIWAY_FEATURES, derived
+from treelens.operators.features import FEATURES, LABEL, derived
 from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_tree, stored_features, stored_multiway_features
 from treelens.sources.results import TREE, save_table
 from treelens.sources.tables import read_domains, read_table
@@ -18,8 +18,6 @@ from treelens.trees.nodes import TREE_COLUMNS
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
 from treelens.workspace import new_folder
 
-logger = logging.getLogger(__name__)
-
 DEEP_TREE = replace(MULTIWAY_TREE, threshold=100)
 
 
@@ -69,13 +67,10 @@ def id3_fit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id3_fit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tree per valid request in `fit_settings`. The invalid ones are logged before training starts."""
+    """One tree per valid request in `fit_settings`. The invalid ones are reported before training starts."""
+    rows = stored_multiway_features(spark, data_dir).where(TRAINING)
     requests = read_table(spark, data_dir, "fit_settings")
-    invalid = training.check_requests(requests, MULTIWAY_FEATURES).where("problem IS NOT NULL")
-    for setting_id, problem in invalid.select("setting_id", "problem").toLocalIterator():
-        logger.warning("Setting %d is skipped: %s", setting_id, problem)
-    counts = combination_counts(stored_multiway_features(spark, data_dir).where(TRAINING), MULTIWAY_FEATURES)
-    forest = training.fit_requests(counts, MULTIWAY_FEATURES, requests, read_domains(spark, data_dir))
+    forest = train_requested(rows, requests, read_domains(spark, data_dir), new_folder(spark, "requested"))
     return forest.select("setting_id", *TREE_COLUMNS)
 
 

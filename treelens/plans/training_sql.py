@@ -5,6 +5,7 @@ from treelens.plans.common_sql import (
     FOUR,
     TEN,
     TREE_COLUMNS,
+    all_levels,
     features,
     gains,
     grown,
@@ -24,7 +25,8 @@ _MAJORITY = """CASE WHEN count(helpful_vote) = 0 THEN 'unknown'
 BEST_SPLIT = query(
     features(),
     gains(f"SELECT product_id AS part, attribute, value, helpful_vote AS label FROM {long_form('features', FOUR)}"),
-    f"""SELECT part AS product_id, n_rows, arg_min(attribute, position) AS attribute, arg_min(joint_gain, position) AS gain
+    f"""SELECT part AS product_id, n_rows,
+            arg_min(attribute, position) AS attribute, arg_min(joint_gain, position) AS gain
         FROM (SELECT * FROM gains JOIN {listed(FOUR)} USING (attribute)
               QUALIFY joint_entropy <= min(joint_entropy) OVER (PARTITION BY part) + 1e-12)
         GROUP BY part, n_rows""",
@@ -73,7 +75,8 @@ ID3_FIT_MULTIWAY = query(features(), large_trees(), _NODES)
 ID3_FIT_PER_CATEGORY = query(
     features(),
     small_trees(
-        "SELECT DISTINCT product_category AS tree FROM features WHERE NOT is_test", "product_category = tree AND NOT is_test"
+        "SELECT DISTINCT product_category AS tree FROM features WHERE NOT is_test",
+        "product_category = tree AND NOT is_test",
     ),
     f"SELECT tree AS product_category, {TREE_COLUMNS} FROM nodes",
 )
@@ -85,7 +88,8 @@ ID3_FIT_SETTINGS = query(
                 list_filter(attribute_names, lambda name, place: list_position(attribute_names, name) = place) AS names
             FROM fit_settings
             WHERE threshold IS NOT NULL AND target_name IN {TEN}
-              AND len(list_filter(attribute_names, lambda name: list_contains({list(TEN)}, name))) = len(attribute_names)""",
+              AND len(list_filter(attribute_names, lambda name: list_contains({list(TEN)}, name)))
+                  = len(attribute_names)""",
         f"""SELECT tree, known[list_position({list(TEN)}, target_name)].value AS label,
                 list_transform(names, lambda name: known[list_position({list(TEN)}, name)]) AS tests
             FROM (SELECT is_test, {tests(TEN)} AS known FROM features) JOIN trees ON NOT is_test""",
@@ -122,7 +126,7 @@ PRUNE_TREE = query(
         FROM nodes AS n LEFT JOIN visits USING (path) LEFT JOIN features USING (row_no) GROUP BY ALL)""",
     f"pruned_{len(EIGHT) + 1} AS (SELECT '' AS parent, 0 AS n_test, 0 AS n_errors WHERE false)",
     *map(_pruned_level, range(len(EIGHT), -1, -1)),
-    f"pruned AS MATERIALIZED (FROM ({' UNION ALL '.join(f'FROM pruned_{depth}' for depth in range(len(EIGHT) + 1))}))",
+    all_levels("pruned", len(EIGHT)),
     """kept AS (
         SELECT * FROM pruned WHERE depth = 0
         UNION ALL

@@ -6,7 +6,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from treelens.functions.sql import literal
-from treelens.operators.frames import aggregate
 from treelens.operators.lines import HEADER
 from treelens.sources.folders import Folder
 
@@ -44,10 +43,9 @@ class RestoredFiles:
 def _write_volumes(archive: DataFrame, staging: str, lines_per_volume: int) -> None:
     lines = archive.selectExpr(f"line_no DIV {lines_per_volume} AS volume", "file_name", "line_no", "line_text")
     volumes = lines.select("volume", "file_name").distinct()
-    first_volumes = aggregate(volumes, ["file_name"], "min(volume) AS volume")
-    headers = volumes.join(first_volumes, ["volume", "file_name"], "left_anti").selectExpr(
-        "volume", "file_name", "NULL AS line_no", f"{literal(HEADER)} AS line_text"
-    )
+    is_later = "volume > min(volume) OVER (PARTITION BY file_name) AS is_later"
+    later_volumes = volumes.selectExpr("*", is_later).where("is_later")
+    headers = later_volumes.selectExpr("volume", "file_name", "NULL AS line_no", f"{literal(HEADER)} AS line_text")
     ordered = (
         lines.unionByName(headers)
         .repartition("volume", "file_name")

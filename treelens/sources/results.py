@@ -3,7 +3,8 @@
 Saving replaces the table of that name and leaves the rest of the folder alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 TREE = "tree"
 METRICS = "metrics"
@@ -17,6 +18,15 @@ def save_table(rows: DataFrame, output: str, name: str, partition_by: tuple[str,
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def save_and_count(
+    rows: DataFrame, output: str, name: str, where: str = "true", partition_by: tuple[str, ...] = ()
+) -> tuple[DataFrame, int]:
+    """`save_table`, and the number of rows that meet a condition, counted as they are written."""
+    observation = Observation()
+    saved = save_table(rows.observe(observation, F.expr(f"count_if({where}) AS n")), output, name, partition_by)
+    return saved, observation.get["n"]
+
+
 def load_table(spark: SparkSession, output: str, name: str) -> DataFrame:
     """A table that an earlier run saved."""
     return spark.read.parquet(f"{output}/{name}")

@@ -64,7 +64,8 @@ class VersionedTable:
         newest, keys = materialize_with_totals(newest, size=total_bytes([KEY]))
         snapshot, changes = self._layers()
         versions = snapshot.unionByName(changes).select(KEY, *self._replaced)
-        stored = latest(versions.join(join_side(newest.select(KEY), keys["size"]), KEY, "left_semi"), [KEY], list(STAMP))
+        affected = versions.join(join_side(newest.select(KEY), keys["size"]), KEY, "left_semi")
+        stored = latest(affected, [KEY], list(STAMP))
         paired = newest.join(stored.selectExpr(KEY, f"struct({', '.join(self._replaced)}) AS replaced"), KEY, "left")
         return paired.where(
             "replaced IS NULL OR (changed_at, delivery_id) > (replaced.changed_at, replaced.delivery_id)"

@@ -8,7 +8,7 @@ from treelens.operators.features import ATTRIBUTES, DOMAINS, FEATURES, LABEL, re
 from treelens.operators.gain import information_gain
 from treelens.sources.results import save_table
 from treelens.sources.tables import REVIEW_FIELDS
-from treelens.streaming.sinks import on_each_batch
+from treelens.streaming.sinks import on_each_batch, state_settings
 
 GAINS = "gains"
 SALTS = 64
@@ -17,7 +17,9 @@ SALTS = 64
 _VERSION = f"unhex(sha2(to_json(struct(CAST(changed_at AS STRING), {', '.join(REVIEW_FIELDS)})), 256))"
 
 
-def track_gains(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def track_gains(
+    feed: DataFrame, output: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep `<output>/gains` current: (attribute, n_rows, joint_gain, conditional_gain).
 
     A version that is sent again counts once, however late, so the state holds a 32-byte digest of every
@@ -31,4 +33,5 @@ def track_gains(feed: DataFrame, output: str, interval: str | None = None) -> St
         gains = information_gain(counts, ATTRIBUTES, LABEL, weight="n", labels=DOMAINS[LABEL])
         save_table(gains.select("attribute", "n_rows", "joint_gain", "conditional_gain"), output, GAINS)
 
-    return on_each_batch(combination_counts(versions, FEATURES), publish, output, GAINS, interval, mode="complete")
+    with state_settings(feed.sparkSession, state_partitions, on_disk=True):
+        return on_each_batch(combination_counts(versions, FEATURES), publish, output, GAINS, interval, mode="complete")

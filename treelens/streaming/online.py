@@ -33,7 +33,11 @@ _INHERITED = -1
 
 @dataclass(frozen=True)
 class Confidence:
-    """A leaf splits when its best attribute leads with chance `1 - risk`, or the bound falls under `tie_margin` bits."""
+    """When a leaf has seen enough.
+
+    It splits once its best attribute truly leads with chance `1 - risk`, or once no other one can be
+    better by more than `tie_margin` bits.
+    """
 
     risk: float = 0.05
     tie_margin: float = 0.05
@@ -46,7 +50,9 @@ class OnlineTree:
     received while it was a leaf, and `n_rows` adds those known from its parent; both make its prediction.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TreeSpec = ONLINE_TREE, confidence: Confidence = Confidence()):
+    def __init__(
+        self, spark: SparkSession, folder: str, spec: TreeSpec = ONLINE_TREE, confidence: Confidence = Confidence()
+    ):
         self._spec = spec
         self._confidence = confidence
         self._tallies = TableSeries(spark, f"{folder}/tallies", _TALLIES)

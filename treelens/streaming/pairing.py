@@ -10,7 +10,7 @@ from treelens.functions.reviews import label_helpful
 from treelens.functions.sql import literal
 from treelens.operators.sketches import frequent_values
 from treelens.sources.folders import Folder
-from treelens.streaming.sinks import append_to_table
+from treelens.streaming.sinks import append_to_table, state_settings
 
 PAIRS = "pairs"
 HORIZON_HOURS = 168
@@ -35,6 +35,7 @@ def pair_predictions(
     often_delivered: Sequence[str] = (),
     horizon_hours: int = HORIZON_HOURS,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append to `<output>/pairs` each prediction with each version of its review from the hours after it.
 
@@ -71,9 +72,10 @@ def pair_predictions(
         f"explode(sequence(0, {prediction_salts} - 1)) AS prediction_salt",
         f"pmod(hash(delivery_id), {delivery_salts}) AS delivery_salt",
     )
-    pairs = (
-        asked.join(voted, ["review_id", "period", "prediction_salt", "delivery_salt"])
-        .where(f"changed_at > scored_at AND changed_at <= scored_at + INTERVAL {horizon_hours} HOURS")
-        .selectExpr("prediction_id", "delivery_id", "review_id", "prediction", "label", "prediction <=> label AS is_correct")
+    met = asked.join(voted, ["review_id", "period", "prediction_salt", "delivery_salt"])
+    in_time = met.where(f"changed_at > scored_at AND changed_at <= scored_at + INTERVAL {horizon_hours} HOURS")
+    pairs = in_time.selectExpr(
+        "prediction_id", "delivery_id", "review_id", "prediction", "label", "prediction <=> label AS is_correct"
     )
-    return append_to_table(pairs, output, PAIRS, interval)
+    with state_settings(feed.sparkSession, state_partitions, on_disk=True):
+        return append_to_table(pairs, output, PAIRS, interval)

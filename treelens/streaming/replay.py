@@ -1,5 +1,6 @@
 """Stored tables played back in time order, to backfill a streaming job or to catch one up."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treelens.operators.frames import aggregate
 
+ROWS_PER_STATE_PARTITION = 5_000_000
+ROWS_WORTH_A_CORE = 20_000
+
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Cut rows into `count` batches of equal spans of the filled timestamp column `time`, earliest first."""
@@ -22,19 +26,26 @@ def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return [*slices, rows]
 
 
+def state_partitions_for(*histories: DataFrame) -> int:
+    """How many partitions suit a state that will hold all the given rows: all cores' worth, and more as it grows."""
+    n_rows = sum(history.count() for history in histories)
+    cores = histories[0].sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(n_rows / ROWS_WORTH_A_CORE)), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+
+
 class Replay:
     """A stored table that lands in `folder` one time slice after another, to be read there as a stream."""
 
     def __init__(self, rows: DataFrame, time: str, folder: str, slices: int = 2):
-        self._rows = rows
-        self._folder = folder
+        self.rows = rows
         self.waiting = time_slices(rows, time, slices)
+        self._folder = folder
 
     def land_next(self) -> None:
         self.waiting.pop(0).write.mode("append").parquet(self._folder)
 
     def stream(self) -> DataFrame:
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self._folder)
+        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self._folder)
 
 
 def play(replays: Sequence[Replay], start_job: Callable[..., StreamingQuery]) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from treelens.operators.features import LABEL, MULTIWAY_FEATURES, USABLE, derived, multiway_features
 from treelens.operators.frames import aggregate
 from treelens.sources.results import save_table
-from treelens.streaming.sinks import append_to_table, on_each_batch
+from treelens.streaming.sinks import append_to_table, on_each_batch, state_settings
 from treelens.trees.scoring import score
 
 PREDICTIONS = "predictions"
@@ -30,7 +30,12 @@ def score_feed(feed: DataFrame, nodes: DataFrame, output: str, interval: str | N
 
 
 def track_daily_accuracy(
-    feed: DataFrame, nodes: DataFrame, output: str, late_after_hours: int = LATE_AFTER_HOURS, interval: str | None = None
+    feed: DataFrame,
+    nodes: DataFrame,
+    output: str,
+    late_after_hours: int = LATE_AFTER_HOURS,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep `<output>/daily_accuracy` current: (day, n_late, n_scored, n_correct, accuracy) by day of change.
 
@@ -49,4 +54,5 @@ def track_daily_accuracy(
     def publish(all_days: DataFrame, _batch: int) -> None:
         save_table(all_days, output, DAILY_ACCURACY)
 
-    return on_each_batch(days, publish, output, DAILY_ACCURACY, interval, mode="complete")
+    with state_settings(feed.sparkSession, state_partitions, on_disk=False):
+        return on_each_batch(days, publish, output, DAILY_ACCURACY, interval, mode="complete")

@@ -1,10 +1,28 @@
-"""The two ways in which the streaming jobs end."""
+"""How the streaming jobs are started, and the two ways in which they end."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from treelens.session import changed_settings
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_settings(spark: SparkSession, partitions: int | None, on_disk: bool) -> AbstractContextManager:
+    """Settings for the stateful queries started in a `with` block. A checkpoint keeps those of its first start.
+
+    Spark cannot resize state partitions as it goes; without `partitions` it takes the session's shuffle
+    partitions. State that grows with the feed belongs `on_disk`, in RocksDB, unless the session names a store.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    if on_disk:
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
+    return changed_settings(spark, settings)
+
 
 def _start(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

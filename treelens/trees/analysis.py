@@ -96,10 +96,9 @@ def held_out_scores(nodes: DataFrame, positive: str) -> DataFrame:
 
 
 def _as_leaf_if(nodes: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:
-    changed = {"split_attribute": "NULL", "prediction": "majority", "gain": "NULL"}
-    return nodes.selectExpr(
-        *(f"IF({condition}, {changed[name]}, {name}) AS {name}" if name in changed else quoted(name) for name in columns)
-    )
+    as_leaf = {"split_attribute": "NULL", "prediction": "majority", "gain": "NULL"}
+    changed = {name: f"IF({condition}, {value}, {name}) AS {name}" for name, value in as_leaf.items()}
+    return nodes.selectExpr(*(changed.get(name, quoted(name)) for name in columns))
 
 
 def cut_back(nodes: DataFrame, thresholds: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
@@ -121,14 +120,17 @@ def prune(nodes: DataFrame) -> DataFrame:
     Adds `n_errors`, the pruned tree's errors among the held-out rows that reach the node.
     """
     nodes, shape = materialize_with_totals(nodes, height="coalesce(max(depth), 0)")
-    # Leaves never change, so they are summed into their parents and only the splits take part.
+    # Each split counts the held-out rows that it gets right `as_leaf` and `as_split`. Leaves never
+    # change, so they are summed into their parents at once; splits are added to theirs level by level.
     entries = nodes.selectExpr(
         f"IF({IS_LEAF}, {paths.parent('path')}, path) AS path",
         f"IF({IS_LEAF}, depth - 1, depth) AS depth",
         f"IF({IS_LEAF}, 0, {_RIGHT_AS_LEAF}) AS as_leaf",
         f"IF({IS_LEAF}, {_RIGHT_AS_LEAF}, 0) AS as_split",
     )
-    splits = aggregate(entries.where("depth >= 0"), ["path", "depth"], "sum(as_leaf) AS as_leaf", "sum(as_split) AS as_split")
+    splits = aggregate(
+        entries.where("depth >= 0"), ["path", "depth"], "sum(as_leaf) AS as_leaf", "sum(as_split) AS as_split"
+    )
     for depth in range(shape["height"] - 1, 0, -1):
         family = f"PARTITION BY IF(depth = {depth}, {paths.parent('path')}, path)"
         from_below = f"sum(IF(depth = {depth}, greatest(as_leaf, as_split), 0)) OVER ({family})"

@@ -13,6 +13,7 @@ from treelens.functions import paths
 from treelens.functions.reviews import UNKNOWN
 from treelens.functions.sql import array_of, as_text, literal
 from treelens.operators.frames import aggregate, spread
+from treelens.operators.ordering import top_rows
 from treelens.trees.nodes import with_blank_row
 from treelens.trees.scoring import for_each, score
 
@@ -34,22 +35,22 @@ def _score_with_all(counts: DataFrame, models: DataFrame, ids: Sequence[int], at
 
 def leaderboard(counts: DataFrame, models: DataFrame, attributes: Sequence[str], label: str) -> DataFrame:
     """Each tree's accuracy and kinds of misses, and its `position`; of two equal trees the newer leads."""
+    ids = model_ids(models)
     results = aggregate(
-        _score_with_all(counts, models, model_ids(models), attributes),
+        _score_with_all(counts, models, ids, attributes),
         ["model_id"],
         "sum(n) AS n_rows",
         f"sum(IF(prediction = {as_text(label)}, n, 0)) AS n_correct",
         f"sum(IF(prediction = '{UNKNOWN}', n, 0)) AS n_unknown",
         "sum(IF(status = 'no_branch', n, 0)) AS n_no_branch",
     )
-    return results.selectExpr(
-        "*",
-        "try_divide(n_correct, n_rows) AS accuracy",
-        "row_number() OVER (ORDER BY n_correct DESC, model_id DESC) AS position",
-    )
+    rated = results.selectExpr("*", "try_divide(n_correct, n_rows) AS accuracy")
+    return top_rows(rated, ["-n_correct", "-model_id"], len(ids))
 
 
-def node_traffic(counts: DataFrame, models: DataFrame, attributes: Sequence[str], label: str, positive: str) -> DataFrame:
+def node_traffic(
+    counts: DataFrame, models: DataFrame, attributes: Sequence[str], label: str, positive: str
+) -> DataFrame:
     """Per saved node: the rows that reach it, those with the `positive` label, and those that find no branch."""
     figures = {
         "n_rows": "n",
@@ -57,7 +58,8 @@ def node_traffic(counts: DataFrame, models: DataFrame, attributes: Sequence[str]
         "n_no_branch": "IF(status = 'no_branch', n, 0)",
     }
     scored = _score_with_all(counts, models, model_ids(models), attributes)
-    stops = aggregate(scored, ["model_id", "node_path"], *(f"sum({count}) AS {name}" for name, count in figures.items()))
+    sums = (f"sum({count}) AS {name}" for name, count in figures.items())
+    stops = aggregate(scored, ["model_id", "node_path"], *sums)
     passes = stops.selectExpr("*", f"explode({paths.lineage('node_path')}) AS path").selectExpr(
         "model_id", "path", "n_rows", "n_positive", "IF(path = node_path, n_no_branch, 0) AS n_no_branch"
     )
@@ -77,8 +79,9 @@ def agreement(counts: DataFrame, models: DataFrame, attributes: Sequence[str], l
         "sort_array(collect_list(struct(model_id, prediction))).prediction AS predictions",
     )
     patterns = aggregate(verdicts, ["truth", "predictions"], "sum(n) AS n")
+    model_pairs = combinations(enumerate(ids), 2)
     matches = array_of(
-        (f"struct({a}L, {b}L, predictions[{i}], predictions[{j}])" for (i, a), (j, b) in combinations(enumerate(ids), 2)),
+        (f"struct({a}L, {b}L, predictions[{i}], predictions[{j}])" for (i, a), (j, b) in model_pairs),
         "STRUCT<model_a: BIGINT, model_b: BIGINT, a: STRING, b: STRING>",
     )
     return aggregate(

@@ -16,9 +16,9 @@ from operator import mul
 from pyspark.sql import DataFrame
 
 from treelens.functions import paths
-from treelens.functions.entropy import CONDITIONAL, table_entropy
-from treelens.functions.reviews import UNKNOWN
+from treelens.functions.entropy import array_entropy, table_entropy
 from treelens.functions.sql import array_of, as_text, literal, literals, quoted
+from treelens.operators.counts import commonest_in_array
 from treelens.operators.frames import aggregate, require_columns, small_table, spread_groups
 from treelens.trees.nodes import EMPTY_LEAF, best_splits, decide, or_empty_leaf, side_counts, stop_reason
 from treelens.trees.spec import TreeSpec
@@ -47,7 +47,7 @@ class Cube:
         self._spec = spec
         self._labels = sorted(spec.domains[spec.target])
         self._values = [spec.domains[name] for name in spec.attributes]
-        *self._units, self._n_nodes = accumulate((len(values) + 1 for values in self._values), mul, initial=1)
+        self._units = list(accumulate((len(values) + 1 for values in self._values[:-1]), mul, initial=1))
         self._every_subset = 2 ** len(spec.attributes) - 1
 
     def best_root_splits(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ class Cube:
         """(path, n_rows, majority, stop_reason, is_leaf) for every possible node, with tests in attribute order."""
         coded = self._coded(counts, ())
         blanks = [(list(digits), 0, 0, 0) for digits in product(*(range(1, len(v) + 1) for v in self._values))]
-        padded = coded.union(small_table(counts.sparkSession, blanks, "digits ARRAY<INT>, label INT, n INT, n_test INT"))
+        padded = coded.union(small_table(counts.sparkSession, blanks, coded.schema.toDDL()))
         steps = [
             f"{literals(['', *self._steps(index)])}[number DIV {unit} % {len(self._values[index]) + 1}]"
             for index, unit in enumerate(self._units)
@@ -107,7 +107,9 @@ class Cube:
 
     def _summaries(self, coded: DataFrame, by: Sequence[str], last_subset: str) -> DataFrame:
         """What `nodes.summarize` gives, for the nodes that test the attribute subsets up to the given bit mask."""
-        number = " + ".join(f"IF(bit_get(subset, {i}) = 1, digits[{i}] * {unit}, 0)" for i, unit in enumerate(self._units))
+        number = " + ".join(
+            f"IF(bit_get(subset, {index}) = 1, digits[{index}] * {unit}, 0)" for index, unit in enumerate(self._units)
+        )
         at_nodes = coded.selectExpr("*", f"explode(sequence(0, {last_subset})) AS subset")
 
         def per_label(count: str, condition: str = "true") -> str:
@@ -138,8 +140,8 @@ class Cube:
             "number",
             "n_rows",
             "n_test",
-            f"IF(n_rows = 0, '{UNKNOWN}', {labels}[array_position(trained, array_max(trained)) - 1]) AS majority",
-            f"{table_entropy(CONDITIONAL, 'array(trained)')} AS label_entropy",
+            f"{commonest_in_array(self._labels, 'trained')} AS majority",
+            f"{array_entropy('trained')} AS label_entropy",
             f"map_filter(map_from_arrays({labels}, trained), (label, n) -> n > 0) AS label_counts",
             f"map_filter(map_from_arrays({labels}, tested), (label, n) -> n > 0) AS test_counts",
             f"transform({untested}, i -> {candidate}) AS candidates",

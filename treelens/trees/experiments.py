@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from treelens.functions import draws
 from treelens.functions.entropy import CRITERIA, snap_to_zero
-from treelens.functions.reviews import UNKNOWN
 from treelens.functions.sql import array_of, literal, literals, quoted
-from treelens.operators.counts import combination_counts
+from treelens.operators.counts import combination_counts, commonest_in_array
 from treelens.operators.frames import aggregate, spread
 from treelens.trees.analysis import IS_LEAF, cut_back, summary
 from treelens.trees.levels import LevelGrower
@@ -46,7 +45,9 @@ def _cells(counts: DataFrame, spec: TreeSpec) -> DataFrame:
     return root_cells(spread(with_blank_row(counts)), spec)
 
 
-def sweep(counts: DataFrame, spec: TreeSpec, thresholds: Sequence[int], criteria: Sequence[str] = CRITERIA) -> DataFrame:
+def sweep(
+    counts: DataFrame, spec: TreeSpec, thresholds: Sequence[int], criteria: Sequence[str] = CRITERIA
+) -> DataFrame:
     """The `summary` per criterion and threshold. Only the lowest threshold is grown; the others are cut from it."""
     cells = for_each(_cells(counts, spec), "criterion", criteria, "STRING")
     rule = SplitRule(literal(min(thresholds)), "criterion")
@@ -95,9 +96,8 @@ def vote(rows: DataFrame, forest: DataFrame, trees: int, attributes: Sequence[st
     ballots = score(for_each(spread(combinations), "tree_no", range(trees), "INT"), forest, attributes, ["tree_no"])
     votes = array_of((f"count_if(prediction = {literal(label)})" for label in labels), "INT")
     outcomes = aggregate(ballots, attributes, f"{votes} AS votes")
-    winner = f"{literals(labels)}[array_position(votes, array_max(votes)) - 1]"
     return rows.join(broadcast_if_small(outcomes), list(attributes), "left").selectExpr(
         *map(quoted, rows.columns),
         f"coalesce(votes, array_repeat(0, {len(labels)})) AS votes",
-        f"IF(array_max(votes) > 0, {winner}, '{UNKNOWN}') AS prediction",
+        f"{commonest_in_array(labels, 'votes')} AS prediction",
     )

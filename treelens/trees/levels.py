@@ -47,7 +47,8 @@ class LevelGrower:
         # If no child is large enough to split, the children need no candidates counted.
         left = f"IF(best.largest < {self._rule.threshold}, array(), array_remove(candidates.position, best.position))"
         routing = ["best.position AS split_position", f"concat(array(0), {left}) AS positions_below"]
-        return decide(summaries, self._rule.threshold, [*self._keys, "path", f"{paths.depth('path')} AS depth", *routing])
+        place = [*self._keys, "path", f"{paths.depth('path')} AS depth"]
+        return decide(summaries, self._rule.threshold, [*place, *routing])
 
     def add_level(self, decided: DataFrame) -> None:
         """Take on the next depth's nodes, fresh or saved earlier, and move the cells of its splits down."""

@@ -49,11 +49,13 @@ def with_blank_row(counts: DataFrame) -> DataFrame:
 
 def side_counts(counts: DataFrame, spec: TreeSpec) -> list[str]:
     """Select expressions for `n` and `n_test` that fail the job on a null or undeclared value in a training row."""
-    declared = spec.domains or {}
-    valid = " AND ".join(
-        f"array_contains({literals(declared[name])}, {as_text(name)})" if name in declared else f"{quoted(name)} IS NOT NULL"
-        for name in spec.columns
-    )
+
+    def is_valid(name: str) -> str:
+        if spec.domains and name in spec.domains:
+            return f"array_contains({literals(spec.domains[name])}, {as_text(name)})"
+        return f"{quoted(name)} IS NOT NULL"
+
+    valid = " AND ".join(map(is_valid, spec.columns))
     return [
         f"IF(n = 0 OR {valid}, n, raise_error('A training row has a null or undeclared value')) AS n",
         "coalesce(n_test, 0L) AS n_test" if "n_test" in counts.columns else "0L AS n_test",

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from treelens.functions import paths
 from treelens.functions.sql import array_of, as_text, literal, literals, quoted
-from treelens.operators.frames import aggregate, join_within, require_columns, small_table
+from treelens.operators.frames import aggregate, join_within, require_columns, reserve_names, small_table
 from treelens.workspace import join_side, total_bytes
 
 INLINE_NODES = 64
@@ -40,6 +40,7 @@ def route(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequ
     A tree of more than `INLINE_NODES` nodes is read once per level, so store or materialize it first.
     """
     require_columns(rows, [*by, *attributes])
+    reserve_names(rows.columns, ["node", "next_node", "row_values", *_BRANCH_KEYS])
     branches = _as_branches(nodes, attributes, by)
     top, joined_from = [], 0
     if not by:
@@ -78,7 +79,8 @@ def _as_branches(nodes: DataFrame, attributes: Sequence[str], by: Sequence[str])
     value = paths.unescape("substring_index(path, '=', -1)")
     fields = ", ".join(quoted(name) for name in nodes.columns if name not in by)
     branch = zip((paths.parent("path"), index_of(attribute), value), _BRANCH_KEYS, strict=True)
-    return nodes.where(f"path = '' OR path = concat({paths.parent('path')}, {paths.step(attribute, value)})").selectExpr(
+    respelt = f"concat({paths.parent('path')}, {paths.step(attribute, value)})"
+    return nodes.where(f"path = '' OR path = {respelt}").selectExpr(
         *map(quoted, by),
         f"{paths.depth('path')} AS level",
         f"struct({', '.join(f'{part} AS {name}' for part, name in branch)}) AS branch",
@@ -105,6 +107,7 @@ def _inline(top: list[Row], node_type: DataType, attributes: Sequence[str]) -> C
 
 def score(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add node_path, status (`scored` or `no_branch`) and prediction, which is null without a branch."""
+    reserve_names(rows.columns, ["node_path", "status", "prediction"])
     routed = route(rows, nodes.select(*map(quoted, by), "path", "split_attribute", "prediction"), attributes, by)
     return routed.selectExpr(
         *map(quoted, rows.columns), "node.path AS node_path", f"{STATUS} AS status", f"{PREDICTION} AS prediction"
