@@ -88,6 +88,12 @@ def test_all_joins_are_on_keys(plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(name))
 
 
+@pytest.mark.parametrize(("name", "scans"), [("expand_node", 1), ("value_counts", 1), ("feed_drift", 2)])
+def test_both_sides_of_a_self_join_share_their_scan(plan_of, with_settings, name, scans):
+    with with_settings({"spark.sql.adaptive.enabled": "false"}):
+        assert count_nodes(plan_of(name), "Scan parquet") == scans
+
+
 def test_lines_are_numbered_without_a_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("skip_header")
 

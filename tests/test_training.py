@@ -14,9 +14,10 @@ from treelens.operators.frames import small_table
 from treelens.trees import analysis
 from treelens.trees.cube import fits_cube
 from treelens.trees.nodes import TREE_COLUMNS
+from treelens.trees.scoring import score
 from treelens.trees.spec import TreeSpec
 from treelens.trees.training import check_requests, fit, fit_resumably
-from treelens.workspace import BROADCAST_SETTING
+from treelens.workspace import BROADCAST_SETTING, materialize
 
 DOMAINS = {
     "a/b": ("", "x=y", "it's"),
@@ -62,6 +63,18 @@ def test_null_is_a_group_like_any_other(spark, domains):
     assert_same_rows(nodes.select(*TREE_COLUMNS), brute_force.grow(rows, spec))
 
 
+def test_a_very_deep_tree_is_grown_scored_and_pruned(spark):
+    names = [f"a{number}" for number in range(28)]
+    rows = [{**dict.fromkeys(names, "0"), "y": "no"}]
+    rows += [{**rows[0], name: "1", "y": "yes"} for name in names]
+    table = small_table(spark, [tuple(row.values()) for row in rows], ", ".join(f"{name} STRING" for name in rows[0]))
+    spec = TreeSpec("y", names, threshold=1, criterion="conditional")
+    nodes = fit(table.selectExpr("*", "explode(array(false, true)) AS is_test"), spec, held_out="is_test")
+    pruned = materialize(analysis.prune(nodes))
+    assert_same_rows(pruned.select(*TREE_COLUMNS), brute_force.grow(rows, spec))
+    assert all(row.prediction == row.y for row in score(table, pruned, names).collect())
+
+
 def test_the_tree_is_the_same_when_nothing_may_be_broadcast(spark, with_settings):
     rows = random_rows(5, 300)
     with with_settings({BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):

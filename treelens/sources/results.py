@@ -3,8 +3,9 @@
 Saving replaces the table of that name and leaves the rest of the folder alone.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from treelens.workspace import with_totals
 
 TREE = "tree"
 METRICS = "metrics"
@@ -22,9 +23,8 @@ def save_and_count(
     rows: DataFrame, output: str, name: str, where: str = "true", partition_by: tuple[str, ...] = ()
 ) -> tuple[DataFrame, int]:
     """`save_table`, and the number of rows that meet a condition, counted as they are written."""
-    observation = Observation()
-    saved = save_table(rows.observe(observation, F.expr(f"count_if({where}) AS n")), output, name, partition_by)
-    return saved, observation.get["n"]
+    observed, totals = with_totals(rows, n=f"count_if({where})")
+    return save_table(observed, output, name, partition_by), totals.get["n"]
 
 
 def load_table(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -5,8 +5,8 @@ cells on to the children. The cells of a node are never gathered in one task, so
 different from any other.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +14,10 @@ from treelens.functions import paths
 from treelens.functions.sql import quoted
 from treelens.operators.counts import commonest, contingency_counts
 from treelens.operators.frames import aggregate, join_within
+from treelens.sources.series import TableSeries
 from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, summarize, tally
 from treelens.trees.spec import SplitRule
-from treelens.workspace import broadcast_if_small, join_side, materialize, materialize_with_totals, total_bytes
+from treelens.workspace import broadcast_if_small, join_side, materialize, new_folder, total_bytes, with_totals
 
 _ROUTING = ("split_position", "positions_below")
 _SPLITS = "split_position IS NOT NULL"
@@ -27,42 +28,70 @@ class LevelGrower:
 
     `domains` lists the (attribute, value) pairs that get a child; rows with other values count in their
     node and go no further. By default every value found in a tree's training rows gets a child.
+
+    Each level is saved as a table in `folder`, by default a new one, and levels found there are not
+    decided again. Tables also give the planner true sizes; after checkpoints its estimate would be
+    squared at every level, until it takes longer to compute than the tree.
     """
 
-    def __init__(self, cells: DataFrame, rule: SplitRule, by: Sequence[str] = (), domains: DataFrame | None = None):
+    def __init__(
+        self,
+        cells: DataFrame,
+        rule: SplitRule,
+        by: Sequence[str] = (),
+        domains: DataFrame | None = None,
+        folder: str | None = None,
+    ):
         self.roots = self._cells = materialize(cells)
-        self.levels: list[DataFrame] = []
-        self.is_finished = False
         self._rule, self._by, self._keys = rule, list(by), list(map(quoted, by))
         self._declared = None
         if domains is not None:
             step = paths.step("attribute", "value")
             self._declared = broadcast_if_small(domains.selectExpr("attribute AS split_attribute", f"{step} AS step"))
+        self._root_level = self._decide(self.roots)
+        spark = cells.sparkSession
+        self._levels = TableSeries(spark, folder or new_folder(spark, "levels"), self._root_level.schema.toDDL())
+        self._depth, self._is_finished = 0, False
 
-    def next_level(self) -> DataFrame:
-        """The plan that decides the nodes of the next depth."""
-        if self.levels:
-            self._cells = materialize(self._cells)
-        summaries = summarize(tally(self._cells, self._by), self._rule.criterion, self._by)
+    def grow(self, most_levels: float = math.inf) -> bool:
+        """Decide up to `most_levels` new levels, and say whether the trees are finished."""
+        size = total_bytes([*self._by, "path", *_ROUTING], where=_SPLITS)
+        while not self._is_finished:
+            if self._depth in self._levels:
+                (split_bytes,) = aggregate(self._levels.read([self._depth]), [], size).first()
+            elif most_levels > 0:
+                level, totals = with_totals(self._next_level(), size=size)
+                self._levels.add(self._depth, level)
+                split_bytes, most_levels = totals.get["size"], most_levels - 1
+            else:
+                return False
+            self._is_finished = split_bytes == 0
+            if not self._is_finished:
+                self._descend(split_bytes)
+        return True
+
+    def _next_level(self) -> DataFrame:
+        if self._depth == 0:
+            return self._root_level
+        self._cells = materialize(self._cells)
+        return self._decide(self._cells)
+
+    def _decide(self, cells: DataFrame) -> DataFrame:
+        summaries = summarize(tally(cells, self._by), self._rule.criterion, self._by)
         # If no child is large enough to split, the children need no candidates counted.
         left = f"IF(best.largest < {self._rule.threshold}, array(), array_remove(candidates.position, best.position))"
         routing = ["best.position AS split_position", f"concat(array(0), {left}) AS positions_below"]
         place = [*self._keys, "path", f"{paths.depth('path')} AS depth"]
         return decide(summaries, self._rule.threshold, [*place, *routing])
 
-    def add_level(self, decided: DataFrame) -> None:
-        """Take on the next depth's nodes, fresh or saved earlier, and move the cells of its splits down."""
-        size = total_bytes([*self._by, "path", *_ROUTING], where=_SPLITS)
-        level, splits = materialize_with_totals(decided, size=size)
-        self.levels.append(level)
-        self.is_finished = not splits["size"]
-
-        signposts = join_side(level.where(_SPLITS).selectExpr(*self._keys, "path", *_ROUTING), splits["size"])
-        moving = join_within(self._cells.where("n + n_test > 0"), signposts, self._by, ["path"])
-        moving = moving.selectExpr("*", "get(steps, split_position - 1) AS step").where("step IS NOT NULL")
+    def _descend(self, split_bytes: int) -> None:
+        """Move the cells of the current level's splits to their children. Those in leaves drop out."""
+        splits = self._levels.read([self._depth]).where(_SPLITS).selectExpr(*self._keys, "path", *_ROUTING)
+        moving = join_within(self._cells, join_side(splits, split_bytes), self._by, ["path"])
+        moving = moving.selectExpr("*", "get(steps, split_position - 1) AS step")
         if self._declared is not None:
             moving = moving.join(self._declared, "step", "left_semi")
-        self._cells = moving.selectExpr(
+        self._cells = moving.where("step IS NOT NULL AND n + n_test > 0").selectExpr(
             *self._keys,
             "concat(path, step) AS path",
             "IF(size(positions_below) > 1, steps, NULL) AS steps",
@@ -71,12 +100,12 @@ class LevelGrower:
             "n",
             "n_test",
         )
+        self._depth += 1
 
     def reached_nodes(self) -> DataFrame:
         """Grow to the end, and list the nodes that some row reaches. They suffice to count right predictions."""
-        while not self.is_finished:
-            self.add_level(self.next_level())
-        return reduce(DataFrame.unionByName, self.levels).drop(*_ROUTING)
+        self.grow()
+        return self._levels.read(range(self._depth + 1)).drop(*_ROUTING)
 
     def node_table(self) -> DataFrame:
         """Grow to the end, and give every split exactly one child per branch, whether or not rows reach it."""
@@ -88,7 +117,7 @@ class LevelGrower:
         else:
             forks = reached.join(self._declared, "split_attribute")
         children = forks.selectExpr(*self._keys, "concat(path, step) AS path", "depth + 1 AS depth")
-        places = children.unionByName(self.levels[0].selectExpr(*self._keys, "path", "depth"))
+        places = children.unionByName(self._levels.read([0]).selectExpr(*self._keys, "path", "depth"))
         known = reached.selectExpr(*self._keys, "path", f"struct({', '.join(EMPTY_LEAF)}) AS node")
         nodes = join_within(places, known, self._by, ["path"], "left")
         return nodes.selectExpr(*self._keys, "path", "depth", *or_empty_leaf("node"))
@@ -100,10 +129,11 @@ def expand_nodes(rows: DataFrame, by: Sequence[str], attribute: str, label: str,
     Columns: by, value, position, n_rows, majority, n_parent. Rows with an undeclared value count in
     `n_parent` only.
     """
-    counts = materialize(contingency_counts(rows, [attribute], label, by))
+    # With no filter left for either join to infer, both sides share one scan and its shuffle.
+    counts = contingency_counts(rows, [attribute], label, by).where("attribute IS NOT NULL")
     parents = aggregate(counts, [*by, "attribute"], "sum(n) AS n_parent")
     reached = aggregate(counts, [*by, "value"], "sum(n) AS n_rows", f"{commonest('label', 'n')} AS majority")
-    children = join_within(parents.join(broadcast_if_small(domains), "attribute"), reached, by, ["value"], "left")
+    children = join_within(parents.join(broadcast_if_small(domains), "attribute"), reached, [*by, "value"], [], "left")
     return children.selectExpr(
         *map(quoted, by),
         "value",

@@ -1,6 +1,7 @@
 """Training: one tree, one per group, one per request, or one that can be stopped and resumed."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -13,7 +14,6 @@ from treelens.functions.sql import array_of, literal, literals
 from treelens.operators.counts import combination_counts
 from treelens.operators.frames import aggregate, small_table, spread, unpivot
 from treelens.sources.folders import Folder
-from treelens.sources.series import TableSeries
 from treelens.trees.cube import Cube, fits_cube
 from treelens.trees.levels import LevelGrower
 from treelens.trees.nodes import at_root, root_cells, with_blank_row
@@ -34,10 +34,10 @@ def fit_counts(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> Dat
     return Cube(spec).grow(counts, by) if fits_cube(spec) else level_grower(counts, spec, by).node_table()
 
 
-def level_grower(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = ()) -> LevelGrower:
+def level_grower(counts: DataFrame, spec: TreeSpec, by: Sequence[str] = (), folder: str | None = None) -> LevelGrower:
     """A grower at the roots of the trees that `fit_counts` would give."""
     cells = root_cells(spread(counts if by else with_blank_row(counts)), spec, by)
-    return LevelGrower(cells, spec.rule, by, domain_table(counts.sparkSession, spec))
+    return LevelGrower(cells, spec.rule, by, domain_table(counts.sparkSession, spec), folder)
 
 
 def domain_table(spark: SparkSession, spec: TreeSpec) -> DataFrame | None:
@@ -76,27 +76,15 @@ def fit_requests(
     return grower.node_table().drop("threshold")
 
 
-def fit_resumably(counts: DataFrame, spec: TreeSpec, folder: str, most_levels: int | None = None) -> DataFrame | None:
+def fit_resumably(counts: DataFrame, spec: TreeSpec, folder: str, most_levels: float = math.inf) -> DataFrame | None:
     """Train one tree, saving each level under `folder` and going on from the levels found there.
 
     Returns the node table, or None if the tree is unfinished after `most_levels` new levels. A folder
     that was begun with other counts or settings is refused.
     """
-    spark = counts.sparkSession
-    grower = level_grower(counts, spec)
+    grower = level_grower(counts, spec, folder=f"{folder}/levels")
     (digest,) = aggregate(grower.roots, [], "bit_xor(xxhash64(steps, label, n, n_test))").first()
     run = json.dumps({**asdict(spec), "input": digest}, sort_keys=True)
-    if Folder(spark, folder).first_written("run.json", run) != run:
+    if Folder(counts.sparkSession, folder).first_written("run.json", run) != run:
         raise ValueError(f"The levels in {folder} come from other rows or settings; use a new folder")
-
-    saved = TableSeries(spark, f"{folder}/levels", grower.next_level().schema.toDDL())
-    new_levels = 0
-    while not grower.is_finished:
-        depth = len(grower.levels)
-        if depth not in saved:
-            if new_levels == most_levels:
-                return None
-            saved.add(depth, grower.next_level())
-            new_levels += 1
-        grower.add_level(saved.read([depth]))
-    return grower.node_table()
+    return grower.node_table() if grower.grow(most_levels) else None

@@ -44,11 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
+    """Have the named aggregate expressions computed on the side when `rows` are next written."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in totals.items())), observation
+
+
 def materialize_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
     """Materialize `rows` and compute the named aggregate expressions in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    observed, observation = with_totals(rows, **totals)
+    return materialize(observed), observation.get
 
 
 def total_bytes(columns: list[str], where: str = "true") -> str:
