@@ -20,7 +20,7 @@ from treelens.trees.spec import TreeSpec
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
-def tables(request, sample_tables, tmp_path_factory):
+def tables(request, spark, sample_tables, tmp_path_factory):
     return sample_tables if request.param == "sample" else write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 

@@ -98,7 +98,7 @@ def cluster_session(settings: dict):
     """A stand-in for a session on a cluster whose checkpoint folder has not been opened yet."""
     chosen = []
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master="yarn", getCheckpointDir=lambda: next(reversed(chosen), None), setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
@@ -109,5 +109,11 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster_session({}))
 
 
+def test_the_setting_wins_over_a_folder_that_was_in_use_before():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    session.sparkContext.setCheckpointDir("file:/local/scratch")
+    assert workspace.shared_folder(session) == "hdfs:///shared"
+
+
 def test_work_folders_lie_in_the_configured_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "work")

@@ -13,6 +13,21 @@ QUERIES = all_queries()
 INEXACT = {"random_row_split", "stream_online_tree"} | {
     name for name, query in QUERIES.items() if query.__module__.endswith("estimates")
 }
+READERS_OF_FIXED_TABLES = (
+    "attribute_domains",
+    "expand_node",
+    "id3_fit_settings",
+    "score_with_saved_tree",
+    "saved_tree_accuracy",
+    "saved_tree_node_stats",
+    "saved_tree_agreement",
+    "stream_score_reviews",
+    "stream_daily_accuracy",
+)
+CASES = [
+    *((name, tables) for name in QUERIES if name not in INEXACT for tables in ("sample", "odd", "no_reviews")),
+    *((name, "no_models") for name in READERS_OF_FIXED_TABLES),
+]
 
 
 def statement(name: str) -> str:
@@ -28,6 +43,7 @@ def comparisons(request, spark, sample_tables, tmp_path_factory):
         "sample": sample_tables,
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd),
         "no_reviews": write_tables(tmp_path_factory.mktemp("no_reviews"), **fixed),
+        "no_models": write_tables(tmp_path_factory.mktemp("no_models"), **{**odd, **dict.fromkeys(fixed, [])}),
     }
 
     def compare(name: str, tables: str) -> None:
@@ -39,7 +55,6 @@ def comparisons(request, spark, sample_tables, tmp_path_factory):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "no_reviews"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_matches_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()

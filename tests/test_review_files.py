@@ -130,6 +130,13 @@ def test_a_new_run_replaces_the_table_but_a_failed_strict_run_does_not(spark, tm
     assert (output / "notes.txt").exists()
 
 
+def test_a_folder_that_is_not_a_saved_result_is_never_replaced(spark, tmp_path):
+    folder = write_file(tmp_path / "reviews", "a.tsv", HEADER, line())
+    with pytest.raises(FileExistsError, match="not a saved result"):
+        ingest_reviews(spark, folder, str(tmp_path))
+    assert (tmp_path / "reviews" / "a.tsv").exists()
+
+
 def test_the_whole_program_saves_the_same_result_twice(spark, tmp_path, caplog):
     lines = [line(review_id=f"R{i}", helpful_votes=i % 2, star_rating=1 + 4 * (i % 2)) for i in range(700)]
     folder, output = write_file(tmp_path / "in", "a.tsv", HEADER, *lines, "junk"), str(tmp_path / "out")

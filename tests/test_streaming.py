@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.comparison import assert_same_rows, fetch
-from tests.made_up import START, delivery, frame, line, write_file
+from tests.made_up import START, delivery, frame, line, odd_tables, write_file, write_tables
 from treelens.operators.features import ATTRIBUTES, LABEL
 from treelens.operators.frames import small_table
 from treelens.operators.lines import HEADER
@@ -185,11 +185,17 @@ def test_the_online_tree_waits_for_evidence_and_then_learns_the_concept(spark, t
     assert ("/a=%2F", 1, None, "no", 7, 7) in tree.nodes().collect()
 
 
+@pytest.mark.parametrize("deliveries", [0, 1, 1400])
+def test_the_online_tree_sees_every_usable_delivery_once(spark, tmp_path, deliveries):
+    rows = odd_tables()["review_feed"][:deliveries]
+    usable = [row for row in rows if None not in (row["star_rating"], row["helpful_votes"])]
+    nodes = stream_online_tree(spark, write_tables(tmp_path, review_feed=rows)).collect()
+    assert sum(node.n_seen for node in nodes) == len(usable)
+
+
 def test_the_online_tree_of_the_feed_beats_the_commonest_label_on_other_reviews(spark, large_sample_tables):
     nodes = stream_online_tree(spark, large_sample_tables)
     usable = "WHERE star_rating IS NOT NULL AND helpful_votes IS NOT NULL"
-    [(n_usable,)] = fetch(large_sample_tables, f"SELECT count(*) FROM review_feed {usable}")
     [(baseline,)] = fetch(large_sample_tables, f"SELECT avg((helpful_votes <= 0)::INT) FROM reviews {usable}")
-    assert sum(node.n_seen for node in nodes.collect()) == n_usable
     result = accuracy(score(stored_features(spark, large_sample_tables), nodes, ATTRIBUTES), LABEL).first()
     assert result.accuracy > max(baseline, 1 - baseline)

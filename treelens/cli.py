@@ -27,7 +27,7 @@ _FOLDERS = {
     "reviews": "Parquet table of typed reviews",
     "tree": "Parquet node table, such as <output>/tree of a training run",
     "tables": "folder that holds reviews.parquet and the other tables",
-    "output": "folder for the results; tables of the same names in it are replaced",
+    "output": "folder for the results; those of an earlier run are replaced",
 }
 
 
@@ -107,5 +107,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("treelens").setLevel(logging.INFO)
     try:
         args.action(args)
-    except BadInputError as error:
+    except (BadInputError, FileExistsError) as error:
         raise SystemExit(f"Stopped: {error}") from error

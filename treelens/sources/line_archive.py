@@ -9,7 +9,8 @@ from treelens.functions.sql import literal
 from treelens.operators.lines import HEADER
 from treelens.sources.folders import Folder
 
-LINES_PER_VOLUME = 250_000
+FEWEST_LINES_PER_VOLUME = 20_000
+MOST_LINES_PER_VOLUME = 1_000_000
 
 
 class RestoredFiles:
@@ -19,11 +20,11 @@ class RestoredFiles:
     numbered subfolders. Each later volume opens with a header for the reader to drop.
     """
 
-    def __init__(self, archive: DataFrame, work_folder: str, lines_per_volume: int = LINES_PER_VOLUME):
+    def __init__(self, archive: DataFrame, work_folder: str, lines_per_volume: int | None = None):
         self.inbox = f"{work_folder}/inbox"
         self._folder = Folder(archive.sparkSession, work_folder)
         staging = f"staging-{uuid.uuid4().hex}"
-        _write_volumes(archive, f"{work_folder}/{staging}", lines_per_volume)
+        _write_volumes(archive, f"{work_folder}/{staging}", lines_per_volume or _volume_size(archive))
         self._waiting = [(part, _delivered_name(part)) for part in self._folder.matching(f"{staging}/*/*/part-*")]
         for subfolder in {"inbox", *(target.rpartition("/")[0] for _, target in self._waiting)}:
             self._folder.make_folder(subfolder)
@@ -40,6 +41,12 @@ class RestoredFiles:
         return self.inbox
 
 
+def _volume_size(archive: DataFrame) -> int:
+    """Small enough to give every core several volumes, within bounds that keep the files of a useful size."""
+    share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+    return min(max(share, FEWEST_LINES_PER_VOLUME), MOST_LINES_PER_VOLUME)
+
+
 def _write_volumes(archive: DataFrame, staging: str, lines_per_volume: int) -> None:
     lines = archive.selectExpr(f"line_no DIV {lines_per_volume} AS volume", "file_name", "line_no", "line_text")
     volumes = lines.select("volume", "file_name").distinct()

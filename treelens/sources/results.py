@@ -1,10 +1,12 @@
 """Job results as named Parquet tables inside an output folder.
 
-Saving replaces the table of that name and leaves the rest of the folder alone.
+Saving replaces only a table that was itself saved this way, as shown by a marker beside it. Anything
+else under that name, such as the job's own input, is refused and left alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treelens.sources.folders import Folder
 from treelens.workspace import with_totals
 
 TREE = "tree"
@@ -14,6 +16,11 @@ METRICS = "metrics"
 def save_table(rows: DataFrame, output: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write `rows` as `<output>/<name>` in place of the earlier table, and return them as read back."""
     location = f"{output}/{name}"
+    folder, marker = Folder(rows.sparkSession, output), f"_{name}.saved"
+    if not folder.exists(marker):
+        if folder.exists(name):
+            raise FileExistsError(f"{location} is not a saved result; choose another output folder")
+        folder.touch(marker)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(location, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

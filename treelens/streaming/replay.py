@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from treelens.operators.frames import aggregate
 
 ROWS_PER_STATE_PARTITION = 5_000_000
-ROWS_WORTH_A_CORE = 20_000
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
@@ -27,10 +26,9 @@ def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
 
 
 def state_partitions_for(*histories: DataFrame) -> int:
-    """How many partitions suit a state that will hold all the given rows: all cores' worth, and more as it grows."""
+    """How many partitions suit a state that will hold all the given rows: one per core, or more for a large one."""
     n_rows = sum(history.count() for history in histories)
-    cores = histories[0].sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(n_rows / ROWS_WORTH_A_CORE)), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+    return max(histories[0].sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
 
 
 class Replay:

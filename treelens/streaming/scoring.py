@@ -35,7 +35,7 @@ def track_daily_accuracy(
     output: str,
     late_after_hours: int = LATE_AFTER_HOURS,
     interval: str | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
     """Keep `<output>/daily_accuracy` current: (day, n_late, n_scored, n_correct, accuracy) by day of change.
 
