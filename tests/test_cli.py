@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.made_up import line, write_file
+from tests.made_up import START, delivery, frame, line, write_file
 from treelens.cli import main
 from treelens.operators.lines import HEADER
 from treelens.plans.index import all_queries
 from treelens.sources.results import load_table
+from treelens.trees.scoring import tree_from_leaves
 
 
 @pytest.fixture
@@ -25,6 +26,45 @@ def test_train_then_ingest_then_score(spark, files, tmp_path, capsys):
     assert predictions == {f"R{n}": ["Not Helpful", "Helpful"][n % 2] for n in range(40)}
 
 
+@pytest.fixture
+def inputs(spark, tmp_path):
+    tables = {
+        "feed": frame(spark, "review_feed", [delivery(1, 2, review_id="R0", helpful_votes=9)]),
+        "predictions": frame(spark, "prediction_log", [(1, 1, "R0", "Helpful", START)]),
+        "tree": tree_from_leaves(spark, {"": "Helpful"}),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / name))
+    return {name: str(tmp_path / name) for name in tables}
+
+
+def test_upsert_into_ingested_reviews(spark, files, inputs, tmp_path):
+    store, output = str(tmp_path / "store"), str(tmp_path / "out")
+    main(["ingest", files, output])
+    for _ in range(2):
+        main(["upsert", store, inputs["feed"], "1", "--start-from", f"{output}/reviews", "--compact"])
+    votes = sorted(row.helpful_votes for row in load_table(spark, store, "snapshots/000001").collect())
+    assert votes == [0] * 19 + [1] * 20 + [9]
+
+
+@pytest.mark.parametrize(
+    ("job", "reads", "table", "n_rows"),
+    [
+        ("files", ["files"], "features", 41),
+        ("scores", ["feed", "tree"], "predictions", 1),
+        ("accuracy", ["feed", "tree"], "daily_accuracy", 1),
+        ("gains", ["feed"], "gains", 4),
+        ("pairs", ["predictions", "feed"], "pairs", 1),
+        ("retrain", ["feed"], "tree", 1),
+        ("online", ["feed"], "trees/000001", 1),
+    ],
+)
+def test_streaming_jobs_work_off_what_has_landed(spark, files, inputs, tmp_path, job, reads, table, n_rows):
+    folders = {**inputs, "files": files}
+    main(["stream", job, *(folders[name] for name in reads), str(tmp_path / "out")])
+    assert load_table(spark, str(tmp_path / "out"), table).count() == n_rows
+
+
 def test_a_strict_run_ends_with_a_message(spark, files, tmp_path):
     with pytest.raises(SystemExit, match="1 lines are malformed"):
         main(["profile", files, str(tmp_path / "out"), "--strict"])

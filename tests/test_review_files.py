@@ -166,9 +166,9 @@ def test_unknown_attributes_are_refused_before_anything_is_read(spark, tmp_path)
 
 def test_restored_files_hold_the_archived_lines_in_order(spark, tmp_path):
     texts = [f' "{number}\\\t{EMOJI} ' if number % 5 else "" for number in range(500)]
-    archive = frame(spark, "review_lines", [("a b=c.tsv", n, text) for n, text in enumerate(texts)]).repartition(7)
+    archive = frame(spark, "review_lines", [("a b=c,{d}.tsv", n, text) for n, text in enumerate(texts)]).repartition(7)
     (restored,) = Path(RestoredFiles(archive, str(tmp_path)).deliver()).rglob("*.tsv")
-    assert restored.name == "a b=c.tsv"
+    assert restored.name == "a b=c,{d}.tsv"
     assert restored.read_text("utf-8") == "".join(text + "\n" for text in texts)
 
 

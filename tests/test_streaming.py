@@ -14,7 +14,7 @@ from treelens.operators.metrics import accuracy
 from treelens.plans.feed import stream_online_tree
 from treelens.plans.inputs import stored_features
 from treelens.sources.results import TREE, load_table
-from treelens.sources.tables import SCHEMAS
+from treelens.sources.tables import stream_table
 from treelens.streaming import files, gain, pairing, retraining, scoring
 from treelens.streaming.online import OnlineTree
 from treelens.streaming.replay import time_slices
@@ -33,7 +33,7 @@ class Landing:
         frame(self._spark, self._table, rows).write.mode("append").parquet(str(self._folder))
 
     def stream(self):
-        return self._spark.readStream.schema(SCHEMAS[self._table]).parquet(str(self._folder))
+        return stream_table(self._spark, str(self._folder), self._table)
 
 
 @pytest.fixture

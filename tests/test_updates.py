@@ -81,7 +81,7 @@ def test_an_upsert_returns_what_it_inserted_and_replaced(spark, tmp_path):
 
 
 def test_counts_equal_a_recount_after_every_batch_and_repeat(spark, tmp_path):
-    batches, counts = random_batches(2), FeatureCounts(spark, str(tmp_path))
+    batches, counts = random_batches(2), FeatureCounts(spark, str(tmp_path), batches_per_snapshot=2)
     counts.start_from(frame(spark, "reviews", STORED))
     assert_same_rows(counts.current(), expected_counts([]))
     for number, batch in enumerate(batches, start=1):

@@ -2,23 +2,30 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from treelens.functions.entropy import CRITERIA
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_reviews
 from treelens.jobs.scoring import score_reviews
-from treelens.operators.features import FEATURES
+from treelens.operators.features import DOMAINS, FEATURES, review_features
 from treelens.plans.index import all_queries
 from treelens.reporting import BadInputError
 from treelens.session import build_session
 from treelens.sources.results import save_table
+from treelens.sources.tables import REVIEW_FIELDS, stream_table
+from treelens.sources.versioned import VersionedTable
 from treelens.streaming.files import watch_review_files
+from treelens.streaming.gain import track_gains
+from treelens.streaming.online import grow_online
+from treelens.streaming.pairing import pair_predictions
+from treelens.streaming.retraining import keep_tree_current
+from treelens.streaming.scoring import score_feed, track_daily_accuracy
 from treelens.trees.analysis import rules
-from treelens.trees.spec import HELPFULNESS_TREE
+from treelens.trees.spec import HELPFULNESS_TREE, TreeSpec
 
 SHOWN_ROWS = 50
 
@@ -26,8 +33,12 @@ _FOLDERS = {
     "files": "folder of tab-separated review files",
     "reviews": "Parquet table of typed reviews",
     "tree": "Parquet node table, such as <output>/tree of a training run",
+    "feed": "folder in which Parquet files of deliveries land",
+    "predictions": "folder in which Parquet files of logged predictions land",
+    "deliveries": "Parquet table with one batch of deliveries",
+    "store": "folder of the versioned review table",
     "tables": "folder that holds reviews.parquet and the other tables",
-    "output": "folder for the results; those of an earlier run are replaced",
+    "output": "folder for the results",
 }
 
 
@@ -36,8 +47,9 @@ def _show(rows: DataFrame) -> None:
 
 
 def _train(args: argparse.Namespace) -> None:
-    settings = {name: getattr(args, name) for name in ("target", "attributes", "threshold", "criterion")}
-    run = train_from_files(build_session(), args.files, args.output, replace(HELPFULNESS_TREE, **settings), args.strict)
+    attributes = [name for name in FEATURES if name != args.target] if args.attributes is None else args.attributes
+    spec = TreeSpec(args.target, attributes, args.threshold, args.criterion, DOMAINS)
+    run = train_from_files(build_session(), args.files, args.output, spec, args.strict)
     _show(rules(run.tree).orderBy("rule"))
     _show(run.metrics)
 
@@ -50,13 +62,54 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest_reviews(build_session(), args.files, args.output, args.strict)
 
 
+def _table(path: str) -> DataFrame:
+    return build_session().read.parquet(path)
+
+
 def _score(args: argparse.Namespace) -> None:
-    spark = build_session()
-    score_reviews(spark.read.parquet(args.reviews), spark.read.parquet(args.tree), args.output, args.strict)
+    score_reviews(_table(args.reviews), _table(args.tree), args.output, args.strict)
+
+
+def _upsert(args: argparse.Namespace) -> None:
+    store = VersionedTable(build_session(), args.store, REVIEW_FIELDS)
+    if args.start_from:
+        store.start_from(_table(args.start_from).where("review_id IS NOT NULL"))
+    store.upsert(args.batch, _table(args.deliveries))
+    if args.compact:
+        store.compact()
+
+
+def _feed(args: argparse.Namespace) -> DataFrame:
+    return stream_table(build_session(), args.feed, "review_feed")
+
+
+def _stream_files(args: argparse.Namespace) -> StreamingQuery:
+    return watch_review_files(build_session(), args.files, args.output, args.interval)
+
+
+def _stream_scores(args: argparse.Namespace) -> StreamingQuery:
+    return score_feed(_feed(args), _table(args.tree), args.output, args.interval)
+
+
+def _stream_accuracy(args: argparse.Namespace) -> StreamingQuery:
+    return track_daily_accuracy(_feed(args), _table(args.tree), args.output, interval=args.interval)
+
+
+def _stream_gains(args: argparse.Namespace) -> StreamingQuery:
+    return track_gains(_feed(args), args.output, args.interval)
 
 
-def _watch(args: argparse.Namespace) -> None:
-    watch_review_files(build_session(), args.files, args.output, args.interval).awaitTermination()
+def _stream_pairs(args: argparse.Namespace) -> StreamingQuery:
+    predictions = stream_table(build_session(), args.predictions, "prediction_log")
+    return pair_predictions(predictions, _feed(args), args.output, interval=args.interval)
+
+
+def _stream_retrain(args: argparse.Namespace) -> StreamingQuery:
+    return keep_tree_current(_feed(args), args.output, interval=args.interval)
+
+
+def _stream_online(args: argparse.Namespace) -> StreamingQuery:
+    return grow_online(review_features(_feed(args)), args.output, interval=args.interval)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -69,35 +122,59 @@ def _list_queries(_args: argparse.Namespace) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="treelens", description="Review profiles and decision trees on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _add_command(
+    commands, name: str, action: Callable, purpose: str, folders: Sequence[str] = (), strict_on: str | None = None
+) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose, description=purpose)
+    command.set_defaults(action=action)
+    for folder in folders:
+        command.add_argument(folder, help=_FOLDERS[folder])
+    if strict_on:
+        command.add_argument("--strict", action="store_true", help=f"fail on {strict_on} instead of setting them aside")
+    return command
 
-    def command(name: str, action, purpose: str, *folders: str, strict: str | None = None) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(action=action)
-        for folder in folders:
-            added.add_argument(folder, help=_FOLDERS[folder])
-        if strict:
-            added.add_argument("--strict", action="store_true", help=f"fail on {strict} instead of setting them aside")
-        return added
-
-    bad_lines = "malformed lines"
-    train = command("train", _train, "train and test a tree on review files", "files", "output", strict=bad_lines)
+
+def _add_batch_jobs(commands) -> None:
+    from_files = {"folders": ("files", "output"), "strict_on": "malformed lines"}
+    train = _add_command(commands, "train", _train, "train and test a tree on review files", **from_files)
     train.add_argument("--target", choices=FEATURES, default=HELPFULNESS_TREE.target)
-    train.add_argument("--attributes", choices=FEATURES, nargs="*", default=HELPFULNESS_TREE.attributes)
+    train.add_argument("--attributes", choices=FEATURES, nargs="*", help="candidates in order; by default all others")
     train.add_argument("--threshold", type=int, default=HELPFULNESS_TREE.threshold, help="fewest rows that may split")
     train.add_argument("--criterion", choices=CRITERIA, default=HELPFULNESS_TREE.criterion)
-    command("profile", _profile, "report entropies and gain of review files", "files", "output", strict=bad_lines)
-    command("ingest", _ingest, "turn review files into a typed table", "files", "output", strict=bad_lines)
-    command("score", _score, "apply a saved tree", "reviews", "tree", "output", strict="rows without a branch")
-    watch = command("watch", _watch, "load the features of review files as they land", "files", "output")
-    watch.add_argument("--interval", help='keep running and look this often, such as "1 minute"')
-    query = command("query", _query, "run a ready-made query")
+    _add_command(commands, "profile", _profile, "report entropies and gain of review files", **from_files)
+    _add_command(commands, "ingest", _ingest, "turn review files into a typed table", **from_files)
+    _add_command(commands, "score", _score, "apply a saved tree", ("reviews", "tree", "output"), "missing branches")
+    upsert = _add_command(commands, "upsert", _upsert, "apply deliveries to stored reviews", ("store", "deliveries"))
+    upsert.add_argument("batch", type=int, help="the batch's number, upwards from 1; repeating one has no effect")
+    upsert.add_argument("--start-from", help="Parquet table of typed reviews with which a new store begins")
+    upsert.add_argument("--compact", action="store_true", help="then write all current reviews as a new snapshot")
+
+
+def _add_streaming_jobs(commands) -> None:
+    jobs = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="job")
+    for name, action, purpose, inputs in (
+        ("files", _stream_files, "load the features of review files as they land", ["files"]),
+        ("scores", _stream_scores, "score every delivery with a saved tree", ["feed", "tree"]),
+        ("accuracy", _stream_accuracy, "track a saved tree's accuracy by day", ["feed", "tree"]),
+        ("gains", _stream_gains, "track each attribute's gain", ["feed"]),
+        ("pairs", _stream_pairs, "match predictions with the following week's votes", ["predictions", "feed"]),
+        ("retrain", _stream_retrain, "retrain the tree on the current reviews after every batch", ["feed"]),
+        ("online", _stream_online, "grow a tree in one pass, keeping no rows", ["feed"]),
+    ):
+        job = _add_command(jobs, name, action, purpose, [*inputs, "output"])
+        job.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="treelens", description="Review profiles and decision trees on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_batch_jobs(commands)
+    _add_streaming_jobs(commands)
+    query = _add_command(commands, "query", _query, "run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables", help=_FOLDERS["tables"])
     query.add_argument("--output", help=_FOLDERS["output"])
-    command("queries", _list_queries, "list the ready-made queries")
+    _add_command(commands, "queries", _list_queries, "list the ready-made queries")
     return parser
 
 
@@ -106,6 +183,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("treelens").setLevel(logging.INFO)
     try:
-        args.action(args)
+        if running := args.action(args):
+            running.awaitTermination()
     except (BadInputError, FileExistsError) as error:
         raise SystemExit(f"Stopped: {error}") from error

@@ -19,7 +19,8 @@ class FeatureCounts:
     reviews counted for before. A review whose current version is unusable counts for nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, batches_per_snapshot: int = 100):
+        self._batches_per_snapshot = batches_per_snapshot
         fields = {KEY: "STRING", "features": f"STRUCT<{_FEATURE_SCHEMA}>"}
         self._reviews = VersionedTable(spark, f"{folder}/reviews", fields, remembered=["features"])
         self._counts = TableSeries(spark, f"{folder}/counts", f"{_FEATURE_SCHEMA}, n BIGINT")
@@ -38,6 +39,7 @@ class FeatureCounts:
         changes = self._reviews.changes_after(self._counts.last_number())
         moves = changes.selectExpr("stack(2, features, 1L, replaced.features, -1L) AS (features, n)")
         self._counts.add(batch, _summed(moves.select("features.*", "n").unionByName(self.current())))
+        self._reviews.compact(self._batches_per_snapshot)
 
     def current(self) -> DataFrame:
         """The five features and `n`, after the last finished batch."""

@@ -9,7 +9,8 @@ class Folder:
     """A folder on the cluster's file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._location = location
         self._files = self._path_class(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -18,9 +19,14 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        levels = pattern.count("/") + 1
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # A call into the JVM costs more than listing a file, so the paths come as one text: {a,b,c}.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        own_path = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listing[1:-1]}".split(f",{own_path}/")[1:])
 
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))

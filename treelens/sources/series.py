@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from treelens.operators.frames import small_table
 from treelens.sources.folders import Folder
 
-_MARKER = "_FINISHED"
-
 
 class TableSeries:
     """One table per finished step, such as a batch or a tree level.
 
-    A table counts only once its marker is written, so a step that was cut short is simply done again.
+    A table counts only once a marker lies beside it, so a step that was cut short is simply done again,
+    and a single listing finds all finished steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -24,19 +23,21 @@ class TableSeries:
 
     def numbers(self) -> list[int]:
         """The finished steps, in rising order."""
-        return sorted(int(name.split("/")[0]) for name in self._folder.matching(f"*/{_MARKER}"))
+        return sorted(int(name.removesuffix(".finished")) for name in self._folder.matching("*.finished"))
 
     def last_number(self) -> int:
         """The last finished step; 0 if there is none."""
         return max(self.numbers(), default=0)
 
     def __contains__(self, number: int) -> bool:
-        return self._folder.exists(f"{number:06d}/{_MARKER}")
+        return self._folder.exists(f"{number:06d}.finished")
 
     def add(self, number: int, rows: DataFrame) -> None:
-        """Write the table of a step that is not finished yet, and mark it finished."""
+        """Write the table of a step, in place of any unfinished attempt, and mark it finished."""
+        if number in self:
+            raise FileExistsError(f"Step {number} in {self._location} is already finished")
         rows.write.mode("overwrite").parquet(f"{self._location}/{number:06d}")
-        self._folder.touch(f"{number:06d}/{_MARKER}")
+        self._folder.touch(f"{number:06d}.finished")
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given steps together."""

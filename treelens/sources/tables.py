@@ -49,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that land in `folder`, as a stream with the named table's schema."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+
+
 def read_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared values as (attribute, position, value)."""
     return read_table(spark, data_dir, "declared_values").toDF("attribute", "position", "value")

@@ -80,8 +80,12 @@ class VersionedTable:
         untouched = snapshot.join(broadcast_if_small(changes.select(KEY)), KEY, "left_anti")
         return latest(changes, [KEY], list(STAMP)).unionByName(untouched)
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot. Older snapshots stay on disk, but are not read again."""
-        last_batch = self._changes.last_number()
-        if last_batch and last_batch not in self._snapshots:
-            self._snapshots.add(last_batch, self.current())
+    def compact(self, fewest_batches: int = 1) -> None:
+        """Fold the changes into a new snapshot, if that many batches have come since the last one.
+
+        Older snapshots stay on disk, but are not read again.
+        """
+        last_snapshot = self._snapshots.last_number()
+        pending = [batch for batch in self._changes.numbers() if batch > last_snapshot]
+        if pending and len(pending) >= fewest_batches:
+            self._snapshots.add(pending[-1], self.current())

@@ -64,12 +64,19 @@ class OnlineTree:
 
     def learn(self, rows: DataFrame, batch: int) -> None:
         """Add a batch, numbered upwards from 1, and split the leaves that are ready. A finished batch has no effect."""
-        if batch not in self._tallies:
-            added = self._tallies.latest().unionByName(tally(self._leaf_cells(rows)), allowMissingColumns=True)
-            keys = ["path", "position", "step", "label", "split_attribute"]
-            tallies = materialize(aggregate(added, keys, "sum(n) AS n", "0L AS n_test"))
-            self._tallies.add(batch, _hand_down(tallies, self._ready_leaves(tallies)))
-        if batch not in self._trees:
+        self._publish()
+        if batch in self._tallies:
+            return
+        added = self._tallies.latest().unionByName(tally(self._leaf_cells(rows)), allowMissingColumns=True)
+        keys = ["path", "position", "step", "label", "split_attribute"]
+        tallies = materialize(aggregate(added, keys, "sum(n) AS n", "0L AS n_test"))
+        self._tallies.add(batch, _hand_down(tallies, self._ready_leaves(tallies)))
+        self._publish()
+
+    def _publish(self) -> None:
+        """Write the node table of the last tallies if it is missing, as it also is after a stop between the two."""
+        batch = self._tallies.last_number()
+        if batch and batch not in self._trees:
             self._trees.add(batch, _node_table(self._tallies.read([batch])))
 
     def _leaf_cells(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Scoring incoming reviews with a saved tree, and watching how well it does."""
+"""Scoring incoming reviews with a saved tree, and watching how well it does.
+
+A job works from its own copy of the tree, so the saved one can be replaced while it runs; the new tree
+takes over at the next start.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +12,7 @@ from treelens.operators.frames import aggregate
 from treelens.sources.results import save_table
 from treelens.streaming.sinks import append_to_table, on_each_batch, state_settings
 from treelens.trees.scoring import score
+from treelens.workspace import materialize
 
 PREDICTIONS = "predictions"
 DAILY_ACCURACY = "daily_accuracy"
@@ -20,7 +25,7 @@ def score_feed(feed: DataFrame, nodes: DataFrame, output: str, interval: str | N
     A delivery without stars or a vote count gets the status `invalid`. The job keeps no state.
     """
     features = feed.selectExpr("delivery_id", "review_id", f"{USABLE} AS usable", *derived(MULTIWAY_FEATURES))
-    predictions = score(features, nodes, MULTIWAY_FEATURES).selectExpr(
+    predictions = score(features, materialize(nodes), MULTIWAY_FEATURES).selectExpr(
         "delivery_id",
         "review_id",
         "IF(usable, status, 'invalid') AS status",
@@ -44,7 +49,7 @@ def track_daily_accuracy(
     """
     keep = ["to_date(changed_at) AS day", f"arrived_at > changed_at + INTERVAL {late_after_hours} HOURS AS is_late"]
     days = aggregate(
-        score(multiway_features(feed, keep), nodes, MULTIWAY_FEATURES),
+        score(multiway_features(feed, keep), materialize(nodes), MULTIWAY_FEATURES),
         ["day"],
         "count_if(is_late) AS n_late",
         "count_if(NOT is_late) AS n_scored",

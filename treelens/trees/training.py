@@ -25,6 +25,7 @@ def fit(rows: DataFrame, spec: TreeSpec, by: Sequence[str] = (), held_out: str |
     """Train a tree, or one per `by` group, and return the node table.
 
     Rows that meet the condition `held_out` have no say in the tree and are only counted at its nodes.
+    The result may be a lazy plan over `rows`, so save it before using it more than once.
     """
     return fit_counts(combination_counts(rows, list(dict.fromkeys([*by, *spec.columns])), held_out), spec, by)
 
