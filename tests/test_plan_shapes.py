@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from treelens.operators.features import ATTRIBUTES, MULTIWAY_FEATURES
 from treelens.plans.index import all_queries
 from treelens.plans.inputs import stored_features, stored_multiway_features
@@ -117,3 +118,12 @@ def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, with_settin
     with with_settings({BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(10**6).join(broadcast_if_small(spark.range(1000)), "id")
         assert ("BroadcastHashJoin" in explained(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("name", ["skip_header", "sampled_information_gain", "accuracy_bootstrap_interval"])
+def test_a_result_is_the_same_after_all_shuffle_output_is_lost(spark, sample_tables, name):
+    result = all_queries()[name](spark, sample_tables)
+    before = result.collect()
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, before)

@@ -54,14 +54,20 @@ def accuracy_by_segment(
 
 
 def bootstrap_interval(
-    rows: DataFrame, label: str, cluster: str, resamples: int = 200, confidence: float = 0.95, seed: int = SEED
+    rows: DataFrame,
+    label: str,
+    cluster: str,
+    weight: str = "1",
+    resamples: int = 200,
+    confidence: float = 0.95,
+    seed: int = SEED,
 ) -> DataFrame:
     """The accuracy with a percentile interval, from resamples of whole clusters such as customers.
 
     A Poisson bootstrap draws each cluster independently of the others. Clusters with equal totals are
     interchangeable, so they are drawn together and the resampling does not grow with the data.
     """
-    kinds = aggregate(accuracy(rows, label, [cluster]), ["n_rows", "n_correct"], "count(*) AS n_clusters")
+    kinds = aggregate(accuracy(rows, label, [cluster], weight), ["n_rows", "n_correct"], "count(*) AS n_clusters")
     # Resample 0 is the data itself.
     repeated = spread(kinds).selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
     drawn = poisson("n_clusters", f"xxhash64({seed}, resample, n_rows, n_correct)")

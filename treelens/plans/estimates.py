@@ -8,15 +8,15 @@ from treelens.functions.reviews import HELPFUL, NOT_HELPFUL
 from treelens.functions.text import utf16_length
 from treelens.jobs.helpfulness import HELD_OUT
 from treelens.operators import metrics, sketches
-from treelens.operators.features import ATTRIBUTES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, RULES, USABLE
+from treelens.operators.features import ATTRIBUTES, FEATURES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, RULES, USABLE
 from treelens.operators.gain import information_gain
-from treelens.plans.inputs import helpfulness_tree, multiway_counts, stored_features, stored_multiway_features
+from treelens.plans.inputs import counts_by_test_key, stored_features, stored_multiway_features
 from treelens.sources.tables import read_table
 from treelens.trees import experiments
 from treelens.trees.numeric import held_out_chances
 from treelens.trees.scoring import score
-from treelens.trees.spec import MULTIWAY_TREE
-from treelens.workspace import materialize
+from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
+from treelens.trees.training import fit_counts
 
 BRANCHING_COLUMNS = ("customer_id", "product_id", "product_parent", "review_headline", "review_date")
 FREQUENT_VALUE_COLUMNS = ("customer_id", "product_id", "product_title", "review_headline")
@@ -54,16 +54,16 @@ def sampled_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the hold-out accuracy that allows for customers who write many reviews."""
-    held_out = stored_features(spark, data_dir, "customer_id").where(HELD_OUT)
-    scored = score(held_out, helpfulness_tree(spark, data_dir), ATTRIBUTES)
-    return metrics.bootstrap_interval(scored, LABEL, "customer_id")
+    counts = counts_by_test_key(stored_features(spark, data_dir, "customer_id"), "customer_id", FEATURES)
+    scored = score(counts.where("n_test > 0"), fit_counts(counts.where("n > 0"), HELPFULNESS_TREE), ATTRIBUTES)
+    return metrics.bootstrap_interval(scored, LABEL, "customer_id", weight="n_test")
 
 
 def bagged_id3_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The votes of 15 large trees, each trained on its own resample, on every held-out review."""
-    forest = materialize(experiments.fit_bagged(multiway_counts(spark, data_dir), MULTIWAY_TREE, BAGGED_TREES))
-    held_out = stored_multiway_features(spark, data_dir).where(HELD_OUT).select("review_id", *MULTIWAY_TREE.columns)
-    voted = experiments.vote(materialize(held_out.distinct()), forest, BAGGED_TREES, MULTIWAY_ATTRIBUTES, LABELS)
+    counts = counts_by_test_key(stored_multiway_features(spark, data_dir), "review_id", MULTIWAY_TREE.columns)
+    forest = experiments.fit_bagged(counts, MULTIWAY_TREE, BAGGED_TREES)
+    voted = experiments.vote(counts.where("n_test > 0"), forest, BAGGED_TREES, MULTIWAY_ATTRIBUTES, LABELS)
     return voted.selectExpr(
         "review_id", f"{LABEL} AS label", "votes[0] AS votes_helpful", "votes[1] AS votes_not_helpful", "prediction"
     )

@@ -11,10 +11,9 @@ from treelens.operators.counts import combination_counts, roll_up
 from treelens.operators.features import ATTRIBUTES, DOMAINS, FEATURES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, derived
 from treelens.operators.ordering import top_per_group
 from treelens.plans.inputs import (
-    TRAINING,
     helpfulness_tree,
     multiway_counts,
-    multiway_tree,
+    split_and_store,
     stored_features,
     stored_multiway_features,
 )
@@ -22,8 +21,8 @@ from treelens.trees import analysis, experiments
 from treelens.trees.estimator import ID3Classifier
 from treelens.trees.scoring import PREDICTION, route, score
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
-from treelens.trees.training import fit_counts, level_grower
-from treelens.workspace import materialize, new_folder
+from treelens.trees.training import fit, fit_counts, level_grower
+from treelens.workspace import materialize, new_folder, store
 
 PRODUCT_TREE = replace(HELPFULNESS_TREE, threshold=20)
 SWEPT_THRESHOLDS = (20, 100, 500, 2500, 12500)
@@ -34,14 +33,15 @@ _TRIAL_COLUMNS = ("n_train", "n_nodes", "root_attribute", "n_test", "n_correct",
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for every stored review, from the helpfulness tree as a `pyspark.ml` model."""
-    rows = stored_features(spark, data_dir)
-    model = ID3Classifier(inputCols=ATTRIBUTES, labelCol=LABEL, domains=DOMAINS).fit(rows.where(TRAINING))
+    rows = split_and_store(stored_features(spark, data_dir))
+    model = ID3Classifier(inputCols=ATTRIBUTES, labelCol=LABEL, domains=DOMAINS).fit(rows.where("NOT is_test"))
     return model.transform(rows).select("review_id", "prediction")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out review's label beside its leaf and that leaf's prediction."""
-    scored = score(stored_features(spark, data_dir).where(HELD_OUT), helpfulness_tree(spark, data_dir), ATTRIBUTES)
+    rows = split_and_store(stored_features(spark, data_dir))
+    scored = score(rows.where("is_test"), fit(rows.where("NOT is_test"), HELPFULNESS_TREE), ATTRIBUTES)
     return scored.selectExpr("review_id", f"{LABEL} AS label", "node_path AS leaf_path", "prediction")
 
 
@@ -81,18 +81,19 @@ def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three reviews whose leaves have the highest share of helpful training rows."""
     chance = f"{analysis.label_share(HELPFUL)} AS score"
-    tree = helpfulness_tree(spark, data_dir).selectExpr("path", "split_attribute", chance)
-    routed = route(stored_features(spark, data_dir, "product_id"), tree, ATTRIBUTES)
-    candidates = routed.select("product_id", "review_id", "node.score").distinct()
+    rows = split_and_store(stored_features(spark, data_dir, "product_id"))
+    tree = fit(rows.where("NOT is_test"), HELPFULNESS_TREE).selectExpr("path", "split_attribute", chance)
+    candidates = route(rows, tree, ATTRIBUTES).select("product_id", "review_id", "node.score").distinct()
     best = top_per_group(candidates, ["product_id"], "score DESC NULLS LAST, review_id", REVIEWS_PER_PRODUCT)
     return best.select("product_id", "position", "review_id", "score")
 
 
 def unknown_leaf_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews scored by the large tree, from an ancestor where a leaf is empty or a branch is missing."""
-    answers = analysis.with_fallback(multiway_tree(spark, data_dir))
+    rows = split_and_store(stored_multiway_features(spark, data_dir))
+    answers = analysis.with_fallback(fit(rows.where("NOT is_test"), MULTIWAY_TREE))
     tree = materialize(answers.select("path", "split_attribute", "prediction", "used_path", "fallback"))
-    return route(stored_multiway_features(spark, data_dir).where(HELD_OUT), tree, MULTIWAY_ATTRIBUTES).selectExpr(
+    return route(rows.where("is_test"), tree, MULTIWAY_ATTRIBUTES).selectExpr(
         "review_id",
         f"{LABEL} AS label",
         f"{PREDICTION} AS plain_prediction",
@@ -134,7 +135,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_product_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small tree trained and tested for every product, beside the result of the one shared tree."""
     by = ["product_id"]
-    counts = materialize(combination_counts(stored_features(spark, data_dir, *by), [*by, *FEATURES], HELD_OUT))
+    counts = store(combination_counts(stored_features(spark, data_dir, *by), [*by, *FEATURES], HELD_OUT))
     shared_tree = fit_counts(roll_up(counts, FEATURES), HELPFULNESS_TREE)
     shared = metrics.accuracy(score(counts, shared_tree, ATTRIBUTES), LABEL, by, weight="n_test")
     own = analysis.summary(fit_counts(counts, PRODUCT_TREE, by), by)

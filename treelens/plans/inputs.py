@@ -1,5 +1,7 @@
 """Intermediate results that several queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.jobs.helpfulness import HELD_OUT
@@ -7,7 +9,8 @@ from treelens.operators.counts import combination_counts
 from treelens.operators.features import multiway_features, review_features
 from treelens.sources.tables import read_table
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
-from treelens.trees.training import fit, fit_counts
+from treelens.trees.training import fit
+from treelens.workspace import store
 
 TRAINING = f"NOT {HELD_OUT}"
 
@@ -22,6 +25,17 @@ def stored_multiway_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiway_features(read_table(spark, data_dir, "reviews"))
 
 
+def split_and_store(features: DataFrame) -> DataFrame:
+    """Feature rows with `is_test`, stored so that training and scoring share one pass over the review texts."""
+    return store(features.selectExpr("*", f"{HELD_OUT} AS is_test"))
+
+
+def counts_by_test_key(features: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Stored counts in which held-out rows are kept apart by `key`; it is null for training rows."""
+    keyed = features.selectExpr(*columns, f"IF({HELD_OUT}, {key}, NULL) AS {key}")
+    return store(combination_counts(keyed, [key, *columns], held_out=f"{key} IS NOT NULL"))
+
+
 def multiway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out counts per combination of the eight attributes and the label."""
     return combination_counts(stored_multiway_features(spark, data_dir), MULTIWAY_TREE.columns, HELD_OUT)
@@ -30,8 +44,3 @@ def multiway_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def helpfulness_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node table of the tree on the four two-valued attributes, with its held-out counts."""
     return fit(stored_features(spark, data_dir), HELPFULNESS_TREE, held_out=HELD_OUT)
-
-
-def multiway_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The node table of the tree on eight attributes, with its held-out counts."""
-    return fit_counts(multiway_counts(spark, data_dir), MULTIWAY_TREE)

@@ -8,7 +8,7 @@ from treelens.functions.entropy import CONDITIONAL
 from treelens.jobs.requests import train_requested
 from treelens.operators.counts import combination_counts
 from treelens.operators.features import FEATURES, LABEL, derived
-from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_tree, stored_features, stored_multiway_features
+from treelens.plans.inputs import TRAINING, helpfulness_tree, multiway_counts, stored_features, stored_multiway_features
 from treelens.sources.results import TREE, save_table
 from treelens.sources.tables import read_domains, read_table
 from treelens.trees import analysis, training
@@ -86,4 +86,5 @@ def resume_tree_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-attribute tree without the splits that do not help on held-out reviews."""
-    return analysis.prune(multiway_tree(spark, data_dir)).select(*TREE_COLUMNS, "n_test", "n_errors")
+    tree = training.fit_counts(multiway_counts(spark, data_dir), MULTIWAY_TREE)
+    return analysis.prune(tree).select(*TREE_COLUMNS, "n_test", "n_errors")

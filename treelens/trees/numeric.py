@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from treelens.functions.draws import SEED
 from treelens.functions.sql import array_of, literal
 from treelens.operators.frames import aggregate, unpivot
-from treelens.workspace import join_side, materialize_with_totals, total_bytes
+from treelens.workspace import join_side, materialize_with_totals, store, total_bytes, with_totals
 
 # A missing number sorts below all real ones, so that one cut can set it apart.
 _MISSING_NUMBER = "-1E15D"
@@ -43,11 +43,13 @@ def held_out_chances(
         *(f"coalesce(CAST({value} AS DOUBLE), {_MISSING_NUMBER}) AS {name}" for name, value in numbers.items()),
         *(f"CAST({value} AS STRING) AS {name}" for name, value in categories.items()),
     )
-    inputs, training = materialize_with_totals(inputs, rate="avg(IF(is_held_out, NULL, CAST(is_positive AS INT)))")
-    if training["rate"] in (None, 0, 1):
-        return inputs.where("is_held_out").selectExpr(key, "is_positive", f"{training['rate'] or 0}D AS chance")
+    observed, training = with_totals(inputs, rate="avg(IF(is_held_out, NULL, CAST(is_positive AS INT)))")
+    inputs = store(observed)
+    rate = training.get["rate"]
+    if rate in (None, 0, 1):
+        return inputs.where("is_held_out").selectExpr(key, "is_positive", f"{rate or 0}D AS chance")
 
-    encoded = _with_category_rates(inputs, list(categories), training["rate"]) if categories else inputs
+    encoded = _with_category_rates(inputs, list(categories), rate) if categories else inputs
     examples = encoded.withColumns(
         {
             "features": array_to_vector(F.expr(array_of([*numbers, *categories], "DOUBLE"))),

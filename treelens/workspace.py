@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """`materialize` for results that grow with the data: as Parquet, which is smaller and is read by column."""
+    location = new_folder(rows.sparkSession, "stored")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, Observation]:
     """Have the named aggregate expressions computed on the side when `rows` are next written."""
     observation = Observation()
