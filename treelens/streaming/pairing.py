@@ -17,7 +17,7 @@ HORIZON_HOURS = 168
 SALTS = 64
 
 
-def busy_reviews(history: DataFrame, share: float = 0.01, fewest_rows: int = 1000) -> list[str]:
+def busy_reviews(history: DataFrame, share: float = 0.001, fewest_rows: int = 1000) -> list[str]:
     """The review ids that fill a noticeable share of past rows; there are fewer than `2 / share` of them."""
     frequent = frequent_values(history, ["review_id"], share, error=share / 2).where(f"n_estimate >= {fewest_rows}")
     return sorted(row["value"] for row in frequent.collect())

@@ -9,7 +9,7 @@ from treelens.functions.reviews import UNKNOWN
 from treelens.functions.sql import literal, quoted
 from treelens.operators.frames import aggregate, join_within, small_table
 from treelens.trees.scoring import for_each
-from treelens.workspace import materialize, materialize_with_totals
+from treelens.workspace import join_side, materialize, materialize_with_totals, total_bytes
 
 IS_LEAF = "split_attribute IS NULL"
 
@@ -120,8 +120,22 @@ def prune(nodes: DataFrame) -> DataFrame:
     Adds `n_errors`, the pruned tree's errors among the held-out rows that reach the node.
     """
     nodes, shape = materialize_with_totals(nodes, height="coalesce(max(depth), 0)")
-    # Each split counts the held-out rows that it gets right `as_leaf` and `as_split`. Leaves never
-    # change, so they are summed into their parents at once; splits are added to theirs level by level.
+    splits, cut = materialize_with_totals(_judge_splits(nodes, shape["height"]), size=total_bytes(["path"], "is_cut"))
+    cuts = join_side(splits.where("is_cut").select("path"), cut["size"])
+    ancestry = splits.selectExpr("path AS parent", f"explode({paths.lineage('path')}) AS path")
+    childless = ancestry.join(cuts, "path", "left_semi").select("parent")
+
+    kept = nodes.selectExpr("*", f"{paths.parent('path')} AS parent").join(childless, "parent", "left_anti")
+    errors = f"n_test - greatest({_RIGHT_AS_LEAF}, as_split) AS n_errors"
+    judged = kept.join(splits, "path", "left").selectExpr("*", errors)
+    return _as_leaf_if(judged, "is_cut", [*nodes.columns, "n_errors"])
+
+
+def _judge_splits(nodes: DataFrame, height: int) -> DataFrame:
+    """(path, as_split, is_cut) per split, where `as_split` counts the right answers of its pruned children.
+
+    Leaves never change, so they are summed into their parents at once; splits follow level by level.
+    """
     entries = nodes.selectExpr(
         f"IF({IS_LEAF}, {paths.parent('path')}, path) AS path",
         f"IF({IS_LEAF}, depth - 1, depth) AS depth",
@@ -131,16 +145,10 @@ def prune(nodes: DataFrame) -> DataFrame:
     splits = aggregate(
         entries.where("depth >= 0"), ["path", "depth"], "sum(as_leaf) AS as_leaf", "sum(as_split) AS as_split"
     )
-    for depth in range(shape["height"] - 1, 0, -1):
+    for depth in range(height - 1, 0, -1):
         family = f"PARTITION BY IF(depth = {depth}, {paths.parent('path')}, path)"
         from_below = f"sum(IF(depth = {depth}, greatest(as_leaf, as_split), 0)) OVER ({family})"
         splits = splits.selectExpr(
             "path", "depth", "as_leaf", f"as_split + IF(depth = {depth - 1}, {from_below}, 0) AS as_split"
         )
-    splits = materialize(splits.selectExpr("path", "as_split", "as_leaf >= as_split AS is_cut"))
-
-    ancestry = nodes.selectExpr("path AS below", f"explode({paths.lineage(paths.parent('path'))}) AS path")
-    removed = ancestry.join(splits.where("is_cut"), "path", "left_semi").selectExpr("below AS path")
-    kept = nodes.join(removed, "path", "left_anti").join(splits, "path", "left")
-    scored = kept.selectExpr("*", f"n_test - greatest({_RIGHT_AS_LEAF}, as_split) AS n_errors")
-    return _as_leaf_if(scored, "is_cut", [*nodes.columns, "n_errors"])
+    return splits.selectExpr("path", "as_split", "as_leaf >= as_split AS is_cut")

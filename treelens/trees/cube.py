@@ -105,37 +105,44 @@ class Cube:
             *side_counts(counts, self._spec),
         )
 
-    def _summaries(self, coded: DataFrame, by: Sequence[str], last_subset: str) -> DataFrame:
-        """What `nodes.summarize` gives, for the nodes that test the attribute subsets up to the given bit mask."""
-        number = " + ".join(
-            f"IF(bit_get(subset, {index}) = 1, digits[{index}] * {unit}, 0)" for index, unit in enumerate(self._units)
-        )
-        at_nodes = coded.selectExpr("*", f"explode(sequence(0, {last_subset})) AS subset")
+    def _node_sums(self, coded: DataFrame, by: Sequence[str], last_subset: str) -> DataFrame:
+        """Count each combination at every node that it can reach, for the subsets up to `last_subset`.
+
+        A subset is a bit mask of the attributes that a node has tested. `trained` and `tested` hold a
+        count per label, and `tables` one per attribute, value and label.
+        """
 
         def per_label(count: str, condition: str = "true") -> str:
             sums = (f"sum(IF({condition} AND label = {place + 1}, {count}, 0L))" for place in range(len(self._labels)))
             return f"array({', '.join(sums)})"
 
-        tables = [
-            f"array({', '.join(per_label('n', f'digits[{index}] = {place + 1}') for place in range(len(values)))})"
-            for index, values in enumerate(self._values)
-        ]
-        nodes = aggregate(
+        def per_value(index: int) -> str:
+            branches = (per_label("n", f"digits[{index}] = {place + 1}") for place in range(len(self._values[index])))
+            return f"array({', '.join(branches)})"
+
+        number = " + ".join(
+            f"IF(bit_get(subset, {index}) = 1, digits[{index}] * {unit}, 0)" for index, unit in enumerate(self._units)
+        )
+        at_nodes = coded.selectExpr("*", f"explode(sequence(0, {last_subset})) AS subset")
+        return aggregate(
             at_nodes.selectExpr("*", f"{number} AS number").where("number IS NOT NULL"),
             [*by, "number", "subset"],
             "sum(n) AS n_rows",
             "sum(n_test) AS n_test",
             f"{per_label('n')} AS trained",
             f"{per_label('n_test')} AS tested",
-            f"array({', '.join(tables)}) AS tables",
+            f"array({', '.join(map(per_value, range(len(self._values))))}) AS tables",
         )
+
+    def _summaries(self, coded: DataFrame, by: Sequence[str], last_subset: str) -> DataFrame:
+        """The `_node_sums` in the form that `nodes.summarize` gives."""
         labels = literals(self._labels)
         candidate = (
             f"struct(i + 1 AS position, {literals(self._spec.attributes)}[i] AS name, "
             f"{table_entropy(self._spec.criterion, 'tables[i]')} AS entropy)"
         )
-        untested = f"filter(sequence(0, {len(tables) - 1}), i -> bit_get(subset, i) = 0)"
-        return nodes.selectExpr(
+        unused = f"filter(sequence(0, {len(self._values) - 1}), i -> bit_get(subset, i) = 0)"
+        return self._node_sums(coded, by, last_subset).selectExpr(
             *map(quoted, by),
             "number",
             "n_rows",
@@ -144,7 +151,7 @@ class Cube:
             f"{array_entropy('trained')} AS label_entropy",
             f"map_filter(map_from_arrays({labels}, trained), (label, n) -> n > 0) AS label_counts",
             f"map_filter(map_from_arrays({labels}, tested), (label, n) -> n > 0) AS test_counts",
-            f"transform({untested}, i -> {candidate}) AS candidates",
+            f"transform({unused}, i -> {candidate}) AS candidates",
         )
 
     def _real_places(self) -> str:
