@@ -113,6 +113,22 @@ def test_a_large_tree_scores_without_shuffles_in_compilable_code(spark, sample_t
     assert max(sizes) < LONGEST_COMPILED_METHOD
 
 
+def test_a_hot_branch_is_split_when_its_level_cannot_be_broadcast(spark, with_settings):
+    tree = tree_from_leaves(spark, {f"/a={value}": "yes" for value in range(200)})
+    rows = spark.range(90_000, numPartitions=12).selectExpr("md5(string(id)) AS t", "IF(id % 3 = 0, 0, id % 200) AS a")
+    small_cluster = {
+        BROADCAST_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with with_settings(small_cluster):
+        scored = score(rows, tree, ["a"])
+        assert scored.toArrow()["prediction"].to_pylist() == ["yes"] * 90_000
+        assert "skew=true" in explained(scored)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000_000, True), (1000, False)])
 def test_a_side_is_broadcast_only_if_its_measured_size_allows(spark, with_settings, limit, is_broadcast):
     with with_settings({BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
