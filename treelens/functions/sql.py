@@ -16,16 +16,18 @@ def as_text(name: str) -> str:
     return f"CAST({quoted(name)} AS STRING)"
 
 
-def literal(value: str | int) -> str:
+def literal(value: str | float) -> str:
     """A constant. Unusual text is given as bytes, so that no parser setting can change it."""
     if isinstance(value, int):
         return str(value)
+    if isinstance(value, float):
+        return f"{value!r}D"
     if _PLAIN_TEXT.fullmatch(value):
         return f"'{value}'"
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
-def literals(values: Iterable[str | int], element_type: str = "STRING") -> str:
+def literals(values: Iterable[str | float], element_type: str = "STRING") -> str:
     """An array of constants."""
     return array_of(map(literal, values), element_type)
 

@@ -62,10 +62,15 @@ def unpivot(rows: DataFrame, attributes: Sequence[str] | Mapping[str, str], keep
     return rows.selectExpr(*keep, f"stack({len(values)}, {entries}) AS (attribute, value)")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The width of a shuffle: what the session is set up for, even while few executors have started."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before a step that multiplies them, as Spark sizes tasks by their input."""
     whole_row = F.expr(f"hash({', '.join(map(quoted, rows.columns))})")
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, whole_row)
+    return rows.repartition(task_count(rows.sparkSession), whole_row)
 
 
 def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,9 +78,7 @@ def spread_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Only for tables in which a group has a bounded number of rows.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *map(quoted, by))
+    return rows.repartition(task_count(rows.sparkSession), *map(quoted, by))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

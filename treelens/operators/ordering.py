@@ -28,7 +28,7 @@ def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return listed.selectExpr("entry.*", "index + 1 AS position")
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> tuple[DataFrame, dict]:
     """Add `<amount>_before`, the sum over all earlier rows, and also return each amount's grand total.
 
     `order` must identify a row. Each range partition is summed on its own and offset by the
@@ -44,6 +44,6 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]
     for amount in amounts:
         sizes = [subtotals[number][amount] if number in subtotals else 0 for number in range_numbers]
         *offsets, totals[amount] = accumulate(sizes, initial=0)
-        offset = f"{literals(offsets, 'BIGINT')}[range_no]"
+        offset = f"{literals(offsets, dict(sums.dtypes)[amount])}[range_no]"
         columns.append(f"{offset} + sum({amount}) OVER ({window}) - {amount} AS {amount}_before")
     return ranged.selectExpr(*map(quoted, rows.columns), *columns), totals

@@ -1,18 +1,27 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import uuid
 from contextlib import closing
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession):
+    """Hadoop's path class and the session's configuration, both of which are slow to fetch."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on the cluster's file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class, configuration = _hadoop(spark)
         self._location = location
-        self._files = self._path_class(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._path_class(location)
+        self._files = self._root.getFileSystem(configuration)
 
     def _path(self, name: str):
         return self._path_class(f"{self._location}/{name}")
@@ -37,12 +46,17 @@ class Folder:
     def make_folder(self, name: str) -> None:
         self._files.mkdirs(self._path(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a new file that appears whole or not at all."""
+        partial = f".{uuid.uuid4().hex}.partial"
+        with closing(self._files.create(self._path(partial))) as stream:
+            stream.write(content)
+        self.move(partial, name)
+
     def first_written(self, name: str, text: str) -> str:
         """Keep `text` in a small file unless an earlier run left one, and return what the file holds."""
         if not self.exists(name):
-            with closing(self._files.create(self._path(f"{name}.partial"))) as stream:
-                stream.write(text.encode())
-            self.move(f"{name}.partial", name)
+            self.write(name, text.encode())
         with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -51,3 +65,13 @@ class Folder:
         target_path = self._path(target)
         if self._files.exists(target_path) or not self._files.rename(self._path(source), target_path):
             raise OSError(f"Could not move {source} to {target} in {self._location}")
+
+    def delete_on_exit(self) -> None:
+        """Make the folder and have it deleted when the application ends. Only for scratch folders."""
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def delete(self) -> None:
+        """Delete the folder now, provided that this application marked it with `delete_on_exit`."""
+        if self._files.cancelDeleteOnExit(self._root):
+            self._files.delete(self._root, True)

@@ -4,18 +4,24 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from typing import NamedTuple, Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from treelens.functions.sql import as_text
+from treelens.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.treelens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 24
 
+_MADE_IN_SCOPE: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -37,19 +43,64 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for results that outlast the application."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path that is deleted with the enclosing `Scratch`, or else when the application ends."""
+    location = new_folder(spark, f"scratch-{purpose}")
+    _release_later(Folder(spark, location))
+    return location
+
+
+def _release_later(folder: Folder) -> None:
+    folder.delete_on_exit()
+    if (made := _MADE_IN_SCOPE.get()) is not None:
+        made.append(folder)
+
+
+class Scratch:
+    """A `with` block that deletes the intermediate results made inside it, except those passed to `keep`."""
+
+    def __enter__(self) -> Self:
+        self._outer, self._made = _MADE_IN_SCOPE.get(), []
+        _MADE_IN_SCOPE.set(self._made)
+        return self
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`store` for a result that is still needed after the block."""
+        return self._outside(store, rows)
+
+    def keep_measured(self, rows: DataFrame) -> "Measured":
+        """`measure` for a result that is still needed after the block."""
+        return self._outside(measure, rows)
+
+    def _outside[T](self, write: Callable[[DataFrame], T], rows: DataFrame) -> T:
+        _MADE_IN_SCOPE.set(self._outer)
+        try:
+            return write(rows)
+        finally:
+            _MADE_IN_SCOPE.set(self._made)
+
+    def __exit__(self, *error) -> None:
+        _MADE_IN_SCOPE.set(self._outer)
+        for folder in self._made:
+            folder.delete()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    location = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _release_later(Folder(rows.sparkSession, location))
+    return saved
 
 
 def store(rows: DataFrame) -> DataFrame:
     """`materialize` for results that grow with the data: as Parquet, which is smaller and is read by column."""
-    location = new_folder(rows.sparkSession, "stored")
+    location = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
@@ -72,10 +123,30 @@ def total_bytes(columns: list[str], where: str = "true") -> str:
     return f"coalesce(sum(IF({where}, {fields}, 0)), 0)"
 
 
+class Measured(NamedTuple):
+    """A stored table with its size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def renamed(self, *names: str) -> Self:
+        return self._replace(rows=self.rows.toDF(*names))
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Store `rows` and take their size in the same pass."""
+    observed, totals = with_totals(rows, n_rows="count(*)", n_bytes=total_bytes(rows.columns))
+    return Measured(store(observed), **totals.get)
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    return measured_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_side(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark `rows` for broadcast if their measured size allows it; otherwise the join shuffles."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(rows) if measured_bytes <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, measured_bytes) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
