@@ -31,9 +31,9 @@ SAMPLE_ROWS = 20_000
 LEXICON_TERMS = 100_000
 THRESHOLD = 0.5
 
-N_TREES = 20
+N_TREES = 15
 TREE_DEPTH = 3
-LEARNING_RATE = 0.4
+LEARNING_RATE = 0.2
 # With fewer rows of a label than this in the calibration fold, both steps are fitted on the whole sample.
 FEWEST_CALIBRATION_ROWS = 25
 
@@ -55,7 +55,7 @@ class ToxicityModel:
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         features = _features(self.lexicons, F.lit(NO_FOLD))
-        return self.stages.transform(docs.select(F.struct(*docs).alias("row"), features))
+        return self.stages.transform(docs.select(F.struct("*").alias("row"), features))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
@@ -118,7 +118,8 @@ def _fit_stages(sample: DataFrame) -> PipelineModel:
         maxDepth=TREE_DEPTH,
         stepSize=LEARNING_RATE,
         maxBins=128,
-        minInstancesPerNode=3,
+        minInstancesPerNode=8,
+        minWeightFractionPerNode=0.003,
         checkpointInterval=-1,
         seed=SEED,
     )
