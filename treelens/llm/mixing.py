@@ -83,7 +83,7 @@ class Mix:
 
     def _with_draws(self, docs: DataFrame) -> DataFrame:
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-        return docs.withColumns({"size": size, "row": F.struct(*docs)}).selectExpr(
+        return docs.withColumns({"size": size, "row": F.struct("*")}).selectExpr(
             "row",
             "doc_id",
             # As a struct, the null source sorts last and is equal to itself in joins.

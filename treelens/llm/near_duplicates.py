@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treelens.functions.sql import quoted
 from treelens.llm.arrays import list_per_row
 from treelens.llm.bag_minhash import band_hashes, shingle_bags, signatures, similarities
 from treelens.llm.components import connected_components
@@ -56,7 +57,7 @@ def find_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """
     others = docs.drop("class_id")
     classed = lookup(others, _later_members(docs, matching), ["doc_id"])
-    return classed.select(*others, F.coalesce("class_id", "doc_id").alias("class_id"))
+    return classed.select(*map(quoted, others.columns), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -70,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
         rows = lookup(firsts, repeated, ["doc_id"], "left_semi")
         chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
         firsts = lookup(firsts, repeated, ["doc_id"], "left_anti").union(chosen)
-    return firsts.select(*docs)
+    return firsts.select(*map(quoted, docs.columns))
 
 
 def _later_members(docs: DataFrame, matching: Matching) -> Measured:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treelens.functions.sql import quoted
 from treelens.llm.tasks import row_function
 from treelens.llm.words import whole_text
 from treelens.operators.frames import aggregate
@@ -63,7 +64,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     joined = lookup(keyed, links.renamed("position", "reply_to"), ["position"])
     link = F.col("reply_to")
     return joined.select(
-        *others,
+        *map(quoted, others.columns),
         link["reply_to"].alias("reply_to"),
         link["quote_level"].alias("quote_level"),
         F.coalesce(link["start"], "turn").alias("conversation"),
@@ -78,7 +79,7 @@ def transcripts(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     and of differing rows of one message the least is taken. Messages without a turn are in no chat.
     """
     keys = ["conv_id", "conversation"]
-    single = aggregate(linked.where("turn IS NOT NULL"), [*keys, "position"], "min(struct(turn, role, text)) AS message")
+    single = aggregate(linked.where("turn IS NOT NULL"), [*keys, "position"], "min((turn, role, text)) AS message")
     parts = single.withColumn("part", F.expr(f"position DIV {turns_per_part}"))
     return aggregate(parts, [*keys, "part"], "sort_array(collect_list(struct(position, message))).message AS messages")
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treelens.functions.sql import quoted
 from treelens.llm.arrays import python_values
 from treelens.llm.components import connected_components
 from treelens.llm.tasks import computed_column
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame
     joined = lookup(ruled, aliases.renamed("resource", "inherited_rule"), ["resource"])
     own, shared = F.col("rule"), F.col("inherited_rule")
     return joined.select(
-        *others,
+        *map(quoted, others.columns),
         "host",
         "path",
         own["name"].alias("rule"),
