@@ -1,6 +1,7 @@
 """The scalar expressions, against Python."""
 
 import hashlib
+import math
 import statistics
 from datetime import date
 
@@ -81,3 +82,15 @@ def test_poisson_draws_have_the_right_mean_and_variance(spark, mean):
     sample = [row[0] for row in spark.range(5000).selectExpr(draws.poisson(f"(id * 0 + {mean})", "id")).collect()]
     assert statistics.fmean(sample) == pytest.approx(mean, abs=4 * (mean / len(sample)) ** 0.5)
     assert statistics.variance(sample) == pytest.approx(mean, rel=0.1)
+
+
+@pytest.mark.parametrize("mean", [1, 2, 64, 65, 10_000])
+def test_poisson_draws_have_the_exact_distribution(spark, mean):
+    size = 400_000
+    drawn = spark.range(size).selectExpr(f"{draws.poisson(f'(id * 0 + {mean})', 'id')} AS k")
+    counts = dict(drawn.groupBy("k").count().collect())
+    expected = {k: size * math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(2 * mean + 30)}
+    misfits = [(counts.get(k, 0) - n) ** 2 / n for k, n in expected.items() if n >= 10]
+    assert sum(misfits) < len(misfits) + 4 * math.sqrt(2 * len(misfits))
+    skewness = sum(n * (k - mean) ** 3 for k, n in counts.items()) / size / mean**1.5
+    assert skewness == pytest.approx(mean**-0.5, abs=0.04)

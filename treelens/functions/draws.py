@@ -1,14 +1,16 @@
 """Random draws made by hashing a key, so that retries and other partitionings repeat them exactly."""
 
 import math
-from itertools import accumulate
+
+from treelens.functions.sql import literals
 
 SEED = 12345
 TRAIN_SHARE = 0.8
 
-# Above this mean a Poisson count is drawn from its normal approximation.
-_LARGEST_SUMMED_MEAN = 64
-_UNIT_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(14)))
+# Each attempt at a Poisson count succeeds with a chance above 0.45, so all fail less than once in 10^16 draws.
+_POISSON_ATTEMPTS = 64
+# What Stirling's formula leaves of ln(k!) for k from 1; beyond these its series is exact in double precision.
+_STIRLING_ERRORS = [math.lgamma(k + 1) - (k + 0.5) * math.log(k) + k - math.log(math.tau) / 2 for k in range(1, 64)]
 
 
 def _digest(key: str, seed: int) -> str:
@@ -33,13 +35,25 @@ def uniform(*keys: str) -> str:
     return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {2**52}D)"
 
 
+def _stirling_error(k: str) -> str:
+    series = f"(1 / 12 - (1 / 360 - 1 / (1260 * {k} * {k})) / ({k} * {k})) / {k}"
+    return f"IF({k} > {len(_STIRLING_ERRORS)}, {series}, {literals(_STIRLING_ERRORS, 'DOUBLE')}[int({k}) - 1])"
+
+
 def poisson(mean: str, key: str) -> str:
-    """A Poisson count with a whole-numbered mean: how often a bootstrap draws from `mean` like rows."""
-    arms = " ".join(
-        f"WHEN draw < {bound!r}D THEN {count}" for count, bound in enumerate(_UNIT_POISSON_CDF)
-    )
-    draws = f"transform(array_repeat(0, CAST({mean} AS INT)), (unused, index) -> {uniform(key, 'index')})"
-    summed = f"aggregate({draws}, 0L, (total, draw) -> total + CASE {arms} ELSE {len(_UNIT_POISSON_CDF)} END)"
-    normal = f"sqrt(-2 * ln({uniform(key, '-1')})) * cos(2 * pi() * {uniform(key, '-2')})"
-    approximate = f"greatest(0L, CAST(rint({mean} + sqrt({mean}) * {normal}) AS BIGINT))"
-    return f"IF({mean} <= {_LARGEST_SUMMED_MEAN}, {summed}, {approximate})"
+    """A Poisson count with a whole-numbered mean: how often a bootstrap draws from `mean` like rows.
+
+    It is exact and takes constant time for every mean, by the ratio of two uniform numbers (Stadlober, "The ratio
+    of uniforms approach for generating discrete random variates", 1990).
+    """
+    mean = f"double({mean})"
+    height, offset = uniform(key, "attempt", "0"), uniform(key, "attempt", "1")
+    half_width = f"(sqrt({2 / math.e!r}D * ({mean} + 0.5D)) + {1.5 - math.sqrt(3 / math.e)!r}D)"
+    candidate = f"double(floor({mean} + 0.5D + {half_width} * (2 * {offset} - 1) / {height}))"
+    # The logarithm of the chance of k over that of the mode, in a form in which no large terms cancel.
+    log_ratio = f"""{_stirling_error(mean)} + (k - {mean}) + CASE
+        WHEN k = 0 THEN ln(2 * pi() * {mean}) / 2
+        WHEN k > 0 THEN -(k + 0.5D) * log1p((k - {mean}) / {mean}) - {_stirling_error("k")} END"""
+    accepted = f"bigint(get(filter(array({candidate}), k -> 2 * ln({height}) <= {log_ratio}), 0))"
+    attempts = f"sequence(1, {_POISSON_ATTEMPTS})"
+    return f"IF({mean} = 0, 0L, aggregate({attempts}, bigint(NULL), (found, attempt) -> coalesce(found, {accepted})))"
