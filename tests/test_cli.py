@@ -43,20 +43,20 @@ def test_upsert_into_ingested_reviews(spark, files, inputs, tmp_path):
     main(["ingest", files, output])
     for _ in range(2):
         main(["upsert", store, inputs["feed"], "1", "--start-from", f"{output}/reviews", "--compact"])
-    votes = sorted(row.helpful_votes for row in load_table(spark, store, "snapshots/000001").collect())
+    votes = sorted(row.helpful_votes for row in load_table(spark, store, "snapshots/000001-*/*.parquet").collect())
     assert votes == [0] * 19 + [1] * 20 + [9]
 
 
 @pytest.mark.parametrize(
     ("job", "reads", "table", "n_rows"),
     [
-        ("files", ["files"], "features", 41),
+        ("files", ["files"], "features/outcome=accepted", 40),
         ("scores", ["feed", "tree"], "predictions", 1),
         ("accuracy", ["feed", "tree"], "daily_accuracy", 1),
         ("gains", ["feed"], "gains", 4),
-        ("pairs", ["predictions", "feed"], "pairs", 1),
+        ("pairs", ["predictions", "feed"], "pairs/*/*.parquet", 1),
         ("retrain", ["feed"], "tree", 1),
-        ("online", ["feed"], "trees/000001", 1),
+        ("online", ["feed"], "trees/000001-*/*.parquet", 1),
     ],
 )
 def test_streaming_jobs_work_off_what_has_landed(spark, files, inputs, tmp_path, job, reads, table, n_rows):
@@ -65,6 +65,15 @@ def test_streaming_jobs_work_off_what_has_landed(spark, files, inputs, tmp_path,
     assert load_table(spark, str(tmp_path / "out"), table).count() == n_rows
 
 
+def test_audit_then_promote(spark, files, tmp_path, capsys):
+    output = str(tmp_path / "out")
+    main(["audit", files, output])
+    main(["ingest", files, output])
+    assert load_table(spark, output, "lines").count() == 42
+    main(["promote", f"{output}/reviews", str(tmp_path / "models")])
+    assert "promoted=True" in capsys.readouterr().out
+
+
 def test_a_strict_run_ends_with_a_message(spark, files, tmp_path):
     with pytest.raises(SystemExit, match="1 lines are malformed"):
         main(["profile", files, str(tmp_path / "out"), "--strict"])

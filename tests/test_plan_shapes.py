@@ -9,11 +9,13 @@ import pytest
 from tests.comparison import assert_same_rows
 from treelens.operators.features import ATTRIBUTES, MULTIWAY_FEATURES
 from treelens.plans.index import all_queries
-from treelens.plans.inputs import stored_features, stored_multiway_features
+from treelens.plans.inputs import multiway_counts, stored_features, stored_multiway_features
 from treelens.sources.tables import read_models
 from treelens.trees.catalogue import newest_model
 from treelens.trees.ready_made import READY_MADE_LEAVES
 from treelens.trees.scoring import score, tree_from_leaves
+from treelens.trees.spec import MULTIWAY_TREE
+from treelens.trees.training import level_grower
 from treelens.workspace import BROADCAST_SETTING, broadcast_if_small
 
 # HotSpot leaves longer methods to its interpreter.
@@ -95,6 +97,11 @@ def test_both_sides_of_a_self_join_share_their_scan(plan_of, with_settings, name
         assert count_nodes(plan_of(name), "Scan parquet") == scans
 
 
+def test_a_tree_level_takes_two_shuffles(spark, sample_tables):
+    grower = level_grower(multiway_counts(spark, sample_tables), MULTIWAY_TREE)
+    assert count_nodes(explained(grower.decide(grower.roots)), "Exchange") == 2
+
+
 def test_lines_are_numbered_without_a_single_partition(plan_of):
     assert "SinglePartition" not in plan_of("skip_header")
 

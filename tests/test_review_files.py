@@ -3,19 +3,21 @@
 import gzip
 import logging
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.made_up import EMOJI, frame, line, review, write_file
+from tests.made_up import EMOJI, frame, line, review, write_file, write_tables
+from tests.test_plan_shapes import explained
+from treelens.jobs.audit import audit_files
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_features, ingest_reviews
-from treelens.operators.lines import HEADER, number_lines
+from treelens.operators.lines import HEADER, number_lines, preview
+from treelens.plans.files import ingest_review_files
 from treelens.reporting import BadInputError
-from treelens.sources.line_archive import RestoredFiles
+from treelens.sources.line_archive import restore_files
 from treelens.sources.results import load_table
-from treelens.sources.review_files import read_lines
+from treelens.sources.review_files import read_lines, report_hidden_files, with_line_numbers
 from treelens.trees.spec import TreeSpec
 
 
@@ -26,14 +28,14 @@ def test_exactly_the_first_line_of_each_file_is_dropped(spark, tmp_path):
     write_file(tmp_path, "nothing.tsv")
     (tmp_path / "packed.tsv.gz").write_bytes(gzip.compress(b"first\nfour"))
     assert_same_rows(
-        read_lines(spark, str(tmp_path)).drop("block_start"),
+        read_lines(spark, str(tmp_path)).where("NOT is_header").select("file_name", "line_in_block", "line_text"),
         [
             ("plain.tsv", 1, "one"),
             ("plain.tsv", 2, ""),
             ("plain.tsv", 3, "  "),
             ("plain.tsv", 4, HEADER),
             ("starts empty+%41.tsv", 1, "two"),
-            ("plain.tsv", 1, "three"),
+            ("nested/plain.tsv", 1, "three"),
             ("packed.tsv.gz", 1, "four"),
         ],
     )
@@ -49,10 +51,11 @@ def test_a_file_read_in_many_blocks_loses_one_line_only(spark, tmp_path, with_se
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with with_settings(small_blocks):
-        rows = read_lines(spark, str(tmp_path)).collect()
+        all_lines = read_lines(spark, str(tmp_path))
+        rows = with_line_numbers(all_lines.where("NOT is_header"), all_lines).collect()
     assert sorted(row.line_text for row in rows) == sorted(text for lines in texts.values() for text in lines[1:])
     assert len({row.block_start for row in rows}) > 3
-    assert len({row[:3] for row in rows}) == len(rows)
+    assert all(row.line_text == f"{row.file_name} {row.line_no}" for row in rows)
 
 
 def test_fields_are_typed_and_text_is_left_alone(spark, tmp_path):
@@ -104,7 +107,7 @@ def test_malformed_lines_are_quarantined_and_reported(spark, tmp_path, caplog):
     loaded = ingest_reviews(spark, folder, str(tmp_path / "out"))
     assert loaded.accepted.count() == 1
     assert_same_rows(
-        loaded.quarantined.drop("file_name", "block_start"),
+        loaded.quarantined.drop("file_name"),
         [
             (3, " ", 1, "too_few_fields"),
             (4, "\t\t", 0, "too_few_fields"),
@@ -132,8 +135,8 @@ def test_a_new_run_replaces_the_table_but_a_failed_strict_run_does_not(spark, tm
 
 def test_a_folder_that_is_not_a_saved_result_is_never_replaced(spark, tmp_path):
     folder = write_file(tmp_path / "reviews", "a.tsv", HEADER, line())
-    with pytest.raises(FileExistsError, match="not a saved result"):
-        ingest_reviews(spark, folder, str(tmp_path))
+    ingest_reviews(spark, folder, str(tmp_path))
+    assert load_table(spark, str(tmp_path), "reviews").count() == 1
     assert (tmp_path / "reviews" / "a.tsv").exists()
 
 
@@ -164,27 +167,75 @@ def test_unknown_attributes_are_refused_before_anything_is_read(spark, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
-def test_restored_files_hold_the_archived_lines_in_order(spark, tmp_path):
-    texts = [f' "{number}\\\t{EMOJI} ' if number % 5 else "" for number in range(500)]
-    archive = frame(spark, "review_lines", [("a b=c,{d}.tsv", n, text) for n, text in enumerate(texts)]).repartition(7)
-    (restored,) = Path(RestoredFiles(archive, str(tmp_path)).deliver()).rglob("*.tsv")
-    assert restored.name == "a b=c,{d}.tsv"
-    assert restored.read_text("utf-8") == "".join(text + "\n" for text in texts)
+def test_restored_files_hold_the_archived_lines_in_order_whatever_their_names_and_lengths(spark, tmp_path):
+    names = ["a b=c,{d}.tsv", "_hidden.tsv", ".dot.tsv", "../outside.tsv", "c:+%41*[x].tsv", f"{EMOJI}.tsv"]
+    texts = [f' "{number}\\\t{EMOJI} ' if number % 5 else "" for number in range(115)]
+    archive = frame(spark, "review_lines", [(name, 25 + n, text) for name in names for n, text in enumerate(texts)])
+    restore_files(archive.repartition(7), str(tmp_path), lines_per_volume=10)
+    assert len(list(tmp_path.rglob("part-*"))) == 12 * len(names)
+    lines = read_lines(spark, str(tmp_path))
+    assert_same_rows(
+        with_line_numbers(lines, lines).select("file_name", "line_no", "line_text", "is_header"),
+        [(name, n, text, n == 0) for name in names for n, text in enumerate(texts)],
+    )
 
 
-def test_a_long_file_is_restored_in_volumes_without_loss(spark, tmp_path):
-    long_file = [("long.tsv", n, f"line {n}") for n in range(25, 60)]
-    archive = frame(spark, "review_lines", [*long_file, ("b.tsv", 0, "top")])
-    files = RestoredFiles(archive, str(tmp_path), lines_per_volume=10)
-    assert len(files) == 5
-    lines = read_lines(spark, files.deliver()).select("file_name", "line_text")
-    assert_same_rows(lines, [("long.tsv", f"line {n}") for n in range(26, 60)])
+def test_an_archived_file_is_ingested_even_if_spark_would_hide_its_name(spark, tmp_path):
+    tables = write_tables(tmp_path, review_lines=[("_a.tsv", 0, HEADER), ("_a.tsv", 1, line())])
+    assert_same_rows(ingest_review_files(spark, tables), [tuple(review().values())])
+
+
+def test_files_that_spark_skips_are_reported_and_fail_a_strict_run(spark, tmp_path, caplog):
+    hidden = ["_d.tsv", "_new/e.tsv", "sub/deep/.f.tsv.gz"]
+    for name in ["a.tsv", "_SUCCESS", *hidden]:
+        file = tmp_path / "in" / name
+        write_file(file.parent, file.name, HEADER, line())
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+    assert report_hidden_files(spark, folder) == hidden
+    caplog.clear()
+    ingest_features(spark, folder, output)
+    assert "3 files cannot be read" in caplog.text
+    with pytest.raises(BadInputError, match="_d.tsv"):
+        ingest_features(spark, folder, output, strict=True)
+
+
+def test_a_run_that_fails_while_writing_leaves_all_earlier_tables(spark, tmp_path):
+    folder, output = write_file(tmp_path / "in", "a.tsv", HEADER, line()), str(tmp_path / "out")
+    train_from_files(spark, folder, output)
+    files = sorted((tmp_path / "out").rglob("*"))
+    (tmp_path / "in" / "cut.tsv.gz").write_bytes(gzip.compress("\n".join(map(str, range(9000))).encode())[:-99])
+    with pytest.raises(Exception, match="cut.tsv.gz"):
+        train_from_files(spark, folder, output)
+    assert all(load_table(spark, output, name).count() == 1 for name in ("features", "profile", "tree", "metrics"))
+    assert all(file.exists() for file in files)
+
+
+def test_audit_and_quarantine_give_true_places_however_the_files_are_divided(spark, tmp_path, with_settings):
+    texts = [HEADER, *({7: "junk", 8: "", 57: "junk"}.get(n, line(review_id=f"R{n}")) for n in range(1, 60))]
+    folder = write_file(tmp_path / "in", "big.tsv", *texts, end="\r\n")
+    write_file(tmp_path / "in" / "a", "big.tsv", line(), "junk", end="\r")
+    with with_settings({"spark.sql.files.maxPartitionBytes": "900"}):
+        audit = audit_files(spark, folder, str(tmp_path / "out"), preview_rows=20)
+        quarantined = ingest_features(spark, folder, str(tmp_path / "out")).quarantined
+    bad = [(*place, "junk", 1, "too_few_fields") for place in (("a/big.tsv", 1), ("big.tsv", 7), ("big.tsv", 57))]
+    assert_same_rows(quarantined, bad)
+    assert_same_rows(audit.rejected_lines, bad)
+    assert_same_rows(audit.file_report, [("a/big.tsv", False, 2, 0, 0, 1), ("big.tsv", True, 60, 1, 56, 2)])
+    accepted = [n for n in range(1, 60) if n not in (7, 8, 57)]
+    assert_same_rows(audit.preview.select("position", "line_no"), enumerate(accepted[:20], start=1))
+    assert_same_rows(
+        audit.lines.where("status = 'accepted'").drop("file_name", "status"),
+        [(n, f"R{n}", n, position if position <= 20 else None) for position, n in enumerate(accepted, start=1)],
+    )
 
 
-@pytest.mark.parametrize("name", ["_hidden.tsv", "../outside.tsv"])
-def test_names_that_would_lose_a_file_are_refused(spark, tmp_path, name):
-    with pytest.raises(ValueError, match="cannot read a file named"):
-        RestoredFiles(frame(spark, "review_lines", [(name, 0, "top")]), str(tmp_path))
+def test_the_preview_reads_only_leading_lines_yet_looks_past_files_of_bad_ones(spark, tmp_path):
+    lines = [(name, n, line() if name > "b.tsv" else "junk") for name in ("a.tsv", "b.tsv", "c.tsv") for n in range(30)]
+    write_tables(tmp_path, review_lines=[*lines, *(("d.tsv", n, line()) for n in range(2000))])
+    first = preview(spark.read.parquet(str(tmp_path / "review_lines.parquet")), count=31, first_step=4)
+    places = [*(("c.tsv", n) for n in range(1, 30)), ("d.tsv", 1), ("d.tsv", 2)]
+    assert [(row.file_name, row.line_no) for row in sorted(first.collect())] == places
+    assert "LessThan(file_name,d.tsv)" in explained(first)
 
 
 def test_lines_are_numbered_across_stretches_and_files(spark):

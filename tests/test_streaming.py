@@ -1,20 +1,26 @@
 """The streaming jobs, checked after each batch and across restarts."""
 
+import os
 import random
+import time
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, fetch
 from tests.made_up import START, delivery, frame, line, odd_tables, write_file, write_tables
-from treelens.operators.features import ATTRIBUTES, LABEL
+from treelens.cli import main
+from treelens.operators.features import ATTRIBUTES, LABEL, review_features
 from treelens.operators.frames import small_table
+from treelens.operators.joins import SLICE_SETTING
 from treelens.operators.lines import HEADER
 from treelens.operators.metrics import accuracy
 from treelens.plans.feed import stream_online_tree
 from treelens.plans.inputs import stored_features
 from treelens.sources.results import TREE, load_table
-from treelens.sources.tables import stream_table
+from treelens.sources.streams import BATCH_SETTING
+from treelens.sources.tables import read_table, stream_table
 from treelens.streaming import files, gain, pairing, retraining, scoring
 from treelens.streaming.online import OnlineTree
 from treelens.streaming.replay import time_slices
@@ -22,18 +28,25 @@ from treelens.trees.scoring import score, tree_from_leaves
 from treelens.trees.spec import TreeSpec
 
 
+def backdate(file, days: int) -> None:
+    os.utime(file, (then := time.time() - days * 86_400, then))
+
+
 class Landing:
     """A folder into which a test drops batches of one table."""
 
     def __init__(self, spark, parent, table: str):
-        self._spark, self._table, self._folder = spark, table, parent / table
-        self._folder.mkdir()
+        self._spark, self._table, self.folder = spark, table, parent / table
+        self.folder.mkdir()
 
-    def add(self, *rows) -> None:
-        frame(self._spark, self._table, rows).write.mode("append").parquet(str(self._folder))
+    def add(self, *rows, days_old: int = 0) -> None:
+        earlier = set(self.folder.iterdir())
+        frame(self._spark, self._table, rows).write.mode("append").parquet(str(self.folder))
+        for file in set(self.folder.iterdir()) - earlier:
+            backdate(file, days_old)
 
     def stream(self):
-        return stream_table(self._spark, str(self._folder), self._table)
+        return stream_table(self._spark, str(self.folder), self._table)
 
 
 @pytest.fixture
@@ -63,7 +76,7 @@ def test_each_file_is_loaded_once_even_if_its_batch_is_repeated(spark, tmp_path,
         files.watch_review_files(spark, inbox, output).awaitTermination()
     loaded = files.loaded_so_far(spark, output)
     assert_same_rows(loaded.accepted.select("file_name", "review_id"), [("a.tsv", "A"), ("a.tsv", "A"), ("b.tsv", "")])
-    assert_same_rows(loaded.quarantined, [("a.tsv", 0, 3, "junk", 1, "too_few_fields")])
+    assert_same_rows(loaded.quarantined, [("a.tsv", 3, "junk", 1, "too_few_fields")])
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed, output):
@@ -118,31 +131,72 @@ def test_growing_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark,
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("busy", [(["R1"], []), (["R1"], ["R1", "R2"])])
-def test_salted_pairs_meet_exactly_once_whichever_side_is_first(spark, tmp_path, feed, output, busy):
+def test_a_month_old_file_that_lands_after_a_restart_is_loaded_once(spark, tmp_path, feed, output):
+    log, tree = Landing(spark, tmp_path, "prediction_log"), tree_from_leaves(spark, {"": "Helpful"})
+    log.add((1, 1, "R1", "Helpful", START))
+    for number, days_old in ((1, 0), (2, 30), (None, None)):
+        if number:
+            write_file(tmp_path / "inbox", f"{number}.tsv", HEADER, line())
+            backdate(tmp_path / "inbox" / f"{number}.tsv", days_old)
+            feed.add(delivery(number, 1), days_old=days_old)
+        files.watch_review_files(spark, str(tmp_path / "inbox"), output).awaitTermination()
+        scoring.score_feed(feed.stream(), tree, output).awaitTermination()
+        pairing.pair_predictions(log.stream(), feed.stream(), output).awaitTermination()
+    assert_same_rows(files.loaded_so_far(spark, output).accepted.select("file_name"), [("1.tsv",), ("2.tsv",)])
+    for table in (load_table(spark, output, scoring.PREDICTIONS), pairing.pairs_so_far(spark, output)):
+        assert_same_rows(table.select("delivery_id"), [(1,), (2,)])
+
+
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, feed, output, with_settings):
+    for number in range(3):
+        feed.add(delivery(number, 0))
+    with with_settings({BATCH_SETTING: "1"}):
+        job = scoring.score_feed(feed.stream(), tree_from_leaves(spark, {"": "Helpful"}), output)
+    job.awaitTermination()
+    assert [batch["numInputRows"] for batch in job.recentProgress] == [1, 1, 1]
+
+
+def test_salted_pairs_meet_exactly_once_whichever_side_is_first(spark, tmp_path, feed, output, with_settings):
     hours = [0, 1, 84, 167, 168, 169, 336]
-    events = list(enumerate((review_id, hour) for review_id in ("R1", "R2", "R3") for hour in hours))
+    events = list(enumerate((review_id, hour) for review_id in ("R1", "R1", "R1", "R2", "R3") for hour in hours))
     predictions = [(number, 1, key, "Helpful", START + timedelta(hours=hour)) for number, (key, hour) in events]
     deliveries = [delivery(number, hour, review_id=review_id) for number, (review_id, hour) in events]
     log = Landing(spark, tmp_path, "prediction_log")
-    for half, salted in ((0, busy), (1, ([], []))):
+    for half in (0, 1):
         log.add(*predictions[half::2])
         feed.add(*deliveries[1 - half :: 2])
-        pairing.pair_predictions(log.stream(), feed.stream(), output, *salted).awaitTermination()
+        with with_settings({SLICE_SETTING: "2"}):
+            pairing.pair_predictions(log.stream(), feed.stream(), output).awaitTermination()
+        if half == 0:
+            # A stop after the batch has gone into the history, but before its pairs were marked finished.
+            for record in [*tmp_path.glob("out/checkpoints/pairs/commits/*"), *tmp_path.glob("out/pairs/*.finished")]:
+                record.unlink()
     expected = [
         (prediction_id, delivery_id)
         for prediction_id, (asked, scored) in events
         for delivery_id, (voted, changed) in events
         if asked == voted and 0 < changed - scored <= 168
     ]
-    assert_same_rows(load_table(spark, output, pairing.PAIRS).select("prediction_id", "delivery_id"), expected)
+    assert_same_rows(pairing.pairs_so_far(spark, output).select("prediction_id", "delivery_id"), expected)
     with pytest.raises(ValueError, match="horizon of 168 hours"):
         pairing.pair_predictions(log.stream(), feed.stream(), output, horizon_hours=24)
 
 
-def test_busy_reviews_are_found(spark):
-    history = spark.range(9000).selectExpr("IF(id % 3 = 0, 'hot', CAST(id AS STRING)) AS review_id")
-    assert pairing.busy_reviews(history) == ["hot"]
+def test_a_review_that_turns_hot_later_is_paired_by_several_tasks(spark, tmp_path, feed, output, with_settings):
+    log = Landing(spark, tmp_path, "prediction_log")
+    feed.add(delivery(1, 1))
+    at_scale = {
+        SLICE_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for numbers in (range(1), range(1, 400)):
+        log.add(*((number, 1, "R1", "Helpful", START) for number in numbers))
+        with with_settings(at_scale):
+            main(["stream", "pairs", str(log.folder), str(feed.folder), output])
+    pairs = pairing.pairs_so_far(spark, output)
+    assert_same_rows(pairs.select("prediction_id"), [(number,) for number in range(400)])
+    assert max(row["count"] for row in pairs.groupBy(F.col("_metadata.file_path")).count().collect()) < 200
 
 
 def test_a_replaced_version_leaves_no_trace_in_the_tree(spark, feed, output):
@@ -178,8 +232,7 @@ def test_the_online_tree_waits_for_evidence_and_then_learns_the_concept(spark, t
         assert sum(node.n_seen for node in nodes) == sum(sizes[:batch])
         shapes.append({node.path: node.split_attribute or node.prediction for node in nodes})
     assert shapes[0] == {"": "no"}
-    assert shapes[1] == {"": "a", "/a=0": "no", "/a=1": "yes"}
-    assert shapes[2] == shapes[3] == {"": "a", "/a=0": "no", "/a=1": "b", "/a=1/b=0": "no", "/a=1/b=1": "yes"}
+    assert shapes[1] == shapes[3] == {"": "a", "/a=0": "no", "/a=1": "b", "/a=1/b=0": "no", "/a=1/b=1": "yes"}
 
     tree.learn(concept(spark, 5, 7, values="/"), 5)
     assert ("/a=%2F", 1, None, "no", 7, 7) in tree.nodes().collect()
@@ -199,3 +252,12 @@ def test_the_online_tree_of_the_feed_beats_the_commonest_label_on_other_reviews(
     [(baseline,)] = fetch(large_sample_tables, f"SELECT avg((helpful_votes <= 0)::INT) FROM reviews {usable}")
     result = accuracy(score(stored_features(spark, large_sample_tables), nodes, ATTRIBUTES), LABEL).first()
     assert result.accuracy > max(baseline, 1 - baseline)
+
+
+def test_a_whole_backlog_in_one_batch_grows_a_deep_online_tree(spark, large_sample_tables, tmp_path):
+    features = review_features(read_table(spark, large_sample_tables, "review_feed"))
+    tree = OnlineTree(spark, str(tmp_path))
+    tree.learn(features, 1)
+    nodes = tree.nodes().collect()
+    assert max(node.depth for node in nodes) >= 3
+    assert sum(node.n_seen for node in nodes) == max(node.n_rows for node in nodes) == features.count()

@@ -1,6 +1,7 @@
-"""The versioned review table and the incrementally kept counts."""
+"""The versioned review table, the incrementally kept counts and the model store."""
 
 import random
+import re
 from collections import Counter
 from itertools import chain
 
@@ -8,10 +9,14 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import delivery, frame, review
+from tests.test_plan_shapes import explained
 from treelens.jobs.feature_counts import FeatureCounts
+from treelens.jobs.promotion import ModelStore
+from treelens.operators.features import LABEL, multiway_features
 from treelens.sources.series import TableSeries
 from treelens.sources.tables import REVIEW_FIELDS
 from treelens.sources.versioned import VersionedTable
+from treelens.trees.spec import TreeSpec
 
 STORED = [review(review_id=f"R{number}", star_rating=[1, 5, None][number % 3]) for number in range(20)] * 2
 
@@ -97,10 +102,10 @@ def test_a_stop_between_the_two_writes_loses_nothing(spark, tmp_path, monkeypatc
     counts.start_from(frame(spark, "reviews", STORED))
     add = TableSeries.add
 
-    def add_unless_counts(series, number, rows):
+    def add_unless_counts(series, number, rows, *writer):
         if "n" in rows.columns:
             raise InterruptedError
-        add(series, number, rows)
+        add(series, number, rows, *writer)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(TableSeries, "add", add_unless_counts)
@@ -109,3 +114,39 @@ def test_a_stop_between_the_two_writes_loses_nothing(spark, tmp_path, monkeypatc
 
     counts.apply(2, frame(spark, "review_feed", batches[2]))
     assert_same_rows(counts.current(), expected_counts(batches))
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "it's here"), REVIEW_FIELDS, buckets=3)
+    table.start_from(frame(spark, "reviews", STORED))
+    table.upsert(1, frame(spark, "review_feed", random_batches(4)[0]))
+    return table
+
+
+def test_the_snapshot_is_neither_shuffled_nor_sorted_when_nothing_can_be_broadcast(bucketed, with_settings):
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explained(bucketed.current(), "simple")
+    assert re.search(r"ShuffledHashJoin .*LeftAnti.*\n[ :+-]*FileScan parquet .*Bucketed: true", plan)
+
+
+def test_a_batch_of_one_review_opens_one_bucket(spark, bucketed, tmp_path):
+    one = frame(spark, "review_feed", [delivery(999, 99, review_id="R12")])
+    (bucket,) = one.selectExpr("pmod(hash(review_id), 3)").first()
+    others = [file for file in tmp_path.rglob("*.parquet") if f"_{bucket:05d}." not in file.name]
+    assert len(others) == 4
+    for file in others:
+        file.write_text("broken on purpose, so that opening it would fail")
+    assert bucketed.upsert(2, one).first().replaced is not None
+
+
+def test_a_tree_is_promoted_with_its_figures_only_if_it_is_better(spark, tmp_path):
+    reviews = [review(review_id=f"R{n}", vine="YN"[n % 2], helpful_votes=n % 2) for n in range(60)]
+    features, spec = multiway_features(frame(spark, "reviews", reviews)), TreeSpec(LABEL, ["vine"], threshold=10)
+    store = ModelStore(spark, str(tmp_path))
+    store.start_from(frame(spark, "saved_trees", [(4, "", None, "Helpful")]).withColumnRenamed("node_path", "path"))
+    first, second = (store.challenge(features, spec) for _ in range(2))
+    assert first.promoted and first.n_correct_old < first.n_correct_new == first.n_test
+    assert second == first._replace(n_correct_old=first.n_test, promoted=False)
+    expected = [(4, "", None), *((5, path, first) for path in ("", "/vine=false", "/vine=true"))]
+    assert sorted(store.models().select("model_id", "path", "trial").collect()) == expected

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from treelens.functions.entropy import CRITERIA
+from treelens.jobs.audit import audit_files
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_reviews
+from treelens.jobs.promotion import ModelStore
 from treelens.jobs.scoring import score_reviews
-from treelens.operators.features import DOMAINS, FEATURES, review_features
+from treelens.operators.features import DOMAINS, FEATURES, multiway_features, review_features
 from treelens.plans.index import all_queries
 from treelens.reporting import BadInputError
 from treelens.session import build_session
-from treelens.sources.results import save_table
+from treelens.sources.results import load_table, save_table
 from treelens.sources.tables import REVIEW_FIELDS, stream_table
 from treelens.sources.versioned import VersionedTable
 from treelens.streaming.files import watch_review_files
@@ -37,6 +39,7 @@ _FOLDERS = {
     "predictions": "folder in which Parquet files of logged predictions land",
     "deliveries": "Parquet table with one batch of deliveries",
     "store": "folder of the versioned review table",
+    "models": "folder of the model store",
     "tables": "folder that holds reviews.parquet and the other tables",
     "output": "folder for the results",
 }
@@ -62,8 +65,15 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest_reviews(build_session(), args.files, args.output, args.strict)
 
 
+def _audit(args: argparse.Namespace) -> None:
+    audit = audit_files(build_session(), args.files, args.output)
+    _show(audit.preview.orderBy("position"))
+    _show(audit.file_report.orderBy("file_name"))
+
+
 def _table(path: str) -> DataFrame:
-    return build_session().read.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return load_table(build_session(), f"{folder}/" if "/" in path.rstrip("/") else ".", name)
 
 
 def _score(args: argparse.Namespace) -> None:
@@ -71,14 +81,18 @@ def _score(args: argparse.Namespace) -> None:
 
 
 def _upsert(args: argparse.Namespace) -> None:
-    store = VersionedTable(build_session(), args.store, REVIEW_FIELDS)
+    store = VersionedTable(build_session(), args.store, REVIEW_FIELDS, buckets=args.buckets)
     if args.start_from:
-        store.start_from(_table(args.start_from).where("review_id IS NOT NULL"))
+        store.start_from(_table(args.start_from))
     store.upsert(args.batch, _table(args.deliveries))
     if args.compact:
         store.compact()
 
 
+def _promote(args: argparse.Namespace) -> None:
+    print(ModelStore(build_session(), args.models).challenge(multiway_features(_table(args.reviews))))
+
+
 def _feed(args: argparse.Namespace) -> DataFrame:
     return stream_table(build_session(), args.feed, "review_feed")
 
@@ -143,10 +157,13 @@ def _add_batch_jobs(commands) -> None:
     train.add_argument("--criterion", choices=CRITERIA, default=HELPFULNESS_TREE.criterion)
     _add_command(commands, "profile", _profile, "report entropies and gain of review files", **from_files)
     _add_command(commands, "ingest", _ingest, "turn review files into a typed table", **from_files)
+    _add_command(commands, "audit", _audit, "number and judge every line of review files", ("files", "output"))
+    _add_command(commands, "promote", _promote, "retrain, and store the tree if it is better", ("reviews", "models"))
     _add_command(commands, "score", _score, "apply a saved tree", ("reviews", "tree", "output"), "missing branches")
     upsert = _add_command(commands, "upsert", _upsert, "apply deliveries to stored reviews", ("store", "deliveries"))
     upsert.add_argument("batch", type=int, help="the batch's number, upwards from 1; repeating one has no effect")
     upsert.add_argument("--start-from", help="Parquet table of typed reviews with which a new store begins")
+    upsert.add_argument("--buckets", type=int, help="hash buckets of a new store; by default to suit its first rows")
     upsert.add_argument("--compact", action="store_true", help="then write all current reviews as a new snapshot")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from treelens.functions.draws import is_held_out
 from treelens.functions.entropy import JOINT, array_entropy, snap_to_zero, table_entropy
 from treelens.functions.sql import array_of, literal
-from treelens.jobs.ingest import ingest_features
+from treelens.jobs.ingest import load_files
 from treelens.operators.counts import combination_counts, commonest_in_array
 from treelens.operators.features import DOMAINS, FEATURES, LABEL
 from treelens.operators.frames import aggregate
-from treelens.sources.results import METRICS, TREE, save_table
+from treelens.sources.results import METRICS, TREE, Version, publishing
 from treelens.trees.analysis import summary
 from treelens.trees.spec import HELPFULNESS_TREE, TreeSpec
 from treelens.trees.training import fit_counts
@@ -59,36 +59,37 @@ def profile(features: DataFrame, weight: str = "1") -> DataFrame:
     )
 
 
-def _save_profile(figures: DataFrame, output: str) -> DataFrame:
-    saved = save_table(figures, output, PROFILE)
+def _save_profile(figures: DataFrame, version: Version) -> DataFrame:
+    saved = version.save(figures, PROFILE)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Review profile: %s", saved.first().asDict())
     return saved
 
 
-def save_run(nodes: DataFrame, output: str) -> SavedRun:
-    """Write a tree and its hold-out accuracy to `<output>/tree` and `<output>/metrics`, replacing earlier ones."""
-    tree = save_table(nodes, output, TREE)
-    return SavedRun(tree, save_table(summary(tree), output, METRICS))
+def save_run(nodes: DataFrame, version: Version) -> SavedRun:
+    """Add a tree and its hold-out accuracy to a version, as the tables `tree` and `metrics`."""
+    tree = version.save(nodes, TREE)
+    return SavedRun(tree, version.save(summary(tree), METRICS))
 
 
 def profile_files(spark: SparkSession, folder: str, output: str, strict: bool = False) -> DataFrame:
-    """Load the review files in `folder` and save their `profile` beside their features."""
-    features = ingest_features(spark, folder, output, strict).accepted
-    return _save_profile(profile(features), output)
+    """Load the review files in `folder` and publish their `profile` together with their features."""
+    with publishing(spark, output) as version:
+        return _save_profile(profile(load_files(spark, folder, version, "features", strict).accepted), version)
 
 
 def train_from_files(
     spark: SparkSession, folder: str, output: str, spec: TreeSpec = HELPFULNESS_TREE, strict: bool = False
 ) -> SavedRun:
-    """The whole program. Leaves features with their quarantine, profile, tree and metrics in `output`.
+    """The whole program. Publishes features with their quarantine, profile, tree and metrics, all at once.
 
     The text is read once and the features once more; everything else comes from their counts.
     """
     unknown = [name for name in spec.columns if name not in FEATURES]
     if unknown:
         raise ValueError(f"Unknown attributes {unknown}; review files give {list(FEATURES)}")
-    features = ingest_features(spark, folder, output, strict).accepted
-    counts = materialize(combination_counts(features, FEATURES, HELD_OUT))
-    _save_profile(profile(counts, weight="n + n_test"), output)
-    return save_run(fit_counts(counts, spec), output)
+    with publishing(spark, output) as version:
+        features = load_files(spark, folder, version, "features", strict).accepted
+        counts = materialize(combination_counts(features, FEATURES, HELD_OUT))
+        _save_profile(profile(counts, weight="n + n_test"), version)
+        return save_run(fit_counts(counts, spec), version)

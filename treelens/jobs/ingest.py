@@ -1,7 +1,7 @@
 """From a folder of review files to a table, with a quarantine for the lines that are not reviews.
 
-Both go into one table, partitioned by `outcome`, so that the text is read once and the two sides can
-never come from different runs.
+All lines are written in one pass, partitioned by `outcome`. The quarantine's line numbers then follow from the
+sizes of the blocks in that table, so the text is read only once.
 """
 
 from collections.abc import Mapping
@@ -10,61 +10,68 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.operators.features import FEATURES, RULES
-from treelens.operators.lines import parse_lines
+from treelens.operators.lines import IS_REJECTED, judge_lines
 from treelens.reporting import report_problem
-from treelens.sources.results import save_and_count
-from treelens.sources.review_files import read_lines
+from treelens.sources.results import Version, publishing
+from treelens.sources.review_files import PLACE, read_lines, report_hidden_files, with_line_numbers
 from treelens.sources.tables import REVIEW_FIELDS
 
 REVIEW_COLUMNS = {name: name for name in REVIEW_FIELDS}
 FEATURE_COLUMNS = {"review_id": "review_id", **{name: RULES[name] for name in FEATURES}}
-QUARANTINE_COLUMNS = ("block_start", "line_in_block", "line_text", "n_fields", "reason")
+QUARANTINE_COLUMNS = ("line_text", "n_fields", "reason")
 
-_MALFORMED = "lines are malformed"
+_TABLES = {"reviews": REVIEW_COLUMNS, "features": FEATURE_COLUMNS}
 
 
 class Loaded(NamedTuple):
-    """The two sides of a loaded table. Both begin with the `file_name` that a row came from."""
+    """The two sides of a loaded table. Both begin with `file_name`, and the quarantine goes on with `line_no`."""
 
     accepted: DataFrame
     quarantined: DataFrame
 
 
 def with_outcome(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Parse lines into the given columns where they are accepted, and keep their text where they are not."""
-    return parse_lines(lines).selectExpr(
-        "file_name",
-        *(f"IF(reason IS NULL, {value}, NULL) AS {name}" for name, value in columns.items()),
-        *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in QUARANTINE_COLUMNS),
-        "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome",
+    """Parse lines into the given columns where they are accepted, and keep their text where they are rejected."""
+    return judge_lines(lines).selectExpr(
+        *PLACE,
+        *(f"IF(status = 'accepted', {value}, NULL) AS {name}" for name, value in columns.items()),
+        *(f"IF({IS_REJECTED}, {name}, NULL) AS {name}" for name in QUARANTINE_COLUMNS),
+        "IF(status = 'accepted', 'accepted', 'other') AS outcome",
     )
 
 
 def by_outcome(table: DataFrame) -> Loaded:
-    """Take a table written from `with_outcome` apart again. Each side reads only its own partition."""
+    """Take a table written from `with_outcome` apart again."""
+    rejected = with_line_numbers(table.where("outcome = 'other' AND reason IS NOT NULL"), table)
     return Loaded(
-        table.where("outcome = 'accepted'").drop("outcome", *QUARANTINE_COLUMNS),
-        table.where("outcome = 'quarantined'").select("file_name", *QUARANTINE_COLUMNS),
+        table.where("outcome = 'accepted'").drop("outcome", *PLACE[1:], *QUARANTINE_COLUMNS),
+        rejected.select("file_name", "line_no", *QUARANTINE_COLUMNS),
     )
 
 
-def _load(spark: SparkSession, folder: str, output: str, name: str, columns: Mapping[str, str], strict: bool) -> Loaded:
-    rows = with_outcome(read_lines(spark, folder), columns)
-    if strict:
-        report_problem(by_outcome(rows).quarantined.count(), _MALFORMED, strict)
-    table, n_malformed = save_and_count(rows, output, name, where="reason IS NOT NULL", partition_by=("outcome",))
-    report_problem(n_malformed, f"{_MALFORMED} and were quarantined")
-    return by_outcome(table)
+def load_files(spark: SparkSession, folder: str, version: Version, name: str, strict: bool) -> Loaded:
+    """Add the table `reviews` or `features` to a version, together with `<name>_quarantine`."""
+    report_hidden_files(spark, folder, strict)
+    rows = with_outcome(read_lines(spark, folder), _TABLES[name])
+    table, n_malformed = version.save_and_count(rows, name, where="reason IS NOT NULL", partition_by=["outcome"])
+    report_problem(n_malformed, "lines are malformed", strict)
+    accepted, quarantined = by_outcome(table)
+    return Loaded(
+        version.expose(name, f"{name}/outcome=accepted", accepted.schema),
+        version.save(quarantined if n_malformed else quarantined.limit(0), f"{name}_quarantine"),
+    )
 
 
 def ingest_reviews(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Loaded:
-    """Write the typed reviews of all files in `folder` to `<output>/reviews`, replacing the earlier table.
+    """Publish the typed reviews of all files in `folder` as the table `reviews` of `output`.
 
-    When `strict`, a malformed line fails the job before the earlier table is touched.
+    When `strict`, a malformed line or a file that Spark would skip fails the job, and the earlier table stays.
     """
-    return _load(spark, folder, output, "reviews", REVIEW_COLUMNS, strict)
+    with publishing(spark, output) as version:
+        return load_files(spark, folder, version, "reviews", strict)
 
 
 def ingest_features(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Loaded:
-    """Like `ingest_reviews`, but keep only the id and the five features, in `<output>/features`."""
-    return _load(spark, folder, output, "features", FEATURE_COLUMNS, strict)
+    """Like `ingest_reviews`, but keep only the id and the five features, in the table `features`."""
+    with publishing(spark, output) as version:
+        return load_files(spark, folder, version, "features", strict)

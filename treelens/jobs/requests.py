@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from treelens.operators.counts import combination_counts
 from treelens.operators.features import MULTIWAY_FEATURES
 from treelens.reporting import report_problem
-from treelens.sources.results import save_and_count, save_table
+from treelens.sources.results import publishing
 from treelens.trees.training import check_requests, fit_requests
 
 REJECTED = "rejected_requests"
@@ -13,12 +13,13 @@ TREES = "trees"
 
 
 def train_requested(features: DataFrame, requests: DataFrame, domains: DataFrame, output: str) -> DataFrame:
-    """Save the trees of all valid requests to `<output>/trees`, given training rows with the ten attributes.
+    """Publish the `trees` of all valid requests in `output`, given training rows with the ten attributes.
 
-    Before any training, the invalid requests are saved with their `problem` to `<output>/rejected_requests`.
+    The invalid requests are reported before any training, and published with their `problem` as `rejected_requests`.
     """
     invalid = check_requests(requests, MULTIWAY_FEATURES).where("problem IS NOT NULL")
-    _, n_invalid = save_and_count(invalid, output, REJECTED)
-    report_problem(n_invalid, f"training requests are invalid; see {output}/{REJECTED}")
-    counts = combination_counts(features, MULTIWAY_FEATURES)
-    return save_table(fit_requests(counts, MULTIWAY_FEATURES, requests, domains), output, TREES)
+    with publishing(features.sparkSession, output) as version:
+        _, n_invalid = version.save_and_count(invalid, REJECTED)
+        report_problem(n_invalid, f"training requests are invalid; see the table {REJECTED} in {output}")
+        counts = combination_counts(features, MULTIWAY_FEATURES)
+        return version.save(fit_requests(counts, MULTIWAY_FEATURES, requests, domains), TREES)

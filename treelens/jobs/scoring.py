@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from treelens.operators.features import MULTIWAY_FEATURES, multiway_features
 from treelens.reporting import report_problem
-from treelens.sources.results import save_and_count
+from treelens.sources.results import publishing
 from treelens.trees.scoring import score
 
 PREDICTIONS = "predictions"
@@ -13,13 +13,12 @@ _NO_BRANCH = "reviews have a value for which the tree has no branch"
 
 
 def score_reviews(reviews: DataFrame, nodes: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Write (review_id, node_path, status, prediction) to `<output>/predictions`, replacing the earlier table.
+    """Publish (review_id, node_path, status, prediction) as the table `predictions` of `output`.
 
-    When `strict`, a review without a branch fails the job before the earlier table is touched.
+    When `strict`, a review without a branch fails the job, and the earlier table stays.
     """
     scored = score(multiway_features(reviews), nodes, MULTIWAY_FEATURES).drop(*MULTIWAY_FEATURES)
-    if strict:
-        report_problem(scored.where("status = 'no_branch'").count(), _NO_BRANCH, strict)
-    saved, n_no_branch = save_and_count(scored, output, PREDICTIONS, where="status = 'no_branch'")
-    report_problem(n_no_branch, _NO_BRANCH)
+    with publishing(reviews.sparkSession, output) as version:
+        saved, n_no_branch = version.save_and_count(scored, PREDICTIONS, where="status = 'no_branch'")
+        report_problem(n_no_branch, _NO_BRANCH, strict)
     return saved

@@ -62,6 +62,12 @@ def unpivot(rows: DataFrame, attributes: Sequence[str] | Mapping[str, str], keep
     return rows.selectExpr(*keep, f"stack({len(values)}, {entries}) AS (attribute, value)")
 
 
+def row_hash(rows: DataFrame) -> str:
+    """An expression that tells rows apart, from all columns that Spark can hash."""
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return f"xxhash64({', '.join(hashable)})"
+
+
 def task_count(spark: SparkSession) -> int:
     """The width of a shuffle: what the session is set up for, even while few executors have started."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelens.functions.sql import quoted
-from treelens.operators.frames import aggregate, small_table, task_count
+from treelens.operators.frames import aggregate, row_hash, small_table, task_count
 from treelens.workspace import Measured, fits_broadcast
 
 SLICE_SETTING = "spark.treelens.rowsPerSlice"
@@ -32,27 +32,41 @@ def salted_join(
     that each causes; without it the rows are counted, so they should be cheap to read twice. The salt is a
     hash of the row, which a retried task repeats.
     """
-    key_hash = F.xxhash64(*map(quoted, keys))
-    loads = rows.select(key_hash, F.lit(1)) if load is None else load.select(key_hash, "n")
-    hot = _hot_keys(loads.toDF("key_hash", "n"))
+    hot = _hot_keys(rows, keys) if load is None else _hot_keys(load, keys, weight="n")
+    rows, other, salts = _salted(rows, other, keys, hot, "row salt")
+    return rows.join(other, [*keys, *salts], how).drop(*salts)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be hot on either side. Each slice of one side meets each of the other once."""
+    left_hot, right_hot = _hot_keys(left, keys), _hot_keys(right, keys)
+    left, right, left_salts = _salted(left, right, keys, left_hot, "left salt")
+    right, left, right_salts = _salted(right, left, keys, right_hot, "right salt")
+    return left.join(right, [*keys, *left_salts, *right_salts]).drop(*left_salts, *right_salts)
+
+
+def _salted(
+    dealt: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: list[tuple[int, int]], name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a column `name` to be joined on, if any key is hot, and the list of the added columns."""
     if not hot:
-        return rows.join(other, list(keys), how)
+        return dealt, repeated, []
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        slices = F.broadcast(small_table(rows.sparkSession, hot, "`hot key` BIGINT, `hot slices` BIGINT"))
-        marked = side.join(slices, key_hash == F.col("hot key"), "left")
-        return marked.withColumn("hot salt", F.expr(salt)).drop("hot key", "hot slices")
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        slices = F.broadcast(small_table(side.sparkSession, hot, "`hot key` BIGINT, `hot slices` BIGINT"))
+        marked = side.join(slices, F.xxhash64(*map(quoted, keys)) == F.col("hot key"), "left")
+        return marked.withColumn(name, F.expr(salt)).drop("hot key", "hot slices")
 
-    hashable = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    dealt = salted(rows, f"pmod(xxhash64({hashable}), coalesce(`hot slices`, 1L))")
-    repeated = salted(other, "explode(sequence(0L, coalesce(`hot slices`, 1L) - 1))")
-    return dealt.join(repeated, [*keys, "hot salt"], how).drop("hot salt")
+    n_slices = "coalesce(`hot slices`, 1L)"
+    one_slice, all_slices = f"pmod({row_hash(dealt)}, {n_slices})", f"explode(sequence(0L, {n_slices} - 1))"
+    return with_salt(dealt, one_slice), with_salt(repeated, all_slices), [name]
 
 
-def _hot_keys(loads: DataFrame) -> list[tuple[int, int]]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> list[tuple[int, int]]:
     """The hashes of the keys that are too heavy for one task, each with its number of slices."""
-    spark = loads.sparkSession
+    spark = rows.sparkSession
     per_slice = int(spark.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    heavy = aggregate(loads, ["key_hash"], "sum(n) AS n").where(f"n > {per_slice}")
+    hashed = rows.select(F.xxhash64(*map(quoted, keys)).alias("key_hash"), F.expr(f"{weight} AS n"))
+    heavy = aggregate(hashed, ["key_hash"], "sum(n) AS n").where(f"n > {per_slice}")
     busiest = heavy.orderBy(F.desc("n")).limit(MOST_HOT_KEYS)
     return busiest.selectExpr("key_hash", f"least(ceil(n / {per_slice}), {4 * task_count(spark)})").collect()

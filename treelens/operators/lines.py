@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from treelens.functions.sql import literal
 from treelens.functions.text import strict_date, strict_integer
+from treelens.operators.features import FEATURES, derived
 from treelens.operators.frames import aggregate
-from treelens.operators.ordering import running_totals
+from treelens.operators.ordering import running_totals, top_rows
 from treelens.sources.tables import REVIEW_FIELDS
 from treelens.workspace import broadcast_if_small
 
@@ -20,6 +21,10 @@ HEADER = "\t".join(REVIEW_FIELDS)
 # A line must reach as far as the body, the last field that a feature is made from.
 FEWEST_FIELDS = list(REVIEW_FIELDS).index("review_body") + 1
 LINES_PER_STRETCH = 65_536
+PREVIEW_ROWS = 50
+LINES_PER_PREVIEW_STEP = 1024
+
+IS_REJECTED = "status NOT IN ('header', 'empty', 'accepted')"
 
 
 def _typed_field(name: str) -> str:
@@ -54,7 +59,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     which takes enough fields and whole numbers for stars and helpful votes. Other numbers and the date
     become null when they are malformed, and fields beyond the fifteenth are ignored.
     """
-    return _with_fields(lines.where("line_text <> ''")).selectExpr(
+    return _parsed(lines.where("line_text <> ''"))
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for all lines, which have `is_header`, with a `status`: header, empty, the reason or accepted."""
+    status = "CASE WHEN is_header THEN 'header' WHEN line_text = '' THEN 'empty' ELSE coalesce(reason, 'accepted') END"
+    return _parsed(lines).withColumn("status", F.expr(status))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return _with_fields(lines).selectExpr(
         *lines.columns,
         "IF(fields = array(''), 0, size(fields)) AS n_fields",
         f"{_REASON} AS reason",
@@ -81,6 +96,28 @@ def number_lines(lines: DataFrame, lines_per_stretch: int = LINES_PER_STRETCH) -
     return stretched.join(offsets, stretch).selectExpr(*lines.columns, f"n_lines_before + {rank} - 1 AS row_index")
 
 
+def preview(archive: DataFrame, count: int = PREVIEW_ROWS, first_step: int = LINES_PER_PREVIEW_STEP) -> DataFrame:
+    """The position, place and features of the first `count` accepted lines, by file_name and line_no.
+
+    The two key columns tell where the leading lines end. Only their text is read, and the range is widened
+    until it holds enough accepted lines or the archive ends.
+    """
+    place = ["file_name", "line_no"]
+    stretched = archive.selectExpr(*place, f"line_no DIV {first_step} AS stretch")
+    stretches = aggregate(stretched, ["file_name", "stretch"], "count(*) AS n", "max(line_no) AS line_no")
+    stretches, totals = running_totals(stretches, place, ["n"])
+    n_read = first_step
+    while True:
+        (end,) = aggregate(stretches.where(f"n_before < {n_read}"), [], "max((file_name, line_no))").first()
+        last_file, last_line = map(literal, end or ("", 0))
+        leading = archive.where(f"file_name < {last_file} OR (file_name = {last_file} AND line_no <= {last_line})")
+        accepted = parse_lines(drop_first_lines(leading)).where("reason IS NULL")
+        if n_read >= totals["n"] or accepted.count() >= count:
+            first = top_rows(accepted.selectExpr(*place, *derived(FEATURES)), place, count)
+            return first.select("position", *place, *FEATURES)
+        n_read *= 16
+
+
 def file_report(archive: DataFrame) -> DataFrame:
     """Per archived file: header_ok, n_lines, and how many later lines are empty, accepted and rejected."""
     kinds = {"n_empty": 0, "n_accepted": 1, "n_rejected": 2}

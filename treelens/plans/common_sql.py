@@ -63,8 +63,8 @@ def long_form(source: str, names: Sequence[str]) -> str:
     return f"(SELECT *, unnest({tests(names)}, recursive := true) FROM {source})"
 
 
-def features(source: str = "reviews", name: str = "features") -> str:
-    """The usable rows of `source` with the ten text attributes, their digest, side and a row number."""
+def features(source: str = "reviews", name: str = "features", where: str = "usable") -> str:
+    """The chosen rows of `source` with the ten text attributes, their digest, side and a row number."""
     return f"""{name} AS MATERIALIZED (
         SELECT * EXCLUDE (star_rating, vine, verified_purchase, product_category),
             row_number() OVER () AS row_no,
@@ -74,17 +74,18 @@ def features(source: str = "reviews", name: str = "features") -> str:
                 AS body_length,
             raw.vine AS vine_mark,
             raw.verified_purchase AS purchase_mark,
-            IF(raw.star_rating < 3, 'low', 'high') AS star_rating,
+            raw.star_rating IS NOT NULL AND helpful_votes IS NOT NULL AS usable,
+            CASE raw.star_rating < 3 WHEN true THEN 'low' WHEN false THEN 'high' END AS star_rating,
             raw.star_rating::VARCHAR AS stars,
             IF(body_length < 200, 'short', 'long') AS review_length,
             IF(raw.vine = 'Y', 'true', 'false') AS vine,
             IF(raw.verified_purchase = 'Y', 'true', 'false') AS verified_purchase,
-            IF(helpful_votes > 0, 'Helpful', 'Not Helpful') AS helpful_vote,
+            CASE helpful_votes > 0 WHEN true THEN 'Helpful' WHEN false THEN 'Not Helpful' END AS helpful_vote,
             coalesce(raw.product_category, 'missing') AS product_category,
             coalesce(strftime(review_date, '%Y'), 'missing') AS review_year,
             coalesce(strftime(review_date, '%m'), 'missing') AS review_month
         FROM {source} AS raw
-        WHERE raw.star_rating IS NOT NULL AND helpful_votes IS NOT NULL)"""
+        WHERE {where})"""
 
 
 def gains(observations: str) -> str:

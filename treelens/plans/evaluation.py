@@ -8,7 +8,16 @@ from treelens.functions.reviews import HELPFUL
 from treelens.jobs.helpfulness import HELD_OUT, save_run
 from treelens.operators import metrics
 from treelens.operators.counts import combination_counts, roll_up
-from treelens.operators.features import ATTRIBUTES, DOMAINS, FEATURES, LABEL, LABELS, MULTIWAY_ATTRIBUTES, derived
+from treelens.operators.features import (
+    ATTRIBUTES,
+    DOMAINS,
+    FEATURES,
+    LABEL,
+    LABELS,
+    MULTIWAY_ATTRIBUTES,
+    USABLE,
+    derived,
+)
 from treelens.operators.ordering import top_per_group
 from treelens.plans.inputs import (
     helpfulness_tree,
@@ -17,12 +26,14 @@ from treelens.plans.inputs import (
     stored_features,
     stored_multiway_features,
 )
+from treelens.sources.results import publishing
+from treelens.sources.tables import read_table
 from treelens.trees import analysis, experiments
 from treelens.trees.estimator import ID3Classifier
 from treelens.trees.scoring import PREDICTION, route, score
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
 from treelens.trees.training import fit, fit_counts, level_grower
-from treelens.workspace import materialize, new_folder, store
+from treelens.workspace import materialize, scratch_folder, store
 
 PRODUCT_TREE = replace(HELPFULNESS_TREE, threshold=20)
 SWEPT_THRESHOLDS = (20, 100, 500, 2500, 12500)
@@ -32,10 +43,11 @@ _TRIAL_COLUMNS = ("n_train", "n_nodes", "root_attribute", "n_test", "n_correct",
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction for every stored review, from the helpfulness tree as a `pyspark.ml` model."""
-    rows = split_and_store(stored_features(spark, data_dir))
-    model = ID3Classifier(inputCols=ATTRIBUTES, labelCol=LABEL, domains=DOMAINS).fit(rows.where("NOT is_test"))
-    return model.transform(rows).select("review_id", "prediction")
+    """A prediction for every stored review from a `pyspark.ml` model; null where the tree asks for missing stars."""
+    reviews = read_table(spark, data_dir, "reviews")
+    rows = split_and_store(reviews.selectExpr("review_id", f"{USABLE} AS usable", *derived(FEATURES)))
+    learner = ID3Classifier(inputCols=ATTRIBUTES, labelCol=LABEL, domains=DOMAINS, handleInvalid="keep")
+    return learner.fit(rows.where("usable AND NOT is_test")).transform(rows).select("review_id", "prediction")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +57,15 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("review_id", f"{LABEL} AS label", "node_path AS leaf_path", "prediction")
 
 
-def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the helpfulness tree with its shape and hold-out result, and return that record as read back."""
-    return save_run(helpfulness_tree(spark, data_dir), new_folder(spark, "model")).metrics
+    with publishing(spark, output or scratch_folder(spark, "output")) as version:
+        return save_run(helpfulness_tree(spark, data_dir), version).metrics
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split, train, test and save, in one pass over the stored reviews."""
-    return write_results(spark, data_dir).select("n_train", "n_test", "n_correct", "n_unknown", "accuracy")
+    return write_results(spark, data_dir, output).select("n_train", "n_test", "n_correct", "n_unknown", "accuracy")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,12 @@ _FALLBACK = """answered AS (
                FROM visits JOIN nodes USING (path) WHERE n_rows > 0 GROUP BY row_no) AS u USING (row_no)
     LEFT JOIN nodes AS n ON n.path = u.used_path)"""
 
-TREE_PREDICT = query(*_ALL_SCORED, "SELECT review_id, prediction FROM scored")
+TREE_PREDICT = query(
+    features(where="true"),
+    small_trees(trains_on="usable AND NOT is_test"),
+    walked("true"),
+    "SELECT review_id, prediction FROM scored",
+)
 
 HOLDOUT_PREDICTIONS = query(
     *_TESTED, "SELECT review_id, helpful_vote AS label, path AS leaf_path, prediction FROM scored"

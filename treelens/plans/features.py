@@ -24,7 +24,9 @@ def multiway_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _beside_source(spark: SparkSession, data_dir: str, feature: str, source: str, name: str) -> DataFrame:
-    return stored_features(spark, data_dir, f"{source} AS {name}").select("review_id", name, feature)
+    """One row for every review. Stars and votes that are null have no bin and no label."""
+    reviews = read_table(spark, data_dir, "reviews")
+    return reviews.selectExpr("review_id", f"{source} AS {name}", *features.derived([feature]))
 
 
 def bin_star_rating(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,19 @@ REVIEW_FEATURES = query(features(), f"SELECT review_id, {TYPED_FEATURES} FROM fe
 
 MULTIWAY_FEATURES = query(features(), f"SELECT review_id, {', '.join(TEN)} FROM features")
 
-BIN_STAR_RATING = query(features(), "SELECT review_id, stars::INT AS stars, star_rating FROM features")
+_ALL = features(where="true")
 
-BIN_REVIEW_LENGTH = query(features(), "SELECT review_id, body_length, review_length FROM features")
+BIN_STAR_RATING = query(_ALL, "SELECT review_id, stars::INT AS stars, star_rating FROM features")
 
-FLAG_VINE = query(features(), "SELECT review_id, vine_mark AS mark, vine = 'true' AS vine FROM features")
+BIN_REVIEW_LENGTH = query(_ALL, "SELECT review_id, body_length, review_length FROM features")
+
+FLAG_VINE = query(_ALL, "SELECT review_id, vine_mark AS mark, vine = 'true' AS vine FROM features")
 
 FLAG_VERIFIED_PURCHASE = query(
-    features(), "SELECT review_id, purchase_mark AS mark, verified_purchase = 'true' AS verified_purchase FROM features"
+    _ALL, "SELECT review_id, purchase_mark AS mark, verified_purchase = 'true' AS verified_purchase FROM features"
 )
 
-LABEL_HELPFUL = query(features(), "SELECT review_id, helpful_votes, helpful_vote FROM features")
+LABEL_HELPFUL = query(_ALL, "SELECT review_id, helpful_votes, helpful_vote FROM features")
 
 SELECT_ATTRIBUTE = query(features(), f"SELECT review_id, attribute, value FROM {long_form('features', FIVE)}")
 

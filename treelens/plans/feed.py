@@ -1,27 +1,33 @@
 """Incremental and streaming jobs run over the stored history of deliveries.
 
 The history is played back in arrival order, and a job is stopped and started again between batches,
-as a scheduler would run it. Each query returns what its job has stored at the end.
+as a scheduler would run it. Each query returns what its job has stored in `output` at the end. Without
+such a folder, that lasts until the application ends.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from treelens.jobs.feature_counts import FeatureCounts
-from treelens.operators.features import review_features
-from treelens.sources.line_archive import RestoredFiles
+from treelens.jobs.promotion import ModelStore
+from treelens.operators.features import MULTIWAY_FEATURES, USABLE, derived, review_features
+from treelens.operators.versions import latest
+from treelens.sources.line_archive import restore_files
 from treelens.sources.results import TREE, load_table
 from treelens.sources.tables import REVIEW_FIELDS, read_models, read_table
-from treelens.sources.versioned import VersionedTable
+from treelens.sources.versioned import KEY, STAMP, VersionedTable
 from treelens.streaming import files, gain, online, pairing, retraining, scoring
 from treelens.streaming.replay import Replay, play, state_partitions_for, time_slices
 from treelens.trees.catalogue import newest_model
 from treelens.trees.nodes import TREE_COLUMNS
-from treelens.workspace import new_folder
+from treelens.workspace import Scratch, scratch_folder
 
 BATCHES = 2
 
+_ARRIVAL_TIMES = {"review_feed": "arrived_at", "prediction_log": "scored_at"}
+
 
 def _apply_feed(spark: SparkSession, data_dir: str, apply: Callable[[int, DataFrame], object]) -> None:
     """Apply the feed in batches, and the last one again, as a restarted job does."""
@@ -30,77 +36,97 @@ def _apply_feed(spark: SparkSession, data_dir: str, apply: Callable[[int, DataFr
         apply(number, deliveries)
 
 
-def _feed(spark: SparkSession, data_dir: str, slices: int = BATCHES) -> Replay:
-    return Replay(read_table(spark, data_dir, "review_feed"), "arrived_at", new_folder(spark, "feed"), slices)
-
-
-def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _play(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    start_job: Callable[..., StreamingQuery],
+    tables: tuple[str, ...] = ("review_feed",),
+    **settings,
+) -> str:
+    """Run a job on the streams of the named tables, and return its output folder."""
+    output = output or scratch_folder(spark, "output")
+    with Scratch():
+        replays = [
+            Replay(read_table(spark, data_dir, name), _ARRIVAL_TIMES[name], scratch_folder(spark, name), BATCHES)
+            for name in tables
+        ]
+        play(replays, lambda *streams: start_job(*streams, output=output, **settings))
+    return output
+
+
+def merge_review_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored reviews with the feed upserted, so that each review has its latest version."""
-    table = VersionedTable(spark, new_folder(spark, "reviews"), REVIEW_FIELDS)
+    table = VersionedTable(spark, output or scratch_folder(spark, "output"), REVIEW_FIELDS)
     table.start_from(read_table(spark, data_dir, "reviews"))
     _apply_feed(spark, data_dir, table.upsert)
     return table.current().drop("changed_at")
 
 
-def refresh_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_feature_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature counts of all current reviews, updated batch by batch without a recount."""
-    counts = FeatureCounts(spark, new_folder(spark, "feature-counts"))
+    counts = FeatureCounts(spark, output or scratch_folder(spark, "output"))
     counts.start_from(read_table(spark, data_dir, "reviews"))
     _apply_feed(spark, data_dir, counts.apply)
     return counts.current()
 
 
-def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def promote_retrained_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The saved trees, joined by one trained on the current reviews if it beats the newest on the hold-out."""
+    stored, delivered = (read_table(spark, data_dir, name) for name in ("reviews", "review_feed"))
+    # Versions are reduced to their attributes before they are compared, so no review text is shuffled.
+    versions = stored.unionByName(delivered, allowMissingColumns=True).selectExpr(
+        KEY, *STAMP, f"{USABLE} AS usable", *derived(MULTIWAY_FEATURES)
+    )
+    models = ModelStore(spark, output or scratch_folder(spark, "output"))
+    models.start_from(read_models(spark, data_dir))
+    trial = models.challenge(latest(versions, [KEY], list(STAMP)).where("usable"))
+    nodes = trial.beside(models.models())
+    return nodes.selectExpr("model_id", "path AS node_path", "split_attribute", "prediction", "trial.*")
+
+
+def stream_review_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of all review files, loaded as they land in a watched folder."""
-    output = new_folder(spark, "watch")
-    restored = RestoredFiles(read_table(spark, data_dir, "review_lines"), new_folder(spark, "files"))
-    for count in (len(restored) // 2, None):
-        files.watch_review_files(spark, restored.deliver(count), output).awaitTermination()
+    output, archive = output or scratch_folder(spark, "output"), read_table(spark, data_dir, "review_lines")
+    with Scratch():
+        inbox = scratch_folder(spark, "files")
+        for lands_now in ("hash(file_name) < 0", "hash(file_name) >= 0"):
+            restore_files(archive.where(lands_now), inbox)
+            files.watch_review_files(spark, inbox, output).awaitTermination()
     return files.loaded_so_far(spark, output).accepted
 
 
-def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivery scored with the newest saved tree."""
-    output, tree = new_folder(spark, "feed-scores"), newest_model(read_models(spark, data_dir))
-    play([_feed(spark, data_dir)], lambda feed: scoring.score_feed(feed, tree, output))
+    output = _play(spark, data_dir, output, scoring.score_feed, nodes=newest_model(read_models(spark, data_dir)))
     return load_table(spark, output, scoring.PREDICTIONS)
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The newest saved tree's accuracy on the feed day by day, with late deliveries set apart."""
-    output, tree = new_folder(spark, "daily-accuracy"), newest_model(read_models(spark, data_dir))
-    play([_feed(spark, data_dir)], lambda feed: scoring.track_daily_accuracy(feed, tree, output))
+    tree = newest_model(read_models(spark, data_dir))
+    output = _play(spark, data_dir, output, scoring.track_daily_accuracy, nodes=tree)
     return load_table(spark, output, scoring.DAILY_ACCURACY)
 
 
-def stream_information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_information_gain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each attribute's gains over the distinct versions in the feed."""
-    output, replay = new_folder(spark, "feed-gains"), _feed(spark, data_dir)
-    partitions = state_partitions_for(replay.rows)
-    play([replay], lambda feed: gain.track_gains(feed, output, state_partitions=partitions))
-    return load_table(spark, output, gain.GAINS)
+    partitions = state_partitions_for(read_table(spark, data_dir, "review_feed"))
+    return load_table(spark, _play(spark, data_dir, output, gain.track_gains, state_partitions=partitions), gain.GAINS)
 
 
-def stream_pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Logged predictions matched with the votes that their reviews get in the following week."""
-    output, log = new_folder(spark, "pairs"), read_table(spark, data_dir, "prediction_log")
-    replays = [Replay(log, "scored_at", new_folder(spark, "predictions"), BATCHES), _feed(spark, data_dir)]
-    busy = [pairing.busy_reviews(replay.rows) for replay in replays]
-    partitions = state_partitions_for(*(replay.rows for replay in replays))
-    play(replays, lambda *streams: pairing.pair_predictions(*streams, output, *busy, state_partitions=partitions))
-    return load_table(spark, output, pairing.PAIRS)
+    output = _play(spark, data_dir, output, pairing.pair_predictions, ("prediction_log", "review_feed"))
+    return pairing.pairs_so_far(spark, output)
 
 
-def stream_retrain_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The helpfulness tree of the feed's current reviews, retrained after every batch."""
-    output = new_folder(spark, "feed-model")
-    play([_feed(spark, data_dir)], lambda feed: retraining.keep_tree_current(feed, output))
-    return load_table(spark, output, TREE).select(*TREE_COLUMNS)
+    return load_table(spark, _play(spark, data_dir, output, retraining.keep_tree_current), TREE).select(*TREE_COLUMNS)
 
 
-def stream_online_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A helpfulness tree grown in one pass over the feed, in as many batches as it can have levels of splits."""
-    output = new_folder(spark, "online-model")
-    replay = _feed(spark, data_dir, slices=len(online.ONLINE_TREE.attributes))
-    play([replay], lambda feed: online.grow_online(review_features(feed), output))
+def stream_online_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A helpfulness tree grown in one pass over the feed."""
+    output = _play(spark, data_dir, output, lambda feed, output: online.grow_online(review_features(feed), output))
     return online.OnlineTree(spark, output).nodes()

@@ -8,6 +8,7 @@ from treelens.plans.common_sql import (
     TYPED_FEATURES,
     features,
     gains,
+    large_trees,
     listed,
     long_form,
     query,
@@ -64,3 +65,25 @@ STREAM_PAIR_PREDICTIONS = """
 STREAM_RETRAIN_TREE = query(
     _CURRENT, features("delivered"), small_trees(trains_on="true"), f"SELECT {TREE_COLUMNS} FROM nodes"
 )
+
+_OLD_RESULT = query(
+    NEWEST_TREE,
+    walked(),
+    "SELECT tree AS old_id, IF(tree IS NULL, NULL, (SELECT count(*) FROM scored WHERE is_right)) AS n_old FROM trees",
+)
+_NEW_TREE = query(large_trees(), walked(), "SELECT *, (SELECT count(*) FROM scored WHERE is_right) AS n_new FROM nodes")
+
+PROMOTE_RETRAINED_TREE = query(
+    _CURRENT,
+    features("merged"),
+    f"""challenger AS MATERIALIZED ({_NEW_TREE}),
+    trial AS MATERIALIZED (
+        SELECT coalesce(old_id, 0) + 1 AS new_id,
+            (SELECT count(*) FROM features WHERE NOT is_test) AS n_train,
+            (SELECT count(*) FROM features WHERE is_test) AS n_test,
+            n_old AS n_correct_old, n_new AS n_correct_new, coalesce(n_new > n_old, true) AS promoted
+        FROM ({_OLD_RESULT}), (SELECT DISTINCT n_new FROM challenger))""",
+    """SELECT * EXCLUDE (new_id)
+       FROM (FROM saved_trees UNION ALL
+             SELECT new_id, path, split_attribute, prediction FROM challenger, trial WHERE promoted), trial""",
+)

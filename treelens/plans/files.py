@@ -1,46 +1,63 @@
-"""Queries over the delivered review files, which the table `review_lines` archives line by line."""
+"""Queries over the delivered review files, which the table `review_lines` archives line by line.
+
+Those that run a job take an `output` folder. Without one, its tables last until the application ends.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treelens.jobs.audit import audit_files
 from treelens.jobs.helpfulness import profile_files, train_from_files
 from treelens.jobs.ingest import ingest_reviews
 from treelens.operators import lines
-from treelens.operators.features import FEATURES, SOURCE_COLUMNS, derived
-from treelens.operators.ordering import top_rows
-from treelens.sources.line_archive import RestoredFiles
+from treelens.operators.features import SOURCE_COLUMNS
+from treelens.sources.line_archive import restore_files
 from treelens.sources.review_files import read_lines
 from treelens.sources.tables import read_table
 from treelens.trees.nodes import TREE_COLUMNS
-from treelens.workspace import new_folder
-
-PREVIEW_ROWS = 50
+from treelens.workspace import Scratch, scratch_folder
 
 
 def _restored_folder(spark: SparkSession, data_dir: str) -> str:
-    return RestoredFiles(read_table(spark, data_dir, "review_lines"), new_folder(spark, "files")).deliver()
+    folder = scratch_folder(spark, "files")
+    restore_files(read_table(spark, data_dir, "review_lines"), folder)
+    return folder
+
 
+def _run[T](job: Callable[[SparkSession, str, str], T], spark: SparkSession, data_dir: str, output: str | None) -> T:
+    """Run a job on the restored files, which are deleted again afterwards."""
+    output = output or scratch_folder(spark, "output")
+    with Scratch():
+        return job(spark, _restored_folder(spark, data_dir), output)
 
-def helpfulness_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def helpfulness_tree_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw files to a saved tree; every node comes with the tree's hold-out accuracy."""
-    run = train_from_files(spark, _restored_folder(spark, data_dir), new_folder(spark, "helpfulness"))
+    run = _run(train_from_files, spark, data_dir, output)
     result = run.metrics.selectExpr("struct(n_test, n_correct, accuracy)").scalar()
     return run.tree.withColumn("result", result).select(*TREE_COLUMNS, "result.*")
 
 
-def review_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw files to their row count, entropies, gain of review length and commonest rating."""
-    return profile_files(spark, _restored_folder(spark, data_dir), new_folder(spark, "profile"))
+    return _run(profile_files, spark, data_dir, output)
 
 
-def ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_review_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw files to a typed review table; malformed lines go to its quarantine."""
-    loaded = ingest_reviews(spark, _restored_folder(spark, data_dir), new_folder(spark, "ingest"))
-    return loaded.accepted.drop("file_name")
+    return _run(ingest_reviews, spark, data_dir, output).accepted.drop("file_name")
+
+
+def audit_review_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every line of the raw files numbered and judged; a preview, the bad lines and a file report are saved too."""
+    return _run(audit_files, spark, data_dir, output).lines
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files' 15 fields as untouched text, before any validation, to see what was really delivered."""
-    return lines.raw_fields(read_lines(spark, _restored_folder(spark, data_dir)), keep=["file_name"])
+    below_headers = read_lines(spark, _restored_folder(spark, data_dir)).where("NOT is_header")
+    return lines.raw_fields(below_headers, keep=["file_name"])
 
 
 def skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +89,4 @@ def review_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the first 50 accepted lines in file order."""
-    accepted = _parsed_lines(spark, data_dir).where("reason IS NULL")
-    place = ["file_name", "line_no"]
-    first = top_rows(accepted.selectExpr(*place, *derived(FEATURES)), place, PREVIEW_ROWS)
-    return first.select("position", *place, *FEATURES)
+    return lines.preview(read_table(spark, data_dir, "review_lines"))

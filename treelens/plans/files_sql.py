@@ -95,3 +95,20 @@ PREVIEW_ROWS = query(
     f"""SELECT (row_number() OVER (ORDER BY file_name, line_no))::INT AS position, file_name, line_no, {TYPED_FEATURES}
         FROM features QUALIFY position <= 50""",
 )
+
+AUDIT_REVIEW_FOLDER = query(
+    PARSED_LINES,
+    """judged AS (
+        SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS place, f[3] AS third,
+            CASE WHEN place = 0 THEN 'header' WHEN l.line_text = '' THEN 'empty' ELSE coalesce(reason, 'accepted') END
+                AS status
+        FROM review_lines AS l LEFT JOIN checked USING (file_name, line_no)),
+    counted AS (
+        SELECT *, count(*) FILTER (status <> 'header') OVER so_far AS n_rows,
+            count(*) FILTER (status = 'accepted') OVER so_far AS n_accepted
+        FROM judged WINDOW so_far AS (ORDER BY file_name, place))""",
+    """SELECT file_name, place AS line_no, status, IF(status = 'accepted', third, NULL) AS review_id,
+           IF(status = 'header', NULL, n_rows - 1) AS row_index,
+           IF(status = 'accepted' AND n_accepted <= 50, n_accepted, NULL)::INT AS preview_position
+       FROM counted""",
+)

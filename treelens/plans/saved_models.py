@@ -14,13 +14,13 @@ from treelens.sources.tables import read_models, read_table
 from treelens.trees import catalogue
 from treelens.trees.ready_made import READY_MADE_LEAVES
 from treelens.trees.scoring import score, tree_from_leaves
-from treelens.workspace import new_folder
+from treelens.workspace import scratch_folder
 
 
-def score_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All stored reviews scored with the newest saved tree, written and read back."""
     tree = catalogue.newest_model(read_models(spark, data_dir))
-    return score_reviews(read_table(spark, data_dir, "reviews"), tree, new_folder(spark, "scores"))
+    return score_reviews(read_table(spark, data_dir, "reviews"), tree, output or scratch_folder(spark, "output"))
 
 
 def fixed_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from treelens.trees.cube import Cube
 from treelens.trees.levels import expand_nodes
 from treelens.trees.nodes import TREE_COLUMNS
 from treelens.trees.spec import HELPFULNESS_TREE, MULTIWAY_TREE
-from treelens.workspace import new_folder
+from treelens.workspace import Scratch, scratch_folder
 
 DEEP_TREE = replace(MULTIWAY_TREE, threshold=100)
 
@@ -38,9 +38,10 @@ def expand_node(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_nodes(rows, ["product_id"], "stars", LABEL, read_domains(spark, data_dir))
 
 
-def id3_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def id3_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The helpfulness tree, saved as a node table and read back."""
-    return save_table(helpfulness_tree(spark, data_dir), new_folder(spark, "model"), TREE).select(*TREE_COLUMNS)
+    output = output or scratch_folder(spark, "output")
+    return save_table(helpfulness_tree(spark, data_dir), output, TREE).select(*TREE_COLUMNS)
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,22 +67,23 @@ def id3_fit_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit(rows, HELPFULNESS_TREE, by).select(*by, *TREE_COLUMNS)
 
 
-def id3_fit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def id3_fit_settings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One tree per valid request in `fit_settings`. The invalid ones are reported before training starts."""
     rows = stored_multiway_features(spark, data_dir).where(TRAINING)
     requests = read_table(spark, data_dir, "fit_settings")
-    forest = train_requested(rows, requests, read_domains(spark, data_dir), new_folder(spark, "requested"))
+    forest = train_requested(rows, requests, read_domains(spark, data_dir), output or scratch_folder(spark, "output"))
     return forest.select("setting_id", *TREE_COLUMNS)
 
 
-def resume_tree_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_tree_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A deep tree trained in two sittings: the first saves two levels, and the second goes on from them."""
-    output = new_folder(spark, "deep-model")
+    output = output or scratch_folder(spark, "output")
     rows = stored_multiway_features(spark, data_dir).where(TRAINING)
     counts = save_table(combination_counts(rows, DEEP_TREE.columns), output, "counts")
-    training.fit_resumably(counts, DEEP_TREE, f"{output}/progress", most_levels=2)
-    finished = training.fit_resumably(counts, DEEP_TREE, f"{output}/progress")
-    return save_table(finished, output, TREE).select(*TREE_COLUMNS)
+    with Scratch():
+        training.fit_resumably(counts, DEEP_TREE, f"{output}/progress", most_levels=2)
+        finished = training.fit_resumably(counts, DEEP_TREE, f"{output}/progress")
+        return save_table(finished, output, TREE).select(*TREE_COLUMNS)
 
 
 def prune_tree(spark: SparkSession, data_dir: str) -> DataFrame:

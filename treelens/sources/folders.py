@@ -37,6 +37,13 @@ class Folder:
         own_path = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
         return sorted(f",{listing[1:-1]}".split(f",{own_path}/")[1:])
 
+    def has_any(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path(pattern)))
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._files.makeQualified(self._root).depth()
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -48,29 +55,31 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
-        partial = f".{uuid.uuid4().hex}.partial"
+        partial = f"{name}.{uuid.uuid4().hex}.partial"
         with closing(self._files.create(self._path(partial))) as stream:
             stream.write(content)
-        self.move(partial, name)
+        if self.exists(name) or not self._files.rename(self._path(partial), self._path(name)):
+            raise FileExistsError(f"Could not add {name} to {self._location}")
+
+    def read(self, name: str) -> str:
+        with closing(self._files.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def first_written(self, name: str, text: str) -> str:
         """Keep `text` in a small file unless an earlier run left one, and return what the file holds."""
         if not self.exists(name):
             self.write(name, text.encode())
-        with closing(self._files.open(self._path(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file, refusing to replace another."""
-        target_path = self._path(target)
-        if self._files.exists(target_path) or not self._files.rename(self._path(source), target_path):
-            raise OSError(f"Could not move {source} to {target} in {self._location}")
+        return self.read(name)
 
     def delete_on_exit(self) -> None:
-        """Make the folder and have it deleted when the application ends. Only for scratch folders."""
+        """Make the folder and have it deleted when the application ends. Only for a new, unique name."""
         self._files.mkdirs(self._root)
         self._files.deleteOnExit(self._root)
 
+    def keep(self) -> None:
+        """Undo `delete_on_exit`."""
+        self._files.cancelDeleteOnExit(self._root)
+
     def delete(self) -> None:
         """Delete the folder now, provided that this application marked it with `delete_on_exit`."""
         if self._files.cancelDeleteOnExit(self._root):

@@ -1,71 +1,26 @@
 """Review files restored from the archive table (file_name, line_no, line_text), to be processed again."""
 
-import uuid
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from treelens.functions.sql import literal
-from treelens.operators.lines import HEADER
+from treelens.operators.frames import aggregate
+from treelens.operators.joins import lookup
 from treelens.sources.folders import Folder
+from treelens.sources.review_files import RESTORED_MARKER
+from treelens.workspace import Scratch, measure
 
-FEWEST_LINES_PER_VOLUME = 20_000
-MOST_LINES_PER_VOLUME = 1_000_000
+LINES_PER_VOLUME = 250_000
 
 
-class RestoredFiles:
-    """The archived files, written out under `work_folder` and ready to be delivered into `inbox`.
+def restore_files(archive: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME) -> None:
+    """Add the archived files to `folder`, in the form of volumes that `read_lines` reads where they lie.
 
-    One task writes one file, so a very long file is restored as several volumes of the same name in
-    numbered subfolders. Each later volume opens with a header for the reader to drop.
+    One task writes one volume, so a very long file is not left to a single task, and nothing is renamed.
     """
-
-    def __init__(self, archive: DataFrame, work_folder: str, lines_per_volume: int | None = None):
-        self.inbox = f"{work_folder}/inbox"
-        self._folder = Folder(archive.sparkSession, work_folder)
-        staging = f"staging-{uuid.uuid4().hex}"
-        _write_volumes(archive, f"{work_folder}/{staging}", lines_per_volume or _volume_size(archive))
-        self._waiting = [(part, _delivered_name(part)) for part in self._folder.matching(f"{staging}/*/*/part-*")]
-        for subfolder in {"inbox", *(target.rpartition("/")[0] for _, target in self._waiting)}:
-            self._folder.make_folder(subfolder)
-
-    def __len__(self) -> int:
-        """The number of files not delivered yet."""
-        return len(self._waiting)
-
-    def deliver(self, count: int | None = None) -> str:
-        """Move the next `count` files, or all, into the inbox, each appearing whole. Returns the inbox."""
-        for part, target in self._waiting[:count]:
-            self._folder.move(part, target)
-        del self._waiting[:count]
-        return self.inbox
-
-
-def _volume_size(archive: DataFrame) -> int:
-    """Small enough to give every core several volumes, within bounds that keep the files of a useful size."""
-    share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
-    return min(max(share, FEWEST_LINES_PER_VOLUME), MOST_LINES_PER_VOLUME)
-
-
-def _write_volumes(archive: DataFrame, staging: str, lines_per_volume: int) -> None:
-    lines = archive.selectExpr(f"line_no DIV {lines_per_volume} AS volume", "file_name", "line_no", "line_text")
-    volumes = lines.select("volume", "file_name").distinct()
-    is_later = "volume > min(volume) OVER (PARTITION BY file_name) AS is_later"
-    later_volumes = volumes.selectExpr("*", is_later).where("is_later")
-    headers = later_volumes.selectExpr("volume", "file_name", "NULL AS line_no", f"{literal(HEADER)} AS line_text")
-    ordered = (
-        lines.unionByName(headers)
-        .repartition("volume", "file_name")
-        .sortWithinPartitions("volume", "file_name", "line_no")
-        .drop("line_no")
-    )
-    writer = ordered.write.partitionBy("volume", "file_name").option("maxRecordsPerFile", 0)
-    writer.text(staging, compression="none")
-
-
-def _delivered_name(part: str) -> str:
-    _, volume, file_name, _ = part.split("/")
-    name = unquote(file_name.removeprefix("file_name="))
-    if name.startswith(("_", ".")) or "/" in name or ":" in name:
-        raise ValueError(f"Spark cannot read a file named {name!r}")
-    return f"inbox/{volume.removeprefix('volume=')}/{name}"
+    with Scratch():
+        first_lines = measure(aggregate(archive, ["file_name"], "min(line_no) AS first_line"))
+        volume = f"(line_no - first_line) DIV {lines_per_volume} AS volume"
+        lines = lookup(archive, first_lines, ["file_name"]).selectExpr("file_name", volume, "line_no", "line_text")
+        ordered = lines.repartition("file_name", "volume").sortWithinPartitions("file_name", "volume", "line_no")
+        writer = ordered.drop("line_no").write.partitionBy("file_name", "volume").option("maxRecordsPerFile", 0)
+        writer.mode("append").text(folder, compression="snappy")
+    Folder(archive.sparkSession, folder).first_written(RESTORED_MARKER, "")

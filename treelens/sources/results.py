@@ -1,39 +1,98 @@
-"""Job results as named Parquet tables inside an output folder.
+"""Job results as named Parquet tables in an output folder, which change all at once or not at all.
 
-Saving replaces only a table that was itself saved this way, as shown by a marker beside it. Anything
-else under that name, such as the job's own input, is refused and left alone.
+A run writes its tables into a new folder under `versions/`, and then adds one numbered file to `published/`
+that says where each table now is. Nothing is overwritten, so a failed run harms no earlier result and a
+reader keeps the version that it opened. For one writer at a time.
 """
 
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from treelens.sources.folders import Folder
-from treelens.workspace import with_totals
+from treelens.workspace import Scratch, with_totals
 
 TREE = "tree"
 METRICS = "metrics"
 
 
-def save_table(rows: DataFrame, output: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write `rows` as `<output>/<name>` in place of the earlier table, and return them as read back."""
-    location = f"{output}/{name}"
-    folder, marker = Folder(rows.sparkSession, output), f"_{name}.saved"
-    if not folder.exists(marker):
-        if folder.exists(name):
-            raise FileExistsError(f"{location} is not a saved result; choose another output folder")
-        folder.touch(marker)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(location, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+class Version:
+    """The tables of one run, which no reader sees before the run ends."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark, self._output = spark, output
+        self.path = f"versions/{uuid.uuid4().hex}"
+        self.tables: dict[str, dict] = {}
+
+    def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table, and return it as read back."""
+        rows.write.parquet(f"{self._output}/{self.path}/{name}", partitionBy=list(partition_by) or None)
+        return self.expose(name, name, rows.schema)
+
+    def save_and_count(
+        self, rows: DataFrame, name: str, where: str = "true", partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, int]:
+        """`save`, and the number of rows that meet a condition, counted as they are written."""
+        observed, totals = with_totals(rows, n=f"count_if({where})")
+        return self.save(observed, name, partition_by), totals.get["n"]
+
+    def expose(self, name: str, subfolder: str, schema: StructType) -> DataFrame:
+        """Let `name` stand for some columns of what was saved in a subfolder, such as one partition."""
+        Folder(self._spark, self._output).make_folder(f"{self.path}/{subfolder}")
+        self.tables[name] = {"path": f"{self.path}/{subfolder}", "schema": schema.jsonValue()}
+        return _read(self._spark, self._output, self.tables[name])
+
+
+@contextmanager
+def publishing(spark: SparkSession, output: str) -> Iterator[Version]:
+    """Publish the tables saved in a `with` block together, in place of earlier ones of the same names.
 
+    The block's intermediate results are deleted when it ends, and its tables too if it fails.
+    """
+    version = Version(spark, output)
+    own_folder = Folder(spark, f"{output}/{version.path}")
+    own_folder.delete_on_exit()
+    try:
+        with Scratch():
+            yield version
+    except BaseException:
+        own_folder.delete()
+        raise
+    own_folder.keep()
+    folder = Folder(spark, output)
+    number, tables = _published(folder)
+    folder.write(_record(number + 1), json.dumps(tables | version.tables, indent=1).encode())
 
-def save_and_count(
-    rows: DataFrame, output: str, name: str, where: str = "true", partition_by: tuple[str, ...] = ()
-) -> tuple[DataFrame, int]:
-    """`save_table`, and the number of rows that meet a condition, counted as they are written."""
-    observed, totals = with_totals(rows, n=f"count_if({where})")
-    return save_table(observed, output, name, partition_by), totals.get["n"]
+
+def save_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    """Publish a single table, and return it as read back."""
+    with publishing(rows.sparkSession, output) as version:
+        return version.save(rows, name)
 
 
 def load_table(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """A table that an earlier run saved."""
-    return spark.read.parquet(f"{output}/{name}")
+    """The published table of that name, or else the plain Parquet table `<output>/<name>`."""
+    _, tables = _published(Folder(spark, output))
+    return _read(spark, output, tables[name]) if name in tables else spark.read.parquet(f"{output}/{name}")
+
+
+def _read(spark: SparkSession, output: str, table: dict) -> DataFrame:
+    return spark.read.schema(StructType.fromJson(table["schema"])).parquet(f"{output}/{table['path']}")
+
+
+def _record(number: int) -> str:
+    return f"published/{number:09d}.json"
+
+
+def _published(folder: Folder) -> tuple[int, dict[str, dict]]:
+    """The number and content of the last record. Numbers have no gaps, so it is found without listing them."""
+    beyond = 1
+    while folder.exists(_record(beyond)):
+        beyond *= 2
+    last = bisect_left(range(1, beyond), True, key=lambda number: not folder.exists(_record(number)))
+    return last, json.loads(folder.read(_record(last))) if last else {}

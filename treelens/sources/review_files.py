@@ -2,6 +2,8 @@
 
 Spark's CSV reader will not do: it skips blank lines and takes the first line that is not blank for
 the header, while these files lose exactly their first line and every other one is accounted for.
+
+A file may also come in volumes, as Spark writes them: `file_name=<name>/volume=<number from 0>/<one part>`.
 """
 
 from collections.abc import Iterator
@@ -11,8 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark reports the name in its URL form, but leaves a plus sign as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+from treelens.operators.frames import aggregate
+from treelens.reporting import report_problem
+from treelens.sources.folders import Folder
+from treelens.sources.streams import landing_files
+
+BLOCK = ("file_name", "volume", "block_start")
+PLACE = (*BLOCK, "line_in_block")
+# Marks a folder that holds nothing but volumes, in which no name can be hidden.
+RESTORED_MARKER = "_restored"
+
+_VOLUME = r"/file_name=([^/]+)/volume=(\d+)/[^/]+$"
 
 
 def _position_in_block() -> Column:
@@ -37,25 +48,54 @@ def _position_in_block() -> Column:
     return run_positions.asNondeterministic()(F.expr("xxhash64(_metadata.file_path, _metadata.file_block_start)"))
 
 
-def _lines_below_header(text: DataFrame) -> DataFrame:
+def _placed_lines(text: DataFrame, folder: str) -> DataFrame:
+    # Spark reports the path in its URL form, but leaves a plus sign as it is.
+    path = F.col("_metadata.file_path")
+
+    def decoded(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    above = f"^[^/]*(//[^/]*)?(/[^/]+){{0,{Folder(text.sparkSession, folder).depth()}}}/"
+    plain_name, volume_name = F.regexp_replace(path, above, ""), decoded(F.regexp_extract(path, _VOLUME, 1))
+    volume = F.regexp_extract(path, _VOLUME, 2)
     lines = text.select(
-        F.expr(f"{_FILE_NAME} AS file_name"),
-        F.expr("_metadata.file_block_start AS block_start"),
+        decoded(F.when(volume == "", plain_name).otherwise(volume_name)).alias("file_name"),
+        F.concat(F.lit("0"), volume).cast("long").alias("volume"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         _position_in_block().alias("line_in_block"),
-        F.expr("value AS line_text"),
+        F.col("value").alias("line_text"),
     )
-    return lines.where("block_start > 0 OR line_in_block > 0")
+    return lines.selectExpr("*", "volume + block_start + line_in_block = 0 AS is_header")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line but the first of each file under `folder`, plain or compressed.
+    """Every line of each file under `folder`, plain or compressed: its `PLACE`, line_text and is_header.
 
-    Columns: file_name, block_start, line_in_block, line_text. A large file is read in many blocks
-    at once; `block_start` is the block's byte offset, and `line_in_block` counts from 0.
+    `file_name` is relative to the folder. A large file is read in many blocks at once; `block_start` is the
+    block's byte offset, and `line_in_block` counts from 0. A file's first line is its header, whatever it holds.
     """
-    return _lines_below_header(spark.read.text(folder, recursiveFileLookup=True))
+    return _placed_lines(spark.read.text(folder, recursiveFileLookup=True), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of `read_lines` as a stream over the files that land in `folder`."""
-    return _lines_below_header(spark.readStream.text(folder, recursiveFileLookup=True))
+    return _placed_lines(landing_files(spark).text(folder, recursiveFileLookup=True), folder)
+
+
+def with_line_numbers(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Add `line_no`, the position in the file from 0. Of `all_lines` only the sizes of the blocks are shuffled."""
+    earlier = "sum(n) OVER (PARTITION BY file_name ORDER BY volume, block_start) - n AS line_no"
+    blocks = aggregate(all_lines, BLOCK, "count(*) AS n").selectExpr(*BLOCK, earlier)
+    return some_lines.join(blocks, list(BLOCK)).withColumn("line_no", F.expr("line_no + line_in_block"))
+
+
+def report_hidden_files(spark: SparkSession, folder: str, strict: bool = False) -> list[str]:
+    """Report the `.tsv` files that Spark skips because their name, or their folder's, begins with `_` or `.`."""
+    files, hidden, level = Folder(spark, folder), [], ""
+    while not files.exists(RESTORED_MARKER) and files.has_any(f"{level}*"):
+        hidden += files.matching(f"{level}[_.]*.tsv*") + files.matching(f"{level}[_.]*/*.tsv*")
+        level += "[^_.]*/"
+    hidden = [name for name in hidden if not name.endswith(".crc")]
+    if hidden:
+        report_problem(len(hidden), f"files cannot be read until they are renamed, such as {hidden[0]}", strict)
+    return hidden

@@ -1,50 +1,72 @@
 """Numbered Parquet tables in one folder, which make a stepwise job safe to stop and to repeat."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.operators.frames import small_table
 from treelens.sources.folders import Folder
 
+_MARKER = ".finished"
+
+
+def _write_parquet(rows: DataFrame, location: str) -> None:
+    rows.write.parquet(location)
+
 
 class TableSeries:
     """One table per finished step, such as a batch or a tree level.
 
-    A table counts only once a marker lies beside it, so a step that was cut short is simply done again,
-    and a single listing finds all finished steps.
+    Each attempt at a step writes a folder of its own, which counts only once a marker lies beside it. So a
+    step that was cut short is simply done again, and a single listing finds all finished steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._location = folder
         self._folder = Folder(spark, folder)
-        self._schema = schema
+        self._finished: dict[int, str] = {}
+        self.schema = schema
 
     def numbers(self) -> list[int]:
         """The finished steps, in rising order."""
-        return sorted(int(name.removesuffix(".finished")) for name in self._folder.matching("*.finished"))
+        markers = self._folder.matching(f"*{_MARKER}")
+        self._finished = {int(marker.partition("-")[0]): marker.removesuffix(_MARKER) for marker in markers}
+        return sorted(self._finished)
 
     def last_number(self) -> int:
         """The last finished step; 0 if there is none."""
         return max(self.numbers(), default=0)
 
     def __contains__(self, number: int) -> bool:
-        return self._folder.exists(f"{number:06d}.finished")
+        return number in self._finished or number in self.numbers()
 
-    def add(self, number: int, rows: DataFrame) -> None:
-        """Write the table of a step, in place of any unfinished attempt, and mark it finished."""
+    def add(self, number: int, rows: DataFrame, write: Callable[[DataFrame, str], None] = _write_parquet) -> None:
+        """Write the table of a step and mark it finished."""
         if number in self:
             raise FileExistsError(f"Step {number} in {self._location} is already finished")
-        rows.write.mode("overwrite").parquet(f"{self._location}/{number:06d}")
-        self._folder.touch(f"{number:06d}.finished")
+        attempt = f"{number:06d}-{uuid.uuid4().hex}"
+        write(rows, f"{self._location}/{attempt}")
+        self._folder.touch(attempt + _MARKER)
+        self._finished[number] = attempt
+
+    def location(self, number: int) -> str:
+        """Where the table of a finished step lies."""
+        if number not in self:
+            raise FileNotFoundError(f"Step {number} in {self._location} is not finished")
+        return f"{self._location}/{self._finished[number]}"
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given steps together."""
-        paths = [f"{self._location}/{number:06d}" for number in numbers]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        locations = list(map(self.location, numbers))
+        if not locations:
+            return small_table(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).parquet(*locations)
+
+    def read_all(self) -> DataFrame:
+        """The rows of all finished steps."""
+        return self.read(self.numbers())
 
     def latest(self) -> DataFrame:
         """The table of the last finished step; no rows before the first."""

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treelens.sources.streams import landing_files
+
 # The fields of a review, in the order in which a review file holds them.
 REVIEW_FIELDS = {
     "marketplace": "STRING",
@@ -51,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    return landing_files(spark).schema(SCHEMAS[name]).parquet(folder)
 
 
 def read_domains(spark: SparkSession, data_dir: str) -> DataFrame:

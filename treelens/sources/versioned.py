@@ -3,6 +3,9 @@
 Changed reviews are scattered over all files, so replacing them in place would rewrite the whole table
 for every batch. Instead each batch stores only the rows that it inserts or replaces, reads lay those
 over the last snapshot, and `compact` folds them in when they have piled up.
+
+Snapshot and changes lie in the same hash buckets of the review id. So a batch opens only the buckets of its
+own reviews, and neither reading nor compacting shuffles the snapshot.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,11 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.operators.versions import latest
+from treelens.sources.buckets import Buckets, bucket_count, in_buckets
+from treelens.sources.folders import Folder
 from treelens.sources.series import TableSeries
 from treelens.sources.tables import schema_of
-from treelens.workspace import broadcast_if_small, join_side, materialize_with_totals, total_bytes
+from treelens.workspace import Scratch, join_side, materialize_with_totals, total_bytes
 
 KEY = "review_id"
+_BUCKETS_FILE = "buckets"
 
 # What orders the versions of a review. Both are null in the starting table, so any delivery is newer.
 STAMP = {"changed_at": "TIMESTAMP_NTZ", "delivery_id": "BIGINT"}
@@ -23,10 +29,20 @@ STAMP = {"changed_at": "TIMESTAMP_NTZ", "delivery_id": "BIGINT"}
 class VersionedTable:
     """One current row per review, with the given `fields` and the stamp of its version. For one writer at a time.
 
-    Every change also records the stamp and the `remembered` fields of the row that it replaced.
+    Every change also records the stamp and the `remembered` fields of the row that it replaced. The number
+    of `buckets` is fixed by the first write. By default it suits the rows written then, so name one for a table
+    that will grow far beyond them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fields: Mapping[str, str], remembered: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fields: Mapping[str, str],
+        remembered: Sequence[str] = (),
+        buckets: int | None = None,
+    ):
+        self._spark, self._folder, self._wanted_buckets = spark, Folder(spark, folder), buckets
         self._fields = {**fields, **STAMP}
         self._replaced = [*STAMP, *remembered]
         replaced = f"STRUCT<{schema_of({name: self._fields[name] for name in self._replaced})}>"
@@ -40,7 +56,18 @@ class VersionedTable:
         if self._changes.numbers():
             raise ValueError("The starting table must be written before the first batch")
         columns = (f"CAST(NULL AS {STAMP[name]}) AS {name}" if name in STAMP else name for name in self._fields)
-        self._snapshots.add(0, rows.selectExpr(*columns).dropDuplicates([KEY]))
+        rows = rows.selectExpr(*columns)
+        buckets = self._buckets(rows)
+        with buckets.as_shuffle_width(self._spark):
+            self._snapshots.add(0, rows.dropDuplicates([KEY]), buckets.write)
+
+    def _buckets(self, first_rows: DataFrame) -> Buckets:
+        if not self._folder.exists(_BUCKETS_FILE):
+            self._folder.write(_BUCKETS_FILE, b"%d" % (self._wanted_buckets or bucket_count(first_rows)))
+        return self._stored_buckets()
+
+    def _stored_buckets(self) -> Buckets:
+        return Buckets(KEY, int(self._folder.read(_BUCKETS_FILE)))
 
     def upsert(self, batch: int, deliveries: DataFrame) -> DataFrame:
         """Insert new reviews and replace those with a newer version. Batches are numbered upwards from 1.
@@ -52,18 +79,25 @@ class VersionedTable:
             last_batch = self._changes.last_number()
             if batch <= last_batch:
                 raise ValueError(f"Batch {batch} is out of order; the last one was {last_batch}")
-            self._changes.add(batch, self._newer_than_stored(deliveries))
+            rows = deliveries.select(*self._fields)
+            buckets = self._buckets(rows)
+            with Scratch(), buckets.as_shuffle_width(self._spark):
+                self._changes.add(batch, self._newer_than_stored(rows), buckets.write)
         return self._changes.read([batch])
 
     def changes_after(self, batch: int) -> DataFrame:
         """What `upsert` returned for all later batches."""
         return self._changes.read(number for number in self._changes.numbers() if number > batch)
 
+    def versions_near(self, reviews: DataFrame) -> DataFrame:
+        """The rows of the snapshot and of later changes in the buckets of the given reviews."""
+        touched = self._stored_buckets().touched_by(reviews)
+        snapshot, changes = (in_buckets(layer, touched) for layer in self._layers())
+        return snapshot.unionByName(changes.drop("replaced"))
+
     def _newer_than_stored(self, deliveries: DataFrame) -> DataFrame:
-        newest = latest(deliveries.select(*self._fields), [KEY], list(STAMP))
-        newest, keys = materialize_with_totals(newest, size=total_bytes([KEY]))
-        snapshot, changes = self._layers()
-        versions = snapshot.unionByName(changes).select(KEY, *self._replaced)
+        newest, keys = materialize_with_totals(latest(deliveries, [KEY], list(STAMP)), size=total_bytes([KEY]))
+        versions = self.versions_near(newest).select(KEY, *self._replaced)
         affected = versions.join(join_side(newest.select(KEY), keys["size"]), KEY, "left_semi")
         stored = latest(affected, [KEY], list(STAMP))
         paired = newest.join(stored.selectExpr(KEY, f"struct({', '.join(self._replaced)}) AS replaced"), KEY, "left")
@@ -72,13 +106,18 @@ class VersionedTable:
         )
 
     def _layers(self) -> tuple[DataFrame, DataFrame]:
-        return self._snapshots.latest(), self.changes_after(self._snapshots.last_number()).drop("replaced")
+        last = self._snapshots.last_number()
+        if last in self._snapshots:
+            snapshot = self._stored_buckets().read(self._spark, self._snapshots.location(last), self._snapshots.schema)
+        else:
+            snapshot = self._snapshots.read([])
+        return snapshot, self.changes_after(last)
 
     def current(self) -> DataFrame:
-        """The current version of every review."""
+        """The current version of every review. Each bucket is read past a hash table of its own changed ids."""
         snapshot, changes = self._layers()
-        untouched = snapshot.join(broadcast_if_small(changes.select(KEY)), KEY, "left_anti")
-        return latest(changes, [KEY], list(STAMP)).unionByName(untouched)
+        untouched = snapshot.join(changes.select(KEY).hint("shuffle_hash"), KEY, "left_anti")
+        return latest(changes.drop("replaced"), [KEY], list(STAMP)).unionByName(untouched)
 
     def compact(self, fewest_batches: int = 1) -> None:
         """Fold the changes into a new snapshot, if that many batches have come since the last one.
@@ -88,4 +127,6 @@ class VersionedTable:
         last_snapshot = self._snapshots.last_number()
         pending = [batch for batch in self._changes.numbers() if batch > last_snapshot]
         if pending and len(pending) >= fewest_batches:
-            self._snapshots.add(pending[-1], self.current())
+            buckets = self._stored_buckets()
+            with buckets.as_shuffle_width(self._spark):
+                self._snapshots.add(pending[-1], self.current(), buckets.write)

@@ -4,13 +4,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treelens.jobs.ingest import FEATURE_COLUMNS, Loaded, by_outcome, with_outcome
-from treelens.sources.review_files import stream_lines
+from treelens.sources.review_files import report_hidden_files, stream_lines
 from treelens.streaming.sinks import append_to_table
 
 TABLE = "features"
 SCHEMA = (
-    "file_name STRING, review_id STRING, star_rating STRING, review_length STRING, vine BOOLEAN, "
-    "verified_purchase BOOLEAN, helpful_vote STRING, block_start BIGINT, line_in_block BIGINT, "
+    "file_name STRING, volume BIGINT, block_start BIGINT, line_in_block BIGINT, review_id STRING, "
+    "star_rating STRING, review_length STRING, vine BOOLEAN, verified_purchase BOOLEAN, helpful_vote STRING, "
     "line_text STRING, n_fields INT, reason STRING, outcome STRING"
 )
 
@@ -18,8 +18,10 @@ SCHEMA = (
 def watch_review_files(spark: SparkSession, folder: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the features of each new file to `<output>/features`, and its malformed lines to the quarantine.
 
-    Files must appear whole, as they do when they are moved into the folder.
+    Files must appear whole, as they do when they are moved into the folder. Those that Spark skips for their
+    names are reported at each start.
     """
+    report_hidden_files(spark, folder)
     rows = with_outcome(stream_lines(spark, folder), FEATURE_COLUMNS)
     return append_to_table(rows, output, TABLE, interval, partition_by=["outcome"])
 

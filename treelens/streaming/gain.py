@@ -20,7 +20,7 @@ _VERSION = f"unhex(sha2(to_json(struct(CAST(changed_at AS STRING), {', '.join(RE
 def track_gains(
     feed: DataFrame, output: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Keep `<output>/gains` current: (attribute, n_rows, joint_gain, conditional_gain).
+    """Keep the table `gains` of `output` current: (attribute, n_rows, joint_gain, conditional_gain).
 
     A version that is sent again counts once, however late, so the state holds a 32-byte digest of every
     version. Streaming deduplication does not combine rows before its shuffle, so it runs first with a

@@ -15,19 +15,22 @@ from treelens.functions.entropy import CONDITIONAL, ZERO_TOLERANCE
 from treelens.operators.counts import combination_counts, commonest
 from treelens.operators.features import ATTRIBUTES, LABEL
 from treelens.operators.frames import aggregate
+from treelens.operators.joins import lookup
 from treelens.sources.series import TableSeries
 from treelens.streaming.sinks import on_each_batch
 from treelens.trees.nodes import BEST_CANDIDATE, root_cells, stop_reason, summarize, tally
 from treelens.trees.scoring import route
 from treelens.trees.spec import TreeSpec
-from treelens.workspace import materialize
+from treelens.workspace import Measured, Scratch, measure, store
 
 ONLINE_TREE = TreeSpec(LABEL, ATTRIBUTES, threshold=200, criterion=CONDITIONAL)
 
 _TALLIES = "path STRING, position INT, step STRING, label STRING, n BIGINT, split_attribute STRING"
 _NODES = "path STRING, depth INT, split_attribute STRING, prediction STRING, n_rows BIGINT, n_seen BIGINT"
 
-# Tallies at this position are the label counts that a leaf took over from its parent's split.
+_TALLY_KEYS = ("path", "position", "step", "label", "split_attribute")
+
+# Tallies at this position count rows that belong to a node but were seen by its parent or its children.
 _INHERITED = -1
 
 
@@ -46,8 +49,8 @@ class Confidence:
 class OnlineTree:
     """The tree and its tallies after each batch, stored under `folder`.
 
-    A value gets a branch when it is first seen. In the node table, `n_seen` counts the rows that a node
-    received while it was a leaf, and `n_rows` adds those known from its parent; both make its prediction.
+    A value gets a branch when it is first seen. In the node table, `n_seen` counts the rows that stood at
+    a node when their batch ended, and `n_rows` adds the others known to belong to it; both make its prediction.
     """
 
     def __init__(
@@ -63,14 +66,24 @@ class OnlineTree:
         return self._trees.latest()
 
     def learn(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch, numbered upwards from 1, and split the leaves that are ready. A finished batch has no effect."""
+        """Add a batch, numbered upwards from 1, and split leaves until none is ready. A finished one has no effect.
+
+        When a leaf splits, the batch's own counts pass on to its children, so a large batch can add many levels.
+        """
         self._publish()
         if batch in self._tallies:
             return
-        added = self._tallies.latest().unionByName(tally(self._leaf_cells(rows)), allowMissingColumns=True)
-        keys = ["path", "position", "step", "label", "split_attribute"]
-        tallies = materialize(aggregate(added, keys, "sum(n) AS n", "0L AS n_test"))
-        self._tallies.add(batch, _hand_down(tallies, self._ready_leaves(tallies)))
+        with Scratch():
+            cells, tallies = self._leaf_cells(rows), self._tallies.latest().selectExpr("*", "0L AS n_new")
+            while True:
+                cells = store(cells)
+                added = tallies.unionByName(tally(cells).selectExpr("*", "n AS n_new"), allowMissingColumns=True)
+                tallies = store(aggregate(added, _TALLY_KEYS, "sum(n) AS n", "sum(n_new) AS n_new", "0L AS n_test"))
+                splits = measure(self._ready_leaves(tallies))
+                if not splits.n_rows:
+                    break
+                tallies, cells = _hand_down(tallies, splits), _pass_on(cells, splits)
+            self._tallies.add(batch, tallies.drop("n_new", "n_test"))
         self._publish()
 
     def _publish(self) -> None:
@@ -106,13 +119,33 @@ class OnlineTree:
         return ready.selectExpr("path", "best.position AS split_position", "best.name AS new_split")
 
 
-def _hand_down(tallies: DataFrame, splits: DataFrame) -> DataFrame:
-    """Turn a splitting leaf's tallies for the chosen attribute into its children, and drop the others."""
-    kept = tallies.join(splits, "path", "left").where("new_split IS NULL OR position <= 0 OR position = split_position")
-    child = f"struct(concat(path, step) AS path, {_INHERITED} AS position, NULL AS step, NULL AS split_attribute)"
-    same_node = "struct(path, position, step, coalesce(split_attribute, new_split) AS split_attribute)"
-    moved = kept.selectExpr(f"IF(position = split_position, {child}, {same_node}) AS place", "label", "n")
-    return moved.select("place.*", "label", "n")
+def _hand_down(tallies: DataFrame, splits: Measured) -> DataFrame:
+    """Give the children of each splitting leaf its earlier rows' tallies for the chosen attribute; drop the others.
+
+    The rows of the current batch will be seen by the children, so the parent keeps them only as known.
+    """
+    known = f"{_INHERITED}, CAST(NULL AS STRING)"
+    places = f"""
+        CASE WHEN new_split IS NULL THEN array({_place("path, position, step, split_attribute, n, n_new")})
+             WHEN position = split_position THEN array({_place(f"path || step, {known}, NULL, n - n_new, 0")})
+             WHEN position <= 0 THEN array(
+                 {_place("path, position, step, new_split, n - n_new, 0")},
+                 {_place(f"path, {known}, new_split, n_new, 0")}) END"""
+    return lookup(tallies, splits, ["path"]).selectExpr("label", f"inline({places})").where("n > 0")
+
+
+def _place(fields: str) -> str:
+    names = "path STRING, position INT, step STRING, split_attribute STRING, n BIGINT, n_new BIGINT"
+    return f"CAST(struct({fields}) AS STRUCT<{names}>)"
+
+
+def _pass_on(cells: DataFrame, splits: Measured) -> DataFrame:
+    """The cells of the splitting leaves, moved to their children."""
+    return lookup(cells, splits, ["path"], "inner").selectExpr(
+        "path || steps[split_position - 1] AS path",
+        "array_remove(positions, split_position) AS positions",
+        *("steps", "label", "n", "n_test"),
+    )
 
 
 def _node_table(tallies: DataFrame) -> DataFrame:
@@ -136,7 +169,7 @@ def grow_online(
     confidence: Confidence = Confidence(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Feed a stream of feature rows to the `OnlineTree` in `output`. A batch adds at most one level."""
+    """Feed a stream of feature rows to the `OnlineTree` in `output`."""
 
     def learn(rows: DataFrame, batch: int) -> None:
         OnlineTree(rows.sparkSession, output, spec, confidence).learn(rows, batch)

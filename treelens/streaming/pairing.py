@@ -1,81 +1,105 @@
-"""Predictions matched with the votes that their reviews get afterwards."""
+"""Predictions matched with the votes that their reviews get afterwards.
 
-import json
-from collections.abc import Sequence
+No pair may be lost however late a side arrives, so both sides are kept for good. Spark's join of two streams
+would keep a review in one state partition, however hot it turns. Here they are appended to a table by period
+instead, and each batch joins only its new rows, salting whichever reviews are hot in the periods it touches.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treelens.functions.reviews import label_helpful
-from treelens.functions.sql import literal
-from treelens.operators.sketches import frequent_values
+from treelens.operators.joins import grid_join, lookup
 from treelens.sources.folders import Folder
-from treelens.streaming.sinks import append_to_table, state_settings
+from treelens.sources.series import TableSeries
+from treelens.streaming.sinks import on_each_batch
+from treelens.workspace import measure, store
 
 PAIRS = "pairs"
+HISTORY = "history"
 HORIZON_HOURS = 168
-SALTS = 64
 
-
-def busy_reviews(history: DataFrame, share: float = 0.001, fewest_rows: int = 1000) -> list[str]:
-    """The review ids that fill a noticeable share of past rows; there are fewer than `2 / share` of them."""
-    frequent = frequent_values(history, ["review_id"], share, error=share / 2).where(f"n_estimate >= {fewest_rows}")
-    return sorted(row["value"] for row in frequent.collect())
-
-
-def _salt_count(busy: Sequence[str]) -> str:
-    return f"IF(review_id IN ({', '.join(map(literal, busy))}), {SALTS}, 1)" if busy else "1"
+_PAIRS = (
+    "prediction_id BIGINT, delivery_id BIGINT, review_id STRING, prediction STRING, label STRING, is_correct BOOLEAN"
+)
+_EVENTS = (
+    "is_vote BOOLEAN, id BIGINT, review_id STRING, time TIMESTAMP_NTZ, verdict STRING, period BIGINT, batch BIGINT"
+)
 
 
 def pair_predictions(
     predictions: DataFrame,
     feed: DataFrame,
     output: str,
-    often_predicted: Sequence[str] = (),
-    often_delivered: Sequence[str] = (),
     horizon_hours: int = HORIZON_HOURS,
     interval: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append to `<output>/pairs` each prediction with each version of its review from the hours after it.
-
-    No pair may be lost however late a side arrives, so the join has no watermark and keeps both sides,
-    cut down to a few fields. Its key includes the period of time, so a row meets only rows near it.
+    """Pair each prediction with each version of its review from the hours after it; see `pairs_so_far`.
 
-    The rows of a review that is busy on one side (see `busy_reviews`) are salted there and met by copies
-    from the other side, so each pair still meets exactly once. The salts and the horizon shape the
-    state, so those of the first start stay in force.
+    Ids must be unique on each side. The horizon sets the periods, so that of the first start stays in force.
     """
-    wanted = {"predictions": list(often_predicted), "deliveries": list(often_delivered), "horizon": horizon_hours}
-    layout = json.loads(Folder(feed.sparkSession, output).first_written("pairing.json", json.dumps(wanted)))
-    if layout["horizon"] != horizon_hours:
-        raise ValueError(f"The job in {output} was started with a horizon of {layout['horizon']} hours")
-    prediction_salts, delivery_salts = _salt_count(layout["predictions"]), _salt_count(layout["deliveries"])
+    first_horizon = int(Folder(feed.sparkSession, output).first_written("horizon_hours", str(horizon_hours)))
+    if first_horizon != horizon_hours:
+        raise ValueError(f"The job in {output} was started with a horizon of {first_horizon} hours")
+    asked = predictions.selectExpr("false", "prediction_id", "review_id", "scored_at", "prediction")
+    voted = feed.selectExpr("true", "delivery_id", "review_id", "changed_at", label_helpful("helpful_votes"))
+    events = (
+        asked.union(voted)
+        .toDF("is_vote", "id", "review_id", "time", "verdict")
+        .where("time IS NOT NULL AND (verdict IS NOT NULL OR NOT is_vote)")
+        .selectExpr("*", f"floor((unix_date(to_date(time)) * 24L + hour(time)) / {horizon_hours}) AS period")
+    )
 
-    def period(time: str) -> str:
-        return f"floor((unix_date(to_date({time})) * 24L + hour({time})) / {horizon_hours})"
+    def pair_batch(rows: DataFrame, batch: int) -> None:
+        pairs = _pair_tables(rows.sparkSession, output)
+        if batch not in pairs:
+            new = store(rows.withColumn("batch", F.lit(batch).cast("long")))
+            old = store(_possible_partners(new, batch, f"{output}/{HISTORY}"))
+            new.write.mode("append").parquet(f"{output}/{HISTORY}", partitionBy="period")
+            pairs.add(batch, match(new, new.union(old), horizon_hours).union(match(old, new, horizon_hours)))
 
-    asked = predictions.selectExpr(
-        "prediction_id",
-        "review_id",
-        "prediction",
-        "scored_at",
-        f"explode(array({period('scored_at')}, {period('scored_at')} + 1)) AS period",
-        f"pmod(hash(prediction_id), {prediction_salts}) AS prediction_salt",
-    ).selectExpr("*", f"explode(sequence(0, {delivery_salts} - 1)) AS delivery_salt")
-    voted = feed.where("helpful_votes IS NOT NULL").selectExpr(
-        "delivery_id",
+    return on_each_batch(events, pair_batch, output, PAIRS, interval)
+
+
+def pairs_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """(prediction_id, delivery_id, review_id, prediction, label, is_correct) from all finished batches."""
+    return _pair_tables(spark, output).read_all()
+
+
+def _pair_tables(spark: SparkSession, output: str) -> TableSeries:
+    return TableSeries(spark, f"{output}/{PAIRS}", _PAIRS)
+
+
+def _possible_partners(new: DataFrame, batch: int, history: str) -> DataFrame:
+    """The events of earlier batches with the same review as a new one, on the other side and near it in time."""
+    near = "explode(array(period, period + IF(is_vote, -1, 1))) AS period"
+    wanted = measure(new.selectExpr("review_id", "NOT is_vote AS is_vote", near).distinct())
+    folder = Folder(new.sparkSession, history)
+    # One number per horizon of the calendar.
+    names = (f"period={period}" for (period,) in wanted.rows.select("period").distinct().collect())
+    locations = [f"{history}/{name}" for name in names if folder.exists(name)]
+    if not locations:
+        return new.limit(0)
+    earlier = new.sparkSession.read.schema(_EVENTS).option("basePath", history).parquet(*locations)
+    partners = lookup(earlier.where(f"batch < {batch}"), wanted, wanted.rows.columns, "left_semi")
+    # A batch that was cut short and done again has appended its rows twice.
+    return partners.select(*new.columns).distinct()
+
+
+def match(predictions_from: DataFrame, votes_from: DataFrame, horizon_hours: int) -> DataFrame:
+    """The pairs between the predictions among some events and the votes among others."""
+    asked = predictions_from.where("NOT is_vote").selectExpr(
+        "id AS prediction_id",
         "review_id",
-        "changed_at",
-        f"{label_helpful('helpful_votes')} AS label",
-        f"{period('changed_at')} AS period",
-        f"explode(sequence(0, {prediction_salts} - 1)) AS prediction_salt",
-        f"pmod(hash(delivery_id), {delivery_salts}) AS delivery_salt",
+        "verdict AS prediction",
+        "time AS scored_at",
+        "explode(array(period, period + 1)) AS period",
+    )
+    voted = votes_from.where("is_vote").selectExpr(
+        "id AS delivery_id", "review_id", "verdict AS label", "time AS changed_at", "period"
     )
-    met = asked.join(voted, ["review_id", "period", "prediction_salt", "delivery_salt"])
-    in_time = met.where(f"changed_at > scored_at AND changed_at <= scored_at + INTERVAL {horizon_hours} HOURS")
-    pairs = in_time.selectExpr(
+    met = grid_join(asked, voted, ["review_id", "period"])
+    return met.where(f"changed_at > scored_at AND changed_at <= scored_at + INTERVAL {horizon_hours} HOURS").selectExpr(
         "prediction_id", "delivery_id", "review_id", "prediction", "label", "prediction <=> label AS is_correct"
     )
-    with state_settings(feed.sparkSession, state_partitions, on_disk=True):
-        return append_to_table(pairs, output, PAIRS, interval)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from treelens.operators.frames import aggregate
+from treelens.sources.streams import landing_files
 
 ROWS_PER_STATE_PARTITION = 5_000_000
 
@@ -25,10 +26,10 @@ def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     return [*slices, rows]
 
 
-def state_partitions_for(*histories: DataFrame) -> int:
+def state_partitions_for(history: DataFrame) -> int:
     """How many partitions suit a state that will hold all the given rows: one per core, or more for a large one."""
-    n_rows = sum(history.count() for history in histories)
-    return max(histories[0].sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+    needed = math.ceil(history.count() / ROWS_PER_STATE_PARTITION)
+    return max(history.sparkSession.sparkContext.defaultParallelism, needed)
 
 
 class Replay:
@@ -43,7 +44,7 @@ class Replay:
         self.waiting.pop(0).write.mode("append").parquet(self._folder)
 
     def stream(self) -> DataFrame:
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self._folder)
+        return landing_files(self.rows.sparkSession).schema(self.rows.schema).parquet(self._folder)
 
 
 def play(replays: Sequence[Replay], start_job: Callable[..., StreamingQuery]) -> None:

@@ -13,7 +13,7 @@ from treelens.trees.training import fit_counts
 def keep_tree_current(
     feed: DataFrame, output: str, spec: TreeSpec = HELPFULNESS_TREE, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, update the stored feature counts and replace `<output>/tree` with a tree grown from them."""
+    """After each batch, update the stored feature counts and publish a `tree` grown from them in `output`."""
 
     def retrain(deliveries: DataFrame, batch: int) -> None:
         counts = FeatureCounts(deliveries.sparkSession, f"{output}/feature_counts")

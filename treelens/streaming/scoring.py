@@ -42,7 +42,7 @@ def track_daily_accuracy(
     interval: str | None = None,
     state_partitions: int = 4,
 ) -> StreamingQuery:
-    """Keep `<output>/daily_accuracy` current: (day, n_late, n_scored, n_correct, accuracy) by day of change.
+    """Keep `daily_accuracy` in `output` current: (day, n_late, n_scored, n_correct, accuracy) by day of change.
 
     Lateness is read from a delivery's own timestamps. A watermark would make it depend on the batches
     and drop the rows to be counted; without one the state is still only a row per day.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from treelens.session import changed_settings
+from treelens.workspace import Scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,6 +46,13 @@ def on_each_batch(
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call `action` with each batch and its number from 1. After a stop it may see its last batch again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: action(batch, batch_id + 1))
-    return _start(writer, output, name, interval)
+    """Call `action` with each batch and its number from 1, and then delete its intermediate results.
+
+    After a stop it may see its last batch again.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            action(batch, batch_id + 1)
+
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(run), output, name, interval)

@@ -17,7 +17,7 @@ from treelens.operators.frames import aggregate, join_within
 from treelens.sources.series import TableSeries
 from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, summarize, tally
 from treelens.trees.spec import SplitRule
-from treelens.workspace import broadcast_if_small, join_side, materialize, new_folder, total_bytes, with_totals
+from treelens.workspace import broadcast_if_small, join_side, materialize, scratch_folder, total_bytes, with_totals
 
 _ROUTING = ("split_position", "positions_below")
 _SPLITS = "split_position IS NOT NULL"
@@ -48,9 +48,9 @@ class LevelGrower:
         if domains is not None:
             step = paths.step("attribute", "value")
             self._declared = broadcast_if_small(domains.selectExpr("attribute AS split_attribute", f"{step} AS step"))
-        self._root_level = self._decide(self.roots)
-        spark = cells.sparkSession
-        self._levels = TableSeries(spark, folder or new_folder(spark, "levels"), self._root_level.schema.toDDL())
+        self._root_level = self.decide(self.roots)
+        folder = folder or scratch_folder(cells.sparkSession, "levels")
+        self._levels = TableSeries(cells.sparkSession, folder, self._root_level.schema.toDDL())
         self._depth, self._is_finished = 0, False
 
     def grow(self, most_levels: float = math.inf) -> bool:
@@ -74,10 +74,13 @@ class LevelGrower:
         if self._depth == 0:
             return self._root_level
         self._cells = materialize(self._cells)
-        return self._decide(self._cells)
+        return self.decide(self._cells)
 
-    def _decide(self, cells: DataFrame) -> DataFrame:
-        summaries = summarize(tally(cells, self._by), self._rule.criterion, self._by)
+    def decide(self, cells: DataFrame) -> DataFrame:
+        """The level that the nodes of these cells form."""
+        # A node has one tally per possible child and label, however many rows, so the rest takes one shuffle.
+        tallies = tally(cells, self._by).repartition(*self._keys, "path")
+        summaries = summarize(tallies, self._rule.criterion, self._by)
         # If no child is large enough to split, the children need no candidates counted.
         left = f"IF(best.largest < {self._rule.threshold}, array(), array_remove(candidates.position, best.position))"
         routing = ["best.position AS split_position", f"concat(array(0), {left}) AS positions_below"]

@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from treelens.functions import paths
 from treelens.functions.sql import array_of, as_text, literal, literals, quoted
-from treelens.operators.frames import aggregate, join_within, require_columns, reserve_names, small_table
-from treelens.workspace import join_side, total_bytes
+from treelens.operators.frames import aggregate, join_within, require_columns, reserve_names, row_hash, small_table
+from treelens.workspace import fits_broadcast, join_side, total_bytes
 
 INLINE_NODES = 64
 
@@ -60,6 +60,9 @@ def route(rows: DataFrame, nodes: DataFrame, attributes: Sequence[str], by: Sequ
         offered = branches.where(f"level = {level}").selectExpr(
             *map(quoted, by), *(f"branch.{name}" for name in keys), "child AS next_node"
         )
+        if keys and not fits_broadcast(rows.sparkSession, size):
+            # Rows at a leaf match nothing. Under one key per leaf they would all be shuffled to the same tasks.
+            keys = {**keys, "with_value": f"IF(node.split_index >= 0, {keys['with_value']}, hex({row_hash(rows)}))"}
         asking = routed.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
         routed = join_within(asking, join_side(offered, size), by, list(keys), "left").selectExpr(*moved_on)
     return routed.drop("row_values")
