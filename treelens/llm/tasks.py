@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -27,20 +28,22 @@ SLICE_BYTES = 3 << 20
 BYTES_PER_ROW = 2 << 10
 
 _DISTRIBUTED: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
+_DISTRIBUTING = Lock()
 
 
 def distribute(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Have every executor, present or future, fetch a file. Returns its name for `SparkFiles.get`."""
     context = spark.sparkContext
     name = f"treelens-{xxhash.xxh3_128_hexdigest(content)}{suffix}"
-    known = _DISTRIBUTED.setdefault(context, set())
-    if name not in known:
-        location = new_folder(spark, "distributed")
-        folder = Folder(spark, location)
-        folder.delete_on_exit()
-        folder.write(name, content)
-        (context.addPyFile if suffix == ".zip" else context.addFile)(f"{location}/{name}")
-        known.add(name)
+    with _DISTRIBUTING:
+        known = _DISTRIBUTED.setdefault(context, set())
+        if name not in known:
+            location = new_folder(spark, "distributed")
+            folder = Folder(spark, location)
+            folder.delete_on_exit()
+            folder.write(name, content)
+            (context.addPyFile if suffix == ".zip" else context.addFile)(f"{location}/{name}")
+            known.add(name)
     return name
 
 

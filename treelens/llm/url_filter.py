@@ -42,6 +42,12 @@ class UrlRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: str, name: str) -> "UrlRule":
+        """A rule from its name, such as `example.org/en/` or just `org`."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host, f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
