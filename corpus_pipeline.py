@@ -4,11 +4,14 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.llm import bpe, mixing, near_duplicates, quality, queries
 from treelens.llm.pretokens import load_vocabulary
 from treelens.llm.tables import read_table
+from treelens.session import build_session
 from treelens.workspace import Scratch
 
 
@@ -50,9 +53,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    Only the last result is kept, until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with Scratch() as scratch:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+    with Scratch() as whole_run:
+        for stage in earlier_stages:
+            with Scratch() as this_stage:
+                docs = this_stage.keep(stage(spark, docs, sf_dir))
+        return whole_run.keep(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
