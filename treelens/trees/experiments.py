@@ -10,13 +10,14 @@ from treelens.functions.entropy import CRITERIA, snap_to_zero
 from treelens.functions.sql import array_of, literal, literals, quoted
 from treelens.operators.counts import combination_counts, commonest_in_array
 from treelens.operators.frames import aggregate, spread
+from treelens.operators.joins import lookup
 from treelens.trees.analysis import IS_LEAF, cut_back, summary
 from treelens.trees.levels import LevelGrower
 from treelens.trees.nodes import root_cells, with_blank_row
 from treelens.trees.scoring import for_each, score
 from treelens.trees.spec import SplitRule, TreeSpec
 from treelens.trees.training import domain_table, fit_counts
-from treelens.workspace import broadcast_if_small, materialize
+from treelens.workspace import materialize, measure
 
 
 def cross_validate(rows: DataFrame, spec: TreeSpec, key: str, folds: int = 5, seed: int = draws.SEED) -> DataFrame:
@@ -96,7 +97,7 @@ def vote(rows: DataFrame, forest: DataFrame, trees: int, attributes: Sequence[st
     ballots = score(for_each(spread(combinations), "tree_no", range(trees), "INT"), forest, attributes, ["tree_no"])
     votes = array_of((f"count_if(prediction = {literal(label)})" for label in labels), "INT")
     outcomes = aggregate(ballots, attributes, f"{votes} AS votes")
-    return rows.join(broadcast_if_small(outcomes), list(attributes), "left").selectExpr(
+    return lookup(rows, measure(outcomes), attributes).selectExpr(
         *map(quoted, rows.columns),
         f"coalesce(votes, array_repeat(0, {len(labels)})) AS votes",
         f"{commonest_in_array(labels, 'votes')} AS prediction",
