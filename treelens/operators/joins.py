@@ -16,11 +16,13 @@ DEFAULT_ROWS_PER_SLICE = 10_000
 MOST_HOT_KEYS = 1_000
 
 
-def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table with few rows per key: broadcast if it is small enough, else salted."""
+def lookup(
+    rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "left", load: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a table with few rows per key: broadcast if it is small enough, else by `salted_join`."""
     if fits_broadcast(rows.sparkSession, table.n_bytes):
         return rows.join(F.broadcast(table.rows), list(keys), how)
-    return salted_join(rows, table.rows, keys, how)
+    return salted_join(rows, table.rows, keys, how, load)
 
 
 def salted_join(

@@ -2,26 +2,19 @@
 
 import uuid
 from contextlib import closing
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
-@lru_cache(maxsize=8)
-def _hadoop(spark: SparkSession):
-    """Hadoop's path class and the session's configuration, both of which are slow to fetch."""
-    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
-
-
 class Folder:
     """A folder on the cluster's file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._path_class, configuration = _hadoop(spark)
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = location
         self._root = self._path_class(location)
-        self._files = self._root.getFileSystem(configuration)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, name: str):
         return self._path_class(f"{self._location}/{name}")
