@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelens.llm.arrays import flat_bytes, join_runs, offsets_of, python_values
-from treelens.llm.pretokens import ID_TYPE, Vocabulary, byte_characters, encode_texts, pack_ids, split_pretokens
+from treelens.llm.pretokens import (
+    ID_TYPE,
+    Vocabulary,
+    byte_characters,
+    encode_texts,
+    pack_ids,
+    remembering,
+    split_pretokens,
+)
 from treelens.llm.tasks import computed_column, computed_rows, distribute
 from treelens.llm.transducer import Transducer, compile_transducer
 from treelens.llm.words import whole_text
@@ -98,8 +106,8 @@ def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.BinaryArray:
     def encode_distinct(words: pa.Array) -> pa.Array:
         ids, known = _load_transducer(lexicon.transducer_file).translate(words)
         unseen = pa.array(~known)
-        merged = map(_load_merges(lexicon.vocabulary.tokenizer_file).packed, python_values(words.filter(unseen)))
-        return pc.replace_with_mask(ids, unseen, pa.array(list(merged), pa.binary()))
+        merged = _load_merges(lexicon.vocabulary.tokenizer_file).merge_all(words.filter(unseen))
+        return pc.replace_with_mask(ids, unseen, merged)
 
     return encode_texts(split_pretokens(lexicon.vocabulary, texts), encode_distinct)
 
@@ -128,7 +136,7 @@ class _Merges:
         by_id = {number: token.translate(to_latin).encode("latin-1", "replace") for token, number in ids.items()}
         by_id |= {number: token.encode() for token, number in self._special_ids.items()}
         self.token_bytes = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
-        self.packed = lru_cache(CACHED_MERGES)(lambda word: pack_ids(self.merge(word)))
+        self.merge_all = remembering(lambda word: pack_ids(self.merge(word)), CACHED_MERGES)
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of a pre-token: the best-ranked pair is merged first, the leftmost on ties. O(n log n)."""

@@ -27,6 +27,7 @@ from treelens.llm.tasks import distribute
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 CACHED_PRETOKENS = 250_000
+LONGEST_CACHED_PRETOKEN = 32
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _BLANK: r"\s"}
@@ -138,9 +139,20 @@ def encode_texts(pretokens: pa.ListArray, encode_distinct: Callable[[pa.Array],
     return join_runs(encode_distinct(coded.dictionary).take(coded.indices), pretokens.offsets.to_numpy())
 
 
+def remembering(encode: Callable[[str], bytes], n_pretokens: int) -> Callable[[pa.Array], pa.BinaryArray]:
+    """`encode` for arrays, with a cache of the latest pre-tokens. Long ones stay out, which bounds its size."""
+    cached = lru_cache(n_pretokens)(encode)
+
+    def encode_all(pretokens: pa.Array) -> pa.BinaryArray:
+        ids = [(cached if len(word) <= LONGEST_CACHED_PRETOKEN else encode)(word) for word in python_values(pretokens)]
+        return pa.array(ids, pa.binary())
+
+    return encode_all
+
+
 def library_ids(vocabulary: Vocabulary, pretokens: pa.Array) -> pa.BinaryArray:
     """The packed ids that the tokenizers library gives each pre-token."""
-    return pa.array(list(map(_library_encoder(vocabulary.tokenizer_file), python_values(pretokens))), pa.binary())
+    return _library_encoder(vocabulary.tokenizer_file)(pretokens)
 
 
 def byte_characters() -> list[str]:
@@ -150,15 +162,14 @@ def byte_characters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _library_encoder(name: str) -> Callable[[str], bytes]:
+def _library_encoder(name: str) -> Callable[[pa.Array], pa.BinaryArray]:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
     tokenize, spelling = tokenizer.model.tokenize, byte_characters()
 
-    @lru_cache(CACHED_PRETOKENS)
     def encode(pretoken: str) -> bytes:
         if pretoken in special_ids:
             return pack_ids([special_ids[pretoken]])
         return pack_ids([token.id for token in tokenize(pretoken.encode().decode("latin-1").translate(spelling))])
 
-    return encode
+    return remembering(encode, CACHED_PRETOKENS)
