@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from treelens.operators.frames import aggregate
 from treelens.operators.joins import lookup
-from treelens.workspace import Measured, measure, store
+from treelens.workspace import Measured, measure, store, with_totals
 
 
 def connected_components(links: DataFrame) -> Measured:
@@ -19,12 +19,19 @@ def connected_components(links: DataFrame) -> Measured:
     edges = store(_downwards(links.toDF("one", "other")).distinct())
     while True:
         parents = measure(aggregate(edges, ["high"], "min(low) AS parent"))
-        placed = lookup(lookup(edges, parents, ["high"]), parents.renamed("low", "low_parent"), ["low"])
-        if placed.where("low != parent OR low_parent IS NOT NULL").isEmpty():
+        placed = lookup(edges, parents, ["high"])
+        placed = lookup(placed, parents.renamed("low", "low_parent"), ["low"], load=edges.selectExpr("low", "1 AS n"))
+        ends = placed.selectExpr(
+            "IF(low = parent, high, parent) AS one",
+            "coalesce(low_parent, low) AS other",
+            "low != parent OR low_parent IS NOT NULL AS moved",
+        )
+        moved = aggregate(_downwards(ends, "moved"), ["high", "low"], "any(moved) AS moved")
+        moved, totals = with_totals(moved, n_moved="count_if(moved)")
+        edges = store(moved.drop("moved"))
+        if not totals.get["n_moved"]:
             return parents.renamed("node", "component")
-        ends = placed.selectExpr("IF(low = parent, high, parent) AS one", "coalesce(low_parent, low) AS other")
-        edges = store(_downwards(ends).distinct())
 
 
-def _downwards(links: DataFrame) -> DataFrame:
-    return links.where("one != other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+def _downwards(links: DataFrame, *keep: str) -> DataFrame:
+    return links.where("one != other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low", *keep)

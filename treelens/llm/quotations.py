@@ -24,7 +24,7 @@ from treelens.llm.tasks import row_function
 from treelens.llm.words import whole_text
 from treelens.operators.frames import aggregate
 from treelens.operators.joins import lookup, salted_join
-from treelens.workspace import Measured, Scratch, measure, store
+from treelens.workspace import Measured, Scratch, measure, store, with_totals
 
 TURNS_PER_PART = 200
 
@@ -142,9 +142,11 @@ def _chains(replies: DataFrame) -> Measured:
     """
     firsts = aggregate(replies, ["thread", "reply_to"], "min(turn) AS turn")
     pointers = measure(firsts.selectExpr("thread", "turn", "reply_to AS start", "1L AS distance"))
-    while True:
+    n_moving = pointers.n_rows
+    while n_moving:
         onward = lookup(pointers.rows, pointers.renamed("thread", "start", "earlier", "further"), ["thread", "start"])
-        if onward.where("earlier IS NOT NULL").isEmpty():
-            return pointers
+        onward, totals = with_totals(onward, n_moving="count(earlier)")
         reach = "coalesce(earlier, start) AS start", "distance + coalesce(further, 0) AS distance"
         pointers = measure(onward.selectExpr("thread", "turn", *reach))
+        n_moving = totals.get["n_moving"]
+    return pointers
