@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, least_connected, prose
+from treelens.llm import near_duplicates
 from treelens.llm.bag_minhash import shingle_bags, signatures, similarities
 from treelens.llm.near_duplicates import Matching, drop_near_duplicates, find_classes
 from treelens.operators.frames import small_table
@@ -88,3 +89,18 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(5, one), (5, one), (9, one), (7, other), (None, other), (None, other), (3, third), (3, "a lesser text")]
     kept = drop_near_duplicates(small_table(spark, rows, "doc_id BIGINT, text STRING"))
     assert_same_rows(kept, [(5, one), (7, other), (None, other), (None, other), (3, "a lesser text")])
+
+
+def test_texts_that_only_share_a_long_passage_are_not_compared_block_by_block(spark, monkeypatch):
+    compared, verify = [], near_duplicates._verified_links
+
+    def counting(tiles, *rest):
+        compared.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    texts = [f"{prose(0, 150)} {prose(seed, 45)}" for seed in range(1, 600)]
+    texts.append(texts[7] + " more")
+    classed = find_classes(documents(spark, texts), Matching(block_documents=20)).where("class_id != doc_id")
+    assert classed.drop("text").collect() == [(599, 7)]
+    assert sum(compared) < len(texts)

@@ -4,9 +4,11 @@
    the first of them goes on.
 2. Documents that share a band are candidates. The buckets with the same least member form a cluster, so a
    text is sent to a few clusters and not once per band.
-3. A cluster is cut into blocks of bounded size. A task computes the exact multiset overlaps within a block
+3. In clusters too large for one task, shingles are counted. A text leaves if too many of its shingles are its
+   own for it to match any other, which clears out the clusters that a common passage causes.
+4. A cluster is cut into blocks of bounded size. A task computes the exact multiset overlaps within a block
    and returns only a spanning forest of the links.
-4. In a cluster of several blocks, the documents outside its largest class are then compared with all others,
+5. In a cluster of several blocks, the documents outside its largest class are then compared with all others,
    block by block. So no candidate pair is passed over, yet a group of copies of any size costs linear work.
 
 Classes are the connected components of the links.
@@ -83,10 +85,12 @@ def _later_members(docs: DataFrame, matching: Matching) -> Measured:
         originals = measure(bags.where("n > 1").selectExpr("digest", "doc_id AS original"))
         copies = lookup(sketches.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
-        members = store(_clusters(bags, matching))
-        candidates = measure(members.select("doc_id").distinct())
-        texts = store(lookup(texts, candidates, ["doc_id"], "left_semi").distinct())
-        large = measure(aggregate(members, ["cluster"], f"{_n_blocks(matching)} AS n_blocks").where("n_blocks > 1"))
+        members = store(_clusters(bags))
+        texts = store(_texts_of(members, texts).distinct())
+        large = _large_clusters(members, matching)
+        if large.n_rows:
+            members = store(_without_loners(members, large, texts, matching))
+            large = _large_clusters(members, matching)
         blocks = lookup(members, large, ["cluster"]).selectExpr(
             "doc_id", "cluster", "pmod(xxhash64(cluster, doc_id), coalesce(n_blocks, 1)) AS tile"
         )
@@ -110,17 +114,52 @@ def _sketch(texts: DataFrame, matching: Matching) -> DataFrame:
     return computed_rows(texts, sketches_of, "doc_id BIGINT, digest BINARY, n_shingles BIGINT, buckets ARRAY<BIGINT>")
 
 
-def _clusters(bags: DataFrame, matching: Matching) -> DataFrame:
-    """(cluster, doc_id, load) for the documents that share a bucket; `load` is the room taken in a block."""
-    least_load = matching.block_shingles // matching.block_documents
-    load = f"least(greatest(n_shingles, {least_load}), {matching.block_shingles})"
-    entries = bags.selectExpr("explode(buckets) AS bucket", "doc_id", f"{load} AS load")
+def _clusters(bags: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, cluster) for the documents that share a bucket."""
+    entries = bags.selectExpr("explode(buckets) AS bucket", "doc_id", "n_shingles")
     shared = store(aggregate(entries, ["bucket"], "min(doc_id) AS cluster", "count(*) AS n").where("n > 1"))
     return salted_join(entries, shared.drop("n"), ["bucket"], load=shared).drop("bucket").distinct()
 
 
-def _n_blocks(matching: Matching, load: str = "sum(load)") -> str:
-    return f"ceil(({load}) / {matching.block_shingles})"
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return lookup(texts, measure(members.select("doc_id").distinct()), ["doc_id"], "left_semi")
+
+
+def _room(matching: Matching) -> str:
+    """An aggregate expression for the number of blocks, with its fraction, that some members fill."""
+    least, most = matching.block_shingles // matching.block_documents, matching.block_shingles
+    return f"sum(least(greatest(n_shingles, {least}), {most})) / {most}"
+
+
+def _large_clusters(members: DataFrame, matching: Matching) -> Measured:
+    sizes = aggregate(members, ["cluster"], f"ceil({_room(matching)}) AS n_blocks", "min(n_shingles) AS shortest")
+    return measure(sizes.where("n_blocks > 1"))
+
+
+def _without_loners(members: DataFrame, large: Measured, texts: DataFrame, matching: Matching) -> DataFrame:
+    """Leave out the members of large clusters that provably match no other member.
+
+    The best partner that a text could have holds all its shared shingles, and is as short as the cluster allows.
+    """
+
+    def shingles_of(holders: pa.Array, contents: pa.Array) -> pa.RecordBatch:
+        bags = shingle_bags(contents, matching.shingle_words)
+        starts, weights = bags.runs()
+        columns = [holders.take(bags.owners[starts]), bags.elements[starts].view(np.int64), weights]
+        return pa.record_batch(columns, ["holder", "shingle", "weight"])
+
+    crowded = _texts_of(lookup(members, large, ["cluster"], "left_semi"), texts)
+    crowded = crowded.withColumn("holder", F.xxhash64("text"))
+    uses = computed_rows(crowded.select("holder", "text"), shingles_of, "holder BIGINT, shingle BIGINT, weight BIGINT")
+    shingles = aggregate(uses, ["shingle"], "count(*) AS n_holders", "min(holder) AS holder", "sum(weight) AS weight")
+    per_text = measure(aggregate(shingles.where("n_holders = 1"), ["holder"], "sum(weight) AS n_own"))
+    # An id may come with several texts.
+    counted = lookup(crowded.drop("text"), per_text, ["holder"])
+    per_id = aggregate(counted, ["doc_id"], "min(coalesce(n_own, 0)) AS n_own")
+
+    known = lookup(lookup(members, large, ["cluster"]), measure(per_id), ["doc_id"])
+    best = F.expr("(n_shingles - n_own) / greatest(n_shingles, shortest + n_own)")
+    return known.where(F.isnull("shortest") | (best >= matching.threshold)).select(*members.columns)
 
 
 def _open_tiles(members: DataFrame, classes: Measured, matching: Matching) -> DataFrame:
@@ -131,11 +170,11 @@ def _open_tiles(members: DataFrame, classes: Measured, matching: Matching) -> Da
     classed = lookup(members, classes.renamed("doc_id", "class_id"), ["doc_id"])
     classed = store(classed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     layouts = aggregate(
-        aggregate(classed, ["cluster", "class_id"], "sum(load) AS load"),
+        aggregate(classed, ["cluster", "class_id"], f"{_room(matching)} AS room"),
         ["cluster"],
-        "max_by(class_id, (load, class_id)) AS largest",
-        f"{_n_blocks(matching, 'max(load)')} AS n_largest",
-        f"{_n_blocks(matching, 'sum(load) - max(load)')} AS n_rest",
+        "max_by(class_id, (room, class_id)) AS largest",
+        "ceil(max(room)) AS n_largest",
+        "ceil(sum(room) - max(room)) AS n_rest",
     )
     block = "IF(class_id = largest, n_rest + pmod(xxhash64(doc_id), n_largest), pmod(xxhash64(doc_id), n_rest))"
     return (
