@@ -58,7 +58,7 @@ def find_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     are one document and get one class; a row without an id is compared with nothing and has no class.
     """
     others = docs.drop("class_id")
-    classed = lookup(others, _later_members(docs, matching), ["doc_id"])
+    classed = lookup(others, _later_members(docs, _repeated_ids(docs), matching), ["doc_id"])
     return classed.select(*map(quoted, others.columns), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
@@ -67,8 +67,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
     Of several rows with that id, one with the least text stays.
     """
-    firsts = lookup(docs, _later_members(docs, matching), ["doc_id"], "left_anti")
-    repeated = measure(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    repeated = _repeated_ids(docs)
+    firsts = lookup(docs, _later_members(docs, repeated, matching), ["doc_id"], "left_anti")
     if repeated.n_rows:
         rows = lookup(firsts, repeated, ["doc_id"], "left_semi")
         chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
@@ -76,7 +76,11 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     return firsts.select(*map(quoted, docs.columns))
 
 
-def _later_members(docs: DataFrame, matching: Matching) -> Measured:
+def _repeated_ids(docs: DataFrame) -> Measured:
+    return measure(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+
+
+def _later_members(docs: DataFrame, repeated_ids: Measured, matching: Matching) -> Measured:
     """(doc_id, class_id) of the documents that are not the first of their class."""
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where("doc_id IS NOT NULL")
     with Scratch() as scratch:
@@ -86,7 +90,8 @@ def _later_members(docs: DataFrame, matching: Matching) -> Measured:
         copies = lookup(sketches.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
         members = store(_clusters(bags))
-        texts = store(_texts_of(members, texts).distinct())
+        texts = _texts_of(members, texts)
+        texts = store(texts.distinct() if repeated_ids.n_rows else texts)
         large = _large_clusters(members, matching)
         if large.n_rows:
             members = store(_without_loners(members, large, texts, matching))
@@ -194,8 +199,9 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, matching: Matching) -> D
         firsts = doc_ids[_first_reachable(similarities(bags) >= matching.threshold)]
         return pa.table({"doc_id": doc_ids[doc_ids != firsts], "other": firsts[doc_ids != firsts]})
 
-    filled = tiles.join(texts, "doc_id").repartition(task_count(tiles.sparkSession), "cluster", "tile")
-    return filled.groupBy("cluster", "tile").applyInArrow(links_within, "doc_id BIGINT, other BIGINT")
+    filled = lookup(texts, measure(tiles), ["doc_id"], "inner")
+    dealt = filled.repartition(task_count(tiles.sparkSession), "cluster", "tile")
+    return dealt.groupBy("cluster", "tile").applyInArrow(links_within, "doc_id BIGINT, other BIGINT")
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
