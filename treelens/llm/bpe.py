@@ -38,7 +38,7 @@ from treelens.operators.frames import aggregate
 
 LEXICON_WORDS = 150_000
 LONGEST_LEXICON_WORD = 64
-CACHED_MERGES = 100_000
+CACHED_MERGES = 400_000
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,10 @@ class _Merges:
         by_id = {number: token.translate(to_latin).encode("latin-1", "replace") for token, number in ids.items()}
         by_id |= {number: token.encode() for token, number in self._special_ids.items()}
         self.token_bytes = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
-        self.merge_all = remembering(lambda word: pack_ids(self.merge(word)), CACHED_MERGES)
+        self.merge_all = remembering(self._merge_each, CACHED_MERGES)
+
+    def _merge_each(self, words: pa.Array) -> pa.BinaryArray:
+        return pa.array([pack_ids(self.merge(word)) for word in python_values(words)], pa.binary())
 
     def merge(self, word: str) -> tuple[int, ...]:
         """The ids of a pre-token: the best-ranked pair is merged first, the leftmost on ties. O(n log n)."""

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from treelens.llm.arrays import offsets_of, positions_within
+from treelens.llm.arrays import offsets_of
 
 BLOCK = 128
 PERCENTILE = 90
@@ -37,16 +37,16 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
 
     index = np.zeros(len(blocks), _INDEX)
     index["minimum"], index["width"] = minima, widths
-    index["exceptions"] = exceptions = np.bincount(outliers // BLOCK, minlength=len(blocks))
+    index["exceptions"] = np.bincount(outliers // BLOCK, minlength=len(blocks))
     index["upper_bytes"] = (_bit_length(ordered[:, -1] - minima) - widths + 7) // 8
-    starts = offsets_of(_PLANE_BYTES * widths + exceptions * (1 + index["upper_bytes"]))
+    layout = _Layout(index)
+    starts = offsets_of(layout.sizes.sum(axis=1))
     index["start"] = starts[:-1]
 
     planes = np.empty((len(blocks), widths.max(initial=0), _PLANE_BYTES), np.uint8)
     for bit in range(planes.shape[1]):
         planes[:, bit] = np.packbits(distances & (1 << bit) != 0, bitorder="little").reshape(-1, _PLANE_BYTES)
     bodies = np.empty(starts[-1], np.uint8)
-    layout = _Layout(index)
     bodies[layout.planes] = planes[layout.has_plane].ravel()
     bodies[layout.positions] = outliers % BLOCK
     bodies[layout.upper] = upper.ravel()[outliers].astype("<u4").view(np.uint8).reshape(-1, 4)[layout.has_byte]
@@ -58,9 +58,10 @@ def unpack(content: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
     count = int(np.frombuffer(content, _COUNT, 1)[0])
     start, stop, _ = slice(start, stop).indices(count)
     whole_index = block_index(content)
-    bodies = np.frombuffer(content, np.uint8, offset=_COUNT.itemsize + whole_index.nbytes)
     index = whole_index[start // BLOCK : -(-stop // BLOCK)]
     layout = _Layout(index)
+    first_body = _COUNT.itemsize + whole_index.nbytes + int(index["start"][:1].sum())
+    bodies = np.frombuffer(content, np.uint8, layout.sizes.sum(), first_body)
 
     planes = np.zeros((*layout.has_plane.shape, _PLANE_BYTES), np.uint8)
     planes[layout.has_plane] = bodies[layout.planes].reshape(-1, _PLANE_BYTES)
@@ -88,18 +89,12 @@ def _bit_length(values: np.ndarray) -> np.ndarray:
 
 
 class _Layout:
-    """Which bytes of the bodies hold the three parts of the indexed blocks."""
+    """The sizes of the three parts of some neighbouring blocks, and which bytes of their bodies hold each."""
 
     def __init__(self, index: np.ndarray):
-        starts, widths, exceptions, upper_bytes = (
-            index[field].astype(np.int64) for field in ("start", "width", "exceptions", "upper_bytes")
-        )
-        self.planes = _ranges(starts, _PLANE_BYTES * widths)
-        self.positions = _ranges(starts + _PLANE_BYTES * widths, exceptions)
-        self.upper = _ranges(starts + _PLANE_BYTES * widths + exceptions, exceptions * upper_bytes)
+        widths, exceptions, upper_bytes = (index[name].astype(int) for name in ("width", "exceptions", "upper_bytes"))
+        self.sizes = np.column_stack([_PLANE_BYTES * widths, exceptions, exceptions * upper_bytes])
+        parts = np.repeat(np.tile(np.arange(3, dtype=np.uint8), len(index)), self.sizes.ravel())
+        self.planes, self.positions, self.upper = (parts == part for part in range(3))
         self.has_plane = np.arange(widths.max(initial=0)) < widths[:, None]
         self.has_byte = np.arange(4) < np.repeat(upper_bytes, exceptions)[:, None]
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(starts, lengths) + positions_within(lengths)

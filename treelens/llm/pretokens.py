@@ -12,6 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +27,13 @@ from treelens.llm.tasks import distribute
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-CACHED_PRETOKENS = 250_000
+# About 150 MB per Python worker.
+CACHED_PRETOKENS = 1_000_000
 LONGEST_CACHED_PRETOKEN = 32
 
+Encoder = Callable[[pa.Array], pa.BinaryArray]
+"""Gives the packed ids of each of some pre-tokens."""
+
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 _CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _BLANK: r"\s"}
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
@@ -133,21 +138,26 @@ def pack_ids(ids: list[int] | tuple[int, ...]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encode_texts(pretokens: pa.ListArray, encode_distinct: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
-    """The packed ids of each text, given a function that packs the ids of distinct pre-tokens."""
+def encode_texts(pretokens: pa.ListArray, encode_distinct: Encoder) -> pa.BinaryArray:
+    """The packed ids of each text."""
     coded = pretokens.values.dictionary_encode()
     return join_runs(encode_distinct(coded.dictionary).take(coded.indices), pretokens.offsets.to_numpy())
 
 
-def remembering(encode: Callable[[str], bytes], n_pretokens: int) -> Callable[[pa.Array], pa.BinaryArray]:
-    """`encode` for arrays, with a cache of the latest pre-tokens. Long ones stay out, which bounds its size."""
-    cached = lru_cache(n_pretokens)(encode)
+def remembering(encode: Encoder, n_pretokens: int) -> Encoder:
+    """`encode` with a cache, which is emptied when it is full. Long pre-tokens stay out, which bounds its size."""
+    known: dict[str, bytes] = {}
 
-    def encode_all(pretokens: pa.Array) -> pa.BinaryArray:
-        ids = [(cached if len(word) <= LONGEST_CACHED_PRETOKEN else encode)(word) for word in python_values(pretokens)]
-        return pa.array(ids, pa.binary())
+    def encode_new(pretokens: pa.Array) -> pa.BinaryArray:
+        if len(known) > n_pretokens:
+            known.clear()
+        ids = pa.array(list(map(known.get, python_values(pretokens))), pa.binary())
+        new = pretokens.filter(ids.is_null())
+        new_ids, short = encode(new), pc.less_equal(pc.binary_length(new), LONGEST_CACHED_PRETOKEN)
+        known.update(zip(python_values(new.filter(short)), python_values(new_ids.filter(short))))
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
-    return encode_all
+    return encode_new
 
 
 def library_ids(vocabulary: Vocabulary, pretokens: pa.Array) -> pa.BinaryArray:
@@ -162,14 +172,22 @@ def byte_characters() -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _library_encoder(name: str) -> Callable[[pa.Array], pa.BinaryArray]:
+def _library_encoder(name: str) -> Encoder:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     special_ids = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
-    tokenize, spelling = tokenizer.model.tokenize, byte_characters()
-
-    def encode(pretoken: str) -> bytes:
-        if pretoken in special_ids:
-            return pack_ids([special_ids[pretoken]])
-        return pack_ids([token.id for token in tokenize(pretoken.encode().decode("latin-1").translate(spelling))])
+    spelling = _code_points("".join(byte_characters()))
+
+    def encode(pretokens: pa.Array) -> pa.BinaryArray:
+        data, offsets = flat_bytes(pretokens)
+        # No byte is spelt as a space, so spaces can part the words.
+        words = np.insert(spelling[data], offsets[1:], ord(" ")).tobytes().decode("utf-32-le").split(" ")[:-1]
+        flat, ends, tokenize, id_of = [], [0], tokenizer.model.tokenize, attrgetter("id")
+        for word in words:
+            flat += map(id_of, tokenize(word))
+            ends.append(len(flat))
+        ids = cut_bytes(np.array(flat, ID_TYPE).view(np.uint8), np.array(ends) * ID_TYPE.itemsize)
+        for token, number in special_ids.items():
+            ids = pc.if_else(pc.equal(pretokens, token), pack_ids([number]), ids)
+        return ids
 
     return remembering(encode, CACHED_PRETOKENS)
