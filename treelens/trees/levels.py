@@ -14,10 +14,19 @@ from treelens.functions import paths
 from treelens.functions.sql import quoted
 from treelens.operators.counts import commonest, contingency_counts
 from treelens.operators.frames import aggregate, join_within
+from treelens.operators.joins import lookup
 from treelens.sources.series import TableSeries
 from treelens.trees.nodes import EMPTY_LEAF, decide, or_empty_leaf, summarize, tally
 from treelens.trees.spec import SplitRule
-from treelens.workspace import broadcast_if_small, join_side, materialize, scratch_folder, total_bytes, with_totals
+from treelens.workspace import (
+    broadcast_if_small,
+    join_side,
+    materialize,
+    measure,
+    scratch_folder,
+    total_bytes,
+    with_totals,
+)
 
 _ROUTING = ("split_position", "positions_below")
 _SPLITS = "split_position IS NOT NULL"
@@ -116,7 +125,10 @@ class LevelGrower:
         if self._declared is None:
             steps = self.roots.where("n > 0").selectExpr(*self._keys, "explode(steps) AS step").distinct()
             branches = steps.selectExpr("*", f"{paths.step_attribute('step')} AS split_attribute")
-            forks = join_within(reached, branches, self._by, ["split_attribute"])
+            # As a struct, a null group is equal to itself.
+            test = f"struct({', '.join([*self._keys, 'split_attribute'])}) AS `node test`"
+            tested = reached.where("split_attribute IS NOT NULL").selectExpr(*self._keys, "path", "depth", test)
+            forks = lookup(tested, measure(branches.selectExpr(test, "step")), ["node test"], "inner")
         else:
             forks = reached.join(self._declared, "split_attribute")
         children = forks.selectExpr(*self._keys, "concat(path, step) AS path", "depth + 1 AS depth")
