@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import SparkFiles
 
-from tests.llm.corpus import ODD_TEXTS, TRICKY_PIECES, documents, expected_ids, library_tokenizer, tricky_text
+from tests.llm.corpus import ODD_TEXTS, TRICKY_PIECES, documents, expected_ids, library_tokenizer, prose, tricky_text
 from treelens.llm import bpe
 from treelens.llm.pretokens import encode_texts, library_ids, load_vocabulary, pack_ids, split_pretokens
 from treelens.llm.transducer import Transducer, compile_transducer
@@ -52,7 +52,7 @@ def test_words_share_the_states_of_their_endings(tmp_path):
 @pytest.mark.parametrize("n_words", [0, 50, 100_000])
 def test_ids_are_the_librarys_whatever_the_lexicon_holds(spark, vocabulary, n_words):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, *(tricky_text(draw, 40) for _ in range(200))]
+    texts = [*ODD_TEXTS, prose(2, 500).replace(" ", ""), *(tricky_text(draw, 40) for _ in range(200))]
     docs = documents(spark, texts)
     rows = bpe.round_trip(docs, bpe.build_lexicon(docs, vocabulary, n_words)).collect()
     assert [(row.ids, row.decoded) for row in rows] == [(expected_ids(text), text or "") for text in texts]

@@ -36,7 +36,7 @@ def join_runs(values: pa.Array, run_offsets: np.ndarray) -> pa.BinaryArray:
 
 
 def python_values(values: pa.Array) -> list:
-    """Strings or binary values as a list, several times faster than `to_pylist`."""
+    """The values as a list, several times faster than `to_pylist`."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 

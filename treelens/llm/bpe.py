@@ -8,11 +8,8 @@ Rows are encoded one by one, whatever their length, so repeated rows stay repeat
 no ids. The text of a special token becomes its id. Added columns replace those of the same name.
 """
 
-import heapq
-import json
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelens.llm.arrays import flat_bytes, join_runs, offsets_of, python_values
-from treelens.llm.pretokens import (
-    ID_TYPE,
-    Vocabulary,
-    byte_characters,
-    encode_texts,
-    pack_ids,
-    remembering,
-    split_pretokens,
-)
+from treelens.llm.merges import Merges
+from treelens.llm.pretokens import ID_TYPE, Vocabulary, encode_texts, split_pretokens
 from treelens.llm.tasks import computed_column, computed_rows, distribute
 from treelens.llm.transducer import Transducer, compile_transducer
 from treelens.llm.words import whole_text
@@ -38,7 +28,6 @@ from treelens.operators.frames import aggregate
 
 LEXICON_WORDS = 150_000
 LONGEST_LEXICON_WORD = 64
-CACHED_MERGES = 400_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +46,10 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, n_words: int = LEXICO
 
     partial_counts = computed_rows(docs.select(whole_text()), count_pretokens, "word STRING, n BIGINT")
     counts = aggregate(partial_counts.where(f"octet_length(word) <= {LONGEST_LEXICON_WORD}"), ["word"], "sum(n) AS n")
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(n_words).toArrow()["word"].to_pylist()
-    merges = _load_merges(vocabulary.tokenizer_file)
-    content = compile_transducer({word.encode(): merges.merge(word) for word in frequent})
-    return Lexicon(vocabulary, distribute(docs.sparkSession, ".arrow", content))
+    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(n_words).toArrow()["word"].combine_chunks()
+    ids = python_values(_unpacked(_load_merges(vocabulary.tokenizer_file).encode(frequent)))
+    entries = {word.encode(): tuple(own.tolist()) for word, own in zip(python_values(frequent), ids)}
+    return Lexicon(vocabulary, distribute(docs.sparkSession, ".arrow", compile_transducer(entries)))
 
 
 def encode(docs: DataFrame, lexicon: Lexicon, packed: bool = False) -> DataFrame:
@@ -106,7 +95,7 @@ def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.BinaryArray:
     def encode_distinct(words: pa.Array) -> pa.Array:
         ids, known = _load_transducer(lexicon.transducer_file).translate(words)
         unseen = pa.array(~known)
-        merged = _load_merges(lexicon.vocabulary.tokenizer_file).merge_all(words.filter(unseen))
+        merged = _load_merges(lexicon.vocabulary.tokenizer_file).encode(words.filter(unseen))
         return pc.replace_with_mask(ids, unseen, merged)
 
     return encode_texts(split_pretokens(lexicon.vocabulary, texts), encode_distinct)
@@ -121,53 +110,9 @@ def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.StringArray:
     return pa.array([text.decode(errors="replace") for text in python_values(texts)], pa.string())
 
 
-class _Merges:
-    """The tokens and ranked merges of a tokenizer file."""
-
-    def __init__(self, path: str):
-        settings = json.loads(Path(path).read_bytes())
-        ids, spelling = settings["model"]["vocab"], byte_characters()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
-        self._byte_ids = [ids[character] for character in spelling]
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
-
-        to_latin = {ord(character): byte for byte, character in enumerate(spelling)}
-        by_id = {number: token.translate(to_latin).encode("latin-1", "replace") for token, number in ids.items()}
-        by_id |= {number: token.encode() for token, number in self._special_ids.items()}
-        self.token_bytes = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)], pa.binary())
-        self.merge_all = remembering(self._merge_each, CACHED_MERGES)
-
-    def _merge_each(self, words: pa.Array) -> pa.BinaryArray:
-        return pa.array([pack_ids(self.merge(word)) for word in python_values(words)], pa.binary())
-
-    def merge(self, word: str) -> tuple[int, ...]:
-        """The ids of a pre-token: the best-ranked pair is merged first, the leftmost on ties. O(n log n)."""
-        if word in self._special_ids:
-            return (self._special_ids[word],)
-        # A linked list in which None marks both ends and the parts that were merged away.
-        parts = [None, *(self._byte_ids[byte] for byte in word.encode()), None]
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        rule_for = self._merges.get
-        queue = [(rule, at) for at, rule in enumerate(map(rule_for, zip(parts, parts[1:]))) if rule]
-        heapq.heapify(queue)
-        while queue:
-            rule, at = heapq.heappop(queue)
-            right = after[at]
-            if rule_for((parts[at], parts[right])) is not rule:
-                continue
-            parts[at], parts[right] = rule[1], None
-            after[at] = after[right]
-            before[after[at]] = at
-            for left in (before[at], at):
-                if new_rule := rule_for((parts[left], parts[after[left]])):
-                    heapq.heappush(queue, (new_rule, left))
-        return tuple(part for part in parts if part is not None)
-
-
 @lru_cache(maxsize=1)
-def _load_merges(name: str) -> _Merges:
-    return _Merges(SparkFiles.get(name))
+def _load_merges(name: str) -> Merges:
+    return Merges(SparkFiles.get(name))
 
 
 @lru_cache(maxsize=1)

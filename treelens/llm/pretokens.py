@@ -144,7 +144,14 @@ def encode_texts(pretokens: pa.ListArray, encode_distinct: Encoder) -> pa.Binary
     return join_runs(encode_distinct(coded.dictionary).take(coded.indices), pretokens.offsets.to_numpy())
 
 
-def remembering(encode: Encoder, n_pretokens: int) -> Encoder:
+def with_special_ids(ids: pa.Array, pretokens: pa.Array, special_ids: dict[str, int]) -> pa.BinaryArray:
+    """The packed ids of pre-tokens, with each special token's own id in place of those of its spelling."""
+    for token, number in special_ids.items():
+        ids = pc.if_else(pc.equal(pretokens, token), pack_ids([number]), ids)
+    return ids
+
+
+def _remembering(encode: Encoder, n_pretokens: int) -> Encoder:
     """`encode` with a cache, which is emptied when it is full. Long pre-tokens stay out, which bounds its size."""
     known: dict[str, bytes] = {}
 
@@ -186,8 +193,6 @@ def _library_encoder(name: str) -> Encoder:
             flat += map(id_of, tokenize(word))
             ends.append(len(flat))
         ids = cut_bytes(np.array(flat, ID_TYPE).view(np.uint8), np.array(ends) * ID_TYPE.itemsize)
-        for token, number in special_ids.items():
-            ids = pc.if_else(pc.equal(pretokens, token), pack_ids([number]), ids)
-        return ids
+        return with_special_ids(ids, pretokens, special_ids)
 
-    return remembering(encode, CACHED_PRETOKENS)
+    return _remembering(encode, CACHED_PRETOKENS)
