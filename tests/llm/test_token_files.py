@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, expected_ids, prose
+from tests.test_plan_shapes import explained
 from treelens.llm.patched_blocks import BLOCK, block_index, pack, unpack
 from treelens.llm.pretokens import pack_ids
 from treelens.llm.queries import packed_token_stream
@@ -58,6 +59,7 @@ def test_documents_and_ranges_are_read_back_in_id_order(spark, vocabulary, tmp_p
     for start, stop in ((130, 131), (9, 9), (1000, len(stream) + 50)):
         pieces = sorted(read_range(spark, folder, start, stop).collect())
         assert b"".join(piece.ids for piece in pieces) == pack_ids(stream[start:stop])
+    assert "GreaterThan(stop_in_shard,130)" in explained(read_range(spark, folder, 130, 131))
     with pytest.raises(AnalysisException, match="already exists"):
         write_tokens(docs, folder, vocabulary)
 

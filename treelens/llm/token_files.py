@@ -28,7 +28,8 @@ SEGMENT_TOKENS = 1 << 16
 ROW_GROUP_BYTES = 16 << 20
 
 _SEGMENTS = (
-    "shard INT, start_in_shard BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks BINARY"
+    "shard INT, start_in_shard BIGINT, stop_in_shard BIGINT, "
+    "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks BINARY"
 )
 _SHARDS = "shard INT, shard_start BIGINT"
 
@@ -59,7 +60,7 @@ def write_tokens(
             {
                 "shard": shards[first],
                 "start_in_shard": written + starts[first],
-                "n_tokens": starts[stop] - starts[first],
+                "stop_in_shard": written + starts[stop],
                 "doc_ids": doc_ids[first:stop].to_pylist(),
                 "lengths": lengths[first:stop].tolist(),
                 "blocks": pack(ids[starts[first] : starts[stop]], percentile),
@@ -77,7 +78,7 @@ def write_tokens(
     writer.parquet(f"{folder}/segments", compression="none")
 
     stored = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
-    sizes = dict(sorted(aggregate(stored, ["shard"], "sum(n_tokens)").collect()))
+    sizes = dict(sorted(aggregate(stored, ["shard"], "max(stop_in_shard)").collect()))
     shards = zip(sizes, offsets_of(np.array(list(sizes.values()))).tolist())
     small_table(spark, shards, _SHARDS).coalesce(1).write.parquet(f"{folder}/shards")
 
@@ -97,20 +98,33 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The stream from `start` up to `stop` in pieces (start, packed ids), decoding only the blocks needed."""
+    """The stream from `start` up to `stop` in pieces (start, packed ids).
+
+    Only the row groups that hold it are read, and only the blocks that hold it are decoded.
+    """
 
     def pieces_of(starts: pa.Array, blocks: pa.Array) -> pa.Array:
         segments = zip(starts.to_pylist(), python_values(blocks))
         pieces = (unpack(content, max(start - first, 0), stop - first) for first, content in segments)
         return pa.array([piece.astype(ID_TYPE).tobytes() for piece in pieces], pa.binary())
 
-    touched = _read_segments(spark, folder).where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+    places = (f"max((shard, {at} - shard_start)) FILTER (WHERE shard_start <= {at})" for at in (start, stop))
+    first, last = (place or (-1, 0) for place in aggregate(_read_shards(spark, folder), [], *places).first())
+    touched = _read_segments(spark, folder).where(
+        f"""{start < stop}
+            AND (shard > {first[0]} OR (shard = {first[0]} AND stop_in_shard > {first[1]}))
+            AND (shard < {last[0]} OR (shard = {last[0]} AND start_in_shard < {last[1]}))"""
+    )
     ids = computed_column(pieces_of, "BINARY", F.col("start"), F.col("blocks"))
     return touched.select(F.greatest("start", F.lit(start)).alias("start"), ids.alias("ids"))
 
 
+def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+
+
 def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
-    # One row of twelve bytes per writing task.
-    shards = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{folder}/shards"))
     segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
-    return segments.join(shards, "shard").withColumn("start", F.expr("shard_start + start_in_shard"))
+    # The shards are one row of twelve bytes per writing task.
+    placed = segments.join(F.broadcast(_read_shards(spark, folder)), "shard")
+    return placed.withColumn("start", F.expr("shard_start + start_in_shard"))
