@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from treelens.llm import bpe, mixing, near_duplicates, quality, token_files, toxicity
 from treelens.llm.pretokens import ID_TYPE, load_vocabulary
 from treelens.llm.tables import read_table
-from treelens.llm.url_filter import ALLOW, BLOCK, UrlRule
+from treelens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from treelens.workspace import scratch_folder
 
 URL_RULES = (
@@ -22,6 +22,11 @@ _HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 _N_TOKENS = f"octet_length(ids) DIV {ID_TYPE.itemsize} AS n_tokens"
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict, by its own rule or else by those of its aliases, given a crawler's log of `redirects`."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, redirects).drop("url", "html")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one of them that stays."""
     classed = near_duplicates.find_classes(read_table(spark, data_dir, "documents"))
