@@ -1,6 +1,7 @@
 """The corpus pipeline as a whole, and each stage and operator on odd and empty tables."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,5 +75,10 @@ def test_the_decisions_of_all_stages_take_effect(spark, sample_tables):
     for rejected in (toxic.collect(), junk.collect()):
         assert rejected and not any(row.doc_id in uses for row in rejected)
     assert len({texts[doc_id] for doc_id in uses}) == len(uses) > len(texts) / 3
-    assert set(uses.values()) == {1, 2, 3}
+    assert 1 < max(uses.values()) <= 3
+    weights, words = dict(zip(sorted({row.source for row in rows}), cycle([5, 2, 1]))), Counter()
+    for row in rows:
+        words[weights[row.source]] += len(texts[row.doc_id].split())
+    for weight, n_sources in Counter(weights.values()).items():
+        assert words[weight] / words.total() == pytest.approx(weight * n_sources / sum(weights.values()), abs=0.01)
     assert all(row.ids == expected_ids(texts[row.doc_id]) for row in rows)

@@ -29,7 +29,7 @@ STEM_LETTERS = 5
 NEARBY_WORDS = 5
 
 # The likelihood ratios from which a term has grade 1, 2 and so on.
-GRADE_RATIOS = (20, 40, 80, 320, 1280)
+GRADE_RATIOS = (8, 20, 40, 80, 320, 1280)
 
 # Second-person words of English, French, German and Spanish.
 SECOND_PERSON = """
