@@ -14,7 +14,7 @@ from treelens.operators.counts import combination_counts
 from treelens.operators.frames import small_table, unpivot
 from treelens.operators.gain import forward_selection, pair_gains
 from treelens.operators.metrics import roc_curve
-from treelens.operators.ordering import running_totals
+from treelens.operators.ordering import most_frequent, running_totals
 from treelens.operators.splits import keyed_split
 from treelens.plans.features import review_features
 from treelens.reporting import BadInputError
@@ -117,3 +117,9 @@ def test_the_setting_wins_over_a_folder_that_was_in_use_before():
 
 def test_work_folders_lie_in_the_configured_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "work")
+
+
+@pytest.mark.parametrize("count", [0, 1, 40, 1000])
+def test_the_most_frequent_rows_are_exact_across_ties(spark, count):
+    counts = spark.range(300).selectExpr("id", "1 + 5000 DIV (1 + id % 70) AS n")
+    assert most_frequent(counts, "id", count).collect() == sorted(counts.collect(), key=lambda row: -row.n)[:count]

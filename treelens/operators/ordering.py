@@ -28,6 +28,19 @@ def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return listed.selectExpr("entry.*", "index + 1 AS position")
 
 
+def most_frequent(counts: DataFrame, key: str, count: int) -> DataFrame:
+    """The `count` rows of a stored table with the highest positive `n`; ties go to the least key.
+
+    Every task sends its own top rows to a single one, which is too much when `count` is large. So a histogram
+    of `n`, with 16 bins per doubling, first tells which rows cannot be among them.
+    """
+    scale = "floor(16 * log2(n))"
+    bins = sorted(counts.groupBy(F.expr(scale)).count().collect(), reverse=True)
+    reached = zip(bins, accumulate(size for _, size in bins), strict=True)
+    lowest = next((number for (number, _), total in reached if total >= count), 0)
+    return counts.where(f"{scale} >= {lowest}").orderBy(F.desc("n"), key).limit(count)
+
+
 def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> tuple[DataFrame, dict]:
     """Add `<amount>_before`, the sum over all earlier rows, and also return each amount's grand total.
 
