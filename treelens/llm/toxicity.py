@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelens.functions.draws import SEED
+from treelens.functions.draws import SEED, uniform
 from treelens.llm.arrays import list_per_row
 from treelens.llm.tasks import computed_column
 from treelens.llm.toxicity_features import N_FOLDS, NO_FOLD, Lexicons, dense_features, learn_lexicons
@@ -91,12 +91,12 @@ def fit(
     with Scratch():
         marks = measure(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         lexicons = learn_lexicons(lookup(texts, marks, ["doc_id"], "inner"), lexicon_terms, known_terms)
-        chosen = measure(marks.rows.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+        chosen = measure(marks.rows.where(f"{uniform('doc_id')} * {marks.n_rows} < {sample_rows}"))
         described = lookup(texts, chosen, ["doc_id"], "inner").select(
             "doc_id", "label", "fold", _features(lexicons, F.col("fold"))
         )
-        # Ids may be repeated, so the bound is applied once more. The fixed order makes the fit repeatable.
-        sample = store(described.distinct().orderBy("doc_id", "fold", "features").limit(sample_rows))
+        # The draw gives about the right number, and the limit makes that a bound. The order keeps the fit repeatable.
+        sample = store(described.distinct().orderBy(F.xxhash64("doc_id"), "fold", "features").limit(sample_rows))
         return ToxicityModel(lexicons, _fit_stages(sample))
 
 

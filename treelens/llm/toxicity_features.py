@@ -21,6 +21,7 @@ from treelens.llm.arrays import flat_bytes, list_per_row, offsets_of, python_val
 from treelens.llm.tasks import computed_rows
 from treelens.llm.words import split_words
 from treelens.operators.frames import aggregate
+from treelens.operators.ordering import most_frequent
 from treelens.workspace import store
 
 N_FOLDS = 4
@@ -121,8 +122,9 @@ def learn_lexicons(labelled: DataFrame, most_terms: int, known_terms: Collection
         ratio = (toxic / n_toxic) / ((clean + 0.5) / n_clean)
         return sum(((toxic > 1) & (ratio >= least)).cast("tinyint") for least in GRADE_RATIOS)
 
-    graded = counts.withColumn("grades", F.array(*map(grade, range(N_FOLDS + 1)))).where("array_max(grades) > 0")
-    learnt = graded.orderBy(total(counts, "toxic").desc(), "term").limit(most_terms).select("term", "grades").toArrow()
+    graded = counts.select("term", total(counts, "toxic"), F.array(*map(grade, range(N_FOLDS + 1))))
+    toxic_terms = graded.toDF("term", "n", "grades").where("array_max(grades) > 0")
+    learnt = most_frequent(toxic_terms, "term", most_terms).toArrow()
     known = _terms_of(pa.array(sorted(known_terms), pa.string())).words
     grades = [[len(GRADE_RATIOS)] * (N_FOLDS + 1)] * len(known) + learnt["grades"].to_pylist()
     terms = pa.array(known.to_pylist() + learnt["term"].to_pylist(), pa.string())
