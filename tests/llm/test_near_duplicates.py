@@ -91,14 +91,27 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert_same_rows(kept, [(5, one), (7, other), (None, other), (None, other), (3, "a lesser text")])
 
 
-def test_texts_that_only_share_a_long_passage_are_not_compared_block_by_block(spark, monkeypatch):
-    compared, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many texts each step of verification is given."""
+    counts, verify = [], near_duplicates._verified_links
 
     def counting(tiles, *rest):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    return counts
+
+
+def test_many_near_copies_of_the_first_text_take_linear_work(spark, compared):
+    texts = [prose(0, 300), *(f"{prose(0, 300)} copy{number}" for number in range(1500))]
+    classed = find_classes(documents(spark, texts), Matching(block_documents=50))
+    assert classed.select("class_id").distinct().collect() == [(0,)]
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_texts_that_only_share_a_long_passage_are_not_compared_block_by_block(spark, compared):
     texts = [f"{prose(0, 150)} {prose(seed, 45)}" for seed in range(1, 600)]
     texts.append(texts[7] + " more")
     classed = find_classes(documents(spark, texts), Matching(block_documents=20)).where("class_id != doc_id")

@@ -6,8 +6,8 @@
    text is sent to a few clusters and not once per band.
 3. In clusters too large for one task, shingles are counted. A text leaves if too many of its shingles are its
    own for it to match any other, which clears out the clusters that a common passage causes.
-4. A cluster is cut into blocks of bounded size. A task computes the exact multiset overlaps within a block
-   and returns only a spanning forest of the links.
+4. A cluster is cut into blocks of bounded size, which share a few members. A task computes the exact multiset
+   overlaps within a block and returns only a spanning forest of the links.
 5. In a cluster of several blocks, the documents outside its largest class are then compared with all others,
    block by block. So no candidate pair is passed over, yet a group of copies of any size costs linear work.
 
@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treelens.functions.draws import uniform
 from treelens.functions.sql import quoted
 from treelens.llm.arrays import list_per_row
 from treelens.llm.bag_minhash import band_hashes, shingle_bags, signatures, similarities
@@ -31,6 +32,7 @@ from treelens.operators.frames import aggregate, task_count
 from treelens.operators.joins import lookup, salted_join
 from treelens.workspace import Measured, Scratch, measure, store
 
+BRIDGES_PER_BLOCK = 16
 # Signatures are drawn for about this many points at a time, which keeps their arrays in the processor's cache.
 _POINTS_AT_ONCE = 60_000
 
@@ -96,9 +98,7 @@ def _later_members(docs: DataFrame, repeated_ids: Measured, matching: Matching)
         if large.n_rows:
             members = store(_without_loners(members, large, texts, matching))
             large = _large_clusters(members, matching)
-        blocks = lookup(members, large, ["cluster"]).selectExpr(
-            "doc_id", "cluster", "pmod(xxhash64(cluster, doc_id), coalesce(n_blocks, 1)) AS tile"
-        )
+        blocks = _blocks(members, large, matching)
         classes = connected_components(copies.union(_verified_links(blocks, texts, matching)))
         if large.n_rows:
             tiles = _open_tiles(lookup(members, large, ["cluster"], "left_semi"), classes, matching)
@@ -131,13 +131,13 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _room(matching: Matching) -> str:
-    """An aggregate expression for the number of blocks, with its fraction, that some members fill."""
+    """An expression for the share of a block that a member takes."""
     least, most = matching.block_shingles // matching.block_documents, matching.block_shingles
-    return f"sum(least(greatest(n_shingles, {least}), {most})) / {most}"
+    return f"least(greatest(n_shingles, {least}), {most}) / {most}"
 
 
 def _large_clusters(members: DataFrame, matching: Matching) -> Measured:
-    sizes = aggregate(members, ["cluster"], f"ceil({_room(matching)}) AS n_blocks", "min(n_shingles) AS shortest")
+    sizes = aggregate(members, ["cluster"], f"ceil(sum({_room(matching)})) AS n_blocks", "min(n_shingles) AS shortest")
     return measure(sizes.where("n_blocks > 1"))
 
 
@@ -167,6 +167,14 @@ def _without_loners(members: DataFrame, large: Measured, texts: DataFrame, match
     return known.where(F.isnull("shortest") | (best >= matching.threshold)).select(*members.columns)
 
 
+def _blocks(members: DataFrame, large: Measured, matching: Matching) -> DataFrame:
+    """Deal each cluster's members into blocks. A few go into two, which ties the blocks of like texts together."""
+    own, other = (f"pmod(xxhash64({draw}, cluster, doc_id), coalesce(n_blocks, 1))" for draw in (1, 2))
+    is_bridge = f"{uniform('cluster', 'doc_id')} < {BRIDGES_PER_BLOCK} * {_room(matching)}"
+    tile = f"explode(array_distinct(array({own}, IF({is_bridge}, {other}, {own})))) AS tile"
+    return lookup(members, large, ["cluster"]).selectExpr("doc_id", "cluster", tile)
+
+
 def _open_tiles(members: DataFrame, classes: Measured, matching: Matching) -> DataFrame:
     """Pairs of blocks that bring together any two members of a cluster, unless both are in its largest class.
 
@@ -175,7 +183,7 @@ def _open_tiles(members: DataFrame, classes: Measured, matching: Matching) -> Da
     classed = lookup(members, classes.renamed("doc_id", "class_id"), ["doc_id"])
     classed = store(classed.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     layouts = aggregate(
-        aggregate(classed, ["cluster", "class_id"], f"{_room(matching)} AS room"),
+        aggregate(classed, ["cluster", "class_id"], f"sum({_room(matching)}) AS room"),
         ["cluster"],
         "max_by(class_id, (room, class_id)) AS largest",
         "ceil(max(room)) AS n_largest",
