@@ -25,6 +25,8 @@ from treelens.llm.tasks import computed_column, computed_rows, distribute
 from treelens.llm.transducer import Transducer, compile_transducer
 from treelens.llm.words import whole_text
 from treelens.operators.frames import aggregate
+from treelens.operators.ordering import most_frequent
+from treelens.workspace import Scratch, store
 
 LEXICON_WORDS = 150_000
 LONGEST_LEXICON_WORD = 64
@@ -46,7 +48,8 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, n_words: int = LEXICO
 
     partial_counts = computed_rows(docs.select(whole_text()), count_pretokens, "word STRING, n BIGINT")
     counts = aggregate(partial_counts.where(f"octet_length(word) <= {LONGEST_LEXICON_WORD}"), ["word"], "sum(n) AS n")
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(n_words).toArrow()["word"].combine_chunks()
+    with Scratch():
+        frequent = most_frequent(store(counts.where("n > 1")), "word", n_words).toArrow()["word"].combine_chunks()
     ids = python_values(_unpacked(_load_merges(vocabulary.tokenizer_file).encode(frequent)))
     entries = {word.encode(): tuple(own.tolist()) for word, own in zip(python_values(frequent), ids)}
     return Lexicon(vocabulary, distribute(docs.sparkSession, ".arrow", compile_transducer(entries)))
