@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from treelens.llm.merkle import DIGEST_BYTES, build_tree, compare, compare_trees, merkle_tree, root_of
 
-TEXTS = st.lists(st.sampled_from([*"abcdefg", "\n", "\n", "\n", "\r\n", " ", "\U0001f600"]), max_size=60).map("".join)
+PIECES = [*"abcdefg.。", "\n", "\n", "\n", "\r\n", " ", "\U0001f600"]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
@@ -32,6 +33,19 @@ def test_edits_are_narrowed_to_their_paragraphs():
     assert likeness == 1 - sum(len(text) for pair in located for text in pair) / (len(old) + len(new))
 
 
+def test_edits_within_a_paragraph_are_narrowed_to_their_sentences():
+    old, new = (f"First one. {middle} Last one. 好。{end}。" for middle, end in (("Is it 3.5?", "是"), ("No!", "不")))
+    likeness, edits = compare(build_tree(old), build_tree(new))
+    located = [(old[old_start:old_end], new[new_start:new_end]) for old_start, old_end, new_start, new_end in edits]
+    assert located == [("Is it 3.5? ", "No! "), ("是。", "不。")] and likeness > 0.7
+
+
+def test_a_text_without_punctuation_resembles_its_edited_copy():
+    words = [f"word{number}" for number in range(2000)]
+    old, new = " ".join(words[:1000]), " ".join(words[:500] + words[1500:])
+    assert 0.4 < compare(build_tree(old), build_tree(new))[0] < 0.5
+
+
 def test_one_change_among_very_many_equal_lines():
     half = "same\n" * 20_000
     _, edits = compare(build_tree(half + half), build_tree(half + "new\n" + half))

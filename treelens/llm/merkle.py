@@ -2,7 +2,8 @@
 locate the edits without the texts at hand.
 
 A paragraph runs up to and including its line breaks. A section ends at a blank line, or after a paragraph
-picked by its own digest, so that an insertion changes one section and does not shift the later ones.
+picked by its own digest, so that an insertion changes one section and does not shift the later ones. Below a
+paragraph hang its sentences, so that a text of one long paragraph still resembles an edited copy.
 
 The functions map columns to columns, row by row. A null text has the tree of the empty text.
 """
@@ -13,7 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, islice, pairwise, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -24,16 +25,22 @@ from treelens.llm.words import whole_text
 
 DIGEST_BYTES = 16
 MEAN_SECTION_PARAGRAPHS = 8
+# Text without full stops, such as a list or code, is cut after this many words.
+MOST_SENTENCE_WORDS = 24
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*(?:\r\n)*|\n+")
+_SENTENCE = re.compile(
+    rf"(?=.)(?:[^\s。！？]*+(?<![.!?])\s++){{0,{MOST_SENTENCE_WORDS - 1}}}[^\s。！？]*[。！？]*\s*", re.DOTALL
+)
 _BLANK_LINE = ("\n\n", "\n\r\n")
-# A node is a digest and a size: sections for the root, paragraphs for a section, code points for a paragraph.
+# A node is a digest and a size: the number of its children, or of a sentence's code points.
 _NODE = struct.Struct(f"<{DIGEST_BYTES}sI")
+_N_LEVELS = 4
 _COMPARISON = "likeness DOUBLE, edits ARRAY<STRUCT<old_start BIGINT, old_end BIGINT, new_start BIGINT, new_end BIGINT>>"
 
 
 def merkle_tree(text: Column | str) -> Column:
-    """The tree as a binary value: its root, then its sections, then its paragraphs."""
+    """The tree as a binary value: its root, then its sections, its paragraphs and its sentences."""
     return row_function(build_tree, "BINARY")(whole_text(text))
 
 
@@ -45,7 +52,7 @@ def root_of(tree: Column | str) -> Column:
 def compare_trees(old: Column | str, new: Column | str) -> Column:
     """A struct of `likeness` and `edits`; null if a tree is null.
 
-    Each edit is a range of whole paragraphs in the old text and the range that takes its place in the new one,
+    Each edit is a range of whole sentences in the old text and the range that takes its place in the new one,
     in code points. `likeness` is the share of both texts' characters outside the edits; it is 1 only for
     equal texts.
     """
@@ -56,18 +63,22 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return blake2b(level + content, digest_size=DIGEST_BYTES).digest()
 
 
+def _parent(level: bytes, children: Sequence[tuple[bytes, int]]) -> tuple[bytes, int]:
+    return _digest(level, b"".join([digest for digest, _ in children])), len(children)
+
+
 def build_tree(text: str) -> bytes:
     """`merkle_tree` for one text."""
-    paragraphs = _PARAGRAPH.findall(text)
-    leaves = [_digest(b"p", paragraph.encode()) for paragraph in paragraphs]
+    lines = _PARAGRAPH.findall(text)
+    sentences = [[(_digest(b"l", piece.encode()), len(piece)) for piece in _SENTENCE.findall(line)] for line in lines]
+    paragraphs = [_parent(b"p", leaves) for leaves in sentences]
     ends = [
         at
-        for at, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), start=1)
-        if leaf[0] % MEAN_SECTION_PARAGRAPHS == 0 or paragraph.endswith(_BLANK_LINE) or at == len(leaves)
+        for at, (line, (digest, _)) in enumerate(zip(lines, paragraphs), start=1)
+        if digest[0] % MEAN_SECTION_PARAGRAPHS == 0 or line.endswith(_BLANK_LINE) or at == len(lines)
     ]
-    sections = [(_digest(b"s", b"".join(leaves[start:end])), end - start) for start, end in pairwise([0, *ends])]
-    root = _digest(b"r", b"".join([digest for digest, _ in sections])), len(sections)
-    return b"".join([_NODE.pack(*node) for node in (root, *sections, *zip(leaves, map(len, paragraphs)))])
+    sections = [_parent(b"s", paragraphs[start:end]) for start, end in pairwise([0, *ends])]
+    return b"".join(starmap(_NODE.pack, chain([_parent(b"r", sections)], sections, paragraphs, *sentences)))
 
 
 class _Level(NamedTuple):
@@ -77,10 +88,13 @@ class _Level(NamedTuple):
     offsets: list[int]
 
 
-def _levels(tree: bytes) -> list[_Level]:
-    root, *nodes = _NODE.iter_unpack(tree)
-    levels = [root], nodes[: root[1]], nodes[root[1] :]
-    return [_Level([node[0] for node in level], [0, *accumulate(node[1] for node in level)]) for level in levels]
+def _levels(tree: bytes) -> Iterator[_Level]:
+    nodes, width = _NODE.iter_unpack(tree), 1
+    for _ in range(_N_LEVELS):
+        level = list(islice(nodes, width))
+        offsets = [0, *accumulate([size for _, size in level])]
+        yield _Level([digest for digest, _ in level], offsets)
+        width = offsets[-1]
 
 
 def compare(old: bytes | None, new: bytes | None) -> tuple[float, list[tuple[int, int, int, int]]] | None:
@@ -124,8 +138,8 @@ def _matches(old: Sequence[bytes], new: Sequence[bytes]) -> list[tuple[int, int]
             length = bisect_left(chain_ends, new_at)
             chain_ends[length : length + 1] = [new_at]
             chains[length + 1 : length + 2] = [((old_at, new_at), chains[length])]
-    backwards, chain = [(len(old) - back, len(new) - back) for back in range(1, ending + 1)], chains[-1]
-    while chain:
-        pair, chain = chain
+    backwards, link = [(len(old) - back, len(new) - back) for back in range(1, ending + 1)], chains[-1]
+    while link:
+        pair, link = link
         backwards.append(pair)
     return backwards[::-1]
