@@ -37,6 +37,12 @@ def test_commands(spark, table, tmp_path, command, column, expected):
     assert sorted(value for (value,) in spark.read.parquet(f"{tmp_path}/out").selectExpr(column).collect()) == expected
 
 
+def test_a_list_of_url_rules_is_combined_with_those_on_the_command_line(spark, table, tmp_path):
+    small_table(spark, [("block", "a.test")], "verdict STRING, host STRING").write.save(f"{tmp_path}/rules")
+    main(["urls", table, f"{tmp_path}/out", "--rules", f"{tmp_path}/rules", "--allow", "a.test/1"])
+    assert sorted(row.rule for row in spark.read.parquet(f"{tmp_path}/out").collect()) == ["a.test/", "a.test/1"]
+
+
 def test_encode_decode_and_pack(spark, table, tmp_path):
     main(["encode", table, f"{tmp_path}/ids"])
     main(["decode", f"{tmp_path}/ids", f"{tmp_path}/texts"])

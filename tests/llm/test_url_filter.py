@@ -10,7 +10,7 @@ from treelens.llm.components import connected_components
 from treelens.llm.queries import URL_RULES
 from treelens.llm.queries_sql import FITTING_URL_RULES
 from treelens.llm.tables import read_table
-from treelens.llm.url_filter import ALLOW, BLOCK, UrlRule, declared_aliases, judge_urls
+from treelens.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, UrlRule, declared_aliases, judge_urls
 from treelens.operators.frames import small_table
 
 RULES = [UrlRule(BLOCK, "bad.test"), UrlRule(ALLOW, "good.test"), UrlRule(ALLOW, "bad.test", "/fine")]
@@ -79,8 +79,29 @@ def test_blocks_reach_aliases_unless_an_allow_takes_precedence(spark, either_joi
     assert_same_rows(judged.select("url", "verdict", "inherited_rule"), [(url, *rest) for url, _, *rest in cases])
 
 
+def test_a_table_of_rules_judges_like_the_same_rules_in_code(spark, either_join):
+    draw = random.Random(2)
+
+    def place() -> tuple[str, str]:
+        host = ".".join([*draw.choices(["a", "b", "ab"], k=draw.randint(1, 3)), "test"])
+        return host, "/" + "".join(draw.choices("xé/", k=draw.randint(0, 3)))
+
+    rules = [UrlRule(draw.choice([ALLOW, BLOCK]), *place()) for _ in range(40)]
+    urls = [None, "", "http://a.test", f"http://{'a.' * 20_000}test/", *("http://%s%s" % place() for _ in range(300))]
+    rows = [(url, None) for url in urls] + [(f"http://m.test/{n}", canonical(url)) for n, url in enumerate(urls[-30:])]
+    pages = small_table(spark, rows, "url STRING, html STRING")
+    listed = [(verdict, host, None if path == "/" else path) for verdict, host, path in rules * 2]
+    fitting_nothing = spark.range(50_000).selectExpr("'block'", "IF(id > 0, 'a.test', NULL)", "concat('/other/', id)")
+    expected = judge_urls(pages, rules).collect()
+    assert {row.verdict for row in expected if row.inherited_rule} == {ALLOW, BLOCK}
+    assert_same_rows(judge_urls(pages, small_table(spark, listed, RULE_SCHEMA).union(fitting_nothing)), expected)
+
+
 def test_no_pages_no_rules_and_unknown_verdicts(spark):
     pages = small_table(spark, [], "url STRING, html STRING")
     assert judge_urls(pages, []).collect() == []
     with pytest.raises(ValueError, match="maybe"):
         judge_urls(pages, [UrlRule("maybe", "test")])
+    assert judge_urls(pages, small_table(spark, [], RULE_SCHEMA)).collect() == []
+    with pytest.raises(ValueError, match="None"):
+        judge_urls(pages, small_table(spark, [(None, "test", "/")], RULE_SCHEMA))

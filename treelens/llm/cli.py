@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from treelens.llm import bpe, merkle, mixing, near_duplicates, quality, quotations, token_counts, token_files, toxicity
 from treelens.llm.pretokens import Vocabulary, load_vocabulary
-from treelens.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from treelens.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, UrlRule, judge_urls
+from treelens.operators.frames import small_table
 from treelens.session import build_session
 
 
@@ -16,8 +17,12 @@ def _vocabulary(args: argparse.Namespace) -> Vocabulary:
 
 
 def _urls(pages: DataFrame, args: argparse.Namespace) -> DataFrame:
+    spark = pages.sparkSession
     rules = [UrlRule.parse(verdict, name) for verdict in (ALLOW, BLOCK) for name in getattr(args, verdict)]
-    return judge_urls(pages, rules, pages.sparkSession.read.parquet(args.redirects) if args.redirects else None)
+    if args.rules:
+        listed = spark.read.schema(RULE_SCHEMA).parquet(args.rules)
+        rules = listed.union(small_table(spark, rules, RULE_SCHEMA))
+    return judge_urls(pages, rules, spark.read.parquet(args.redirects) if args.redirects else None)
 
 
 def _toxicity(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -79,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     urls = add("urls", _urls, "judge pages by their URLs and those of their aliases")
     for verdict in (ALLOW, BLOCK):
         urls.add_argument(f"--{verdict}", nargs="+", default=[], metavar="HOST/PATH")
+    urls.add_argument("--rules", help="Parquet table of verdict, host and path, for a long list")
     urls.add_argument("--redirects", help="Parquet table of url and target")
     scores = add("toxicity", _toxicity, "learn from labels and score every document")
     scores.add_argument("--labels", required=True, help="Parquet table of doc_id and toxic")

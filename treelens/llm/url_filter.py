@@ -3,6 +3,8 @@
 Addresses joined by redirects or canonical links, in either direction and over any number of steps, are one
 resource. An address that a rule fits always gets that rule's verdict. Any other is blocked if one of its
 aliases is blocked by a rule and none is allowed by one: an explicit allow takes precedence.
+
+Rules that are written in code become one expression. A block list of any length comes as a table and is joined.
 """
 
 import html
@@ -22,9 +24,10 @@ from treelens.llm.tasks import computed_column
 from treelens.llm.words import whole_text
 from treelens.operators.frames import aggregate
 from treelens.operators.joins import lookup
-from treelens.workspace import Scratch, measure
+from treelens.workspace import Measured, Scratch, measure
 
 ALLOW, BLOCK = "allow", "block"
+RULE_SCHEMA = "verdict STRING, host STRING, path STRING"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -53,7 +56,11 @@ class UrlRule(NamedTuple):
         return self.host + self.path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None) -> DataFrame:
+Rules = Sequence[UrlRule] | DataFrame
+"""A table has the columns of `RULE_SCHEMA`. In it a null path stands for `/`, and a null host fits nothing."""
+
+
+def judge_urls(pages: DataFrame, rules: Rules, redirects: DataFrame | None = None) -> DataFrame:
     """Add host, path, rule, verdict, resource and inherited_rule to a table with `url` and `html`.
 
     Aliases come from canonical links and refresh tags in the HTML, and from `redirects`, a crawler's log of
@@ -64,8 +71,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame
     A URL that is null or lacks `://` has an empty host and path, no rule and no resource, and is allowed.
     Every row stays, repeated ones too, and the added columns replace those of the same name.
     """
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"Unknown verdicts {sorted(unknown)}")
+    _check_verdicts(rules)
     links = declared_aliases(pages)
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
@@ -75,8 +81,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame
     added = ("host", "path", "rule", "verdict", "resource", "inherited_rule")
     others = pages.drop(*added)
     parsed = others.withColumns({"host": _host("url"), "path": _part("url", 2), "resource": _address("url")})
-    ruled = parsed.withColumn("rule", _fitting_rule(F.col("host"), F.col("path"), rules))
-    joined = lookup(ruled, aliases.renamed("resource", "inherited_rule"), ["resource"])
+    joined = lookup(_with_rule(parsed, rules), aliases.renamed("resource", "inherited_rule"), ["resource"])
     own, shared = F.col("rule"), F.col("inherited_rule")
     return joined.select(
         *map(quoted, others.columns),
@@ -129,25 +134,59 @@ def _address(url: str) -> Column:
     return F.concat(F.nullif(_host(url), F.lit("")), path, _part(url, 3))
 
 
+def _check_verdicts(rules: Rules) -> None:
+    if isinstance(rules, DataFrame):
+        rules = rules.where(F.isnull("verdict") | ~F.col("verdict").isin(ALLOW, BLOCK)).take(1)
+    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
+        raise ValueError(f"Unknown verdicts {sorted(unknown, key=str)}")
+
+
+def _with_rule(places: DataFrame, rules: Rules) -> DataFrame:
+    """Add `rule` to rows with a host and a path: the verdict and name of the winning one, or null if none fits."""
+    if isinstance(rules, DataFrame):
+        return lookup(places, _joined_rules(places, rules), ["host", "path"])
+    return places.withColumn("rule", _fitting_rule(F.col("host"), F.col("path"), rules))
+
+
+def _joined_rules(places: DataFrame, rules: DataFrame) -> Measured:
+    """(host, path, rule) wherever a rule of the table fits.
+
+    A place looks up each domain that it lies in. Its path is then cut to the lengths that the rules of that domain
+    have, so that it never meets the rules that do not fit, however many a single site has.
+    """
+    domains = "transform(labels, (label, at) -> array_join(slice(labels, at + 1, size(labels)), '.'))"
+    with Scratch() as scratch:
+        spelt = rules.selectExpr("lower(host) AS domain", "coalesce(path, '/') AS prefix", "verdict")
+        listed = measure(aggregate(spelt, ["domain", "prefix"], "min(verdict) AS verdict"))
+        lengths = measure(listed.rows.selectExpr("domain", "length(prefix) AS n_chars").distinct())
+        (depth,) = aggregate(lengths.rows, [], "coalesce(max(regexp_count(domain, '[.]')), 0) + 1").first()
+
+        labelled = places.selectExpr("host", "path", f"split(substring_index(host, '.', -{depth}), '[.]') AS labels")
+        within = labelled.selectExpr("host", "path", f"explode({domains}) AS domain")
+        probes = lookup(within, lengths, ["domain"], "inner").withColumn("prefix", F.left("path", "n_chars"))
+        fitting = lookup(probes, listed, ["domain", "prefix"], "inner").withColumn("name", F.concat("domain", "prefix"))
+        winner = "min_by((verdict, name), (-length(name), verdict, name)) AS rule"
+        return scratch.keep_measured(aggregate(fitting, ["host", "path"], winner))
+
+
 def _fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The verdict and name of the winning rule; null if none fits."""
     dotted = F.concat(F.lit("."), host)
     choices = (
         F.when(
             dotted.endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
             F.struct(F.lit(rule.verdict).alias("verdict"), F.lit(rule.name).alias("name")),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict))
+        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict, rule.name))
     )
     return F.coalesce(*choices, F.lit(None).cast("STRUCT<verdict STRING, name STRING>"))
 
 
-def _alias_verdicts(links: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def _alias_verdicts(links: DataFrame, rules: Rules) -> DataFrame:
     """For every linked address, its component and the rule that speaks for the component."""
     below = connected_components(links).rows
     members = below.union(below.selectExpr("component AS node", "component").distinct())
     url = F.concat(F.lit("://"), "node")
-    ruled = members.withColumn("rule", _fitting_rule(_part(url, 1), _part(url, 2), rules))
+    ruled = _with_rule(members.withColumns({"host": _part(url, 1), "path": _part(url, 2)}), rules)
     # An allow sorts before a block, which gives it precedence.
     deciding = measure(aggregate(ruled, ["component"], "min(rule) AS rule").where("rule IS NOT NULL"))
     return lookup(members, deciding, ["component"]).selectExpr("node", "struct(component, rule) AS shared")
