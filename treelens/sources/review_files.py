@@ -6,7 +6,9 @@ the header, while these files lose exactly their first line and every other one
 A file may also come in volumes, as Spark writes them: `file_name=<name>/volume=<number from 0>/<one part>`.
 """
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -23,49 +25,47 @@ PLACE = (*BLOCK, "line_in_block")
 # Marks a folder that holds nothing but volumes, in which no name can be hidden.
 RESTORED_MARKER = "_restored"
 
-_VOLUME = r"/file_name=([^/]+)/volume=(\d+)/[^/]+$"
+_VOLUME = re.compile(r"(?:^|/)file_name=([^/]+)/volume=(\d+)/[^/]+$")
 
 
-def _position_in_block() -> Column:
-    """Each line's number within its file block.
+def _place_of_line(folder_depth: int) -> Column:
+    """A struct of each line's file_name, volume and line_in_block.
 
-    A task reads its blocks one after another, so counting runs of equal block keys needs no shuffle.
-    Only the eight-byte key goes to Python; the text stays in the JVM.
+    A task reads its blocks one after another, so counting runs of equal block keys needs no shuffle, and a
+    path is taken apart once per run instead of once per line. The text stays in the JVM.
     """
 
-    @F.arrow_udf("bigint")
-    def run_positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def name_and_volume(url: str) -> tuple[str, int]:
+        path = unquote(urlsplit(url).path)
+        if volume := _VOLUME.search(path):
+            return unquote(volume[1]), int(volume[2])
+        return path.split("/", folder_depth + 1)[-1], 0
+
+    @F.arrow_udf("file_name STRING, volume BIGINT, line_in_block BIGINT")
+    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         last_key, run_length = None, 0
-        for batch in batches:
-            keys = batch.to_numpy()
+        for block_keys, urls in batches:
+            keys = block_keys.to_numpy()
             index = np.arange(len(keys))
             starts_run = np.concatenate([[keys[0] != last_key], keys[1:] != keys[:-1]])
             positions = index - np.maximum.accumulate(np.where(starts_run, index, -run_length))
             last_key, run_length = keys[-1], positions[-1] + 1
-            yield pa.array(positions)
+
+            starts_run[0] = True
+            files = zip(*map(name_and_volume, urls.filter(starts_run).to_pylist()))
+            names, volumes = (pa.array(values).take(np.cumsum(starts_run) - 1) for values in files)
+            yield pa.StructArray.from_arrays([names, volumes, positions], ["file_name", "volume", "line_in_block"])
 
     # The mark keeps filters from moving below the count.
-    return run_positions.asNondeterministic()(F.expr("xxhash64(_metadata.file_path, _metadata.file_block_start)"))
+    block_key = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return places.asNondeterministic()(block_key, "_metadata.file_path")
 
 
 def _placed_lines(text: DataFrame, folder: str) -> DataFrame:
-    # Spark reports the path in its URL form, but leaves a plus sign as it is.
-    path = F.col("_metadata.file_path")
-
-    def decoded(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-    above = f"^[^/]*(//[^/]*)?(/[^/]+){{0,{Folder(text.sparkSession, folder).depth()}}}/"
-    plain_name, volume_name = F.regexp_replace(path, above, ""), decoded(F.regexp_extract(path, _VOLUME, 1))
-    volume = F.regexp_extract(path, _VOLUME, 2)
-    lines = text.select(
-        decoded(F.when(volume == "", plain_name).otherwise(volume_name)).alias("file_name"),
-        F.concat(F.lit("0"), volume).cast("long").alias("volume"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        _position_in_block().alias("line_in_block"),
-        F.col("value").alias("line_text"),
-    )
-    return lines.selectExpr("*", "volume + block_start + line_in_block = 0 AS is_header")
+    place = _place_of_line(Folder(text.sparkSession, folder).depth())
+    placed = text.select(place.alias("place"), F.col("_metadata.file_block_start").alias("block_start"), "value")
+    lines = placed.selectExpr("place.*", "block_start", "value AS line_text")
+    return lines.selectExpr(*PLACE, "line_text", "volume + block_start + line_in_block = 0 AS is_header")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
