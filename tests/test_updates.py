@@ -8,13 +8,14 @@ from itertools import chain
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.made_up import delivery, frame, review
+from tests.made_up import delivery, frame, review, write_tables
 from tests.test_plan_shapes import explained
 from treelens.jobs.feature_counts import FeatureCounts
 from treelens.jobs.promotion import ModelStore
 from treelens.operators.features import LABEL, multiway_features
+from treelens.sources.buckets import TASK_SETTING, Buckets
 from treelens.sources.series import TableSeries
-from treelens.sources.tables import REVIEW_FIELDS
+from treelens.sources.tables import REVIEW_FIELDS, read_table
 from treelens.sources.versioned import VersionedTable
 from treelens.trees.spec import TreeSpec
 
@@ -140,6 +141,41 @@ def test_a_batch_of_one_review_opens_one_bucket(spark, bucketed, tmp_path):
     assert bucketed.upsert(2, one).first().replaced is not None
 
 
+def most_text_in_a_task(spark, folder) -> int:
+    """The characters of review text that the busiest task wrote. A file's name begins with its task's number."""
+    rows = spark.read.parquet(*map(str, folder.rglob("*.parquet")))
+    sizes = rows.selectExpr("split(_metadata.file_name, '-')[1] AS task", "length(review_body) AS n")
+    return max(n for _, n in sizes.groupBy("task").sum("n").collect())
+
+
+@pytest.mark.parametrize(
+    ("n_stored", "buckets"), [(400, None), (400, 3), (5, None)], ids=["large start", "few buckets", "small start"]
+)
+def test_a_task_writes_a_bounded_share_however_well_texts_compress(spark, tmp_path, with_settings, n_stored, buckets):
+    # The texts are made up for the test, to be far larger in memory than in a file.
+    stored = [review(review_id=f"R{n}", review_body="a" * 10_000) for n in range(n_stored)]
+    feed = [delivery(n, 0, review_id=f"R{n}", review_body="b" * 10_000) for n in range(0, 800, 2)]
+    tables = write_tables(tmp_path, reviews=[*stored, *stored[:3]], review_feed=feed)
+    table, limit = VersionedTable(spark, str(tmp_path / "store"), REVIEW_FIELDS, buckets=buckets), 300_000
+    with with_settings({TASK_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.start_from(read_table(spark, tables, "reviews"))
+        table.upsert(1, read_table(spark, tables, "review_feed"))
+        for layer in ("snapshots", "changes"):
+            assert most_text_in_a_task(spark, tmp_path / "store" / layer) < 2 * limit
+
+        expected = list({row["review_id"]: row.get("delivery_id") for row in [*stored, *feed]}.items())
+        assert_same_rows(table.current().select("review_id", "delivery_id"), expected)
+        table.compact()
+        assert_same_rows(table.current().select("review_id", "delivery_id"), expected)
+
+
+def test_rows_that_fill_many_tasks_are_read_by_as_many(spark, tmp_path):
+    spark.range(1200, numPartitions=12).write.parquet(str(tmp_path / "rows"))
+    with Buckets("id", 3).as_shuffle_width(spark, tasks=12):
+        assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() == 12
+    assert spark.read.parquet(str(tmp_path / "rows")).rdd.getNumPartitions() == 4
+
+
 def test_a_tree_is_promoted_with_its_figures_only_if_it_is_better(spark, tmp_path):
     reviews = [review(review_id=f"R{n}", vine="YN"[n % 2], helpful_votes=n % 2) for n in range(60)]
     features, spec = multiway_features(frame(spark, "reviews", reviews)), TreeSpec(LABEL, ["vine"], threshold=10)

@@ -14,17 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelens.session import changed_settings
+from treelens.workspace import total_bytes
 
-BYTES_PER_BUCKET = 256 << 20
+TASK_SETTING = "spark.treelens.bytesPerTask"
+DEFAULT_BYTES_PER_TASK = 128 << 20
 MOST_BUCKETS = 1 << 16
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
-def bucket_count(rows: DataFrame) -> int:
-    """How many buckets suit a table that is read from files: one per core, or more for a large one."""
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_known = n_bytes < 1 << 60
-    wanted = math.ceil(n_bytes / BYTES_PER_BUCKET) if is_known else 1
-    return min(max(wanted, rows.sparkSession.sparkContext.defaultParallelism), MOST_BUCKETS)
+
+def tasks_to_sort(rows: DataFrame) -> int:
+    """How many tasks it takes to hold `rows` in memory. They are measured, as files can be many times smaller."""
+    per_task = int(rows.sparkSession.conf.get(TASK_SETTING, str(DEFAULT_BYTES_PER_TASK)))
+    (n_bytes,) = rows.selectExpr(total_bytes(rows.columns)).first()
+    return max(math.ceil(n_bytes / per_task), 1)
+
+
+def bucket_count(spark: SparkSession, tasks: int) -> int:
+    """How many buckets suit a table that fills so many tasks: one for each, and at least one per core."""
+    return min(max(tasks, spark.sparkContext.defaultParallelism), MOST_BUCKETS)
 
 
 @contextmanager
@@ -37,14 +45,27 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 
 
 class Buckets(NamedTuple):
-    """A layout: `count` buckets of the column `key`, each sorted by it."""
+    """A layout: `count` buckets of the column `key`, in files that are sorted by it."""
 
     key: str
     count: int
 
-    def as_shuffle_width(self, spark: SparkSession) -> AbstractContextManager:
-        """In this `with` block a shuffle on the key already forms the buckets, so writing needs no other."""
-        return changed_settings(spark, {"spark.sql.shuffle.partitions": str(self.count)})
+    def as_shuffle_width(self, spark: SparkSession, tasks: int = 1) -> AbstractContextManager:
+        """In this `with` block a shuffle on the key already forms the buckets, so writing needs no other.
+
+        Scans and shuffles are cut for rows that fill so many `tasks`. The width is a multiple of the number of
+        buckets, so where one is too large for a task, several tasks each write a file of it.
+        """
+        settings = {"spark.sql.shuffle.partitions": str(self.count * math.ceil(tasks / self.count))}
+        if tasks > 1:
+            # Spark cuts files and merges shuffle partitions by their compressed size.
+            splits = int(spark.conf.get(_FEWEST_SPLITS, None) or spark.sparkContext.defaultParallelism)
+            settings[_FEWEST_SPLITS] = str(max(splits, tasks))
+            settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+        if tasks > self.count:
+            # A join with a table that is read by bucket would again have one task per bucket.
+            settings["spark.sql.sources.bucketing.enabled"] = "false"
+        return changed_settings(spark, settings)
 
     def write(self, rows: DataFrame, location: str) -> None:
         with _catalog_entry(rows.sparkSession) as name:

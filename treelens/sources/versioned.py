@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from treelens.operators.versions import latest
-from treelens.sources.buckets import Buckets, bucket_count, in_buckets
+from treelens.sources.buckets import Buckets, bucket_count, in_buckets, tasks_to_sort
 from treelens.sources.folders import Folder
 from treelens.sources.series import TableSeries
 from treelens.sources.tables import schema_of
@@ -57,13 +57,14 @@ class VersionedTable:
             raise ValueError("The starting table must be written before the first batch")
         columns = (f"CAST(NULL AS {STAMP[name]}) AS {name}" if name in STAMP else name for name in self._fields)
         rows = rows.selectExpr(*columns)
-        buckets = self._buckets(rows)
-        with buckets.as_shuffle_width(self._spark):
+        tasks = tasks_to_sort(rows)
+        buckets = self._buckets(tasks)
+        with buckets.as_shuffle_width(self._spark, tasks):
             self._snapshots.add(0, rows.dropDuplicates([KEY]), buckets.write)
 
-    def _buckets(self, first_rows: DataFrame) -> Buckets:
+    def _buckets(self, tasks: int) -> Buckets:
         if not self._folder.exists(_BUCKETS_FILE):
-            self._folder.write(_BUCKETS_FILE, b"%d" % (self._wanted_buckets or bucket_count(first_rows)))
+            self._folder.write(_BUCKETS_FILE, b"%d" % (self._wanted_buckets or bucket_count(self._spark, tasks)))
         return self._stored_buckets()
 
     def _stored_buckets(self) -> Buckets:
@@ -80,8 +81,9 @@ class VersionedTable:
             if batch <= last_batch:
                 raise ValueError(f"Batch {batch} is out of order; the last one was {last_batch}")
             rows = deliveries.select(*self._fields)
-            buckets = self._buckets(rows)
-            with Scratch(), buckets.as_shuffle_width(self._spark):
+            tasks = tasks_to_sort(rows)
+            buckets = self._buckets(tasks)
+            with Scratch(), buckets.as_shuffle_width(self._spark, tasks):
                 self._changes.add(batch, self._newer_than_stored(rows), buckets.write)
         return self._changes.read([batch])
 
